@@ -12,7 +12,7 @@ from tradevet.functions.logic import first_label
 from tradevet.functions.times import day_of
 from tradevet.models import features
 from tradevet.operators.cleaning import with_amount
-from tradevet.operators.joins import lookup
+from tradevet.operators.joins import lookup, lookup_each
 from tradevet.sources.scratch import materialise
 
 
@@ -47,17 +47,20 @@ def score_anomalies(trades: DataFrame) -> DataFrame:
     heights = bars.select(F.inline(F.array(*traits))).groupBy("context", "bar").count()
     tallest = heights.groupBy("context").agg(F.max("count").alias("tallest"))
     surprise = F.round(F.log2(F.col("tallest") / F.col("count")), 3)
-    rarity = materialise(lookup(heights, tallest, ["context"]).select("bar", surprise.alias("score")))
+    rarity = materialise(
+        lookup(heights, tallest, ["context"]).select("bar", surprise.alias("score"))
+    )
 
-    scored = bars.select("trade_id", *[F.col(name)["bar"].alias(name) for name in traits])
-    for name in traits:
-        scored = lookup(scored, rarity.toDF(name, f"{name}_score"), [name])
+    placed = bars.select("trade_id", *[F.col(name)["bar"].alias(name) for name in traits])
+    scored = lookup_each(placed, {name: rarity.toDF(name, f"{name}_score") for name in traits})
     scores = {name.upper(): F.col(f"{name}_score") for name in traits}
     highest = F.nullifzero(F.greatest(*scores.values()))
     return scored.select(
         "trade_id",
         F.round(sum(scores.values()), 3).alias("anomaly_score"),
-        first_label({name: score == highest for name, score in scores.items()}).alias("main_reason"),
+        first_label(
+            {name: score == highest for name, score in scores.items()}
+        ).alias("main_reason"),
         *scores.values(),
     )
 

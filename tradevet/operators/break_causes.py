@@ -59,7 +59,11 @@ def explain_breaks(
     matching = materialise(tested.filter(_equals("gap", tolerance) | _equals("rest", tolerance)))
 
     unexplained = lookup(
-        breaks.filter("is_open"), matching.select(*_BREAK).distinct(), _BREAK, "anti", null_safe=True
+        breaks.filter("is_open"),
+        matching.select(*_BREAK).distinct(),
+        _BREAK,
+        "anti",
+        null_safe=True,
     )
     findings = {
         "EVIDENT": lookup(evident, breaks, _BREAK, "inner", null_safe=True),
@@ -68,7 +72,9 @@ def explain_breaks(
     }
     listed = union_all(rows.withColumn("basis", F.lit(basis)) for basis, rows in findings.items())
     figures = ("outcome", "gap_count", "gap_eur")
-    return listed.select(*_BREAK, *figures, "basis", "cause", *_RECORD, "effect_count", "effect_eur")
+    return listed.select(
+        *_BREAK, *figures, "basis", "cause", *_RECORD, "effect_count", "effect_eur"
+    )
 
 
 def _contribution(party: Column, currency: Column, trades: Column, eur: Column) -> Column:
@@ -90,7 +96,7 @@ def _with_contribution(rows: DataFrame, rates: DataFrame, name: str, counts: Col
 
 
 def _effects(proposals: DataFrame) -> DataFrame:
-    """The effect of swapping ``counted`` for ``proposed`` on each of the one or two keys involved."""
+    """The effect of swapping ``counted`` for ``proposed`` on the one or two keys involved."""
     keys = F.array_distinct(F.array_compact(F.array("counted.key", "proposed.key")))
 
     def change(measure: str) -> Column:
@@ -161,7 +167,9 @@ def _earlier_versions(standardised: DataFrame, counted: DataFrame, rates: DataFr
     versions = standardised.select(*_RECORD, *_TERMS).distinct()
     version = F.struct("booking_timestamp", *_TERMS)
     chosen = counted.select("trade_id", "counted", version.alias("chosen"))
-    dropped = lookup(versions, chosen, ["trade_id"], null_safe=True).filter(version != F.col("chosen"))
+    dropped = lookup(versions, chosen, ["trade_id"], null_safe=True).filter(
+        version != F.col("chosen")
+    )
     has_id = holds(F.col("trade_id") != "")
     return _with_contribution(dropped, rates, "proposed", is_active()).withColumns(
         {
@@ -192,8 +200,10 @@ def _with_gaps(compared: DataFrame, evident: DataFrame, tolerance: Decimal) -> D
     )
     breaks = join_on(compared.filter("outcome <> 'MATCHED'"), repaired, _BREAK, null_safe=True)
     position = F.col("position_eur")
-    gap_count, gap_eur = F.col("position_count") - F.col("trade_count"), position - F.col("trade_eur")
+    gap_count = F.col("position_count") - F.col("trade_count")
+    gap_eur = position - F.col("trade_eur")
     rest_count, rest_eur = gap_count - F.zeroifnull("count"), gap_eur - or_zero("eur")
+    is_closed = (rest_count == 0) & ~differs(position - rest_eur, position, tolerance)
     return breaks.select(
         *_BREAK,
         "outcome",
@@ -201,7 +211,7 @@ def _with_gaps(compared: DataFrame, evident: DataFrame, tolerance: Decimal) -> D
         gap_eur.alias("gap_eur"),
         rest_count.alias("rest_count"),
         rest_eur.alias("rest_eur"),
-        ((rest_count != 0) | differs(position - rest_eur, position, tolerance)).alias("is_open"),
+        (F.col("count").isNull() | ~is_closed).alias("is_open"),
     )
 
 
@@ -211,10 +221,13 @@ def _equals(target: str, tolerance: Decimal) -> Column:
 
 
 def _as_remainders(breaks: DataFrame) -> DataFrame:
+    same_count, same_amount = F.col("rest_count") == 0, F.abs("rest_eur") < 1
     kinds = {
         "MISSING_POSITION": F.col("outcome") == "NO_POSITION",
-        "UNEXPLAINED_COUNT": F.abs("rest_eur") < 1,
-        "UNEXPLAINED_AMOUNT": F.col("rest_count") == 0,
+        "UNPRICED_TRADES": F.col("outcome") == "UNPRICED",
+        "EMPTY_POSITION": same_count & same_amount & (F.col("outcome") == "NO_TRADES"),
+        "UNEXPLAINED_AMOUNT": same_count,
+        "UNEXPLAINED_COUNT": same_amount,
     }
     return breaks.withColumns(
         {

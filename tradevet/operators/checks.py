@@ -85,6 +85,6 @@ def fails_any_rule() -> Column:
 
 
 def one_row_per_failure(checked: DataFrame, *columns: str) -> DataFrame:
-    """``rule_id`` and the given columns, once for each rule that :func:`with_failed_rules` lists."""
+    """``rule_id`` and the given columns, once for each of a row's ``failed_rules``."""
     rule_ids = F.when(fails_any_rule(), F.split("failed_rules", ","))
     return checked.select(F.explode(rule_ids).alias("rule_id"), *columns)

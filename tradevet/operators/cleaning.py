@@ -67,11 +67,6 @@ def preference_key() -> Column:
     )
 
 
-def unpack_booking(struct: str) -> list[str]:
-    """The trade columns in table order, from ``trade_id`` and a :func:`preference_key` column."""
-    return [name if name == "trade_id" else f"{struct}.{name}" for name in TRADE_COLUMNS]
-
-
 def latest_bookings(standardised: DataFrame) -> DataFrame:
     """The preferred booking of each trade. All null ids count as one trade."""
     return first_per_key(standardised.select(*TRADE_COLUMNS), ["trade_id"], preference_order())
@@ -106,10 +101,9 @@ def merge_bookings(bookings: DataFrame, *known: DataFrame) -> DataFrame:
     new = standardise(bookings.select(*TRADE_COLUMNS)).withColumn("bookings_seen", F.lit(1))
     return (
         union_all([new, *known])
-        .select("trade_id", preference_key().alias("booking"), "bookings_seen")
         .groupBy("trade_id")
-        .agg(F.min("booking").alias("booking"), F.sum("bookings_seen").alias("bookings_seen"))
-        .select(*unpack_booking("booking"), "bookings_seen")
+        .agg(F.min(preference_key()).alias("best"), F.sum("bookings_seen").alias("bookings_seen"))
+        .select("trade_id", *[f"best.{name}" for name in TRADE_COLUMNS[1:]], "bookings_seen")
     )
 
 

@@ -9,7 +9,6 @@ from tradevet.domain import DIRECTIONS, PERMITTED_INSTRUMENTS, STATUSES
 from tradevet.functions.logic import holds
 from tradevet.functions.parsing import as_amount, as_date, as_timestamp, matches, stripped
 from tradevet.operators.checks import with_listing
-from tradevet.operators.joins import union_all
 from tradevet.schemas import CURRENCY_COLUMNS, DATE_COLUMNS, LIMITS, POSITIONS
 
 Constraints = Mapping[tuple[str, str], Column]

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -55,17 +55,19 @@ def lookup(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
+    same_keys_as: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`join_on`, for rows with skewed keys and a table with few rows per key.
 
     A table within the broadcast threshold is broadcast, and the rows are not shuffled. Beyond it,
     each hot key is spread over several tasks and the table's rows for that key are copied to each.
+    Hot keys are found by counting the keys of ``rows``, or of ``same_keys_as`` if that is given.
     """
     options = {"null_safe": null_safe, "condition": condition}
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, **options)
 
-    salts = _salts_of_hot_keys(rows, keys)
+    salts = _salts_of_hot_keys(rows if same_keys_as is None else same_keys_as, keys)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(salts), _key_hash(keys) == F.col("_hot_key"), "left")
@@ -78,6 +80,18 @@ def lookup(
     return join_on(spread, copied, [*keys, "_salt"], how, **options).drop("_salt")
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One left :func:`lookup` per key column, each in a table with one row per key.
+
+    All hot keys are counted on the rows as given. Counting them on the result of the lookup before
+    would repeat that lookup, and the plan would triple with every table.
+    """
+    joined = rows
+    for key, table in tables.items():
+        joined = lookup(joined, table, [key], same_keys_as=rows)
+    return joined
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 

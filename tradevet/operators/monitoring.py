@@ -65,8 +65,8 @@ def failure_spikes(
         return F.col(one).cast("decimal(19,0)") * F.col(other)
 
     # Cross-multiplied, which is exact and false without a baseline.
-    spiked = product("failing", "baseline_bookings") > factor * product("baseline_failing", "bookings")
-    is_alert = spiked & (F.col("failing") >= min_failing)
+    today, usual = product("failing", "baseline_bookings"), product("baseline_failing", "bookings")
+    is_alert = (today > usual * factor) & (F.col("failing") >= min_failing)
     return days.withColumns(baselines).withColumn("is_alert", is_alert)
 
 

@@ -57,7 +57,9 @@ def closest_ids(unknown: DataFrame, known: DataFrame, column: str) -> DataFrame:
         .groupBy(*_PATTERN)
         .agg(F.count("*").alias("candidates"), F.min(column).alias("suggested_id"))
     )
-    sought = _with_patterns(within_reach(unknown, known), column, whole="dropped", shortened="added")
+    sought = _with_patterns(
+        within_reach(unknown, known), column, whole="dropped", shortened="added"
+    )
     distance = (F.col("edit") != "none").cast("int")
     best = F.min(F.struct(distance.alias("distance"), "suggested_id"))
     exact_candidates = F.sum(F.when(distance == 0, F.col("candidates")))

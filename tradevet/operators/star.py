@@ -1,6 +1,7 @@
 """The star schema: four dimensions with dense surrogate keys around one fact table of trades."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tradevet.domain import CURRENCY_REGIONS, DEFAULT_REGION, DERIVATIVES, INSTRUMENT_CLASSES
 from tradevet.functions.money import total
 from tradevet.functions.parsing import as_amount, as_flag
-from tradevet.operators.joins import lookup
+from tradevet.operators.joins import lookup_each
 from tradevet.operators.ordering import numbered
 from tradevet.parallel import run_together
 from tradevet.schemas import CURRENCY_COLUMNS, DATE_COLUMNS, LIMITS
@@ -26,13 +27,24 @@ NO_MATCH = 0
 
 Star = Mapping[str, DataFrame]
 
-# Each key of the fact: the trade's column, the dimension, and its natural and surrogate key.
+
+class Link(NamedTuple):
+    """How a column of the trades leads to a dimension's natural key and on to its surrogate."""
+
+    column: str
+    dimension: str
+    natural: str
+    surrogate: str
+
+
 FOREIGN_KEYS = {
-    "trade_date_key": ("trade_date", DIM_DATE, "full_date", "date_key"),
-    "value_date_key": ("value_date", DIM_DATE, "full_date", "date_key"),
-    "counterparty_key": ("counterparty_id", DIM_COUNTERPARTY, "counterparty_id", "counterparty_key"),
-    "instrument_key": ("instrument_type", DIM_INSTRUMENT, "instrument_type", "instrument_key"),
-    "currency_key": ("notional_currency", DIM_CURRENCY, "currency_code", "currency_key"),
+    "trade_date_key": Link("trade_date", DIM_DATE, "full_date", "date_key"),
+    "value_date_key": Link("value_date", DIM_DATE, "full_date", "date_key"),
+    "counterparty_key": Link(
+        "counterparty_id", DIM_COUNTERPARTY, "counterparty_id", "counterparty_key"
+    ),
+    "instrument_key": Link("instrument_type", DIM_INSTRUMENT, "instrument_type", "instrument_key"),
+    "currency_key": Link("notional_currency", DIM_CURRENCY, "currency_code", "currency_key"),
 }
 _NOT_IN_FACT = ("maturity_date", "base_currency", "quote_currency", "source_system")
 
@@ -128,10 +140,11 @@ def with_transaction_keys(trades: DataFrame, after: int = 0) -> DataFrame:
 
 def with_dimension_keys(trades: DataFrame, star: Star) -> DataFrame:
     """Add the five foreign keys of the fact; a null or unknown value gets ``NO_MATCH``."""
-    for key, (column, dimension, natural, surrogate) in FOREIGN_KEYS.items():
-        members = star[dimension].select(F.col(natural).alias(column), F.col(surrogate).alias(key))
-        trades = lookup(trades, members, [column])
-    return trades.fillna(NO_MATCH, subset=list(FOREIGN_KEYS))
+    members = {
+        column: star[dimension].select(natural, surrogate).toDF(column, key)
+        for key, (column, dimension, natural, surrogate) in FOREIGN_KEYS.items()
+    }
+    return lookup_each(trades, members).fillna(NO_MATCH, subset=list(FOREIGN_KEYS))
 
 
 def fact_rows(keyed_trades: DataFrame, star: Star, load_time: Column) -> DataFrame:
@@ -150,30 +163,26 @@ def fact_rows(keyed_trades: DataFrame, star: Star, load_time: Column) -> DataFra
     )
 
 
-def with_attributes(facts: DataFrame, star: Star, key: str, *kept: str, **renamed: str) -> DataFrame:
-    """Add columns of the dimension row that a foreign key names, under their own or a new name."""
-    _, dimension, _, surrogate = FOREIGN_KEYS[key]
-    aliases = [F.col(column).alias(name) for name, column in renamed.items()]
-    return lookup(facts, star[dimension].select(F.col(surrogate).alias(key), *kept, *aliases), [key])
+def with_attributes(facts: DataFrame, star: Star, **wanted: Sequence[Column | str]) -> DataFrame:
+    """For each named foreign key, add the given columns of the dimension row that it points to."""
+    attributes = {}
+    for key, columns in wanted.items():
+        link = FOREIGN_KEYS[key]
+        attributes[key] = star[link.dimension].select(F.col(link.surrogate).alias(key), *columns)
+    return lookup_each(facts, attributes)
 
 
 def flattened(star: Star) -> DataFrame:
     """Each fact row with what its keys stand for, as a dashboard would show it."""
-    return (
-        star[FACT]
-        .transform(with_attributes, star, "trade_date_key", trade_date="full_date")
-        .transform(with_attributes, star, "value_date_key", value_date="full_date")
-        .transform(with_attributes, star, "counterparty_key", "counterparty_name")
-        .transform(with_attributes, star, "currency_key", "currency_code")
-        .transform(
-            with_attributes,
-            star,
-            "instrument_key",
-            "instrument_type",
-            "instrument_class",
-            "is_derivative",
-            instrument_clearing_eligible="clearing_eligible",
-        )
+    can_clear = F.col("clearing_eligible").alias("instrument_clearing_eligible")
+    return with_attributes(
+        star[FACT],
+        star,
+        trade_date_key=[F.col("full_date").alias("trade_date")],
+        value_date_key=[F.col("full_date").alias("value_date")],
+        counterparty_key=["counterparty_name"],
+        currency_key=["currency_code"],
+        instrument_key=["instrument_type", "instrument_class", "is_derivative", can_clear],
     )
 
 
@@ -184,13 +193,16 @@ def dashboard_cube(star: Star) -> DataFrame:
     into the eight levels of the cube.
     """
     axes = ("trade_month", "instrument_class", "region")
+    month = F.substring(F.col("full_date").cast("string"), 1, 7).alias("trade_month")
+    labelled = with_attributes(
+        star[FACT],
+        star,
+        trade_date_key=[month],
+        instrument_key=["instrument_class"],
+        currency_key=["region"],
+    )
     cells = (
-        star[FACT]
-        .transform(with_attributes, star, "trade_date_key", "full_date")
-        .transform(with_attributes, star, "instrument_key", "instrument_class")
-        .transform(with_attributes, star, "currency_key", "region")
-        .withColumn("trade_month", F.substring(F.col("full_date").cast("string"), 1, 7))
-        .fillna("UNKNOWN", subset=list(axes))
+        labelled.fillna("UNKNOWN", subset=list(axes))
         .groupBy(*axes, "counterparty_key")
         .agg(F.count("*").alias("trades"), total("notional_amount_eur").alias("notional"))
     )

@@ -20,7 +20,7 @@ def open_limit_book(store: TableStore, limits: DataFrame) -> None:
 
 
 def apply_updates(store: TableStore, updates: DataFrame, delivery: str) -> bool:
-    """Merge a batch of updates unless one of that name is already in; tell whether it was merged."""
+    """Merge a batch of updates unless one of that name is already in; tell whether it was new."""
     if store.has_applied(delivery):
         return False
     contenders = as_records(updates).unionByName(store.read(RECORDS, keys_of=updates))

@@ -71,7 +71,9 @@ def clean_with_audit_trail(bookings: DataFrame, store: TableStore) -> DataFrame:
         audit_cleaning(bookings).withColumn("original", F.when(~is_kept, F.col("original")))
     )
     arrival = [name for name in ("received_at",) if name in audited.columns]
-    log = audited.select("trade_id", "booking_timestamp", *arrival, "disposition", "changed_columns")
+    log = audited.select(
+        "trade_id", "booking_timestamp", *arrival, "disposition", "changed_columns"
+    )
     rejected = audited.filter(~is_kept).select("original.*", *arrival, "disposition")
     with store.commit() as commit:
         commit.replace_all({CLEANING_LOG: log, REJECTED_BOOKINGS: rejected})

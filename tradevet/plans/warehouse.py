@@ -44,7 +44,9 @@ def store_dimensions(
     """The first half of a load. ``input_id`` lets a restart recognise its own input."""
     with store.commit(pending_input=input_id) as commit:
         trades = keep_permitted(commit.replace(_pending(BOOK), merge_bookings(bookings), BOOK_KEY))
-        star.build_dimensions(trades, limits, lambda name, rows: commit.replace(_pending(name), rows))
+        star.build_dimensions(
+            trades, limits, lambda name, rows: commit.replace(_pending(name), rows)
+        )
 
 
 def publish_star(store: TableStore, run_time: datetime) -> None:
@@ -63,7 +65,7 @@ def read_star(store: TableStore) -> star.Star:
     return {table: store.read(table) for table in star.STAR_TABLES}
 
 
-def export_star(store: TableStore) -> None:
+def export_star(store: TableStore) -> dict[str, str]:
     """Write the five tables as headed CSV, then point ``exports.json`` at the new set."""
     export = f"exports/{store.version:06d}-{uuid.uuid4().hex[:12]}"
     folders = {table: f"{export}/{table}" for table in star.STAR_TABLES}
@@ -72,6 +74,7 @@ def export_star(store: TableStore) -> None:
         [partial(write_csv, store.read(t), f"{store.root}/{f}") for t, f in folders.items()],
     )
     Location(store.spark, f"{store.root}/{EXPORTS_FILE}").write_json(folders, replace=True)
+    return folders
 
 
 def read_exports(spark: SparkSession, output: str) -> star.Star:

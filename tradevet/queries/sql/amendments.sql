@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT trade_id, booking_timestamp,
         (count(*) OVER (PARTITION BY trade_id) + 1
-            - row_number() OVER (PARTITION BY trade_id ORDER BY ${preference}))::INTEGER AS booking_no,
+            - row_number() OVER (PARTITION BY trade_id ORDER BY ${preference}))::INTEGER
+                AS booking_no,
         * EXCLUDE (trade_id, booking_timestamp)
     FROM (SELECT DISTINCT * FROM (${standardised_bookings}) WHERE trade_id <> '')
 ), cells AS (

@@ -11,6 +11,7 @@ WITH RECURSIVE reported AS (
 ), reachable (trade_id, other) AS (
     FROM links
     UNION
-    SELECT reachable.trade_id, links.other FROM reachable JOIN links ON links.trade_id = reachable.other
+    SELECT reachable.trade_id, links.other FROM reachable JOIN links
+        ON links.trade_id = reachable.other
 )
 SELECT trade_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reachable GROUP BY ALL

@@ -1,4 +1,5 @@
-SELECT (grouping(country) + grouping(credit_rating))::INTEGER AS rollup_level, country, credit_rating,
+SELECT (grouping(country) + grouping(credit_rating))::INTEGER AS rollup_level, country,
+    credit_rating,
     count(*) AS counterparties, count(*) FILTER (breach_amount_eur > 0) AS breaches,
     sum(exposure) AS total_exposure_eur,
     if(sum(exposure) > 0, max(exposure) / sum(exposure), NULL)::DOUBLE AS largest_share

@@ -19,6 +19,7 @@ WITH RECURSIVE above (entity_id, owner_id) AS (
     LEFT JOIN (${counterparty_exposure}) USING (counterparty_id)
 )
 SELECT counterparty_id, group_id, own_exposure, count(*) OVER family AS group_members,
-    sum(own_exposure) OVER family AS group_exposure, sum(credit_limit_eur) OVER family AS group_limit,
+    sum(own_exposure) OVER family AS group_exposure,
+    sum(credit_limit_eur) OVER family AS group_limit,
     coalesce(group_exposure > group_limit, false) AS group_breach
 FROM members WINDOW family AS (PARTITION BY group_id)

@@ -22,4 +22,5 @@ SELECT
     )) AS transaction_key,
     trade.trade_id, change_type, trade.trade_date, listed.counterparty_id,
     trade.notional_currency AS currency_code, trade.status, trade.amount
-FROM changes LEFT JOIN counterparty_limits AS listed ON listed.counterparty_id = trade.counterparty_id
+FROM changes LEFT JOIN counterparty_limits AS listed
+    ON listed.counterparty_id = trade.counterparty_id

@@ -1,6 +1,7 @@
 WITH versions AS (
     SELECT *,
-        lag(credit_rating) OVER (PARTITION BY counterparty_id ORDER BY valid_from) AS previous_rating,
+        lag(credit_rating) OVER (PARTITION BY counterparty_id ORDER BY valid_from)
+            AS previous_rating,
         string_split('AAA AA+ AA AA- A+ A A- BBB+ BBB BBB- BB+ BB B', ' ') AS scale
     FROM (${limit_history})
 )

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT received_at::DATE AS received_date, count(*) AS bookings, count(*) FILTER (fails) AS failing
+    SELECT received_at::DATE AS received_date, count(*) AS bookings,
+    count(*) FILTER (fails) AS failing
     FROM (${checked_bookings}) GROUP BY ALL
 )
 SELECT today.*, coalesce(sum(earlier.bookings), 0)::BIGINT AS baseline_bookings,

@@ -1,7 +1,8 @@
 WITH books AS (
     SELECT report_date, counterparty_id, status, instrument_type, amount
     FROM (${bookings})
-    JOIN (SELECT DISTINCT report_date FROM position_summary) ON booking_timestamp::DATE <= report_date
+    JOIN (SELECT DISTINCT report_date FROM position_summary)
+        ON booking_timestamp::DATE <= report_date
     QUALIFY row_number() OVER (PARTITION BY report_date, trade_id ORDER BY ${preference}) = 1
 ), ours AS (
     SELECT report_date, counterparty_id, sum(amount) AS exposure, count(*) AS trades

@@ -27,7 +27,8 @@ WITH ranked AS (
     WINDOW so_far AS (PARTITION BY counterparty_id ORDER BY instant)
 ), judged AS (
     SELECT states.*, credit_limit_eur,
-        coalesce(credit_limit_eur >= 0 AND total_exposure_eur > credit_limit_eur, false) AS in_breach
+        coalesce(credit_limit_eur >= 0 AND total_exposure_eur > credit_limit_eur, false)
+            AS in_breach
     FROM states LEFT JOIN records USING (strength)
 )
 SELECT counterparty_id, instant AS alert_at, if(in_breach, 'BREACH', 'CLEARED') AS alert,

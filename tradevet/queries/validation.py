@@ -59,7 +59,9 @@ def feed_validation(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     return saved.summary().drop("regulatory_note")
 
 
-def clean_validation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def clean_validation(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The saved results of profiling, cleaning and then checking the CSV feed."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "report")
     paths = as_csv_feeds(tables.bookings, tables.limits)

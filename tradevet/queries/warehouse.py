@@ -110,7 +110,9 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dashboard_cube(warehouse.read_star(_published(spark, data_dir)))
 
 
-def resumed_load_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def resumed_load_log(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The run log of a load that was stopped after its dimensions and then started again."""
     paths, stopped = Tables(spark, data_dir).feed_paths, TableStore.temporary(spark)
     warehouse.begin_load(stopped, paths, run_time)
@@ -128,20 +130,13 @@ def incremental_load_changes(
     warehouse.store_dimensions(store, tables.bookings.filter(~is_later), tables.limits)
     warehouse.publish_star(store, cutoff)
     warehouse_increment.add_delivery(store, tables.bookings.filter(is_later), "later", RUN_TIME)
-    stored = warehouse.read_star(store)
-    return (
-        warehouse_increment.facts_with_last_change(store)
-        .transform(star.with_attributes, stored, "trade_date_key", trade_date="full_date")
-        .transform(star.with_attributes, stored, "counterparty_key", "counterparty_id")
-        .transform(star.with_attributes, stored, "currency_key", "currency_code")
-        .select(
-            "transaction_key",
-            "trade_id",
-            "change_type",
-            "trade_date",
-            "counterparty_id",
-            "currency_code",
-            "status",
-            F.col("notional_amount_eur").alias("amount"),
-        )
+    described = star.with_attributes(
+        warehouse_increment.facts_with_last_change(store),
+        warehouse.read_star(store),
+        trade_date_key=[F.col("full_date").alias("trade_date")],
+        counterparty_key=["counterparty_id"],
+        currency_key=["currency_code"],
     )
+    values = ("trade_date", "counterparty_id", "currency_code", "status")
+    amount = F.col("notional_amount_eur").alias("amount")
+    return described.select("transaction_key", "trade_id", "change_type", *values, amount)

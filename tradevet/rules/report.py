@@ -46,7 +46,7 @@ def evaluated(summary: DataFrame) -> DataFrame:
 def verdict(summary: DataFrame, run_time: datetime) -> DataFrame:
     """One row that approves or rejects the feed. A single failing record rejects it."""
     failed = F.count_if(F.col("status") == "FAIL")
-    rejection = F.format_string("Do not use this data until %d failed rule(s) are reviewed.", failed)
+    rejection = F.format_string("Hold this data back until %d failed rule(s) are fixed.", failed)
     recommendation = F.when(failed > 0, rejection).otherwise("The data is fit for use downstream.")
     return summary.agg(
         instant(run_time).alias("generated_at"),
@@ -134,7 +134,9 @@ def _save_failures(rule: Rule, feeds: Feeds, output: str, folder: str) -> dict[s
     writer.json(f"{output}/{folder}")
     lines = records.sparkSession.read.text(f"{output}/{folder}")
     return {
-        "failing_records": [json.loads(line) for (line,) in lines.sort("value").take(RECORDS_SHOWN)],
+        "failing_records": [
+            json.loads(line) for (line,) in lines.sort("value").take(RECORDS_SHOWN)
+        ],
         "all_failing_records": {"path": folder, "schema": records.schema.toDDL()},
     }
 
@@ -168,7 +170,9 @@ class SavedReport:
         return union_all(
             report.select(results.alias("results"))
             .select(F.posexplode("results"))
-            .select(F.lit(name).alias("section"), (F.col("pos") + 1).alias("list_position"), "col.*")
+            .select(
+                F.lit(name).alias("section"), (F.col("pos") + 1).alias("list_position"), "col.*"
+            )
             for name, results in lists.items()
         )
 

@@ -1,39 +1,50 @@
-"""The Spark session that the command line runs on.
+"""Session settings that make the jobs faster. None of them changes a result.
 
-The library gives the same results on any session; these settings only make it faster.
+A setting that the deployment or the caller has chosen is always left as it is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-PREFERRED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Per-trade streaming state outgrows the heap long before it outgrows a disk.
+# The JVM never compiles a method of over 8000 bytes. Parsing all sixteen trade columns in one
+# stage can generate one, which then runs six times slower; with this limit, Spark splits it up.
+BATCH_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+STREAMING_DEFAULTS = {
+    **BATCH_DEFAULTS,
+    # State per trade outgrows the heap long before it outgrows a disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merging sessions before the shuffle keeps an endlessly resent trade out of a single task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
-def build_session(app_name: str = "tradevet") -> SparkSession:
-    """Get a session, adding the preferred settings that the deployment has left unset."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for name, value in PREFERRED_SETTINGS.items():
-        if not deployed.contains(name):
-            spark.conf.set(name, value)
-    return spark
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = BATCH_DEFAULTS) -> list[str]:
+    """Set those of the settings that are still unset, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for a block. A stream started in the block keeps the value."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the defaults for a block. A stream that is started in the block keeps them."""
+    applied = apply_defaults(spark, defaults)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def build_session(app_name: str = "tradevet") -> SparkSession:
+    """The application's session, with the batch defaults applied."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    apply_defaults(spark)
+    return spark

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tradevet.domain import NULL_TOKENS
 
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and constant stack.
-_RAW_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z|\A\ufeff){_RAW_FIELD}(?:,{_RAW_FIELD})*+"
+_QUOTED_FIELD = r'(?<![^,\n\ufeff])(?:"[^"]*+")++'
+_RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]++|{_QUOTED_FIELD}|"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -51,18 +51,27 @@ def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("_header", fields_of(F.get("_records", 0)))
         .withColumns({"_places": places, "_width": F.size("_header")})
         .select(
-            *carried, "_places", "_width", F.posexplode_outer("_records").alias("record_no", "_text")
+            *carried,
+            "_places",
+            "_width",
+            F.posexplode_outer("_records").alias("record_no", "_text"),
         )
         .filter(F.col("record_no") > 0)
         .withColumn("_fields", fields_of(F.col("_text")))
     )
-    values = [
-        F.expr(f"""replace(get(_fields, _places[{index}]), '""', '"')""").alias(name)
-        for index, name in enumerate(columns)
-    ]
-    malformed = F.when(F.size("_fields") > F.col("_width"), F.col("_text"))
-    parsed = split.select(*carried, "record_no", *values, malformed.alias("malformed_record"))
-    return without_null_tokens(parsed, columns)
+    tokens = [F.lit(token) for token in NULL_TOKENS]
+
+    def value_at(place: Column) -> Column:
+        field = F.get("_fields", place)
+        return F.when(~field.isin(tokens), F.replace(field, F.lit('""'), F.lit('"')))
+
+    is_malformed = F.size("_fields") > F.col("_width")
+    return split.withColumn("_values", F.transform("_places", value_at)).select(
+        *carried,
+        "record_no",
+        *[F.get("_values", index).alias(name) for index, name in enumerate(columns)],
+        F.when(is_malformed, F.col("_text")).alias("malformed_record"),
+    )
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -53,20 +53,28 @@ class FeedPaths:
 
     def read(self, spark: SparkSession) -> Feeds:
         """Open the feeds, with the trades' null tokens as nulls and the limits' key checked."""
-        trades = without_null_tokens(self._open(spark, self.trades, TRADE_FEED), TRADE_COLUMNS)
-        limits = self._open(spark, self.limits, LIMIT_FEED) if self.limits else None
-        positions = self._open(spark, self.positions, POSITION_FEED) if self.positions else None
-        if limits is not None:
-            require_unique_counterparties(limits)
-        return Feeds(trades, limits, positions)
-
-    def _open(self, spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-        if is_parquet(path):
-            return conform(spark.read.parquet(path), feed.schema)
-        staging = TableStore(spark, path)
-        if feed.table in staging:
-            return conform(staging.read(feed.table), feed.schema)
-        return read_csv(spark, path, feed.schema, multiline=self.multiline)
+        trades = _open(spark, self.trades, TRADE_FEED, self.multiline)
+        return Feeds(
+            without_null_tokens(trades, TRADE_COLUMNS),
+            read_limits(spark, self.limits, self.multiline) if self.limits else None,
+            _open(spark, self.positions, POSITION_FEED, self.multiline) if self.positions else None,
+        )
+
+
+def _open(spark: SparkSession, path: str, feed: Feed, multiline: bool) -> DataFrame:
+    if is_parquet(path):
+        return conform(spark.read.parquet(path), feed.schema)
+    staging = TableStore(spark, path)
+    if feed.table in staging:
+        return conform(staging.read(feed.table), feed.schema)
+    return read_csv(spark, path, feed.schema, multiline=multiline)
+
+
+def read_limits(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The limits feed, once its key has been checked."""
+    limits = _open(spark, path, LIMIT_FEED, multiline)
+    require_unique_counterparties(limits)
+    return limits
 
 
 def is_parquet(path: str) -> bool:

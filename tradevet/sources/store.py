@@ -72,7 +72,7 @@ class TableStore:
         return _visible(unchanged.unionByName(self._latest(table, newer)))
 
     def matching(self, name: str, rows: DataFrame) -> list[DataFrame]:
-        """The stored rows that share a key with ``rows``, as a list that is empty without a table."""
+        """The stored rows that share a key with ``rows``, in a list that is empty without a table."""
         return [self.read(name, keys_of=rows)] if name in self else []
 
     def create_views(self) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradevet import schemas
+from tradevet.session import apply_defaults
 from tradevet.sources.feeds import FeedPaths
 
 TABLE_SCHEMAS: dict[str, StructType] = {
@@ -22,11 +23,17 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder of the standard tables, each read with its declared schema."""
+    """A folder of the standard tables, each read with its declared schema.
+
+    Opening it applies the batch defaults to a session that has not set them.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def path(self, name: str) -> str:
         """Where the named table lies."""
         return f"{self.folder}/{name}.parquet"

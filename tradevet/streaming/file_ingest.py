@@ -27,7 +27,9 @@ def start_file_ingest(files: DataFrame, output: str, interval: str | None = None
 def _load_new_files(files: DataFrame, commit: Commit) -> None:
     sha256 = F.sha2(F.col("content").cast("binary"), 256).alias("sha256")
     arrived = materialise(
-        files.groupBy(sha256).agg(F.count("*").alias("deliveries"), F.min("file_id").alias("file_id"))
+        files.groupBy(sha256).agg(
+            F.count("*").alias("deliveries"), F.min("file_id").alias("file_id")
+        )
     )
     unseen = arrived.select("file_id", "sha256")
     for known in commit.store.matching(CONTENTS, arrived):

@@ -116,7 +116,9 @@ def _trade_timelines(bookings: DataFrame, store: TableStore) -> DataFrame:
 
     The stored booking comes first, as a row without an instant.
     """
-    keyed = standardise(bookings).select("trade_id", "received_at", preference_key().alias("booking"))
+    keyed = standardise(bookings).select(
+        "trade_id", "received_at", preference_key().alias("booking")
+    )
     best = keyed.groupBy("trade_id", "received_at").agg(F.min("booking").alias("booking"))
     timelines = union_all([best, *store.matching(_TRADES, keyed)])
     return with_preceding(timelines, ["trade_id"], ["received_at"], standing=Running.min("booking"))

@@ -18,7 +18,9 @@ from tradevet.streaming.runner import plus_stored, start_committing
 EXPOSURES = "exposures"
 
 
-def start_trade_book(bookings: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_trade_book(
+    bookings: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the preferred booking of every trade; read it with ``trade_book.current_trades``."""
 
     def merge(batch: DataFrame, commit: Commit) -> None:
@@ -42,7 +44,9 @@ def start_limit_monitor(
         after = merge_into_book(commit, batch, before)
         withdrawn = [rows.withColumn("sign", F.lit(-1)) for rows in before]
         signed = union_all([after.withColumn("sign", F.lit(1)), *withdrawn])
-        totals = plus_stored(commit.store, EXPOSURES, exposure_movements(keep_permitted(signed)), key)
+        totals = plus_stored(
+            commit.store, EXPOSURES, exposure_movements(keep_permitted(signed)), key
+        )
         exposures = with_breach(totals, limits.select("counterparty_id", "credit_limit_eur"))
         commit.upsert(EXPOSURES, exposures.withColumn(DELETED, F.col("active_trades") == 0), key)
 

@@ -5,10 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradevet.operators.joins import union_all
+from tradevet.session import STREAMING_DEFAULTS, temporary_defaults
 from tradevet.sources.replay import land_in_waves
 from tradevet.sources.scratch import scratch_folder
 from tradevet.sources.store import Commit, TableStore
@@ -29,14 +30,6 @@ def checkpoint_of(output: str) -> str:
     return f"{output}/checkpoint"
 
 
-def restartable_writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every ``interval``, or without one works off the backlog and stops."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_of(output))
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer.trigger(availableNow=True)
-
-
 def start_committing(
     stream: DataFrame,
     output: str,
@@ -46,8 +39,9 @@ def start_committing(
 ) -> StreamingQuery:
     """Apply each micro-batch to the tables in ``output`` in one commit.
 
-    The batch number is part of the commit. If Spark repeats a batch because the job stopped just
-    after committing it, the tables stay as they are.
+    The stream runs every ``interval``; without one, it works off its backlog and stops. The batch
+    number is part of the commit, so if Spark repeats a batch because the job stopped just after
+    committing it, the tables stay as they are.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -59,8 +53,10 @@ def start_committing(
             # Stateful operators upstream save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
 
-    writer = restartable_writer(stream, output, interval)
-    return writer.outputMode(output_mode).foreachBatch(commit_once).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger).outputMode(output_mode).foreachBatch(commit_once)
+    with temporary_defaults(stream.sparkSession, STREAMING_DEFAULTS):
+        return writer.start(checkpointLocation=checkpoint_of(output))
 
 
 def advance_clock(commit: Commit, name: str, to: datetime | None = None) -> datetime:
