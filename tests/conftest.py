@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tradevet.session import MAX_ROWS_PER_KEY
 from tradevet.sources.scratch import SETTING
 from tradevet.sources.store import TableStore
 
-# Makes small inputs take the paths of large ones: nothing is broadcast, and no partitions merge.
-# The time zone has daylight saving time and is far from UTC.
+# Makes small inputs take the paths of large ones: nothing is broadcast, no partitions merge and
+# many keys are hot. The time zone has daylight saving time and is far from UTC.
 LARGE_SCALE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
+    MAX_ROWS_PER_KEY: "5",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
@@ -27,6 +29,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "6g")
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        )
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -19,6 +19,7 @@ from tradevet.errors import StoreError
 from tradevet.operators.cleaning import clean
 from tradevet.plans import exception_register, limit_book, quarantine, trade_book
 from tradevet.schemas import LIMIT_UPDATES
+from tradevet.sources.feeds import read_limits
 
 
 def test_a_hidden_trade_returns_only_with_a_newer_valid_booking(spark, store):
@@ -45,6 +46,7 @@ def test_a_late_older_approval_does_not_undo_a_revocation(spark, store):
     assert deliver("first", revocation, update(2, "CP2")) == bag([("CP2", 2)])
     assert deliver("second", update(3, approved_date=date(2026, 2, 1))) == bag([("CP2", 2)])
     assert deliver("second", update(4, "CP4")) == bag([("CP2", 2)])
+    assert bag(read_limits(spark, store.root), "counterparty_id") == bag(["CP2"])
 
 
 def test_exceptions_open_close_and_reopen_and_no_run_counts_twice(spark, store):

@@ -9,11 +9,6 @@ from tests.builders import bag, frame
 from tradevet.operators import joins
 
 
-@pytest.fixture(autouse=True)
-def small_keys_are_hot(monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-
-
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 50 + 1)
     return spark.range(600, numPartitions=12).withColumn("key", key)
@@ -57,6 +52,7 @@ def test_as_of_lookup_finds_the_version_in_force(cluster_like):
         ("a", date(2025, 2, 1), date(2025, 4, 15), 2),
         ("a", date(2025, 6, 10), None, 3),
         ("b", date(1900, 1, 1), date(2025, 7, 1), 4),
+        ("b", date.max, None, 5),
     ]
     days = [date(2025, 1, 1) + timedelta(days) for days in range(240)] + [date.max, date.min, None]
     asked = [(key, day) for key in ("a", "b", "c", None) for day in days]

@@ -16,6 +16,7 @@ from tradevet.operators.ordering import (
     numbered,
     with_preceding,
 )
+from tradevet.session import MAX_ROWS_PER_KEY
 
 SCHEMA = "key STRING, place INT, value BIGINT"
 
@@ -29,10 +30,11 @@ def records():
 
 
 @pytest.fixture(scope="module", params=[1, 16])
-def rows(request, cluster_like, records):
-    session = cluster_like.newSession()
+def rows(request, spark, records):
+    session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", request.param)
+    session.conf.set(MAX_ROWS_PER_KEY, 8)
     return frame(session, random.Random(6).sample(records, len(records)), SCHEMA)
 
 

@@ -1,6 +1,7 @@
 """Publishing tables: all or nothing, in order, and without removing anything."""
 
 import random
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -8,8 +9,10 @@ import pytest
 
 from tests.builders import bag, frame, stopped_before_commit
 from tradevet.errors import StoreError, TradevetError
+from tradevet.parallel import run_together
 from tradevet.sources import scratch
 from tradevet.sources import store as store_module
+from tradevet.sources.files import Location
 from tradevet.sources.store import DELETED, TableStore
 
 
@@ -78,6 +81,21 @@ def test_scratch_folders_lie_in_the_session_checkpoint_folder(spark):
     assert scratch.scratch_folder(spark, "test").startswith(shared.rstrip("/"))
 
 
+def test_a_scope_discards_its_own_scratch_folders_only(spark):
+    make = partial(scratch.scratch_folder, spark, "test")
+    outside = make()
+    with scratch.scratch_scope():
+        inside = [make(), *run_together(spark, [make])]
+    assert [Location(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
+
+
+def test_the_latest_of_many_commits_is_found(store):
+    for number in range(1, 10):
+        with store.commit(number=number):
+            pass
+        assert reopened(store).progress == {"number": number}
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

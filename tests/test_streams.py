@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from tests.builders import bag, booking, limit, limits, rebooking, update, write_parquet
+from tradevet.errors import StoreError
 from tradevet.schemas import BOOKINGS, LIMIT_UPDATES
 from tradevet.sources.store import TableStore
 from tradevet.streaming import bursts, deadlines, limit_alerts, live_book, screening
@@ -60,6 +61,13 @@ def test_a_repeated_batch_appends_nothing(job, cluster_like):
     assert bag(store.read(screening.ACCEPTED), "trade_id") == bag(["good"])
 
 
+def test_tables_without_their_checkpoint_are_refused(job, cluster_like, tmp_path):
+    with TableStore(cluster_like, str(tmp_path / "out")).commit(batch_id=0):
+        pass
+    with pytest.raises(StoreError, match="lost its checkpoint"):
+        job(live_book.start_trade_book).run([booking()])
+
+
 def test_late_bookings_go_to_their_own_table(job, cluster_like):
     closes = datetime(2026, 3, 6)
     arrivals = [

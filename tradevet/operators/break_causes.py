@@ -44,27 +44,28 @@ def explain_breaks(
 ) -> DataFrame:
     """At least one row for every break of ``reconciliation.by_currency``, each with a cause."""
     standardised = standardise(bookings)
-    latest = materialise(latest_bookings(standardised).select(*_RECORD, *_TERMS))
+    latest = latest_bookings(standardised).select(*_RECORD, *_TERMS)
     counts = is_active() & is_permitted(F.col("instrument_type"))
-    counted = _with_contribution(latest, rates, "counted", counts)
+    counted = materialise(_with_contribution(latest, rates, "counted", counts))
+    trades = keep_permitted(counted.select(*latest.columns))
     snapshot = reconciliation.snapshot(positions)
 
     repairs = [_repaired_trades(counted, snapshot, rates), _repaired_positions(snapshot)]
     evident = materialise(_effects(union_all(repairs)))
-    compared = reconciliation.by_currency(keep_permitted(latest), positions, rates, tolerance)
+    compared = reconciliation.by_currency(trades, positions, rates, tolerance)
     breaks = materialise(_with_gaps(compared, evident, tolerance))
 
-    guesses = union_all([_earlier_versions(standardised, counted, rates), _doubted_trades(counted)])
-    tested = lookup(_effects(guesses), breaks.filter("is_open"), _BREAK, "inner", null_safe=True)
-    matching = materialise(tested.filter(_equals("gap", tolerance) | _equals("rest", tolerance)))
-
-    unexplained = lookup(
-        breaks.filter("is_open"),
-        matching.select(*_BREAK).distinct(),
-        _BREAK,
-        "anti",
-        null_safe=True,
-    )
+    unsolved = breaks.filter("is_open")
+    superseded = _effects(_earlier_versions(standardised, counted, rates))
+    guesses = [
+        lookup(superseded, unsolved, _BREAK, "inner", null_safe=True),
+        _doubted_trades(counted, unsolved),
+    ]
+    fits = _equals("gap", tolerance) | _equals("rest", tolerance)
+    matching = materialise(union_all(guesses).filter(fits))
+
+    solved = matching.select(*_BREAK).distinct()
+    unexplained = join_on(unsolved, solved, _BREAK, "anti", null_safe=True)
     findings = {
         "EVIDENT": lookup(evident, breaks, _BREAK, "inner", null_safe=True),
         "MATCHES_GAP": matching,
@@ -136,10 +137,10 @@ def _repaired_trades(counted: DataFrame, snapshot: DataFrame, rates: DataFrame)
         **{f"MISKEYED_{name.upper()}": value != F.col(name) for name, value in repairs.items()},
         "MISSING_COUNTERPARTY_OR_CURRENCY": is_unplaced,
     }
-    repaired = lookup(counted, meant, ["counterparty_id"]).withColumns(
-        {"cause": joined_labels(faults), **repairs}
-    )
-    return _with_contribution(repaired, rates, "proposed", is_active() & ~is_unplaced)
+    candidates = lookup(counted.filter(repairs["status"] == "ACTIVE"), meant, ["counterparty_id"])
+    repaired = candidates.withColumns({"cause": joined_labels(faults), **repairs})
+    faulty = materialise(repaired.filter(F.col("cause") != ""))
+    return _with_contribution(faulty, rates, "proposed", is_active() & ~is_unplaced)
 
 
 def _repaired_positions(snapshot: DataFrame) -> DataFrame:
@@ -164,12 +165,10 @@ def _earlier_versions(standardised: DataFrame, counted: DataFrame, rates: DataFr
 
     One without an id is a trade of its own, and adds to the chosen booking instead of replacing it.
     """
-    versions = standardised.select(*_RECORD, *_TERMS).distinct()
     version = F.struct("booking_timestamp", *_TERMS)
     chosen = counted.select("trade_id", "counted", version.alias("chosen"))
-    dropped = lookup(versions, chosen, ["trade_id"], null_safe=True).filter(
-        version != F.col("chosen")
-    )
+    compared = lookup(standardised.select(*_RECORD, *_TERMS), chosen, ["trade_id"], null_safe=True)
+    dropped = materialise(compared.filter(version != F.col("chosen")).drop("chosen").distinct())
     has_id = holds(F.col("trade_id") != "")
     return _with_contribution(dropped, rates, "proposed", is_active()).withColumns(
         {
@@ -179,18 +178,24 @@ def _earlier_versions(standardised: DataFrame, counted: DataFrame, rates: DataFr
     )
 
 
-def _doubted_trades(counted: DataFrame) -> DataFrame:
+def _doubted_trades(counted: DataFrame, breaks: DataFrame) -> DataFrame:
     """A trade may be unknown to the risk system, have a slipped point, or have lost its status."""
-    eur = F.col("amount_eur")
 
-    def guess(cause: str, proposed: Column) -> Column:
-        return F.struct(F.lit(cause).alias("cause"), proposed.alias("proposed"))
+    def guess(cause: str, trades: int, factor: Decimal | int) -> Column:
+        return F.struct(
+            F.lit(cause).alias("cause"),
+            F.lit(trades).alias("effect_count"),
+            or_zero(F.col("amount_eur") * factor).alias("effect_eur"),
+        )
 
-    rescaled = [guess("SLIPPED_DECIMAL_POINT", _booked(eur * factor)) for factor in _SLIPPED_POINT]
-    guesses = F.when(
-        F.col("counted").isNotNull(), F.array(guess("NOT_IN_POSITION", F.lit(None)), *rescaled)
-    ).when(F.col("status").isNull(), F.array(guess("MISSING_STATUS", _booked(eur))))
-    return counted.select(*_RECORD, "counted", F.inline(guesses))
+    counts = F.col("counted").isNotNull()
+    rescaled = [guess("SLIPPED_DECIMAL_POINT", 0, factor - 1) for factor in _SLIPPED_POINT]
+    guesses = F.when(counts, F.array(guess("NOT_IN_POSITION", -1, -1), *rescaled)).otherwise(
+        F.array(guess("MISSING_STATUS", 1, 1))
+    )
+    doubted = counted.filter(counts | F.col("status").isNull())
+    placed = doubted.withColumnRenamed("notional_currency", "currency")
+    return lookup(placed, breaks, _BREAK, "inner", null_safe=True).select("*", F.inline(guesses))
 
 
 def _with_gaps(compared: DataFrame, evident: DataFrame, tolerance: Decimal) -> DataFrame:

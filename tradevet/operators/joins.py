@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradevet.functions.logic import all_of
-from tradevet.functions.times import month_of
+from tradevet.functions.logic import all_of, holds
+from tradevet.session import max_rows_per_key
 
-# A key outside the most frequent thousand holds under 0.1% of the rows and needs no splitting.
-HOT_KEYS = 1000
-ROWS_PER_SALT = 50_000
+# A key outside the most frequent 100,000 holds under 0.001% of the rows and needs no splitting.
+MAX_HOT_KEYS = 100_000
+MAX_SALTS = 20_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,17 +67,19 @@ def lookup(
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, **options)
 
-    salts = _salts_of_hot_keys(rows if same_keys_as is None else same_keys_as, keys)
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    salts = _salts_of_hot_keys(rows if same_keys_as is None else same_keys_as, key_hash)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(salts), _key_hash(keys) == F.col("_hot_key"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        marked = side.join(F.broadcast(salts), key_hash == F.col("_hot_key"), "left")
+        salted = marked.select(*side.columns, salt.alias("_salt"))
+        return salted.withColumn("_salt", F.xxhash64(key_hash, "_salt"))
 
     # Salting by input partition also splits exact copies, and does not depend on row order.
     width = F.coalesce("_salts", F.lit(1))
     spread = with_salt(rows, F.spark_partition_id() % width)
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), width - 1)))
-    return join_on(spread, copied, [*keys, "_salt"], how, **options).drop("_salt")
+    return join_on(spread, copied, ["_salt", *keys], how, **options).drop("_salt")
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,39 +94,44 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return joined
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
-
-
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``HOT_KEYS`` rows: the hash of a hot key and the number of tasks that share it."""
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` rows: the hash of a hot key and how many tasks are to share it."""
+    tasks = F.ceil(F.count("*") / max_rows_per_key(rows.sparkSession))
     return (
-        rows.groupBy(_key_hash(keys).alias("_hot_key"))
-        .count()
-        .filter(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(HOT_KEYS)
-        .select("_hot_key", F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts"))
+        rows.groupBy(key_hash.alias("_hot_key"))
+        .agg(F.least(tasks, F.lit(MAX_SALTS)).cast("int").alias("_salts"))
+        .filter(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
     )
 
 
+def _month_number(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the version of its key that was valid on its day, or nulls.
 
     A key's versions run from ``valid_from`` to ``valid_to`` (exclusive; null if open) and must not
-    overlap. Each is filed under the months that it touches, so a row meets at most 31 candidates
-    however long the history. Days after the last change of any version all share one month.
+    overlap. Those of up to a year are filed under each month that they touch, where a row meets at
+    most 31 of them. Longer ones are few per key and are filed once, so that a placeholder date in
+    a distant century costs nothing.
     """
-    last_change = versions.agg(F.max(F.coalesce("valid_to", "valid_from"))).scalar()
-    last_month = F.trunc(last_change, "month")
-    months = F.sequence(month_of("valid_from"), "_last_month", F.expr("INTERVAL 1 MONTH"))
-    by_month = (
-        versions.withColumn("_last_month", F.coalesce(month_of("valid_to"), last_month))
-        .withColumn("_month", F.explode(months))
-        .drop("_last_month")
+    columns = [name for name in versions.columns if name != key]
+    is_short = holds(F.datediff("valid_to", "valid_from") <= 366)
+    months = F.sequence(_month_number("valid_from"), _month_number("valid_to"))
+    short = versions.filter(is_short).select(
+        key, F.explode(months).alias("_month"), F.struct(*columns).alias("_short")
     )
-    in_force = (F.col("valid_from") <= F.col(day)) & (
-        F.col("valid_to").isNull() | (F.col(day) < F.col("valid_to"))
-    )
-    dated = rows.withColumn("_month", F.least(month_of(day), last_month))
-    return lookup(dated, by_month, [key, "_month"], condition=in_force).drop("_month")
+    long = versions.filter(~is_short).select(key, F.struct(*columns).alias("_long"))
+
+    def in_force(version: str) -> Column:
+        has_ended = holds(F.col(f"{version}.valid_to") <= F.col(day))
+        return (F.col(f"{version}.valid_from") <= F.col(day)) & ~has_ended
+
+    dated = rows.withColumn("_month", _month_number(day))
+    matched = lookup(dated, short, [key, "_month"], condition=in_force("_short"))
+    matched = lookup(matched, long, [key], condition=in_force("_long"), same_keys_as=rows)
+    chosen = matched.withColumn("_version", F.coalesce("_short", "_long"))
+    return chosen.select(*rows.columns, "_version.*")

@@ -34,11 +34,6 @@ def winning_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["counterparty_id"], [precedence().desc()])
 
 
-def approved(records: DataFrame) -> DataFrame:
-    """The records that grant a limit."""
-    return records.filter(~F.col("is_revoked")).drop("is_revoked")
-
-
 def dated_history(limits: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every limit, valid until the counterparty's next approval or revocation.
 
@@ -47,7 +42,8 @@ def dated_history(limits: DataFrame, updates: DataFrame) -> DataFrame:
     records = as_records(limits).unionByName(as_records(updates)).dropna(subset="approved_date")
     daily = first_per_key(records, ["counterparty_id", "approved_date"], [precedence().desc()])
     by_day = Window.partitionBy("counterparty_id").orderBy("approved_date")
-    return approved(daily.withColumn("valid_to", F.lead("approved_date").over(by_day))).select(
+    periods = daily.withColumn("valid_to", F.lead("approved_date").over(by_day))
+    return periods.filter(~F.col("is_revoked")).select(
         "counterparty_id",
         F.col("approved_date").alias("valid_from"),
         "valid_to",

@@ -8,13 +8,20 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradevet.operators.joins import join_on, lookup
+from tradevet.session import max_rows_per_key
 from tradevet.sources.scratch import materialise
 
 Order = Sequence[Column | str]
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    """A hash to put before the keys: it speeds up sorting for ids that all begin alike."""
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def top_per_key(
@@ -23,10 +30,9 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies a filter on a row number in every input partition before the shuffle, so a hot
-    key arrives as ``count`` rows per partition. Leading with a hash speeds up the sort for ids
-    that all begin alike.
+    key arrives as ``count`` rows per partition.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(_group_hash(keys), *keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).filter(F.col(rank) <= count)
 
 
@@ -35,24 +41,43 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform
+) -> DataFrame:
+    """Apply one transformation to the groups that fit into a task and another to the rest."""
+    sizes = rows.groupBy(_group_hash(keys).alias("_hash")).count()
+    too_large = F.col("count") > max_rows_per_key(rows.sparkSession)
+    hot = materialise(sizes.filter(too_large).select("_hash"))
+    if hot.isEmpty():
+        return small(rows)
+    hashed = rows.withColumn("_hash", _group_hash(keys))
+    others, hot_rows = (
+        lookup(hashed, hot, ["_hash"], how).drop("_hash") for how in ("anti", "semi")
+    )
+    return small(others).unionByName(large(hot_rows))
+
+
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Order, flag: str) -> DataFrame:
     """Keep every row and set ``flag`` on the first one of each key.
 
-    Rows first compete with those from their own input partition. Only the winners of these heats
-    meet in one task; the others stay apart.
+    The rows of a hot key first compete with those from their own input partition. Only the winners
+    of these heats meet in one task; the others stay apart.
     """
 
-    def leads(heat: Column) -> Column:
-        window = Window.partitionBy(F.xxhash64(*keys), *keys, heat).orderBy(*order)
+    def leads(*heat: Column) -> Column:
+        window = Window.partitionBy(_group_hash(keys), *keys, *heat).orderBy(*order)
         return F.row_number().over(window) == 1
 
-    heat, won_heat = F.col("_heat"), F.col("_won_heat")
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_won_heat", leads(heat))
-        .withColumn(flag, won_heat & leads(F.when(~won_heat, heat)))
-        .drop("_heat", "_won_heat")
-    )
+    def in_heats(hot: DataFrame) -> DataFrame:
+        heat, won_heat = F.col("_heat"), F.col("_won_heat")
+        return (
+            hot.withColumn("_heat", F.spark_partition_id())
+            .withColumn("_won_heat", leads(heat))
+            .withColumn(flag, won_heat & leads(F.when(~won_heat, heat)))
+            .drop("_heat", "_won_heat")
+        )
+
+    return _by_group_size(rows, keys, lambda small: small.withColumn(flag, leads()), in_heats)
 
 
 def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
@@ -108,27 +133,33 @@ def with_preceding(
     as equal rows cannot be split. Without keys, all rows form one group.
     """
     group = ["_group", *keys]
-    ranges = materialise(
-        rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-        .repartitionByRange(*group, *order)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    before = (
-        Window.partitionBy(*group, "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = ranges.withColumns(
-        {name: running.aggregate(running.value).over(before) for name, running in measures.items()}
-    )
-    carried = F.broadcast(_carried_into_ranges(ranges, group, measures))
-    return join_on(within, carried, ["_range", *group], null_safe=True).select(
-        *rows.columns,
-        *[
-            running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, running in measures.items()
-        ],
-    )
+
+    def scan(part: DataFrame, *cuts: str) -> DataFrame:
+        before = _all_before(Window.partitionBy(*group, *cuts).orderBy(*order))
+        return part.withColumns(
+            {name: each.aggregate(each.value).over(before) for name, each in measures.items()}
+        )
+
+    def combined(scanned: DataFrame, carried: Callable[[str], Column]) -> DataFrame:
+        totals = [each.combine(F.col(name), carried(name)) for name, each in measures.items()]
+        return scanned.select(*rows.columns, *totals).toDF(*rows.columns, *measures)
+
+    def whole(small: DataFrame) -> DataFrame:
+        return combined(scan(small), lambda _: F.lit(None))
+
+    def in_ranges(large: DataFrame) -> DataFrame:
+        cut = large.repartitionByRange(*group, *order)
+        ranges = materialise(cut.withColumn("_range", F.spark_partition_id()))
+        carried = F.broadcast(_carried_into_ranges(ranges, group, measures))
+        joined = join_on(scan(ranges, "_range"), carried, ["_range", *group], null_safe=True)
+        return combined(joined, lambda name: F.col(f"_carried_{name}"))
+
+    stored = materialise(rows.withColumn("_group", _group_hash(keys)))
+    return _by_group_size(stored, ["_group"], whole, in_ranges)
+
+
+def _all_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _carried_into_ranges(
@@ -146,9 +177,7 @@ def _carried_into_ranges(
         .groupBy("_range", *group)
         .agg(*[running.aggregate(running.value).alias(name) for name, running in measures.items()])
     )
-    earlier = (
-        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _all_before(Window.partitionBy(*group).orderBy("_range"))
     carried = pieces.select(
         "_range",
         *group,

@@ -25,20 +25,21 @@ def _with_patterns(ids: DataFrame, column: str, whole: str, shortened: str) -> D
     ``whole`` names the edit in which this side has the shorter id, and ``shortened`` the one in
     which it has the longer. Any two ids one edit apart share exactly one pattern.
     """
-    text, anywhere = F.col("_folded"), F.lit(0)
-    places = F.slice(F.sequence(F.lit(1), F.length(text)), 1, F.length(text))
-
-    def without(place: Column) -> Column:
-        return F.overlay(text, F.lit(""), place, 1)
-
-    patterns = F.concat(
-        F.array(_pattern("none", anywhere, text), _pattern(whole, anywhere, text)),
-        F.transform(places, lambda place: _pattern("replaced", place, without(place))),
-        F.array_distinct(
-            F.transform(places, lambda place: _pattern(shortened, anywhere, without(place)))
-        ),
+    text, place, anywhere = F.col("_folded"), F.col("_place"), F.lit(0)
+    rest = F.overlay(text, F.lit(""), place, 1)
+    replaced, dropped = _pattern("replaced", place, rest), _pattern(shortened, anywhere, rest)
+    # Dropping either of two equal neighbours leaves the same text, which must count once.
+    repeats = (place > 1) & (F.substring(text, place, 1) == F.substring(text, place - 1, 1))
+    patterns = (
+        F.when(place == 0, F.array(_pattern("none", place, text), _pattern(whole, place, text)))
+        .when(repeats, F.array(replaced))
+        .otherwise(F.array(replaced, dropped))
+    )
+    return (
+        ids.withColumn("_folded", ascii_upper(column))
+        .withColumn("_place", F.explode(F.sequence(anywhere, F.length(text))))
+        .select(column, F.inline(patterns))
     )
-    return ids.withColumn("_folded", ascii_upper(column)).select(column, F.inline(patterns))
 
 
 def closest_ids(unknown: DataFrame, known: DataFrame, column: str) -> DataFrame:

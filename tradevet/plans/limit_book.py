@@ -1,31 +1,36 @@
-"""A stored table of current credit limits, kept up to date from approvals and revocations."""
+"""A stored table of current credit limits, kept up to date from approvals and revocations.
+
+Its folder can be given to any job as the limits feed.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradevet.operators.limits import approved, as_records, dated_history, winning_records
-from tradevet.sources.feeds import require_unique_counterparties
-from tradevet.sources.store import TableStore
+from tradevet.operators.joins import union_all
+from tradevet.operators.limits import as_records, dated_history, winning_records
+from tradevet.sources.feeds import LIMIT_FEED, require_unique_counterparties
+from tradevet.sources.store import DELETED, TableStore
 
-RECORDS = "limit_records"
 HISTORY = "limit_history"
 _KEY = ("counterparty_id",)
 
 
 def open_limit_book(store: TableStore, limits: DataFrame) -> None:
     """Start the book from the limits table, unless it has been started before."""
-    if RECORDS not in store:
+    if LIMIT_FEED.table not in store:
         require_unique_counterparties(limits)
         with store.commit() as commit:
-            commit.replace(RECORDS, as_records(limits), _KEY)
+            commit.replace(LIMIT_FEED.table, as_records(limits), _KEY)
 
 
 def apply_updates(store: TableStore, updates: DataFrame, delivery: str) -> bool:
     """Merge a batch of updates unless one of that name is already in; tell whether it was new."""
     if store.has_applied(delivery):
         return False
-    contenders = as_records(updates).unionByName(store.read(RECORDS, keys_of=updates))
+    stored = store.matching(LIMIT_FEED.table, updates)
+    winners = winning_records(union_all([as_records(updates), *stored]))
     with store.commit(delivery) as commit:
-        commit.upsert(RECORDS, winning_records(contenders), _KEY)
+        commit.upsert(LIMIT_FEED.table, winners.withColumn(DELETED, F.col("is_revoked")), _KEY)
     return True
 
 
@@ -37,4 +42,4 @@ def publish_history(store: TableStore, limits: DataFrame, updates: DataFrame) ->
 
 def current_limits(store: TableStore) -> DataFrame:
     """The counterparties whose latest record is an approval, with that record."""
-    return approved(store.read(RECORDS))
+    return store.read(LIMIT_FEED.table).drop("is_revoked")

@@ -1,27 +1,34 @@
-"""A stored table of current trades, kept up to date one delivery at a time.
+"""A stored table of clean trades, kept up to date one delivery at a time.
 
-The book remembers the preferred booking of every trade, also of one whose instrument is not
-permitted. Such a trade is hidden from readers, but a late, older booking cannot bring it back.
+A trade whose preferred booking names an instrument that is not permitted is deleted from the table.
+That booking is remembered, so an older one that arrives late cannot bring the trade back.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradevet.functions.parsing import as_text
-from tradevet.operators.cleaning import keep_permitted, merge_bookings
-from tradevet.sources.store import Commit, TableStore
+from tradevet.operators.cleaning import is_permitted, merge_bookings
+from tradevet.sources.store import DELETED, Commit, TableStore
 
 BOOK = "trade_book"
 BOOK_KEY = ("trade_id",)
 
 
+def book_entries(bookings: DataFrame, *affected: DataFrame) -> DataFrame:
+    """The rows to store for the trades that the bookings name."""
+    is_rejected = ~is_permitted(F.col("instrument_type"))
+    return merge_bookings(bookings, *affected).withColumn(DELETED, is_rejected)
+
+
 def affected_trades(store: TableStore, bookings: DataFrame) -> list[DataFrame]:
     """The book's rows for the trades that the bookings name; an empty list if there is no book."""
     return store.matching(BOOK, bookings.select(as_text("trade_id").alias("trade_id")))
 
 
 def merge_into_book(commit: Commit, bookings: DataFrame, affected: list[DataFrame]) -> DataFrame:
-    """Write the new state of the trades that the bookings name, and return those rows."""
-    return commit.upsert(BOOK, merge_bookings(bookings, *affected), BOOK_KEY)
+    """Write and return the new state of the trades that the bookings name, rejected or not."""
+    return commit.upsert(BOOK, book_entries(bookings, *affected), BOOK_KEY)
 
 
 def apply_delivery(store: TableStore, bookings: DataFrame, delivery: str) -> bool:
@@ -35,4 +42,4 @@ def apply_delivery(store: TableStore, bookings: DataFrame, delivery: str) -> boo
 
 def current_trades(store: TableStore) -> DataFrame:
     """The clean trades of all deliveries so far, each with its number of ``bookings_seen``."""
-    return keep_permitted(store.read(BOOK))
+    return store.read(BOOK)

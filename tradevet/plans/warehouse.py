@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tradevet import schemas
 from tradevet.functions.times import instant
 from tradevet.operators import star
-from tradevet.operators.cleaning import is_permitted, keep_permitted, merge_bookings
+from tradevet.operators.cleaning import is_permitted, keep_permitted
 from tradevet.parallel import run_together
-from tradevet.plans.trade_book import BOOK, BOOK_KEY
+from tradevet.plans.trade_book import BOOK, BOOK_KEY, book_entries
 from tradevet.sources.csv_tables import read_csv, write_csv
 from tradevet.sources.feeds import FeedPaths
 from tradevet.sources.files import Location, fingerprint
@@ -43,7 +43,7 @@ def store_dimensions(
 ) -> None:
     """The first half of a load. ``input_id`` lets a restart recognise its own input."""
     with store.commit(pending_input=input_id) as commit:
-        trades = keep_permitted(commit.replace(_pending(BOOK), merge_bookings(bookings), BOOK_KEY))
+        trades = keep_permitted(commit.replace(_pending(BOOK), book_entries(bookings), BOOK_KEY))
         star.build_dimensions(
             trades, limits, lambda name, rows: commit.replace(_pending(name), rows)
         )
@@ -52,7 +52,7 @@ def store_dimensions(
 def publish_star(store: TableStore, run_time: datetime) -> None:
     """The second half of a load: build the fact and replace the whole star in one step."""
     dimensions = {table: store.read(_pending(table)) for table in star.DIMENSIONS}
-    keyed = star.with_transaction_keys(keep_permitted(store.read(_pending(BOOK))))
+    keyed = star.with_transaction_keys(store.read(_pending(BOOK)))
     with store.commit(pending_input=None, deliveries=[]) as commit:
         facts = star.fact_rows(keyed, dimensions, instant(run_time))
         commit.progress["last_key"] = commit.replace(star.FACT, facts, BOOK_KEY).count()
@@ -113,7 +113,8 @@ def load_warehouse(store: TableStore, paths: FeedPaths, run_time: datetime) -> d
     publish_star(store, run_time)
     export_star(store)
     dropped = F.col("bookings_seen") - is_permitted(F.col("instrument_type")).cast("int")
-    received, rejected = store.read(BOOK).agg(F.sum("bookings_seen"), F.sum(dropped)).first()
+    book = store.read(BOOK, with_deleted=True)
+    received, rejected = book.agg(F.sum("bookings_seen"), F.sum(dropped)).first()
     return _log(
         store,
         run_time,

@@ -1,5 +1,6 @@
 """What a rule is, and how a list of rules is run."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -38,6 +39,11 @@ class Rule:
     subject: Subject = each_trade
     regulatory_note: str | None = None
 
+    def __post_init__(self) -> None:
+        # The id names the folder of the rule's failing records.
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self.rule_id):
+            raise InvalidRuleError(f"rule id {self.rule_id!r} must be letters, digits, _ and -")
+
     def population(self) -> Column:
         """Aggregate over the subject: how many records the rule judges."""
         return F.count_if(self.scope)

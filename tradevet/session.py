@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# How many rows of one key a single task may take before the key is split among several.
+MAX_ROWS_PER_KEY = "spark.tradevet.maxRowsPerKey"
+
 # The JVM never compiles a method of over 8000 bytes. Parsing all sixteen trade columns in one
 # stage can generate one, which then runs six times slower; with this limit, Spark splits it up.
 BATCH_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -24,6 +27,11 @@ STREAMING_DEFAULTS = {
 }
 
 
+def max_rows_per_key(spark: SparkSession) -> int:
+    """The size above which a key counts as hot."""
+    return int(spark.conf.get(MAX_ROWS_PER_KEY, "10000"))
+
+
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = BATCH_DEFAULTS) -> list[str]:
     """Set those of the settings that are still unset, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -9,6 +9,9 @@ from tradevet.functions.times import TIMESTAMP_FORMAT
 from tradevet.schemas import text_schema
 from tradevet.sources.deliveries import fields_of
 
+# A file whose values may hold line breaks cannot be split among readers, so files are kept short.
+ROWS_PER_FILE = 1_000_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -21,9 +24,10 @@ _NO_TEXT = "\ufdd0\ufdd1"
 _RAGGED = "_ragged_record"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a new folder of headed CSV files. Null is an empty field, and empty text is ``""``."""
-    rows.write.options(**_DIALECT, timestampNTZFormat=TIMESTAMP_FORMAT).csv(path)
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat=TIMESTAMP_FORMAT)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

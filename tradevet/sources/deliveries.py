@@ -87,8 +87,8 @@ def malformed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def read_landing_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """One row per CSV file under ``folder/<feed>/``, with its exact bytes as ``content``.
 
-    A file's id is a hash of its path and modification time. Spark does not list files of zero
-    bytes; where those must be accounted for, deliver a table of files instead.
+    A file's id is a hash of its path and modification time. Spark reads files of up to 2 GB this
+    way and skips those of zero bytes; to account for these too, deliver a table of files.
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE)

@@ -40,13 +40,6 @@ class Location:
         """Create this folder and its parents if they are absent."""
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Create a uniquely named folder in this one that lasts until the application ends."""
-        child = Location(self._spark, f"{self._path.toString()}/{prefix}-{uuid.uuid4().hex}")
-        child.make_folder()
-        self._fs.deleteOnExit(child._path)
-        return child._path.toString()
-
     def move_to(self, target: str, *, replace: bool = False) -> None:
         """Rename in one step. Unless ``replace`` is set, an existing target is an error."""
         choices = self._java_class("org.apache.hadoop.fs.Options$Rename")
@@ -75,6 +68,21 @@ class Location:
         draft.move_to(self._path.toString(), replace=replace)
 
 
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file under the paths is added, removed or rewritten.
 

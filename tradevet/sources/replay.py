@@ -11,12 +11,18 @@ from tradevet.functions.times import day_of, instant
 from tradevet.operators.joins import union_all
 from tradevet.parallel import run_together
 from tradevet.schemas import TRADE_COLUMNS
-from tradevet.sources.csv_tables import write_csv
+from tradevet.sources.csv_tables import ROWS_PER_FILE, write_csv
 from tradevet.sources.feeds import FeedPaths
 from tradevet.sources.files import Location
 from tradevet.sources.scratch import scratch_folder
 
 
+def _rows_per_file(rows: DataFrame) -> int:
+    """A file length that gives every core some files even if the history is short."""
+    fair_share = rows.count() // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return min(max(fair_share, 10_000), ROWS_PER_FILE)
+
+
 def as_csv_feeds(
     trades: DataFrame, limits: DataFrame, positions: DataFrame | None = None
 ) -> FeedPaths:
@@ -25,14 +31,16 @@ def as_csv_feeds(
     folder = scratch_folder(spark, "feeds")
     feeds = {"trades": trades.select(*TRADE_COLUMNS), "limits": limits, "positions": positions}
     paths = {name: f"{folder}/{name}" for name, rows in feeds.items() if rows is not None}
-    run_together(spark, [partial(write_csv, feeds[name], path) for name, path in paths.items()])
+    write = partial(write_csv, rows_per_file=_rows_per_file(trades))
+    run_together(spark, [partial(write, feeds[name], path) for name, path in paths.items()])
     return FeedPaths(**paths)
 
 
 def _split(rows: DataFrame, label: Column) -> dict[str, str]:
     """Write the rows to one folder per label, in a single pass; labels come back sorted."""
     folder = f"{scratch_folder(rows.sparkSession, 'deliveries')}/data"
-    rows.withColumn("delivery", label).write.partitionBy("delivery").parquet(folder)
+    writer = rows.withColumn("delivery", label).write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(folder)
     names = Location(rows.sparkSession, folder).names()
     return {name.removeprefix("delivery="): f"{folder}/{name}" for name in names}
 

@@ -3,14 +3,17 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradevet.errors import TradevetError
-from tradevet.sources.files import Location
+from tradevet.sources.files import TemporaryFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -22,8 +25,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the session's checkpoint folder, kept until the application ends."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(f"tradevet-{purpose}")
+    """A new, empty folder in the session's checkpoint folder.
+
+    It lasts until the enclosing :func:`scratch_scope` ends or, without one, the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"tradevet-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders that the block makes, so that a long run leaves none behind."""
+    folders: list[TemporaryFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
@@ -39,13 +60,3 @@ def materialise(rows: DataFrame) -> DataFrame:
     steps column pruning and a measured size for the choice of join.
     """
     return write_and_reopen(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/data")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while several actions read them; lost blocks are rebuilt."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -5,6 +5,7 @@ every table, together with the job's progress. Until that file exists, nothing h
 is ever overwritten or removed: :meth:`TableStore.retired_folders` names what can be cleared away.
 """
 
+import bisect
 import copy
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tradevet.errors import StoreError
 from tradevet.functions.logic import holds
-from tradevet.operators.joins import join_on, union_all
+from tradevet.operators.joins import join_on
 from tradevet.operators.ordering import first_per_key
 from tradevet.parallel import run_together
 from tradevet.sources.files import Location
@@ -26,6 +27,7 @@ from tradevet.sources.scratch import scratch_folder, write_and_reopen
 
 MAX_FOLDERS = 16
 DELETED = "_deleted"
+_SEQUENCE = "_sequence"
 
 
 class _Table(TypedDict):
@@ -40,9 +42,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        commits = Location(spark, f"{root}/_commits").names()
-        latest = Location(spark, f"{root}/_commits/{commits[-1]}").read_json() if commits else {}
-        self.version: int = latest.get("version", 0)
+        self.version = self._latest_version()
+        latest = self._marker(self.version).read_json() if self.version else {}
         self.progress: dict[str, Any] = latest.get("progress", {})
         self._tables: dict[str, _Table] = latest.get("tables", {})
 
@@ -54,26 +55,32 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, name: str, keys_of: DataFrame | None = None, *, with_deleted: bool = False
+    ) -> DataFrame:
         """The rows of a table, or only those whose key occurs in ``keys_of``."""
         if name not in self:
             raise StoreError(f"{self.root} holds no table {name}")
         table = self._tables[name]
-        if keys_of is not None:
-            wanted = keys_of.select(*table["key"]).distinct()
-            return _visible(self._latest(table, table["folders"], wanted))
         oldest, *newer = table["folders"]
-        if not (table["key"] and newer):
-            return _visible(self._scan(table, table["folders"]))
-        # The oldest folder is the bulk of the table; it is not shuffled if the changes are few.
-        changed = self._scan(table, newer).select(*table["key"])
-        bulk = self._scan(table, [oldest])
-        unchanged = join_on(bulk, changed, table["key"], "left_anti", null_safe=True)
-        return _visible(unchanged.unionByName(self._latest(table, newer)))
+        if keys_of is not None:
+            rows = self._latest(table, table["folders"], keys_of.select(*table["key"]).distinct())
+        elif table["key"] and newer:
+            # The oldest folder is the bulk of the table; it is not shuffled if the changes are few.
+            bulk, changed = self._scan(table, [oldest]), self._scan(table, newer)
+            unchanged = join_on(bulk, changed, table["key"], "anti", null_safe=True)
+            rows = unchanged.unionByName(self._latest(table, newer))
+        else:
+            rows = self._scan(table, table["folders"])
+        visible = rows if with_deleted else rows.filter(~holds(F.col(DELETED)))
+        return visible.drop(DELETED, _SEQUENCE)
 
     def matching(self, name: str, rows: DataFrame) -> list[DataFrame]:
-        """The stored rows that share a key with ``rows``, in a list that is empty without a table."""
-        return [self.read(name, keys_of=rows)] if name in self else []
+        """What ``rows`` must be merged with: the last state of their keys, deleted or not.
+
+        The list holds one DataFrame, or none if the table does not exist yet.
+        """
+        return [self.read(name, keys_of=rows, with_deleted=True)] if name in self else []
 
     def create_views(self) -> list[str]:
         """Make every table available to ``spark.sql`` under its name, and return the names."""
@@ -102,36 +109,39 @@ class TableStore:
         draft = Commit(self, copy.deepcopy(self._tables), {**self.progress, **progress})
         yield draft
         version = self.version + 1
-        marker = Location(self.spark, f"{self.root}/_commits/{version:012d}.json")
+        marker = self._marker(version)
         if marker.exists():
             raise StoreError(f"another job has changed {self.root} in the meantime")
-        marker.write_json({"version": version, "progress": draft.progress, "tables": draft.tables})
+        marker.write_json({"progress": draft.progress, "tables": draft.tables})
         self.version, self.progress, self._tables = version, draft.progress, draft.tables
 
+    def _marker(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{version:012d}.json")
+
+    def _latest_version(self) -> int:
+        """Search instead of listing, as a stream leaves a commit behind for every batch."""
+        beyond = 1
+        while self._marker(beyond).exists():
+            beyond *= 2
+        versions = range(1, beyond)
+        return bisect.bisect_left(versions, True, key=lambda v: not self._marker(v).exists())
+
     def _path(self, folder: str) -> str:
         return f"{self.root}/tables/{folder}"
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"]).add(DELETED, "boolean")
+        schema = StructType.fromJson(table["schema"])
+        schema = schema.add(DELETED, "boolean").add(_SEQUENCE, "integer")
         return self.spark.read.schema(schema).parquet(*map(self._path, folders))
 
     def _latest(
         self, table: _Table, folders: Sequence[str], wanted: DataFrame | None = None
     ) -> DataFrame:
         """The newest row of each key in the folders, deletion marks included."""
-        rows = union_all(
-            self._scan(table, [folder]).withColumn("_sequence", F.lit(sequence))
-            for sequence, folder in enumerate(folders)
-        )
+        rows = self._scan(table, folders)
         if wanted is not None:
             rows = join_on(rows, wanted, table["key"], "left_semi", null_safe=True)
-        if len(folders) > 1:
-            rows = first_per_key(rows, table["key"], [F.desc("_sequence")])
-        return rows.drop("_sequence")
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.filter(~holds(F.col(DELETED))).drop(DELETED)
+        return first_per_key(rows, table["key"], [F.desc(_SEQUENCE)]) if len(folders) > 1 else rows
 
 
 class Commit:
@@ -166,7 +176,8 @@ class Commit:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace rows by a key that is unique among them; null keys equal each other.
 
-        Only these rows are written. Those with a true ``DELETED`` column remove their key instead.
+        Only these rows are written. One with a true ``DELETED`` column removes its key for readers,
+        but is remembered, so that data which arrives late can be weighed against it.
         """
         return self._write(name, rows, key, self._compacted_folders(name))
 
@@ -176,7 +187,8 @@ class Commit:
 
     def _write(self, name: str, rows: DataFrame, key: Sequence[str], kept: list[str]) -> DataFrame:
         folder = f"{name}-{uuid.uuid4().hex}"
-        written = write_and_reopen(rows, self.store._path(folder)).drop(DELETED)
+        stamped = rows.withColumn(_SEQUENCE, F.lit(len(kept))) if key else rows
+        written = write_and_reopen(stamped, self.store._path(folder)).drop(DELETED, _SEQUENCE)
         schema = written.schema.jsonValue()
         self.tables[name] = _Table(schema=schema, key=list(key), folders=[*kept, folder])
         return written
@@ -196,6 +208,5 @@ class Commit:
         while cut > 0 and sizes[cut - 1] <= 2 * sum(sizes[cut:]):
             cut -= 1
         merge = self.store._latest if table["key"] else self.store._scan
-        rows = merge(table, folders[cut:])
-        self._write(name, rows if cut else _visible(rows), table["key"], folders[:cut])
+        self._write(name, merge(table, folders[cut:]), table["key"], folders[:cut])
         return self.tables[name]["folders"]

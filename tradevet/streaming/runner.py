@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tradevet.errors import StoreError
 from tradevet.operators.joins import union_all
 from tradevet.session import STREAMING_DEFAULTS, temporary_defaults
+from tradevet.sources.files import Location
 from tradevet.sources.replay import land_in_waves
-from tradevet.sources.scratch import scratch_folder
+from tradevet.sources.scratch import scratch_folder, scratch_scope
 from tradevet.sources.store import Commit, TableStore
 
 
@@ -46,13 +48,19 @@ def start_committing(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, output)
-        if batch_id > store.progress.get("batch_id", -1):
-            with store.commit(batch_id=batch_id) as commit:
+        committed = store.progress.get("batch_id", -1)
+        if batch_id == committed + 1:
+            with scratch_scope(), store.commit(batch_id=batch_id) as commit:
                 apply_batch(batch, commit)
-        else:
+        elif batch_id == committed:
             # Stateful operators upstream save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise StoreError(f"{output} is at batch {committed}, but its checkpoint at {batch_id}")
 
+    has_checkpoint = Location(stream.sparkSession, checkpoint_of(output)).exists()
+    if "batch_id" in TableStore(stream.sparkSession, output).progress and not has_checkpoint:
+        raise StoreError(f"{output} has lost its checkpoint; start again in a new folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.trigger(**trigger).outputMode(output_mode).foreachBatch(commit_once)
     with temporary_defaults(stream.sparkSession, STREAMING_DEFAULTS):
