@@ -32,8 +32,10 @@ def test_each_planted_fault_is_found(spark):
     records += [
         rebooking("INDIA", counterparty_id="INDIA", notional_amount="130"),
         booking("extra", counterparty_id="JULIETT", notional_amount="37"),
+        booking("stray", counterparty_id=None, notional_amount="61"),
     ]
-    positions = [position(bank) for bank in (*FAULTS, *others, "KILO")] + [position("LIMA", 3, 0)]
+    positions = [position(bank) for bank in (*FAULTS, *others, "KILO")]
+    positions += [position("LIMA", 3, 0), position("MIKE", 61)]
     found = explain_breaks(
         bookings(spark, *records), frame(spark, positions, POSITIONS), frame(spark, [], FX_RATES)
     )
@@ -46,6 +48,8 @@ def test_each_planted_fault_is_found(spark):
             ("JULIETT", "NOT_IN_POSITION", "extra"),
             ("KILO", "REPEATED_POSITION", None),
             ("LIMA", "UNEXPLAINED_AMOUNT", None),
+            ("MIKE", "MISPLACED_TRADE", "stray"),
+            (None, "MISSING_COUNTERPARTY_OR_CURRENCY", "stray"),
         ]
     )
 

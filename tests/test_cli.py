@@ -3,12 +3,36 @@
 import csv
 import json
 import shlex
+from datetime import datetime
 
 import pytest
 
-from tests.builders import booking, limit, position, rebooking
-from tradevet import cli
+from tests.builders import booking, limit, position, rebooking, update, write_parquet
+from tradevet import cli, schemas
+from tradevet.plans.warehouse import read_exports
 from tradevet.queries.index import REPORTS
+from tradevet.sources.store import TableStore
+
+TRADES, LIMITS = "--trades ~/in/trades", "--limits ~/in/limits"
+BOOKINGS, UPDATES = "--bookings ~/bookings", "--updates ~/updates"
+
+# Each command line, one table that it publishes, and that table's size.
+JOBS = {
+    "archive --files ~/in": ("manifest", 3),
+    f"quarantine {TRADES} {LIMITS} --single-line": ("quarantined_trades", 1),
+    f"merge-trades {TRADES} --delivery a": ("trade_book", 2),
+    f"merge-limits {LIMITS} {UPDATES} --delivery a": ("counterparty_limits", 1),
+    f"track-volumes {BOOKINGS} --delivery a": ("monthly_sketches", 2),
+    f"score-errors {TRADES} --spot-checks ~/checks --test-from 2026-01-01": ("error_scores", 2),
+    f"suggest-instruments {TRADES} --test-from 2026-01-01": ("instrument_predictions", 2),
+    f"stream-checks {BOOKINGS} {LIMITS}": ("exceptions", 2),
+    f"stream-quality {BOOKINGS} {LIMITS}": ("late_bookings", 1),
+    f"stream-trades {BOOKINGS}": ("trade_book", 2),
+    f"stream-exposure {BOOKINGS} {LIMITS}": ("exposures", 1),
+    f"stream-alerts {BOOKINGS} {UPDATES} {LIMITS} --max-lag-minutes 5": ("limit_alerts", 1),
+    f"stream-bursts {BOOKINGS} --max-files 1": ("closed_bursts", 1),
+    f"stream-deadlines {BOOKINGS}": ("deadline_alerts", 1),
+}
 
 
 def write_feed(path, *records):
@@ -62,6 +86,27 @@ def test_a_resent_csv_file_is_loaded_once(run, tmp_path):
     assert "n=4" in run("""sql "SELECT 'n=' || count(*) FROM transactions" --output ~/loaded""")
 
 
+@pytest.mark.parametrize("line", JOBS, ids=lambda line: line.split()[0])
+def test_a_job_publishes_its_table(run, spark, tmp_path, line):
+    resent = [booking(trade_repository_ref=None)] * 2
+    arrivals = [*resent, booking("TRD-2", received_at=datetime(2026, 4, 1))]
+    write_parquet(tmp_path / "bookings/a.parquet", arrivals, schemas.BOOKINGS)
+    write_parquet(tmp_path / "updates/a.parquet", [update(1, amount=5)], schemas.LIMIT_UPDATES)
+    write_parquet(tmp_path / "checks/a.parquet", [], schemas.SPOT_CHECKS)
+    run(f"{line} --output ~/out")
+    table, size = JOBS[line]
+    assert TableStore(spark, str(tmp_path / "out")).read(table).count() == size
+
+
+def test_a_warehouse_is_loaded_extended_and_exported(run, spark, tmp_path):
+    log = json.loads(run(f"warehouse {TRADES} {LIMITS} --output ~/out --run-time 2026-07-01"))
+    assert (log["run_timestamp"], log["records_rejected"]) == ("2026-07-01T00:00:00", 1)
+    write_feed(tmp_path / "july.csv", booking("TRD-3"))
+    run("warehouse-add --trades ~/july.csv --delivery july --output ~/out")
+    run("warehouse-export --output ~/out")
+    assert read_exports(spark, str(tmp_path / "out"))["FACT_TRANSACTIONS"].count() == 3
+
+
 def test_every_report_is_listed_with_its_purpose(run):
     lines = run("reports").splitlines()
     assert [line.split()[0] for line in lines] == list(REPORTS)

@@ -65,6 +65,13 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path), text_schema("ab")).collect()
 
 
+def test_an_unnamed_column_is_ignored_and_a_repeated_one_refused(spark, tmp_path):
+    path = file_with(tmp_path, ",a\n0,x\n")
+    assert bag(read_csv(spark, path, text_schema("a"))) == bag(["x"])
+    with pytest.raises(InvalidFeedError, match="twice"):
+        read_csv(spark, file_with(tmp_path, "a,a\n1,2\n"), text_schema("a"))
+
+
 def test_an_empty_file_is_a_feed_without_rows(spark, tmp_path):
     assert FeedPaths(file_with(tmp_path, "")).read(spark).trades.isEmpty()
 

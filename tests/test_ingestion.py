@@ -17,7 +17,7 @@ from tradevet.domain import NULL_TOKENS
 from tradevet.plans import archive, staging
 from tradevet.queries import ingestion, streams
 from tradevet.schemas import DELIVERED_FILES, TRADE_COLUMNS
-from tradevet.sources.deliveries import read_landing_folder, split_records
+from tradevet.sources.deliveries import read_landing_folder, well_formed_records
 from tradevet.sources.feeds import FEEDS
 
 VALUES = ["", "a", " a ", "12.5", "NA", "nan", " NULL"]
@@ -131,7 +131,7 @@ def test_malformed_records_are_kept_with_their_file(spark, store):
     staging.declare_tables(store)
     assert bag(store.read("transactions"), "record_no", "trade_id") == bag([(1, "A"), (3, "C")])
     set_aside = bag(
-        store.read(staging.MALFORMED_RECORDS), "file_name", "record_no", "malformed_record"
+        store.read(staging.MALFORMED_RECORDS), "file_name", "record_no", "record"
     )
     assert set_aside == bag([("trades_1.csv", 2, "B,x,")])
 
@@ -145,7 +145,7 @@ def test_declared_tables_are_empty_and_all_text(store):
 
 def test_a_stray_quote_does_not_swallow_later_records(spark):
     files = frame(spark, [delivered(1, 'a,b\n5" disk,1\nnext,2"\n')], DELIVERED_FILES)
-    assert bag(split_records(files, ["a", "b"]), "a", "b") == bag(
+    assert bag(well_formed_records(files, ["a", "b"]), "a", "b") == bag(
         [('5" disk', "1"), ("next", '2"')]
     )
 
@@ -153,7 +153,7 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
 def test_a_landing_folder_is_read_by_feed(spark, tmp_path):
     (tmp_path / "trades").mkdir()
     (tmp_path / "trades" / "monday (resent).csv").write_bytes(b"trade_id\r\nTRD-1\r\n")
-    records = split_records(read_landing_folder(spark, str(tmp_path)), ["trade_id"])
+    records = well_formed_records(read_landing_folder(spark, str(tmp_path)), ["trade_id"])
     assert bag(records, "feed", "file_name", "trade_id") == bag(
         [("trades", "monday (resent).csv", "TRD-1")]
     )

@@ -56,7 +56,8 @@ def score(model: PipelineModel | None, trades: DataFrame, fallback: float = 0.5)
     """Add ``error_probability`` to trades :func:`with_features`; without a model, the fallback."""
     if model is None:
         return trades.withColumn("error_probability", F.lit(fallback))
-    probability = vector_to_array(F.col("probability"))[1].alias("error_probability")
+    # Rounding hides the last bits, which depend on the order in which the fit summed its rows.
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("error_probability")
     return model.transform(trades).select(*trades.columns, probability)
 
 

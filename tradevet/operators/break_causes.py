@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.domain import Thresholds
-from tradevet.functions.logic import first_label, holds, joined_labels
+from tradevet.functions.logic import any_of, first_label, holds, joined_labels
 from tradevet.functions.money import differs, or_zero, total
 from tradevet.functions.parsing import as_amount, ascii_upper, stripped
 from tradevet.operators import reconciliation
@@ -60,6 +60,7 @@ def explain_breaks(
     guesses = [
         lookup(superseded, unsolved, _BREAK, "inner", null_safe=True),
         _doubted_trades(counted, unsolved),
+        _strays(counted, breaks),
     ]
     fits = _equals("gap", tolerance) | _equals("rest", tolerance)
     matching = materialise(union_all(guesses).filter(fits))
@@ -198,6 +199,31 @@ def _doubted_trades(counted: DataFrame, breaks: DataFrame) -> DataFrame:
     return lookup(placed, breaks, _BREAK, "inner", null_safe=True).select("*", F.inline(guesses))
 
 
+def _strays(counted: DataFrame, breaks: DataFrame) -> DataFrame:
+    """A trade under a key without any position may belong to a break that lacks just its amount.
+
+    It must still agree with that break in counterparty or currency. An amount that several such
+    trades share identifies none of them.
+    """
+    placed = counted.dropna(subset="counted").withColumnRenamed("notional_currency", "currency")
+    unreported = breaks.filter(F.col("outcome") == "NO_POSITION").select(*_BREAK)
+    strays = (
+        lookup(placed, unreported, _BREAK, "semi", null_safe=True)
+        .groupBy(F.coalesce("amount_eur", "amount").alias("rest_eur"))
+        .agg(F.count("*").alias("rest_count"), F.min(F.struct(*_RECORD, *_BREAK)).alias("stray"))
+        .filter(F.col("rest_count") == 1)
+    )
+    is_related = any_of(F.col(name) == F.col(f"stray.{name}") for name in _BREAK)
+    keys = ["rest_eur", "rest_count"]
+    return join_on(breaks.filter("is_open"), strays, keys, "inner", condition=is_related).select(
+        "*",
+        *[f"stray.{name}" for name in _RECORD],
+        F.lit("MISPLACED_TRADE").alias("cause"),
+        F.col("rest_count").alias("effect_count"),
+        F.col("rest_eur").alias("effect_eur"),
+    )
+
+
 def _with_gaps(compared: DataFrame, evident: DataFrame, tolerance: Decimal) -> DataFrame:
     """The breaks with their gap, the ``rest`` after evident repairs, and whether that matters."""
     repaired = evident.groupBy(*_BREAK).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradevet.functions.money import total
 from tradevet.functions.parsing import as_amount
 from tradevet.operators.joins import union_all
-from tradevet.sources.deliveries import malformed, split_records, well_formed
+from tradevet.sources.deliveries import malformed_records, well_formed_records
 from tradevet.sources.feeds import FEEDS, Feed
 from tradevet.sources.store import TableStore
 
@@ -37,15 +37,12 @@ def load_staging(files: DataFrame, store: TableStore, feeds: Sequence[Feed] = FE
     """
     declare_tables(store, feeds)
     files = files.filter(F.col("feed").isin([feed.name for feed in feeds]))
-    tables = {LOADED_FILES: files.drop("content")}
-    set_aside = []
+    tables = {LOADED_FILES: files.drop("content"), MALFORMED_RECORDS: malformed_records(files)}
     for feed in feeds:
-        columns = feed.schema.names
-        records = split_records(files.filter(F.col("feed") == feed.name), columns)
-        tables[feed.table] = well_formed(records).select("file_id", "record_no", *columns)
-        set_aside.append(malformed(records, columns))
+        own_files = files.filter(F.col("feed") == feed.name).select("file_id", "content")
+        tables[feed.table] = well_formed_records(own_files, feed.schema.names)
     with store.commit() as commit:
-        commit.replace_all({**tables, MALFORMED_RECORDS: union_all(set_aside)})
+        commit.replace_all(tables)
 
 
 def describe_staging(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -21,6 +21,7 @@ WITH verdicts AS (
             counterparty_id IN (SELECT counterparty_id FROM counterparty_limits))
     ], recursive := true)
     FROM (SELECT *, count(*) OVER (PARTITION BY raw.trade_id) AS copies FROM (${bookings}))
+    RIGHT JOIN (SELECT 'at least one row') ON true
 )
 SELECT column_name, check_name, count(value) AS checked,
     count(value) FILTER (

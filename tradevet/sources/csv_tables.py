@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradevet.errors import InvalidFeedError
 from tradevet.functions.parsing import as_type
 from tradevet.functions.times import TIMESTAMP_FORMAT
 from tradevet.schemas import text_schema
@@ -54,12 +55,16 @@ def read_csv(
     one large file among many tasks.
     """
     options = {**_DIALECT, "multiLine": multiline, "nullValue": _NO_TEXT}
-    header = spark.read.options(**options).csv(path).columns
-    if not header:
+    header = spark.read.options(**options).option("header", False).csv(path).first()
+    if header is None:
         return conform(spark.range(0).select(), schema)
+    # Spark can compare the files' headers only if all columns have names.
+    names = [name or f"_unnamed_{place}" for place, name in enumerate(header)]
+    if len(set(names)) < len(names):
+        raise InvalidFeedError(f"{path} names a column twice in its header")
     rows = (
-        spark.read.schema(text_schema([*header, _RAGGED]))
-        .options(**options, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED)
+        spark.read.schema(text_schema([*names, _RAGGED]))
+        .options(**options, enforceSchema=not all(header), columnNameOfCorruptRecord=_RAGGED)
         .option("columnPruning", False)
         .csv(path)
     )

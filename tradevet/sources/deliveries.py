@@ -36,52 +36,47 @@ def without_null_tokens(
     )
 
 
-def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record of each file's ``content``, with fields matched to columns by header.
-
-    The files' other columns are carried along. ``record_no`` counts from 1 after the header.
-    Absent columns, missing fields and null tokens are null. A record with more fields than its
-    header keeps its text in ``malformed_record``, which is null for all others.
-    """
-    carried = [name for name in files.columns if name != "content"]
+def _split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each record after the header with its fields, and where its header puts the columns."""
     records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
     places = F.array(*[F.array_position("_header", name).cast("int") - 1 for name in columns])
-    split = (
-        files.select(*carried, records.alias("_records"))
+    return (
+        files.withColumn("_records", records)
         .withColumn("_header", fields_of(F.get("_records", 0)))
         .withColumns({"_places": places, "_width": F.size("_header")})
-        .select(
-            *carried,
-            "_places",
-            "_width",
-            F.posexplode_outer("_records").alias("record_no", "_text"),
-        )
+        # The outer form keeps Spark from splitting each file a second time to test for emptiness.
+        .select("*", F.posexplode_outer("_records").alias("record_no", "record"))
         .filter(F.col("record_no") > 0)
-        .withColumn("_fields", fields_of(F.col("_text")))
+        .withColumn("_fields", fields_of(F.col("record")))
+        .withColumn("_is_malformed", F.size("_fields") > F.col("_width"))
     )
+
+
+def well_formed_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per loadable record of each file's ``content``, with fields matched by header name.
+
+    The files' other columns are carried along, and ``record_no`` counts from 1 after the header.
+    Absent columns, missing fields and null tokens are null; all other text stays as it is.
+    """
     tokens = [F.lit(token) for token in NULL_TOKENS]
 
     def value_at(place: Column) -> Column:
         field = F.get("_fields", place)
         return F.when(~field.isin(tokens), F.replace(field, F.lit('""'), F.lit('"')))
 
-    is_malformed = F.size("_fields") > F.col("_width")
-    return split.withColumn("_values", F.transform("_places", value_at)).select(
-        *carried,
-        "record_no",
-        *[F.get("_values", index).alias(name) for index, name in enumerate(columns)],
-        F.when(is_malformed, F.col("_text")).alias("malformed_record"),
+    values = [F.get("_values", index).alias(name) for index, name in enumerate(columns)]
+    return (
+        _split_records(files, columns)
+        .filter(~F.col("_is_malformed"))
+        .withColumn("_values", F.transform("_places", value_at))
+        .select(*files.drop("content").columns, "record_no", *values)
     )
 
 
-def well_formed(records: DataFrame) -> DataFrame:
-    """The split records that can be loaded."""
-    return records.filter(F.col("malformed_record").isNull()).drop("malformed_record")
-
-
-def malformed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The split records that cannot be loaded, as text, with their file and position."""
-    return records.filter(F.col("malformed_record").isNotNull()).drop(*columns)
+def malformed_records(files: DataFrame) -> DataFrame:
+    """The text of each ``record`` that has more fields than its header, with its file and place."""
+    too_long = _split_records(files, []).filter("_is_malformed")
+    return too_long.select(*files.drop("content").columns, "record_no", "record")
 
 
 def read_landing_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:

@@ -25,9 +25,9 @@ def start_deadline_alerts(
     interval: str | None = None,
     allowed: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
-    """Raise MISSING once a trade has been active for longer than allowed without a reference.
+    """Raise MISSING once a trade has been active for longer than allowed and is not reported.
 
-    The alert turns LATE when the reference comes. Bookings must arrive in the order of
+    The alert turns LATE when it is reported after all. Bookings must arrive in the order of
     ``received_at``, which is also the clock, so a deadline passes even if its own trade is never
     heard of again. Spark's state store remembers each trade's first activation and first
     reference; only the deadlines still running are looked at again in every batch.

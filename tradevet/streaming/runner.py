@@ -92,7 +92,12 @@ def backfill(
     spark = history[0].sparkSession
     folder = scratch_folder(spark, "backfill")
     feeds = {f"{folder}/landing-{number}": rows for number, rows in enumerate(history)}
+    # Spark does not adapt the partitions of a stateful stream to the data.
+    cores = spark.sparkContext.defaultParallelism
+    one_partition_per_core = {"spark.sql.shuffle.partitions": str(cores)}
     for _ in land_in_waves(feeds, waves):
         streams = [watch_folder(spark, landing, rows.schema) for landing, rows in feeds.items()]
-        start(*streams, output=f"{folder}/output").awaitTermination()
+        with temporary_defaults(spark, one_partition_per_core):
+            query = start(*streams, output=f"{folder}/output")
+        query.awaitTermination()
     return TableStore(spark, f"{folder}/output")
