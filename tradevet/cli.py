@@ -72,7 +72,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--test-from": {
         "type": date.fromisoformat,
         "required": True,
-        "help": "trades dealt from this day on are held out to judge the model",
+        "help": "trades dealt from this day on are held out to test the model",
     },
     "--tolerance": {"type": Decimal, "default": Thresholds.tolerance, "help": "for V7 and V9"},
     "--large-trade": {"type": Decimal, "default": Thresholds.large_trade, "help": "for V11"},

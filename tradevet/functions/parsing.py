@@ -30,12 +30,21 @@ _EXPONENT = r"(?:[eE][+-]?\d++)?"
 _WHITE_SPACE_SQL = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
 
 
+def _text(name: str) -> str:
+    return f"CAST(`{name}` AS STRING)"
+
+
+def _trimmed(name: str) -> str:
+    """SQL that always trims. That is costly, so every reader first tries the text as it is."""
+    return f"btrim({_text(name)}, '{_WHITE_SPACE_SQL}')"
+
+
 def _stripped(name: str) -> str:
-    """SQL that trims only values with an unusual first or last byte, as trimming is costly."""
-    text = f"CAST(`{name}` AS STRING)"
+    """SQL that trims only values with an unusual first or last byte."""
+    text = _text(name)
     last_byte = f"substring(CAST({text} AS BINARY), -1)"
     may_be_padded = f"{text} < '!' OR {text} > '~' OR {last_byte} NOT BETWEEN X'21' AND X'7E'"
-    return f"IF({may_be_padded}, btrim({text}, '{_WHITE_SPACE_SQL}'), {text})"
+    return f"IF({may_be_padded}, {_trimmed(name)}, {text})"
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -43,10 +52,11 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _parsed(name: str, pattern: str, sql_type: str) -> Column:
-    text = _stripped(name)
+    text, trimmed = _text(name), _trimmed(name)
     return F.expr(
         f"""CASE WHEN typeof(`{name}`) = '{sql_type}' THEN try_cast(`{name}` AS {sql_type})
-                 WHEN {_matches(text, pattern)} THEN try_cast({text} AS {sql_type}) END"""
+                 WHEN {_matches(text, pattern)} THEN try_cast({text} AS {sql_type})
+                 WHEN {_matches(trimmed, pattern)} THEN try_cast({trimmed} AS {sql_type}) END"""
     )
 
 
@@ -96,19 +106,35 @@ def as_amount(name: str) -> Column:
     Numbers with more than 18 digits before the point read as null. The size of an unusual number
     is checked as a double first: expanding ``1e-999999999`` as a decimal would stall the task.
     """
-    text = _stripped(name)
-    exact = f"try_cast({text} AS {AMOUNT.simpleString()})"
-    size = f"abs(try_cast({text} AS DOUBLE))"
+    text, trimmed, money = _text(name), _trimmed(name), AMOUNT.simpleString()
+    any_number = f"[+-]?{_DIGITS}{_EXPONENT}"
+    size = f"abs(try_cast({trimmed} AS DOUBLE))"
     return F.expr(
-        f"""CASE WHEN {_matches(text, _EVERYDAY_NUMBER)} THEN {exact}
-                 WHEN {_matches(text, f"[+-]?{_DIGITS}{_EXPONENT}")}
-                 THEN CASE WHEN {size} < 1e-3 THEN 0.00 WHEN {size} < 1e19 THEN {exact} END END"""
+        f"""CASE WHEN {_matches(text, _EVERYDAY_NUMBER)} THEN try_cast({text} AS {money})
+                 WHEN NOT {_matches(trimmed, any_number)} THEN NULL
+                 WHEN {size} < 1e-3 THEN 0.00
+                 WHEN {size} < 1e19 THEN try_cast({trimmed} AS {money}) END"""
     )
 
 
 def is_zero_or_negative(name: str) -> Column:
-    """Whether the text is a number at or below zero, judged before any rounding or size limit."""
-    return F.expr(_matches(_stripped(name), rf"(?:-{_DIGITS}|\+?{_ZEROS}){_EXPONENT}"))
+    """Whether the text is a number at or below zero, before any rounding or size limit."""
+    starts_with_nonzero_digit = f"{_text(name)} >= '1' AND {_text(name)} < ':'"
+    is_such_a_number = _matches(_trimmed(name), rf"(?:-{_DIGITS}|\+?{_ZEROS}){_EXPONENT}")
+    return F.expr(f"NOT ({starts_with_nonzero_digit}) AND {is_such_a_number}")
+
+
+def is_dated_before(name: str, other: str, *, or_same_day: bool = False) -> Column:
+    """True if both columns hold dates and the first is the earlier one; otherwise false or null.
+
+    Dates without padding sort as their text does, so those in the opposite order are not parsed.
+    """
+    unpadded = [
+        f"typeof(`{c}`) = 'string' AND octet_length({_text(c)}) = 10" for c in (name, other)
+    ]
+    is_later = F.expr(" AND ".join([*unpadded, f"{_text(name)} > {_text(other)}"]))
+    first, second = as_date(name), as_date(other)
+    return F.when(~is_later, first <= second if or_same_day else first < second)
 
 
 def as_type(name: str, kind: DataType) -> Column:

@@ -1,4 +1,4 @@
-"""The checks that judge one booking on its own, shared by batch rules, monitors and streams.
+"""The checks that look at one booking on its own, shared by batch rules, monitors and streams.
 
 Each condition is true for a failing row. It accepts raw text as well as clean, typed columns.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradevet.domain import DERIVATIVES, MANDATORY_COLUMNS, PERMITTED_INSTRUMENTS
 from tradevet.functions.logic import any_of, holds, joined_labels
-from tradevet.functions.parsing import as_date, is_zero_or_negative, stripped
+from tradevet.functions.parsing import is_dated_before, is_zero_or_negative, stripped
 from tradevet.operators.joins import lookup
 
 ROW_RULE_IDS = ("V1", "V2", "V3", "V4", "V5", "V6", "V13")
@@ -38,13 +38,13 @@ def has_unlisted_counterparty() -> Column:
 
 def settles_before_dealing() -> Column:
     """The value date lies before the trade date."""
-    return as_date("value_date") < as_date("trade_date")
+    return is_dated_before("value_date", "trade_date")
 
 
 def matures_too_early() -> Column:
     """A derivative does not mature after its value date. Deposits may run for no days."""
     is_derivative = F.col("instrument_type").isin(*DERIVATIVES)
-    return is_derivative & (as_date("maturity_date") <= as_date("value_date"))
+    return is_derivative & is_dated_before("maturity_date", "value_date", or_same_day=True)
 
 
 def has_non_positive_notional() -> Column:

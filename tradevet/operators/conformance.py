@@ -61,20 +61,25 @@ def _not_null(columns: Sequence[str]) -> Constraints:
 
 def booking_conformance(bookings: DataFrame, limits: DataFrame) -> DataFrame:
     """Per column of the raw feed, the values that break the dictionary. Padding is a breach."""
-    valid = {
+    as_written = {
         ("trade_id", "FORMAT"): matches("trade_id", r"TRD-\d+"),
-        **{(name, "FORMAT"): as_date(name).isNotNull() for name in DATE_COLUMNS},
-        ("booking_timestamp", "FORMAT"): as_timestamp("booking_timestamp").isNotNull(),
         **{(name, "FORMAT"): matches(name, _CURRENCY_CODE) for name in CURRENCY_COLUMNS},
         ("instrument_type", "DOMAIN"): F.col("instrument_type").isin(*PERMITTED_INSTRUMENTS),
         ("buy_sell", "DOMAIN"): F.col("buy_sell").isin(*DIRECTIONS),
         ("status", "DOMAIN"): F.col("status").isin(*STATUSES),
         ("clearing_eligible", "DOMAIN"): F.col("clearing_eligible").isin("TRUE", "FALSE"),
+    }
+    padding_aside = {
+        **{(name, "FORMAT"): as_date(name).isNotNull() for name in DATE_COLUMNS},
+        ("booking_timestamp", "FORMAT"): as_timestamp("booking_timestamp").isNotNull(),
         ("notional_amount", "RANGE"): as_amount("notional_amount") > 0,
         ("counterparty_id", "REFERENCE"): F.col("is_listed"),
     }
-    unpadded = {key: test & (F.col(key[0]) == stripped(key[0])) for key, test in valid.items()}
-    values = count_violations(with_listing(bookings, limits), _unless_null(unpadded))
+    valid = as_written | {
+        (name, check): (F.col(name) == stripped(name)) & test
+        for (name, check), test in padding_aside.items()
+    }
+    values = count_violations(with_listing(bookings, limits), _unless_null(valid))
     return values.unionByName(count_repeats(bookings.dropna(subset="trade_id"), ["trade_id"]))
 
 

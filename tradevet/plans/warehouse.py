@@ -27,6 +27,8 @@ from tradevet.sources.store import TableStore
 
 RUN_LOG_FILE = "pipeline_run_log.json"
 EXPORTS_FILE = "exports.json"
+# What the latest incremental load did to the fact table.
+LAST_CHANGES = "last_changes"
 
 _RUN_LOG = (
     "run_timestamp TIMESTAMP_NTZ, status STRING, records_input BIGINT, records_clean BIGINT, "
@@ -58,6 +60,7 @@ def publish_star(store: TableStore, run_time: datetime) -> None:
         commit.progress["last_key"] = commit.replace(star.FACT, facts, BOOK_KEY).count()
         for table in (BOOK, *star.DIMENSIONS):
             commit.rename(_pending(table), table)
+        commit.withdraw(LAST_CHANGES)
 
 
 def read_star(store: TableStore) -> star.Star:

@@ -13,13 +13,11 @@ from tradevet.operators.cleaning import is_permitted, keep_permitted
 from tradevet.operators.joins import join_on
 from tradevet.parallel import run_together
 from tradevet.plans.trade_book import BOOK_KEY, affected_trades, merge_into_book
-from tradevet.plans.warehouse import read_star
+from tradevet.plans.warehouse import LAST_CHANGES, read_star
 from tradevet.schemas import TRADE_COLUMNS
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import DELETED, Commit, TableStore
 
-LAST_CHANGES = "last_changes"
-
 
 def add_delivery(store: TableStore, bookings: DataFrame, delivery: str, run_time: datetime) -> bool:
     """Insert, update and delete fact rows so that the star reflects the delivery too.

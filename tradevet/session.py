@@ -15,14 +15,17 @@ MAX_ROWS_PER_KEY = "spark.tradevet.maxRowsPerKey"
 # stage can generate one, which then runs six times slower; with this limit, Spark splits it up.
 BATCH_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-STREAMING_DEFAULTS = {
-    **BATCH_DEFAULTS,
-    # State per trade outgrows the heap long before it outgrows a disk.
+# For streams that remember every trade, whose state outgrows the heap long before a disk.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merging sessions before the shuffle keeps an endlessly resent trade out of a single task.
+}
+
+# For session windows. Merging before the shuffle keeps a hot key out of a single task. The state
+# is short-lived and stays on the heap: on disk, every lookup slows down as sessions are evicted.
+SESSION_WINDOWS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

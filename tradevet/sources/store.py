@@ -185,6 +185,10 @@ class Commit:
         """Let a table take over another name without moving its files."""
         self.tables[new_name] = self.tables.pop(name)
 
+    def withdraw(self, name: str) -> None:
+        """Stop publishing a table, if there is one. Its files stay."""
+        self.tables.pop(name, None)
+
     def _write(self, name: str, rows: DataFrame, key: Sequence[str], kept: list[str]) -> DataFrame:
         folder = f"{name}-{uuid.uuid4().hex}"
         stamped = rows.withColumn(_SEQUENCE, F.lit(len(kept))) if key else rows

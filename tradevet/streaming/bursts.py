@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradevet.functions.parsing import as_text
 from tradevet.functions.times import event_time
+from tradevet.session import SESSION_WINDOWS, temporary_defaults
 from tradevet.sources.store import Commit, TableStore
 from tradevet.streaming.runner import checkpoint_of, start_committing
 
@@ -40,7 +41,8 @@ def start_burst_detection(
     def append(closed: DataFrame, commit: Commit) -> None:
         commit.append(CLOSED_BURSTS, closed)
 
-    return start_committing(_bursts(sessions), output, append, interval, output_mode="append")
+    with temporary_defaults(bookings.sparkSession, SESSION_WINDOWS):
+        return start_committing(_bursts(sessions), output, append, interval, output_mode="append")
 
 
 def _bursts(sessions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradevet.errors import StoreError
 from tradevet.operators.joins import union_all
-from tradevet.session import STREAMING_DEFAULTS, temporary_defaults
+from tradevet.session import BATCH_DEFAULTS, temporary_defaults
 from tradevet.sources.files import Location
 from tradevet.sources.replay import land_in_waves
 from tradevet.sources.scratch import scratch_folder, scratch_scope
@@ -63,7 +63,7 @@ def start_committing(
         raise StoreError(f"{output} has lost its checkpoint; start again in a new folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.trigger(**trigger).outputMode(output_mode).foreachBatch(commit_once)
-    with temporary_defaults(stream.sparkSession, STREAMING_DEFAULTS):
+    with temporary_defaults(stream.sparkSession, BATCH_DEFAULTS):
         return writer.start(checkpointLocation=checkpoint_of(output))
 
 
