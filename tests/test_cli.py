@@ -29,7 +29,7 @@ JOBS = {
     f"stream-quality {BOOKINGS} {LIMITS}": ("late_bookings", 1),
     f"stream-trades {BOOKINGS}": ("trade_book", 2),
     f"stream-exposure {BOOKINGS} {LIMITS}": ("exposures", 1),
-    f"stream-alerts {BOOKINGS} {UPDATES} {LIMITS} --max-lag-minutes 5": ("limit_alerts", 1),
+    f"stream-alerts {BOOKINGS} {UPDATES} {LIMITS} --max-lag-minutes 5 --final": ("limit_alerts", 1),
     f"stream-bursts {BOOKINGS} --max-files 1": ("closed_bursts", 1),
     f"stream-deadlines {BOOKINGS}": ("deadline_alerts", 1),
 }

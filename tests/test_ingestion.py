@@ -92,6 +92,19 @@ def test_control_totals_after_two_loads_equal_one_reading(spark, files, tables):
     assert bag(ingestion.staged_totals(spark, tables)) == bag(expected)
 
 
+def test_declared_columns_count_their_filled_and_readable_values(spark, files, tables):
+    described = {row[:2]: row for row in ingestion.staged_columns(spark, tables).collect()}
+    assert len(described) == sum(len(feed.schema) for feed in FEEDS)
+    for feed in FEEDS:
+        contents = [file["content"] for file in files if file["feed"] == feed.name]
+        rows = [row for text in contents for row in parse_with_python(text, feed.schema.names)[0]]
+        for name, cells in zip(feed.schema.names, zip(*rows)):
+            column, values = described[feed.table, name], [c for c in cells if c is not None]
+            assert column.readable <= column.filled == len(values)
+            if column.declared_type == "decimal(20,2)":
+                assert column.readable == sum(python_amount(value) is not None for value in values)
+
+
 def test_the_stream_loads_each_content_once(cluster_like, files, tables):
     trade_files = [file for file in files if file["feed"] == "trades"]
     deliveries = Counter(map(digest, trade_files))

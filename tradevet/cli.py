@@ -81,6 +81,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--interval": {"help": "keep running, e.g. every '1 minute' (default: catch up, then stop)"},
     "--max-files": {"type": int, "help": "the most files to take into one batch"},
     "--max-lag-minutes": {"type": int, "help": "how long a quiet stream may hold up the other"},
+    "--final": {
+        "action": "store_true",
+        "help": "both feeds have ended; settle their last rows too",
+    },
     "--rules": {"nargs": "+", "required": True, "help": "rule ids, such as V13 V4_V5"},
     "--data": {"required": True, "help": "a folder of the standard tables"},
     "--save-to": {"help": "write the whole result to this new Parquet folder"},
@@ -316,7 +320,7 @@ def _stream_exposure(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     "stream-alerts",
-    "--bookings --updates --limits --output --interval --max-files --max-lag-minutes",
+    "--bookings --updates --limits --output --interval --max-files --max-lag-minutes --final",
 )
 def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
     """Raise an alert whenever a counterparty goes over its limit or comes back under it."""
@@ -326,6 +330,8 @@ def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
     limit_alerts.start_limit_alerts(
         bookings, updates, limits, args.output, args.interval, max_lag
     ).awaitTermination()
+    if args.final:
+        limit_alerts.close_open_instants(TableStore(spark, args.output), limits)
 
 
 @_command("stream-bursts", "--bookings --output --interval --max-files")

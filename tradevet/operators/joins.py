@@ -19,10 +19,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The table's size as Spark's planner sees it; for stored files, their size on disk."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark sizes the table within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def join_on(

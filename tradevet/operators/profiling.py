@@ -107,14 +107,32 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) ->
     )
 
 
+def _ends_of_runs(numbers: DataFrame) -> DataFrame:
+    """The first and last of each run of consecutive numbers, with runs cut at multiples of 64.
+
+    Sixty-four numbers travel as one bit mask, and a dense sequence shrinks accordingly.
+    """
+    masks = numbers.groupBy(F.shiftright("number", 6).alias("block")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(number % 64 AS INT)))").alias("used")
+    )
+    used = F.col("used")
+    opens = F.getbit(used.bitwiseAND(F.bitwise_not(F.shiftleft(used, 1))), "bit") == 1
+    closes = F.getbit(used.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(used, 1))), "bit") == 1
+    return (
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .filter(opens | closes)
+        .select((F.col("block") * 64 + F.col("bit")).alias("number"), opens.alias("opens_run"))
+    )
+
+
 def sequence_gaps(bookings: DataFrame) -> DataFrame:
     """The runs of unused numbers between the trade ids in use, which may be lost trades."""
     digits = F.regexp_extract(stripped("trade_id"), r"^TRD-(\d{1,18})\z", 1)
-    used = bookings.select(digits.try_cast("bigint").alias("number")).dropna().distinct()
+    used = bookings.select(F.nullif(digits, F.lit("")).cast("bigint").alias("number"))
     number, previous = F.col("number"), F.col("previous")
     return (
-        with_preceding(used, [], ["number"], previous=Running.max("number"))
-        .filter(number - previous > 1)
+        with_preceding(_ends_of_runs(used), [], ["number"], previous=Running.max("number"))
+        .filter(F.col("opens_run") & (number - previous > 1))
         .select(
             (previous + 1).alias("first_missing"),
             (number - 1).alias("last_missing"),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.functions.money import total
-from tradevet.functions.parsing import as_amount
+from tradevet.functions.parsing import as_amount, as_type
 from tradevet.operators.joins import union_all
-from tradevet.sources.deliveries import malformed_records, well_formed_records
+from tradevet.sources.deliveries import malformed_records, spread_over_cores, well_formed_records
 from tradevet.sources.feeds import FEEDS, Feed
 from tradevet.sources.store import TableStore
 
@@ -36,15 +36,36 @@ def load_staging(files: DataFrame, store: TableStore, feeds: Sequence[Feed] = FE
     their file, and files of other feeds are ignored.
     """
     declare_tables(store, feeds)
-    files = files.filter(F.col("feed").isin([feed.name for feed in feeds]))
+    files = spread_over_cores(files).filter(F.col("feed").isin([feed.name for feed in feeds]))
     tables = {LOADED_FILES: files.drop("content"), MALFORMED_RECORDS: malformed_records(files)}
     for feed in feeds:
-        own_files = files.filter(F.col("feed") == feed.name).select("file_id", "content")
+        own_files = spread_over_cores(files).filter(F.col("feed") == feed.name).select(
+            "file_id", "content"
+        )
         tables[feed.table] = well_formed_records(own_files, feed.schema.names)
     with store.commit() as commit:
         commit.replace_all(tables)
 
 
+def describe_columns(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Each staged column with its declared type, its values, and how many read as that type."""
+
+    def described(feed: Feed) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(feed.table).alias("table_name"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("declared_type"),
+                F.count(field.name).alias("filled"),
+                F.count(as_type(field.name, field.dataType)).alias("readable"),
+            )
+            for field in feed.schema
+        ]
+        return store.read(feed.table).agg(F.array(*columns).alias("all")).select(F.inline("all"))
+
+    return union_all(map(described, feeds))
+
+
 def describe_staging(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Control totals of each staging table, measured on what is stored."""
     parts = []

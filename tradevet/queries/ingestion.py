@@ -15,6 +15,13 @@ def ingested_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TRADE_FEED.table).drop("record_no")
 
 
+def staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared columns of the three staging tables, and how well the files fill them."""
+    store = TableStore.temporary(spark)
+    staging.load_staging(Tables(spark, data_dir).delivered_files, store)
+    return staging.describe_columns(store)
+
+
 def staged_totals(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Control totals of the three staging tables after repeated loads, which must not add up."""
     store = TableStore.temporary(spark)

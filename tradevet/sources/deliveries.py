@@ -2,7 +2,7 @@
 
 Spark's CSV source lays one header over all files and cannot tell a short record from a long one.
 Deliveries differ in column order, lack or add columns and hold ragged records, so they are read
-as one row per file and split with built-in string functions, file by file, without a shuffle.
+as one row per file and split with built-in string functions.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradevet.domain import NULL_TOKENS
+from tradevet.operators.joins import estimated_bytes
 
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and constant stack.
 _QUOTED_FIELD = r'(?<![^,\n\ufeff])(?:"[^"]*+")++'
 _RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]++|{_QUOTED_FIELD}|"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_BYTES_PER_TASK = 256 * 2**10
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -36,6 +39,19 @@ def without_null_tokens(
     )
 
 
+def spread_over_cores(files: DataFrame) -> DataFrame:
+    """Deal the files out to all cores if their table is too small to be read by all of them.
+
+    Parquet is read in row groups, and a single one can hold thousands of files. A table of more
+    than a row group per core is left as it is, and so is one too small to be worth a shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(files)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    is_cramped = tasks > 1 and size < cores * _ROW_GROUP_BYTES
+    return files.repartition(tasks, "file_id") if is_cramped else files
+
+
 def _split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each record after the header with its fields, and where its header puts the columns."""
     records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)

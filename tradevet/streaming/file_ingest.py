@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradevet.plans.staging import MALFORMED_RECORDS
 from tradevet.schemas import TRADE_COLUMNS
-from tradevet.sources.deliveries import malformed_records, well_formed_records
+from tradevet.sources.deliveries import malformed_records, spread_over_cores, well_formed_records
 from tradevet.sources.feeds import TRADE_FEED
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import Commit, TableStore
@@ -34,7 +34,7 @@ def _load_new_files(files: DataFrame, commit: Commit) -> None:
     unseen = arrived.select("file_id", "sha256")
     for known in commit.store.matching(CONTENTS, arrived):
         unseen = unseen.join(known, "sha256", "left_anti")
-    new_files = files.join(unseen, "file_id")
+    new_files = spread_over_cores(files).join(unseen, "file_id")
     commit.append_all(
         {
             TRADE_FEED.table: well_formed_records(new_files, TRADE_COLUMNS),

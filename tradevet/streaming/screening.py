@@ -1,6 +1,7 @@
 """Checking bookings as they arrive: single failures, and daily quality figures per source."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradevet.functions.logic import holds
 from tradevet.functions.parsing import as_text, as_timestamp
 from tradevet.operators.checks import fails_any_rule, one_row_per_failure, with_failed_rules
+from tradevet.parallel import run_together
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import Commit
 from tradevet.streaming.runner import plus_stored, start_committing
@@ -63,6 +65,9 @@ def start_daily_quality(
             )
         )
         commit.upsert(DAILY_QUALITY, plus_stored(commit.store, DAILY_QUALITY, counts, key), key)
-        commit.append(LATE_BOOKINGS, batch.filter(is_late))
 
-    return start_committing(bookings, output, count, interval)
+    def publish(batch: DataFrame, commit: Commit) -> None:
+        set_apart = partial(commit.append, LATE_BOOKINGS, batch.filter(is_late))
+        run_together(batch.sparkSession, [partial(count, batch, commit), set_apart])
+
+    return start_committing(bookings, output, publish, interval)
