@@ -46,6 +46,14 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
+def test_a_small_summary_of_a_large_table_is_measured_and_broadcast(spark):
+    summary = spark.range(5_000_000).groupBy((F.col("id") % 2).alias("key")).count()
+    assert not joins.fits_broadcast(summary)
+    joined = joins.lookup(skewed(spark), summary, ["key"], "inner")
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert set(bag(joined, "count")) == {2_500_000}
+
+
 def test_as_of_lookup_finds_the_version_in_force(cluster_like):
     versions = [
         ("a", date(2025, 1, 31), date(2025, 2, 1), 1),

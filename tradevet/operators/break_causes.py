@@ -115,22 +115,31 @@ def _effects(proposals: DataFrame) -> DataFrame:
     )
 
 
-def _repaired_trades(counted: DataFrame, snapshot: DataFrame, rates: DataFrame) -> DataFrame:
-    """Latest bookings as they would count with their keying errors undone."""
+def _meant_counterparties(counted: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The booked ids that lie within one typing error of exactly one id in the snapshot."""
     known = snapshot.select(stripped("counterparty_id").alias("counterparty_id")).distinct()
     used = materialise(counted.select("counterparty_id").distinct())
     closest = closest_ids(used.join(known, "counterparty_id", "anti"), known, "counterparty_id")
-    meant = materialise(closest.filter("candidates = 1").select("counterparty_id", "suggested_id"))
+    return closest.filter(F.col("candidates") == 1).select("counterparty_id", "suggested_id")
+
+
+def _meant_amount() -> Column:
+    """The notional without a sign, symbols or thousands separators, and with a decimal point."""
+    written = F.col("notional_amount")
+    with_point = F.regexp_replace(written, r",(\d{1,2})\z", ".$1")
+    digits = F.regexp_replace(with_point, r"^[^\d.]++|[^\d.]++\z|,", "")
+    is_best_as_written = (as_amount("notional_amount") >= 0) | (digits == "")
+    return F.when(is_best_as_written, written).otherwise(digits)
 
-    with_point = F.regexp_replace("notional_amount", r",(\d{1,2})\z", ".$1")
-    digits_only = F.regexp_replace(with_point, r"^-|[^\d.]+\z|^[^\d.]+|,", "")
+
+def _repaired_trades(counted: DataFrame, snapshot: DataFrame, rates: DataFrame) -> DataFrame:
+    """Latest bookings as they would count with their keying errors undone."""
+    meant = _meant_counterparties(counted, snapshot)
     repairs = {
         "counterparty_id": F.coalesce("suggested_id", "counterparty_id"),
         "notional_currency": ascii_upper("notional_currency"),
         "status": ascii_upper("status"),
-        "notional_amount": F.when(as_amount("notional_amount") >= 0, F.col("notional_amount"))
-        .when(digits_only != "", digits_only)
-        .otherwise(F.col("notional_amount")),
+        "notional_amount": _meant_amount(),
     }
     is_unplaced = F.col("counterparty_id").isNull() | F.col("notional_currency").isNull()
     faults = {
@@ -146,18 +155,19 @@ def _repaired_trades(counted: DataFrame, snapshot: DataFrame, rates: DataFrame)
 
 def _repaired_positions(snapshot: DataFrame) -> DataFrame:
     """Position rows as they would count once each, under an id without padding."""
-    party, copies = F.col("counterparty_id"), F.col("count")
+    party, bare_party = F.col("counterparty_id"), stripped("counterparty_id")
+    copies = F.col("count")
 
     def reported(under: Column, times: Column) -> Column:
         trades, eur = F.col("active_trade_count"), F.col("net_notional_eur")
         return _contribution(under, F.col("currency"), -times * trades, -times * eur)
 
-    faults = {"REPEATED_POSITION": copies > 1, "PADDED_POSITION": party != stripped(_BREAK[0])}
+    faults = {"REPEATED_POSITION": copies > 1, "PADDED_POSITION": party != bare_party}
     rows = snapshot.groupBy(*_BREAK, "active_trade_count", "net_notional_eur").count()
     return rows.select(
         joined_labels(faults).alias("cause"),
         reported(party, copies).alias("counted"),
-        reported(stripped("counterparty_id"), F.lit(1)).alias("proposed"),
+        reported(bare_party, F.lit(1)).alias("proposed"),
     )
 
 

@@ -18,6 +18,7 @@ from tradevet.operators.fx import at_current_rates
 from tradevet.operators.graphs import ultimate_parents
 from tradevet.operators.joins import lookup
 from tradevet.schemas import TOTAL
+from tradevet.sources.scratch import materialise
 
 BREACH_COLUMNS = (
     "counterparty_id",
@@ -159,7 +160,7 @@ def by_ownership_group(trades: DataFrame, limits: DataFrame, ownership: DataFram
     """Every approved counterparty with the exposure and limit of its ultimate owner's group."""
     links = ownership.select(F.col("entity_id").alias("node"), F.col("parent_id").alias("parent"))
     owners = ultimate_parents(links).withColumnRenamed("node", "counterparty_id")
-    members = (
+    members = materialise(
         limits.join(owners, "counterparty_id", "left")
         .join(gross_exposure(trades), "counterparty_id", "left")
         .select(

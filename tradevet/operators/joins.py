@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradevet.functions.logic import all_of, holds
 from tradevet.session import max_rows_per_key
+from tradevet.sources.scratch import materialise
 
 # A key outside the most frequent 100,000 holds under 0.001% of the rows and needs no splitting.
 MAX_HOT_KEYS = 100_000
@@ -24,10 +25,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark sizes the table within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
 
 
 def join_on(
@@ -69,6 +73,9 @@ def lookup(
     Hot keys are found by counting the keys of ``rows``, or of ``same_keys_as`` if that is given.
     """
     options = {"null_safe": null_safe, "condition": condition}
+    if 0 <= _broadcast_threshold(rows.sparkSession) < estimated_bytes(table):
+        # Spark takes a summary to be as large as its input. Stored, it has its real size.
+        table = materialise(table)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, **options)
 

@@ -34,7 +34,7 @@ def outliers(trades: DataFrame, factor: int = 20, min_peers: int = 10) -> DataFr
     amount, median = F.col("amount"), F.col("peer_median")
     direction = first_label({"HIGH": amount > median * factor, "LOW": amount * factor < median})
     return (
-        lookup(sized, materialise(medians), _PEERS, "inner")
+        lookup(sized, medians, _PEERS, "inner")
         .select("trade_id", "counterparty_id", amount, "peer_count", median)
         .withColumn("direction", direction)
         .dropna(subset="direction")

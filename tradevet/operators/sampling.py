@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradevet.operators.joins import join_on
+from tradevet.operators.joins import lookup
 from tradevet.sources.scratch import materialise
 
 _STRATUM = ("source_system", "instrument_type")
@@ -40,7 +40,7 @@ def stratified_sample(
     )
     place = F.row_number().over(Window.partitionBy(*_STRATUM, "bucket").orderBy("ticket"))
     return (
-        join_on(tickets, buckets, [*_STRATUM, "bucket"], "inner", null_safe=True)
+        lookup(tickets, buckets, [*_STRATUM, "bucket"], "inner", null_safe=True)
         .withColumn("sample_rank", F.col("ahead") + place)
         .filter(has_room(F.col("sample_rank") - 1))
         .select("trade_id", *_STRATUM, "stratum_size", "sample_rank")

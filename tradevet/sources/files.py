@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 class Location:
-    """A file or folder on local disk, HDFS or an object store."""
+    """A file or folder on local disk, HDFS or an object store, reached through Hadoop's API."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
