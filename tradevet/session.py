@@ -11,9 +11,13 @@ from pyspark.sql import SparkSession
 # How many rows of one key a single task may take before the key is split among several.
 MAX_ROWS_PER_KEY = "spark.tradevet.maxRowsPerKey"
 
-# The JVM never compiles a method of over 8000 bytes. Parsing all sixteen trade columns in one
-# stage can generate one, which then runs six times slower; with this limit, Spark splits it up.
-BATCH_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+BATCH_DEFAULTS = {
+    # The JVM never compiles a method of over 8000 bytes. Parsing all sixteen trade columns in one
+    # stage can generate one, which then runs six times slower; with this limit, Spark splits it up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets plans that begin with the same cleaning stage share its compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 # For streams that remember every trade, whose state outgrows the heap long before a disk.
 STATE_ON_DISK = {
