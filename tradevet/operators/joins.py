@@ -29,6 +29,14 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_stored(table: DataFrame) -> bool:
+    """Whether the table is stored or literal rows, at most filtered and projected."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark sizes the table within the session's broadcast threshold."""
     return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
@@ -73,7 +81,7 @@ def lookup(
     Hot keys are found by counting the keys of ``rows``, or of ``same_keys_as`` if that is given.
     """
     options = {"null_safe": null_safe, "condition": condition}
-    if 0 <= _broadcast_threshold(rows.sparkSession) < estimated_bytes(table):
+    if 0 <= _broadcast_threshold(rows.sparkSession) < estimated_bytes(table) and not is_stored(table):
         # Spark takes a summary to be as large as its input. Stored, it has its real size.
         table = materialise(table)
     if fits_broadcast(table):
