@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradevet.session import temporary_defaults
+from tradevet.session import apply_defaults, temporary_defaults
 from tradevet.sources.scratch import materialise
 
 # Names a document even if its id is null or reused, and sorts by id with nulls last.
@@ -43,6 +43,14 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers 4 MB at a time, unless the session has chosen another size.
+
+    A batch is held several times over outside the executor's heap, and Spark's own bound is 64 MB.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each write in the block as soon as that write is complete."""

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tradevet.llm.batches import flat_bytes, from_flat_bytes, offsets_of, ranges, word_runs
-from tradevet.llm.corpus import DOCUMENT_KEY, document_key, keyed, stored
+from tradevet.llm.corpus import DOCUMENT_KEY, document_key, keyed, stored, use_small_batches
 from tradevet.operators.joins import lookup
 
 MINIMISER_WORDS = 5
-# The text that a task works on at a time.
-LOAD_BYTES = 8 << 20
+# The text that a task works on at a time. Its windows take about forty times as much memory.
+LOAD_BYTES = 2 << 20
 # A bucket gets about three times its share of the text, and is crowded beyond this multiple.
 CROWDED = 10
 
@@ -51,6 +51,7 @@ def remove_repeats(
     are one document and get the same result. Null ids come last, and different texts under one id
     are ordered by their hash.
     """
+    use_small_batches(documents.sparkSession)
     repeats = stored(
         _repeated_spans(documents, window, bucket_bytes)
         .groupBy(*DOCUMENT_KEY)
@@ -209,7 +210,7 @@ def _judge_bucket(parcels: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _unpacked(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """The places and words in the parcels, ``LOAD_BYTES`` at a time."""
+    """The places and words in the parcels, as much as an ordinary bucket holds at a time."""
     decompress = zstandard.ZstdDecompressor().decompress
     numbers, data = bytearray(), bytearray()
 
@@ -221,7 +222,7 @@ def _unpacked(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, p
         for places, words in zip(batch["places"], batch["words"]):
             numbers += decompress(places.as_py())
             data += decompress(words.as_py())
-            if len(numbers) + len(data) >= 2 * LOAD_BYTES:
+            if len(numbers) + len(data) >= 6 * LOAD_BYTES:
                 yield load()
                 numbers, data = bytearray(), bytearray()
     if numbers:
