@@ -11,6 +11,8 @@ resembles none of them.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tradevet.errors import InvalidFeedError
 from tradevet.llm.batches import flat_bytes, offsets_of, portions, ranges
-from tradevet.llm.corpus import text_or_empty
+from tradevet.llm.corpus import text_or_empty, use_small_batches
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
@@ -33,19 +35,20 @@ EM_STEPS = 8
 # Each further language must raise the log-likelihood by this multiple of the log of the length.
 PENALTY = 4.0
 
+_RESULTS = ["lang_pred", "score", "languages"]
 _BUCKETS = 1 << HASH_BITS
-_PORTION_BYTES = 1 << 18
-_ASCII_NON_LETTERS_TO_SPACE = np.array(
-    [byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8
+_PORTION_BYTES = 1 << 17
+_ASCII_NON_LETTERS_TO_SPACE = bytes(
+    byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256)
 )
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The log-likelihood of every hashed n-gram, with one row per language in sorted order."""
+    """Per language, in sorted order, how much likelier each hashed n-gram is than by chance."""
 
     languages: tuple[str, ...]
-    log_likelihoods: np.ndarray
+    log_ratios: np.ndarray
 
 
 def learn_languages(examples: DataFrame) -> LanguageModel:
@@ -54,6 +57,7 @@ def learn_languages(examples: DataFrame) -> LanguageModel:
     Rows with a null text, or a null or undetermined language, teach nothing. Repeated rows count
     again. More than ``MAX_LANGUAGES`` languages are an error.
     """
+    use_small_batches(examples.sparkSession)
     labelled = examples.filter(F.col("lang") != UNDETERMINED).select("lang", _folded("text"))
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise InvalidFeedError(f"the examples name more than {MAX_LANGUAGES} languages")
@@ -71,7 +75,9 @@ def learn_languages(examples: DataFrame) -> LanguageModel:
     # Witten-Bell smoothing: the more often a new n-gram came up, the likelier is an unseen one.
     seen, distinct = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
     unseen = np.maximum(distinct / (seen + distinct), 0.02).astype(np.float32)
-    return LanguageModel(tuple(languages), np.log((1 - unseen) * counts / seen + unseen / _BUCKETS))
+    log_ratios = np.log((1 - unseen) * counts / seen * _BUCKETS + unseen)
+    log_ratios[:, 0] = 0
+    return LanguageModel(tuple(languages), log_ratios)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,7 +90,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     with a score of 0, as is every text if the model is empty.
     """
     found = _mixture(documents, model)
-    return documents.withColumns({name: found[name] for name in ("lang_pred", "score", "languages")})
+    return documents.withColumns({name: found[name] for name in _RESULTS})
 
 
 def keep_languages(
@@ -93,9 +99,10 @@ def keep_languages(
     wanted: Sequence[str] | None = None,
     min_share: float = 0.5,
 ) -> DataFrame:
-    """The documents of which at least ``min_share`` is in the wanted languages, by default any learned.
+    """The documents of which at least ``min_share`` is in the wanted languages.
 
-    Texts that are null, have no letter or are mostly in no known language are dropped.
+    By default all learned languages are wanted. Texts that are null, have no letter or are mostly
+    in no known language are dropped. Repeated rows and all other columns stay as they are.
     """
     shares = _mixture(documents, model)["languages"]
     if wanted is not None:
@@ -111,6 +118,7 @@ def _folded(text: str) -> Column:
 
 
 def _mixture(documents: DataFrame, model: LanguageModel) -> Column:
+    use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double, languages map<string, double>")
@@ -121,37 +129,37 @@ def _mixture(documents: DataFrame, model: LanguageModel) -> Column:
     return language_mixture(_folded("text"))
 
 
-def _ngrams(data: np.ndarray, start: int, end: int) -> list[np.ndarray]:
-    """Per n-gram size, the bucket of the n-gram at each position; ``_BUCKETS`` if it has a gap.
+def _ngrams(data: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The bucket of the n-gram at each position, with one row per n-gram size.
 
-    Digits and punctuation count as spaces, and an n-gram with two spaces in a row is left out.
+    Digits and punctuation count as spaces. An n-gram with two spaces in a row says nothing about a
+    language and goes to bucket 0, which is not counted.
     """
-    letters = np.full(end - start + 4, ord(" "), np.uint8)
-    source = data[start : end + 4]
-    letters[: len(source)] = _ASCII_NON_LETTERS_TO_SPACE.take(source)
-    quads = np.ndarray(end - start, "<u4", letters, strides=1).copy()
-    is_space = letters == ord(" ")
-    is_gap = is_space[:-1] & is_space[1:]
-    buckets = []
-    for size in NGRAM_BYTES:
-        ngram = quads << np.uint32(32 - 8 * size)
-        bucket = (ngram ^ (ngram >> 15)) * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS)
-        for shift in range(size - 1):
-            bucket[is_gap[shift : shift + len(bucket)]] = _BUCKETS
-        buckets.append(bucket.astype(np.intp))
+    size, longest = end - start, max(NGRAM_BYTES)
+    text = data[start : end + longest].tobytes().ljust(size + longest)
+    letters = np.frombuffer(text.translate(_ASCII_NON_LETTERS_TO_SPACE), np.uint8)
+    quads = np.ndarray(size, "<u4", letters, strides=1).copy()
+    is_letter = letters != ord(" ")
+    is_joined = is_letter[:-1] | is_letter[1:]
+    buckets = np.empty((len(NGRAM_BYTES), size), np.intp)
+    for row, length in enumerate(NGRAM_BYTES):
+        ngram = quads << np.uint32(32 - 8 * length)
+        hashed = (ngram ^ (ngram >> 15)) * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS)
+        is_counted = reduce(and_, (is_joined[shift:][:size] for shift in range(length - 1)))
+        buckets[row] = hashed * is_counted
     return buckets
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(lambda: np.zeros(_BUCKETS + 1, np.int64))
+    counts = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
     for batch in batches:
         for language in batch["lang"].unique():
             data, _ = flat_bytes(batch["text"].filter(pc.equal(batch["lang"], language)))
             for start in range(0, len(data), _PORTION_BYTES):
                 buckets = _ngrams(data, start, min(start + _PORTION_BYTES, len(data)))
-                counts[language.as_py()] += np.bincount(np.concatenate(buckets), None, _BUCKETS + 1)
+                counts[language.as_py()] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
     for language, totals in counts.items():
-        seen = np.flatnonzero(totals[:_BUCKETS])
+        seen = np.flatnonzero(totals[1:]) + 1
         yield pa.record_batch(
             {"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": totals[seen]}
         )
@@ -180,14 +188,11 @@ class _Segments:
         step = _PORTION_BYTES // SEGMENT_BYTES
         for first in range(0, len(within), step):
             part, columns = edges[first : first + step + 1], slice(first, first + step)
-            starts = part[:-1] - part[0]
-            for bucket in _ngrams(data, part[0], part[-1]):
-                is_counted = (bucket < _BUCKETS).astype(np.float32)
-                ngram_counts[columns] += np.add.reduceat(is_counted, starts)
-                for row, table in enumerate(model.log_likelihoods):
-                    likelihoods = table.take(bucket, mode="clip") * is_counted
-                    evidence[row, columns] += np.add.reduceat(likelihoods, starts)
-        evidence[-1] = -np.log(_BUCKETS) * ngram_counts
+            buckets, starts = _ngrams(data, part[0], part[-1]), part[:-1] - part[0]
+            counted = (buckets > 0).sum(axis=0, dtype=np.uint8)
+            ngram_counts[columns] = np.add.reduceat(counted, starts, dtype=np.float32)
+            for row, table in enumerate(model.log_ratios):
+                evidence[row, columns] = np.add.reduceat(table.take(buckets).sum(axis=0), starts)
         # Overlapping n-grams tell of each byte several times.
         evidence = (evidence - evidence.max(axis=0)) / sum(NGRAM_BYTES)
         weights = np.maximum(ngram_counts / (len(NGRAM_BYTES) * SEGMENT_BYTES), 1e-6)
@@ -250,6 +255,4 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
         names.take(language),
         pa.array(shares[language, document]),
     )
-    return pa.StructArray.from_arrays(
-        [names.take(leader), pa.array(scores), languages], ["lang_pred", "score", "languages"]
-    )
+    return pa.StructArray.from_arrays([names.take(leader), pa.array(scores), languages], _RESULTS)
