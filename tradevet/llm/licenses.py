@@ -16,7 +16,9 @@ from tradevet.operators.joins import lookup
 
 # The licence of a licence file that matches no template.
 UNRECOGNISED = "NOASSERTION"
-LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+LICENSE_FILE = (
+    r"(?i)^(un)?(licen[sc]e|copying|copyright)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+)
 # What marks a lower-cased passage as a possible notice.
 CUE = r"licen[sc]|rights reserved|permission|redistribut|public domain|cc[ -]by|cc0"
 
@@ -44,9 +46,9 @@ def scan_licenses(
 
     A file's best match counts, but a grant goes before a bare reservation of rights, and ties go to
     the first licence and path by name. The same holds among the licence files of one directory. A
-    licence file that matches nothing is ``UNRECOGNISED`` and still hides those above it. A null text
-    is empty, a null repository is one of its own, and a file with a null path inherits nothing.
-    Repeated rows stay repeated, and other columns are ignored.
+    licence file that matches nothing is ``UNRECOGNISED`` and still hides those above it. A null
+    text is empty, a null repository is one of its own, and a file with a null path inherits
+    nothing. Repeated rows stay repeated, and other columns are ignored.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     located = files.select(
@@ -138,7 +140,8 @@ def _terms(text: str) -> Column:
 
 
 def _term_counts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return texts.select(*keys, F.explode(_terms("text")).alias("term")).groupBy(*keys, "term").count()
+    terms = texts.select(*keys, F.explode(_terms("text")).alias("term"))
+    return terms.groupBy(*keys, "term").count()
 
 
 def _rarity(files: DataFrame, passage_terms: DataFrame, template_terms: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class Coder:
         return np.packbits(vectors[:, :width] @ self.projection[:width] > 0, axis=1)
 
     def radius(self, cosine: float) -> int:
-        """The distance within which nearly all vectors with at least this cosine have their code."""
+        """The distance that reaches the codes of nearly all vectors with at least this cosine."""
         mean, deviation = _expected_distance(np.array(cosine))
         return min(math.ceil(mean + self.margin * deviation), CODE_BITS)
 
@@ -261,7 +261,9 @@ def _learn_coder(directions: np.ndarray) -> Coder:
     return Coder(coder.projection, max(coder.margin, _measured_margin(coder, directions)))
 
 
-def _measured_margin(coder: Coder, directions: np.ndarray, queries: int = 200, k: int = 20) -> float:
+def _measured_margin(
+    coder: Coder, directions: np.ndarray, queries: int = 200, k: int = 20
+) -> float:
     """The margin at which the radius for the k-th neighbour reaches ``COVERAGE`` of the first k."""
     if len(directions) <= k:
         return 0.0

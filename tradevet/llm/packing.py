@@ -40,8 +40,8 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     columns pass through, except those that the two new ones replace. No piece is cut further, so
     padding is low unless most pieces are longer than half a window yet shorter than a whole one.
 
-    Pieces of equal length are placed in the order of ``doc_id`` and ``start``, and repeated rows are
-    each placed. A length that is null or not from 1 to ``window`` is an error.
+    Pieces of equal length are placed in the order of ``doc_id`` and ``start``, and repeated rows
+    are each placed. A length that is null or not from 1 to ``window`` is an error.
     """
     rows = stored(
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"))
@@ -113,7 +113,7 @@ class Layout:
 
 
 def plan(histogram: np.ndarray) -> list[Layout]:
-    """Layouts with exactly ``histogram[length]`` slots of each length. The last index is the window."""
+    """Layouts with ``histogram[length]`` slots of each length. The last index is the window."""
     left = histogram.copy()
     layouts = list(_least_squares_layouts(left))
     return _best_fit(layouts, left)
@@ -185,7 +185,8 @@ def repeat_counts(combinations: np.ndarray, wanted: np.ndarray) -> np.ndarray:
             stays = np.arange(len(uses)) != leaving
             pivot = inverse_gram[leaving]
             inverse_gram = (inverse_gram - np.outer(pivot, pivot / pivot[leaving]))[stays][:, stays]
-            active, uses = active[stays], np.maximum(uses + steps[leaving] * (best - uses), 0)[stays]
+            uses = np.maximum(uses + steps[leaving] * (best - uses), 0)
+            active, uses = active[stays], uses[stays]
         uses = best
     return np.bincount(active, uses, len(combinations))
 

@@ -44,7 +44,7 @@ def language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return contamination(documents, benchmark).select(
         "doc_id",
@@ -189,7 +189,9 @@ WITH split AS (
 ), windows AS (
     SELECT doc_id, position, string_agg(word, ' ') OVER ahead AS phrase
     FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    )
     QUALIFY count(*) OVER ahead = 20
 ), repeats AS (
     SELECT doc_id, position FROM windows

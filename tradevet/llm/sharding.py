@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.llm.corpus import stored
-from tradevet.operators.joins import lookup
+from tradevet.operators.joins import lookup, lookup_each
 from tradevet.operators.ordering import numbered
 
 # From rows of a ``node`` number and a struct ``document`` to ``(node, other)`` links.
@@ -40,8 +40,7 @@ def listed(pairs: DataFrame) -> Links:
     def links(nodes: DataFrame) -> DataFrame:
         ids = stored(nodes.groupBy("document.doc_id").agg(F.min("node").alias("node")))
         given = pairs.select("doc_id", "other_id")
-        half = lookup(given, ids, ["doc_id"], "inner")
-        return lookup(half, ids.toDF("other_id", "other"), ["other_id"], "inner", same_keys_as=given)
+        return lookup_each(given, {"doc_id": ids, "other_id": ids.toDF("other_id", "other")})
 
     return links
 
@@ -168,7 +167,7 @@ def quotas(wanted: Mapping[Move, int], room: list[int]) -> Counter[Move]:
     Moves in opposite directions cancel out and are always granted. The others use up free room,
     including the room that they make.
     """
-    granted = Counter({(a, b): min(count, wanted.get((b, a), 0)) for (a, b), count in wanted.items()})
+    granted = Counter({move: min(n, wanted.get(move[::-1], 0)) for move, n in wanted.items()})
     room = list(room)
     for _ in room:
         for (source, target), count in sorted(wanted.items()):

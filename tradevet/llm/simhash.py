@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tradevet.llm.batches import word_runs
-from tradevet.llm.corpus import DOCUMENT_KEY, document_key, keyed, stored, text_or_empty
+from tradevet.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    keyed,
+    stored,
+    text_or_empty,
+    use_small_batches,
+)
 from tradevet.operators.graphs import connected_components
 from tradevet.operators.joins import lookup
 
@@ -82,6 +89,7 @@ def drop_near_duplicates(
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    use_small_batches(documents.sparkSession)
     value = fingerprint("text", shingle_words).alias("fingerprint")
     return stored(documents.select("doc_id", *document_key(), value))
 
@@ -91,7 +99,7 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     first = F.min(F.struct(*DOCUMENT_KEY, "doc_id")).alias("first")
     distinct = stored(prints.groupBy("fingerprint").agg(first))
     components = connected_components(hamming_links(distinct, max_distance))
-    linked = stored(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    linked = stored(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(linked, leaders, ["component"]).select("fingerprint", "leader")
     return distinct.join(led, "fingerprint", "left").select(

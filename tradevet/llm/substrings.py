@@ -196,7 +196,7 @@ def _loads(
 
 
 def _judge_bucket(parcels: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans among a bucket's parcels. Only one copy of each string is kept in memory."""
+    """The repeated spans among a bucket's parcels. Memory holds one copy of each string."""
     places, words = np.empty((0, len(_PLACE)), np.int64), pa.array([], pa.large_binary())
     for new_places, new_words in _unpacked(parcels):
         is_blank = pc.binary_length(new_words).to_numpy() == 0
@@ -248,7 +248,7 @@ def _repeated_windows(phrases: pa.RecordBatch, window: int) -> np.ndarray:
 
 
 def _originals_and_copies(places: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with the first occurrence of each string, in corpus order, and those with later ones.
+    """The rows with the first occurrence of each string, in corpus order, and those of copies.
 
     A row that repeats the place of the first occurrence is in neither.
     """

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradevet.llm.batches import flat_bytes, from_flat_bytes, offsets_of, portions, ranges
-from tradevet.llm.corpus import text_or_empty
+from tradevet.llm.corpus import text_or_empty, use_small_batches
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 
 # How byte-level BPE splits a text before merging, and the white space that the pattern means.
 _BYTE_LEVEL_SPLIT = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
@@ -33,14 +33,15 @@ def token_pieces(
 ) -> DataFrame:
     """Each document's ids, closed by ``end_id`` and cut after every ``window`` of them.
 
-    A piece has ``doc_id``, ``start`` (ids of its document before it), ``length``, ``doc_tokens`` and
-    ``ids`` (little-endian unsigned 32-bit integers). The tokenizer is a ``tokenizers`` file that the
-    submitting machine can read, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``. No special
-    tokens are added.
+    A piece has ``doc_id``, ``start`` (ids of its document before it), ``length``, ``doc_tokens``
+    and ``ids`` (little-endian unsigned 32-bit integers). The tokenizer is a ``tokenizers`` file
+    that the submitting machine can read, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
+    No special tokens are added.
 
     A null or empty text is ``end_id`` alone. Invalid UTF-8 reads as U+FFFD. Every row is encoded,
     whether its id is null or repeated, and other columns are ignored.
     """
+    use_small_batches(documents.sparkSession)
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = documents.sparkSession.sparkContext.broadcast(Path(path).read_text("utf-8"))
 

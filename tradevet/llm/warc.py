@@ -24,6 +24,7 @@ PAGE_ID = "WARC-Page-ID"
 REFERS_TO_PAGE_ID = "WARC-Refers-To-Page-ID"
 
 _NEWLINE = "\r\n"
+_GZIP_MAGIC = b"\x1f\x8b"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEADS = "head binary, digest string, is_revisit boolean"
 _PAYLOADS = "digest string, payload binary"
@@ -171,8 +172,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data = content.as_py()
-                stream = gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+                stream = io.BytesIO(data := content.as_py())
+                if data.startswith(_GZIP_MAGIC):
+                    stream = gzip.open(stream)
                 for records in batched(_parsed(stream, name), 100):
                     yield pa.record_batch(list(zip(*records)), names=["head", "payload"])
 
