@@ -36,7 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted again where a text was cut.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("before")))
+    before = F.struct("*").withField("text", F.lit("")).alias("before")
+    cut = remove_repeats(docs.select("doc_id", "text", before))
     was_cut = F.col("n_removed") > 0
     after = F.col("before").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
