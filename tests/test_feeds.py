@@ -72,6 +72,20 @@ def test_an_unnamed_column_is_ignored_and_a_repeated_one_refused(spark, tmp_path
         read_csv(spark, file_with(tmp_path, "a,a\n1,2\n"), text_schema("a"))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_headers_with_an_unnamed_column_are_compared_too(spark, tmp_path, multiline):
+    def read():
+        schema = text_schema(["trade_id", "status"])
+        return read_csv(spark, str(tmp_path), schema, multiline=multiline)
+
+    file_with(tmp_path, ",trade_id,status\n0,T1,ACTIVE\n", "one.csv")
+    file_with(tmp_path, '\ufeff"",trade_id,status\r\n0,T2,SETTLED\r\n', "two.csv")
+    assert bag(read()) == bag([("T1", "ACTIVE"), ("T2", "SETTLED")])
+    file_with(tmp_path, ",status,trade_id\n0,ACTIVE,T3\n", "three.csv")
+    with pytest.raises(InvalidFeedError, match="three.csv.* different headers"):
+        read()
+
+
 def test_an_empty_file_is_a_feed_without_rows(spark, tmp_path):
     assert FeedPaths(file_with(tmp_path, "")).read(spark).trades.isEmpty()
 

@@ -58,10 +58,13 @@ def read_csv(
     header = spark.read.options(**options).option("header", False).csv(path).first()
     if header is None:
         return conform(spark.range(0).select(), schema)
-    # Spark can compare the files' headers only if all columns have names.
     names = [name or f"_unnamed_{place}" for place, name in enumerate(header)]
     if len(set(names)) < len(names):
         raise InvalidFeedError(f"{path} names a column twice in its header")
+    if not all(header):
+        # Spark compares the files' headers itself, but only if all columns have names.
+        lines = spark.read.schema(text_schema([*names, _RAGGED])).options(**options)
+        _require_one_header(lines.option("header", False).csv(path), path)
     rows = (
         spark.read.schema(text_schema([*names, _RAGGED]))
         .options(**options, enforceSchema=not all(header), columnNameOfCorruptRecord=_RAGGED)
@@ -73,3 +76,15 @@ def read_csv(
     # Naming a real column keeps the check legal in plans that would otherwise read none.
     first_value = F.when(too_long, F.raise_error(complaint)).otherwise(rows[0])
     return conform(rows.filter(first_value.eqNullSafe(rows[0])), schema)
+
+
+def _require_one_header(lines: DataFrame, path: str) -> None:
+    fields = F.transform(F.array("*"), lambda field: F.coalesce(field, F.lit("")))
+    openings = lines.filter("_metadata.file_block_start = 0").select(
+        "_metadata.file_path", F.monotonically_increasing_id().alias("line"), fields.alias("fields")
+    )
+    headers = openings.groupBy("file_path").agg(F.min_by("fields", "line").alias("header"))
+    examples = headers.groupBy("header").agg(F.min("file_path")).take(2)
+    if len(examples) > 1:
+        files = " and ".join(file for _, file in examples)
+        raise InvalidFeedError(f"{files} have different headers; stage {path} instead")
