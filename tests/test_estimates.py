@@ -49,6 +49,8 @@ def test_quantiles_are_real_amounts_close_to_their_rank(spark, tmp_path):
     groups = {
         "EUR": sorted(Decimal(draw.randrange(1, 10**10)) / 100 for _ in range(25_000)),
         "USD": [Decimal("123456789012345678.91") + 1000 * step for step in range(7)],
+        "CHF": [10**17 + Decimal(cents) / 100 for cents in range(100)],
+        "GBP": [10**17 + Decimal(cents) / 100 for cents in range(0, 6000, 7)],
         None: [Decimal("0.01")],
     }
     records = [

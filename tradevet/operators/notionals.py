@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradevet.functions.logic import first_label
@@ -44,18 +44,30 @@ def outliers(trades: DataFrame, factor: int = 20, min_peers: int = 10) -> DataFr
 def size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the notional per instrument and currency, off by at most 1/accuracy in rank.
 
-    The sketch works on doubles, which cannot hold every amount, so a second pass replaces each
-    estimate with the exact amount that it stands for.
+    The sketch works on doubles, and up to 12,800 large amounts share one. A second pass counts the
+    amounts between the estimates and each amount that shares one, and so settles the rank.
     """
     keys = ("instrument_type", "notional_currency")
     sized = _sized(trades, *keys)
     rough = F.col("amount").cast("double")
     estimates = sized.groupBy(*keys).agg(
-        F.percentile_approx(rough, list(QUANTILES.values()), accuracy).alias("estimates")
+        F.percentile_approx(rough, list(QUANTILES.values()), accuracy).alias("estimates"),
+        F.count("*").alias("trades"),
     )
-    exact = [
-        F.min(F.when(rough >= F.col("estimates")[index], F.col("amount"))).alias(name)
-        for index, name in enumerate(QUANTILES)
-    ]
-    estimated = lookup(sized, estimates, keys, null_safe=True)
-    return estimated.groupBy(*keys).agg(F.count("*").alias("trades"), *exact)
+    stretch = F.size(F.filter("estimates", lambda estimate: estimate < rough))
+    tied = F.when(F.array_contains("estimates", rough), F.col("amount"))
+    ascending = Window.partitionBy(*keys).orderBy("stretch", F.asc_nulls_first("amount"))
+    cells = (
+        lookup(sized, estimates, keys, null_safe=True)
+        .groupBy(*estimates.columns, stretch.alias("stretch"), tied.alias("amount"))
+        .count()
+        .withColumn("reached", F.sum("count").over(ascending))
+    )
+
+    def settled(index: int, name: str) -> Column:
+        candidate = F.when(rough == F.col("estimates")[index], F.col("amount"))
+        is_far_enough = F.col("reached") >= QUANTILES[name] * F.col("trades")
+        return F.coalesce(F.min(F.when(is_far_enough, candidate)), F.max(candidate)).alias(name)
+
+    quantiles = [settled(index, name) for index, name in enumerate(QUANTILES)]
+    return cells.groupBy(*keys, "trades").agg(*quantiles)
