@@ -54,6 +54,20 @@ def test_each_planted_fault_is_found(spark):
     )
 
 
+def test_an_unrelated_trade_of_the_same_amount_does_not_hide_a_misplaced_one(spark):
+    records = [
+        booking("stray", counterparty_id=None, notional_amount="61"),
+        booking("unrelated", counterparty_id="ZULU", notional_currency="XXX", notional_amount="61"),
+        *[booking(twin, counterparty_id=None, notional_amount="77") for twin in ("one", "other")],
+    ]
+    positions = frame(spark, [position("MIKE", 61), position("OSCAR", 77)], POSITIONS)
+    found = explain_breaks(bookings(spark, *records), positions, frame(spark, [], FX_RATES))
+    lacking = found.filter("outcome = 'NO_TRADES'")
+    assert bag(lacking, "counterparty_id", "cause", "trade_id") == bag(
+        [("MIKE", "MISPLACED_TRADE", "stray"), ("OSCAR", "UNEXPLAINED", None)]
+    )
+
+
 def test_every_break_is_listed_and_its_effects_add_up_to_its_gap(spark, tmp_path):
     tables = write_tables(tmp_path, odd_records(seed=3))
     findings = defaultdict(list)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.domain import Thresholds
-from tradevet.functions.logic import any_of, first_label, holds, joined_labels
+from tradevet.functions.logic import first_label, holds, joined_labels
 from tradevet.functions.money import differs, or_zero, total
 from tradevet.functions.parsing import as_amount, ascii_upper, stripped
 from tradevet.operators import reconciliation
@@ -60,7 +60,7 @@ def explain_breaks(
     guesses = [
         lookup(superseded, unsolved, _BREAK, "inner", null_safe=True),
         _doubted_trades(counted, unsolved),
-        _strays(counted, breaks),
+        _strays(counted, breaks, evident),
     ]
     fits = _equals("gap", tolerance) | _equals("rest", tolerance)
     matching = materialise(union_all(guesses).filter(fits))
@@ -209,23 +209,31 @@ def _doubted_trades(counted: DataFrame, breaks: DataFrame) -> DataFrame:
     return lookup(placed, breaks, _BREAK, "inner", null_safe=True).select("*", F.inline(guesses))
 
 
-def _strays(counted: DataFrame, breaks: DataFrame) -> DataFrame:
+def _strays(counted: DataFrame, breaks: DataFrame, evident: DataFrame) -> DataFrame:
     """A trade under a key without any position may belong to a break that lacks just its amount.
 
-    It must still agree with that break in counterparty or currency. An amount that several such
-    trades share identifies none of them.
+    It must still agree with that break in counterparty or in currency, and be the only stray of its
+    amount that does. A trade that an evident repair has already moved elsewhere is no stray.
     """
-    placed = counted.dropna(subset="counted").withColumnRenamed("notional_currency", "currency")
+    moved = evident.filter(F.col("effect_count") > 0).select("trade_id").dropna()
+    unmoved = counted.dropna(subset="counted").join(moved, "trade_id", "anti")
+    placed = unmoved.withColumnRenamed("notional_currency", "currency")
     unreported = breaks.filter(F.col("outcome") == "NO_POSITION").select(*_BREAK)
+
+    def per_clue(rows: DataFrame) -> DataFrame:
+        clues = rows.select("*", F.posexplode(F.array(*_BREAK)).alias("clue_kind", "clue"))
+        return clues.dropna(subset="clue")
+
     strays = (
-        lookup(placed, unreported, _BREAK, "semi", null_safe=True)
-        .groupBy(F.coalesce("amount_eur", "amount").alias("rest_eur"))
+        per_clue(lookup(placed, unreported, _BREAK, "semi", null_safe=True))
+        .groupBy("clue_kind", "clue", F.coalesce("amount_eur", "amount").alias("rest_eur"))
         .agg(F.count("*").alias("rest_count"), F.min(F.struct(*_RECORD, *_BREAK)).alias("stray"))
         .filter(F.col("rest_count") == 1)
     )
-    is_related = any_of(F.col(name) == F.col(f"stray.{name}") for name in _BREAK)
-    keys = ["rest_eur", "rest_count"]
-    return join_on(breaks.filter("is_open"), strays, keys, "inner", condition=is_related).select(
+    keys = ["clue_kind", "clue", "rest_eur", "rest_count"]
+    matched = lookup(per_clue(breaks.filter("is_open")), strays, keys, "inner")
+    matched = matched.drop("clue_kind", "clue").distinct()
+    return matched.select(
         "*",
         *[f"stray.{name}" for name in _RECORD],
         F.lit("MISPLACED_TRADE").alias("cause"),
