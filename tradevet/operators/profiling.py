@@ -24,11 +24,15 @@ def repeated_ids(bookings: DataFrame) -> DataFrame:
     return bookings_per_id(bookings).filter(F.col("occurrence_count") > 1)
 
 
+def bookings_of(bookings: DataFrame, ids: DataFrame) -> DataFrame:
+    """The id and booking time of every booking whose ``trade_id`` is among the ids."""
+    versions = bookings.select("trade_id", "booking_timestamp")
+    return lookup(versions, ids.select("trade_id"), ["trade_id"], "left_semi", null_safe=True)
+
+
 def bookings_of_repeated_ids(bookings: DataFrame) -> DataFrame:
     """The id and booking time of every booking that shares its id with another."""
-    versions = bookings.select("trade_id", "booking_timestamp")
-    repeated = repeated_ids(bookings).select("trade_id")
-    return lookup(versions, repeated, ["trade_id"], "left_semi", null_safe=True)
+    return bookings_of(bookings, repeated_ids(bookings))
 
 
 def _counted(listing: DataFrame, count: Column) -> DataFrame:

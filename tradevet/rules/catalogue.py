@@ -33,8 +33,8 @@ def _given(table: DataFrame | None, name: str) -> DataFrame:
     return table
 
 
-def _trades_with_listing(feeds: Feeds) -> DataFrame:
-    return checks.with_listing(feeds.trades, _given(feeds.limits, "limits"))
+def _with_listing(trades: DataFrame, feeds: Feeds) -> DataFrame:
+    return checks.with_listing(trades, _given(feeds.limits, "limits"))
 
 
 def _exposures(feeds: Feeds) -> DataFrame:
@@ -60,10 +60,10 @@ class _DateOrderRule(Rule):
         # The struct lets the null id count as one trade.
         return F.count_distinct(F.when(self.scope & self.fails, F.struct("trade_id")))
 
-    def failing_records(self, feeds: Feeds) -> DataFrame:
+    def records(self, evidence: DataFrame, feeds: Feeds) -> DataFrame:
         settlement_fault = holds(checks.settles_before_dealing())
         order = [settlement_fault.desc(), *map(F.asc_nulls_last, DATE_COLUMNS)]
-        return first_per_key(super().failing_records(feeds), ["trade_id"], order)
+        return first_per_key(evidence, ["trade_id"], order)
 
 
 class _RepeatedIdRule(Rule):
@@ -75,9 +75,8 @@ class _RepeatedIdRule(Rule):
     def failed(self) -> Column:
         return F.zeroifnull(F.sum(F.when(self.fails, F.col("occurrence_count"))))
 
-    def failing_records(self, feeds: Feeds) -> DataFrame:
-        self.check_columns(feeds)
-        return profiling.bookings_of_repeated_ids(feeds.trades)
+    def records(self, evidence: DataFrame, feeds: Feeds) -> DataFrame:
+        return profiling.bookings_of(feeds.trades, evidence)
 
 
 def mandatory_fields(columns: Sequence[str] = MANDATORY_COLUMNS) -> Rule:
@@ -110,7 +109,7 @@ def known_counterparty() -> Rule:
         COMPLETENESS,
         "The counterparty is in the limits table",
         requires=("trade_id", "counterparty_id"),
-        subject=_trades_with_listing,
+        marks=_with_listing,
         fails=checks.has_unlisted_counterparty(),
         evidence=("trade_id", "counterparty_id"),
     )

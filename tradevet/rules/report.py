@@ -1,19 +1,17 @@
 """The verdict on a feed, and the JSON report that records it.
 
-A report is one small file, ``validation_report.json``. Every rule result in it shows its first
-failing records and points to a folder of JSON Lines files that holds them all. The file is written
-last and in one step, so it always describes a complete run.
+A report is one small file, ``validation_report.json``. Every rule result in it points to a folder
+of JSON Lines files that holds all its failing records. The file is written last and in one step, so
+it always describes a complete run.
 """
 
-import json
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradevet.errors import InvalidRuleError, StoreError
@@ -21,12 +19,12 @@ from tradevet.functions.times import TIMESTAMP_FORMAT, instant
 from tradevet.operators.joins import union_all
 from tradevet.parallel import run_together
 from tradevet.rules.catalogue import CATEGORIES
-from tradevet.rules.rule import Rule, status_of, summarise
+from tradevet.rules.rule import Rule, result_of, run_suite, status_of
 from tradevet.sources.feeds import Feeds
 from tradevet.sources.files import Location
 
 REPORT_FILE = "validation_report.json"
-RECORDS_SHOWN = 100
+RUNS = "runs"
 
 _RESULT = (
     "STRUCT<rule_id STRING, ordinal INT, category STRING, description STRING, "
@@ -81,7 +79,7 @@ def by_category(summary: DataFrame) -> DataFrame:
 
 def new_run_folder(run_time: datetime) -> str:
     """A free name, relative to the report, for the files of one run."""
-    return f"runs/{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{RUNS}/{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def save_report(
@@ -98,20 +96,20 @@ def save_report(
     """
     spark = feeds.trades.sparkSession
     folder = f"{run_folder or new_run_folder(run_time)}/failures"
-    summary, *saved = run_together(
-        spark,
-        [
-            partial(evaluated, summarise(rules, feeds)),
-            *[partial(_save_failures, r, feeds, output, f"{folder}/{r.rule_id}") for r in rules],
-        ],
-    )
+    outcomes = run_suite(rules, feeds)
+    failures = {rule.rule_id: outcome.records for rule, outcome in zip(rules, outcomes)}
+    counts = _save_failures(failures, f"{output}/{folder}")
+    summary = _summary(spark, rules, [outcome.population for outcome in outcomes], counts)
     views = (verdict(summary, run_time), by_category(summary), failures_only(summary))
     (decision,), categories, failed = run_together(spark, [view.collect for view in views])
-    records = {rule.rule_id: entry for rule, entry in zip(rules, saved)}
+    records = {
+        rule_id: {"path": f"{folder}/rule={rule_id}", "schema": rows.schema.toDDL()}
+        for rule_id, rows in failures.items()
+    }
 
     def entries(results: Sequence[Any]) -> list[dict[str, Any]]:
         filled = [{k: v for k, v in row.asDict().items() if v is not None} for row in results]
-        return [{**result, **records[result["rule_id"]]} for result in filled]
+        return [{**result, "failing_records": records[result["rule_id"]]} for result in filled]
 
     metadata = {**decision.asDict(), "generated_at": run_time.isoformat()}
     recommendation = metadata.pop("recommendation")
@@ -128,17 +126,29 @@ def save_report(
     return SavedReport(spark, output)
 
 
-def _save_failures(rule: Rule, feeds: Feeds, output: str, folder: str) -> dict[str, Any]:
-    records = rule.failing_records(feeds)
-    writer = records.write.options(ignoreNullFields=False, timestampNTZFormat=TIMESTAMP_FORMAT)
-    writer.json(f"{output}/{folder}")
-    lines = records.sparkSession.read.text(f"{output}/{folder}")
-    return {
-        "failing_records": [
-            json.loads(line) for (line,) in lines.sort("value").take(RECORDS_SHOWN)
-        ],
-        "all_failing_records": {"path": folder, "schema": records.schema.toDDL()},
-    }
+def _save_failures(failures: Mapping[str, DataFrame], path: str) -> list[int]:
+    """Write each rule's records to ``rule=<id>`` in a single job, and return how many there are."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": TIMESTAMP_FORMAT}
+    lines = union_all(
+        rows.select(F.lit(rule_id).alias("rule"), F.to_json(F.struct("*"), options).alias("line"))
+        for rule_id, rows in failures.items()
+    )
+    written = Observation()
+    counts = [F.count_if(F.col("rule") == rule_id).alias(rule_id) for rule_id in failures]
+    lines.observe(written, *counts).write.partitionBy("rule").text(path)
+    for rule_id in failures:
+        Location(lines.sparkSession, f"{path}/rule={rule_id}").make_folder()
+    return [written.get[rule_id] for rule_id in failures]
+
+
+def _summary(
+    spark: SparkSession, rules: Sequence[Rule], populations: list[int], failures: list[int]
+) -> DataFrame:
+    results = [
+        result_of(rule, ordinal, F.lit(population).cast("long"), F.lit(failed).cast("long"))
+        for ordinal, (rule, population, failed) in enumerate(zip(rules, populations, failures), 1)
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*results)))
 
 
 class SavedReport:
@@ -152,7 +162,17 @@ class SavedReport:
             raise StoreError(f"{output} holds no validation report")
         self.document: dict[str, Any] = report.read_json()
         categories = self.document["validation_results"]["by_category"].values()
-        self._records = {r["rule_id"]: r["all_failing_records"] for c in categories for r in c}
+        self._records = {r["rule_id"]: r["failing_records"] for c in categories for r in c}
+
+    @property
+    def rule_ids(self) -> list[str]:
+        """The rules that were run."""
+        return list(self._records)
+
+    @property
+    def run_folder(self) -> str:
+        """Where this run's files lie, relative to the report."""
+        return next(iter(self._records.values()))["path"].rpartition("/failures/")[0]
 
     @property
     def approved(self) -> bool:

@@ -1,16 +1,20 @@
 """What a rule is, and how a list of rules is run."""
 
 import re
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradevet.errors import InvalidRuleError
+from tradevet.functions.logic import any_of
 from tradevet.operators.joins import union_all
+from tradevet.parallel import run_together
 from tradevet.sources.feeds import Feeds
+from tradevet.sources.scratch import materialise
 
 Subject = Callable[[Feeds], DataFrame]
 
@@ -26,7 +30,8 @@ class Rule:
 
     Of the rows that ``subject`` derives from the feeds, those in ``scope`` are the population, and
     those for which ``fails`` is true are reported with their ``evidence``. A null condition passes.
-    ``requires`` names the columns that the trades must have.
+    ``requires`` names the columns that the trades must have. ``marks`` may add columns to the
+    subject but must keep its rows, so that the rule can share a pass with others.
     """
 
     rule_id: str
@@ -38,6 +43,7 @@ class Rule:
     scope: Column = field(default_factory=lambda: F.lit(True))
     subject: Subject = each_trade
     regulatory_note: str | None = None
+    marks: Callable[[DataFrame, Feeds], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         # The id names the folder of the rule's failing records.
@@ -54,7 +60,13 @@ class Rule:
 
     def failing_records(self, feeds: Feeds) -> DataFrame:
         """Every failing record, with its evidence."""
-        return self._failing_rows(feeds).select(*self.evidence)
+        self.check_columns(feeds)
+        failing = _subject_of([self], feeds).filter(self.scope & self.fails)
+        return self.records(failing.select(*self.evidence), feeds)
+
+    def records(self, evidence: DataFrame, feeds: Feeds) -> DataFrame:
+        """The records to report, given the evidence of the subject's failing rows."""
+        return evidence
 
     def check_columns(self, feeds: Feeds) -> None:
         """Refuse input that lacks a column which the rule needs."""
@@ -62,10 +74,6 @@ class Rule:
         if missing:
             raise InvalidRuleError(f"rule {self.rule_id} needs the columns {', '.join(missing)}")
 
-    def _failing_rows(self, feeds: Feeds) -> DataFrame:
-        self.check_columns(feeds)
-        return self.subject(feeds).filter(self.scope & self.fails)
-
 
 def status_of(has_failed: Column) -> Column:
     """FAIL or PASS."""
@@ -83,25 +91,80 @@ def check_suite(rules: Sequence[Rule], feeds: Feeds) -> None:
         rule.check_columns(feeds)
 
 
+def result_of(rule: Rule, ordinal: int, population: Column, failed: Column) -> Column:
+    """A rule's row of a summary, as a struct."""
+    return F.struct(
+        F.lit(rule.rule_id).alias("rule_id"),
+        F.lit(ordinal).alias("ordinal"),
+        F.lit(rule.category).alias("category"),
+        F.lit(rule.description).alias("description"),
+        (population - failed).alias("passed"),
+        failed.alias("failed"),
+        status_of(failed > 0).alias("status"),
+        F.lit(rule.regulatory_note).cast("string").alias("regulatory_note"),
+    )
+
+
 def summarise(rules: Sequence[Rule], feeds: Feeds) -> DataFrame:
     """One row per rule with its counts and status. Rules that share a subject share one scan."""
     check_suite(rules, feeds)
-    results: dict[Subject, list[Column]] = defaultdict(list)
-    for ordinal, rule in enumerate(rules, start=1):
-        failed = rule.failed()
-        results[rule.subject].append(
-            F.struct(
-                F.lit(rule.rule_id).alias("rule_id"),
-                F.lit(ordinal).alias("ordinal"),
-                F.lit(rule.category).alias("category"),
-                F.lit(rule.description).alias("description"),
-                (rule.population() - failed).alias("passed"),
-                failed.alias("failed"),
-                status_of(failed > 0).alias("status"),
-                F.lit(rule.regulatory_note).cast("string").alias("regulatory_note"),
-            )
-        )
-    return union_all(
-        subject(feeds).agg(F.array(*columns).alias("results")).select(F.inline("results"))
-        for subject, columns in results.items()
+
+    def results(group: list[Rule]) -> DataFrame:
+        rows = [result_of(r, rules.index(r) + 1, r.population(), r.failed()) for r in group]
+        return _subject_of(group, feeds).agg(F.array(*rows).alias("all")).select(F.inline("all"))
+
+    return union_all(map(results, _by_subject(rules)))
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How many records a rule judged, and those that failed."""
+
+    population: int
+    records: DataFrame
+
+
+def run_suite(rules: Sequence[Rule], feeds: Feeds) -> list[Outcome]:
+    """Each rule's outcome. One pass per subject counts the populations and stores the failures."""
+    check_suite(rules, feeds)
+    passes = [partial(_run_pass, group, feeds) for group in _by_subject(rules)]
+    outcomes = ChainMap(*run_together(feeds.trades.sparkSession, passes))
+    return [outcomes[rule] for rule in rules]
+
+
+def _run_pass(rules: list[Rule], feeds: Feeds) -> dict[Rule, Outcome]:
+    columns = {f"rule{number}": rule for number, rule in enumerate(rules)}
+    populations = Observation()
+    evidence = [
+        F.when(rule.scope & rule.fails, F.struct(*rule.evidence)).alias(name)
+        for name, rule in columns.items()
+    ]
+    failures = materialise(
+        _subject_of(rules, feeds)
+        .observe(populations, *[rule.population().alias(name) for name, rule in columns.items()])
+        # A generator keeps Spark from testing every rule again for the filter.
+        .select(F.inline(F.array(F.struct(*evidence))))
+        .filter(any_of(F.col(name).isNotNull() for name in columns))
     )
+    return {
+        rule: Outcome(
+            populations.get[name],
+            rule.records(failures.dropna(subset=name).select(f"{name}.*"), feeds),
+        )
+        for name, rule in columns.items()
+    }
+
+
+def _by_subject(rules: Sequence[Rule]) -> list[list[Rule]]:
+    groups = defaultdict(list)
+    for rule in rules:
+        groups[rule.subject].append(rule)
+    return list(groups.values())
+
+
+def _subject_of(rules: Sequence[Rule], feeds: Feeds) -> DataFrame:
+    """The subject that the rules share, with the marks of them all."""
+    rows = rules[0].subject(feeds)
+    for marks in dict.fromkeys(rule.marks for rule in rules if rule.marks):
+        rows = marks(rows, feeds)
+    return rows
