@@ -10,6 +10,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -129,3 +130,16 @@ def stopped_before_commit():
     """Expect the block to do all its work and then die just before publishing it."""
     with mock.patch.object(Location, "write_json", side_effect=Stopped), pytest.raises(Stopped):
         yield
+
+
+@contextmanager
+def watching_writes(inspect):
+    """Show ``inspect`` every DataFrame that is about to be written to storage."""
+    writer_of = DataFrame.write.fget
+
+    def watched_writer(rows):
+        inspect(rows)
+        return writer_of(rows)
+
+    with mock.patch.object(DataFrame, "write", property(watched_writer)):
+        yield

@@ -9,6 +9,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bag, delivered, frame, stopped_before_commit
 from tests.odd_tables import write_tables
@@ -17,8 +18,9 @@ from tradevet.domain import NULL_TOKENS
 from tradevet.plans import archive, staging
 from tradevet.queries import ingestion, streams
 from tradevet.schemas import DELIVERED_FILES, TRADE_COLUMNS
-from tradevet.sources.deliveries import read_landing_folder, well_formed_records
+from tradevet.sources.deliveries import parse_records
 from tradevet.sources.feeds import FEEDS
+from tradevet.sources.store import TableStore
 
 VALUES = ["", "a", " a ", "12.5", "NA", "nan", " NULL"]
 VALUES += [",", '"', '""', "\n", "\r\n", 'a,"b"\n\nc', "\xe9"]
@@ -158,15 +160,22 @@ def test_declared_tables_are_empty_and_all_text(store):
 
 def test_a_stray_quote_does_not_swallow_later_records(spark):
     files = frame(spark, [delivered(1, 'a,b\n5" disk,1\nnext,2"\n')], DELIVERED_FILES)
-    assert bag(well_formed_records(files, ["a", "b"]), "a", "b") == bag(
+    assert bag(parse_records(files, ["a", "b"]), "a", "b") == bag(
         [('5" disk', "1"), ("next", '2"')]
     )
 
 
-def test_a_landing_folder_is_read_by_feed(spark, tmp_path):
-    (tmp_path / "trades").mkdir()
-    (tmp_path / "trades" / "monday (resent).csv").write_bytes(b"trade_id\r\nTRD-1\r\n")
-    records = well_formed_records(read_landing_folder(spark, str(tmp_path)), ["trade_id"])
-    assert bag(records, "feed", "file_name", "trade_id") == bag(
-        [("trades", "monday (resent).csv", "TRD-1")]
-    )
+def test_several_tasks_share_the_records_of_one_large_file(cluster_like, tmp_path):
+    draw, text = random.Random(4), io.StringIO()
+    csv.writer(text).writerows([TRADE_COLUMNS, *(draw.choices(VALUES, k=16) for _ in range(9000))])
+    contents = [text.getvalue(), "trade_id\nTRD-1"]
+    store = TableStore(cluster_like, str(tmp_path))
+    files = [delivered(number, content) for number, content in enumerate(contents)]
+    staging.load_staging(frame(cluster_like, files, DELIVERED_FILES), store)
+
+    staged = store.read("transactions")
+    expected = [row for content in contents for row in parse_with_python(content, TRADE_COLUMNS)[0]]
+    assert bag(staged, *TRADE_COLUMNS) == bag(expected)
+    # The task that parses a record's fields also writes it.
+    per_task = bag(staged.filter("file_id = 0").select(F.input_file_name()))
+    assert len(per_task) == 3 and max(per_task.values()) <= 6000

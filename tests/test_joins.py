@@ -5,8 +5,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag, frame
+from tests.builders import bag, frame, watching_writes
 from tradevet.operators import joins
+from tradevet.session import MAX_ROWS_PER_KEY
 
 
 def skewed(spark):
@@ -78,3 +79,18 @@ def test_as_of_lookup_finds_the_version_in_force(cluster_like):
         "day",
     )
     assert bag(found, "key", "day", "version") == bag([(*row, in_force(*row)) for row in asked])
+
+
+def test_beyond_the_threshold_only_a_derived_table_is_copied(cluster_like, tmp_path):
+    session = cluster_like.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    session.conf.set(MAX_ROWS_PER_KEY, "5")
+    session.range(40).toDF("key").write.parquet(str(tmp_path / "table"))
+    stored = session.read.parquet(str(tmp_path / "table")).filter("key < 30")
+    projected, derived = stored.withColumn("count", F.lit(1)), stored.groupBy("key").count()
+    for table, copies in [(projected, 0), (derived, 1)]:
+        written = []
+        with watching_writes(written.append):
+            salted = joins.lookup(skewed(session), table, ["key"])
+        assert len(written) == copies and "_salt" in salted._jdf.queryExecution().toString()
+        assert bag(salted) == bag(joins.join_on(skewed(session), table, ["key"]))

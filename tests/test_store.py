@@ -13,7 +13,7 @@ from tradevet.parallel import run_together
 from tradevet.sources import scratch
 from tradevet.sources import store as store_module
 from tradevet.sources.files import Location
-from tradevet.sources.store import DELETED, TableStore
+from tradevet.sources.store import DELETED, DESTINATION, TableStore
 
 
 def reopened(store):
@@ -76,6 +76,35 @@ def test_upserts_and_appends_survive_compaction(spark, store, monkeypatch):
     assert len({Path(file).parent for file in store.read("keyed").inputFiles()}) <= 3
 
 
+def test_a_few_keys_are_looked_up_in_a_few_files(cluster_like, tmp_path):
+    session = cluster_like.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    store = TableStore(session, str(tmp_path))
+    keys = [None, "", "\uffff", "\U0001f4b6", *(f"TRD-{number:05d}" for number in range(4000))]
+    with store.commit() as commit:
+        commit.upsert("book", frame(session, zip(keys), "key STRING"), ["key"])
+
+    def found(*wanted):
+        return store.read("book", keys_of=frame(session, zip(wanted), "key STRING"))
+
+    scattered = found("TRD-00700", "TRD-03000", "TRD-03001", "TRD-03000x")
+    assert bag(scattered) == bag(["TRD-00700", "TRD-03000", "TRD-03001"])
+    assert len(scattered.inputFiles()) <= 3 and len(store.read("book").inputFiles()) == 20
+    assert bag(found(*keys[:4])) == bag(keys[:4]) and bag(found(*keys)) == bag(keys)
+    assert found("\U0010ffff").isEmpty() and found().isEmpty()
+
+
+def test_one_pass_feeds_several_tables(spark, store):
+    schema = f"id INT, note STRING, {DESTINATION} STRING"
+    rows = frame(spark, [(1, "x", "a"), (2, "y", "b")], schema)
+    for _ in range(2):
+        with store.commit() as commit:
+            commit.append_split(rows, {"a": ["id"], "b": ["note", "id"], "unused": ["id"]})
+    assert bag(store.read("a")) == {1: 2} and bag(store.read("b")) == {("y", 2): 2}
+    assert store.read("unused").isEmpty() and not store.retired_folders()
+
+
 def test_scratch_folders_lie_in_the_session_checkpoint_folder(spark):
     shared = spark.conf.get(scratch.SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert scratch.scratch_folder(spark, "test").startswith(shared.rstrip("/"))

@@ -1,5 +1,7 @@
 """What streams do between batches: repeats after a crash, timers and rows that are held back."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -7,9 +9,10 @@ import pytest
 
 from tests.builders import bag, booking, limit, limits, rebooking, update, write_parquet
 from tradevet.errors import StoreError
+from tradevet.plans.trade_book import current_trades
 from tradevet.schemas import BOOKINGS, LIMIT_UPDATES
 from tradevet.sources.store import TableStore
-from tradevet.streaming import bursts, deadlines, limit_alerts, live_book, screening
+from tradevet.streaming import bursts, deadlines, limit_alerts, live_book, runner, screening
 from tradevet.streaming.runner import watch_folder
 
 START = datetime(2026, 3, 7, 12)
@@ -105,6 +108,35 @@ def test_a_burst_stays_open_across_restarts_and_is_written_once(job):
     assert bag(store.read(bursts.CLOSED_BURSTS)) == bag(bursts.all_bursts(store)) == burst
 
 
+def test_a_booking_behind_an_earlier_batch_is_listed_as_out_of_order(job):
+    detector = job(bursts.start_burst_detection)
+    detector.run([booking(received_at=at(100)), booking(received_at=at(0))])
+    store = detector.run([booking(received_at=at(1)), booking(received_at=at(100))])
+    assert bag(store.read(bursts.OUT_OF_ORDER)) == bag([("TRD-1", at(1))])
+    assert bag(bursts.all_bursts(store)) == bag([("TRD-1", at(100), at(100), 2)])
+
+
+@pytest.mark.parametrize("waves", [1, 3, 10])
+def test_bursts_do_not_depend_on_the_batch_size(cluster_like, tmp_path, monkeypatch, waves):
+    hours = {"A": [0, 24, 48, 73, 73, 200], "B": range(0, 200, 10), "C": [5, 30]}
+    records = [booking(trade, received_at=at(h)) for trade, times in hours.items() for h in times]
+    path = tmp_path / "history.parquet"
+    history = cluster_like.read.parquet(write_parquet(path, records, BOOKINGS))
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", path.stat().st_size // waves + 1)
+    store = runner.backfill(bursts.start_burst_detection, history, min_waves=1)
+    assert store.progress["batch_id"] >= waves - 1 and store.read(bursts.OUT_OF_ORDER).isEmpty()
+    expected = [("A", at(0), at(48), 3), ("A", at(73), at(73), 2), ("B", at(0), at(190), 20)]
+    assert bag(bursts.all_bursts(store)) == bag(expected)
+
+
+def test_a_file_with_an_old_timestamp_is_still_taken_in(job, tmp_path):
+    book = job(live_book.start_trade_book)
+    book.run([booking("fresh")])
+    late = write_parquet(tmp_path / "in0" / "late.parquet", [booking("late")], BOOKINGS)
+    os.utime(late, (time.time() - 30 * 86_400,) * 2)
+    assert bag(current_trades(book.run()), "trade_id") == bag(["fresh", "late"])
+
+
 def test_a_deadline_passes_without_news_of_its_trade(job):
     watch = job(deadlines.start_deadline_alerts)
 

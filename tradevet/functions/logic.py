@@ -40,3 +40,14 @@ def joined_labels(conditions: Mapping[str, Column]) -> Column:
 def each_label(conditions: Mapping[str, Column]) -> Column:
     """Generator: one row for every condition that holds, carrying its label."""
     return F.explode(F.array_compact(F.array(*_labels(conditions))))
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than the value, found by bisection."""
+    powers = F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0))
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.pow(2, power).cast("int")
+        return F.when(F.try_element_at(ascending, further) < value, further).otherwise(count)
+
+    return F.aggregate(powers, F.lit(0), advance)

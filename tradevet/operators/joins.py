@@ -81,7 +81,8 @@ def lookup(
     Hot keys are found by counting the keys of ``rows``, or of ``same_keys_as`` if that is given.
     """
     options = {"null_safe": null_safe, "condition": condition}
-    if 0 <= _broadcast_threshold(rows.sparkSession) < estimated_bytes(table) and not is_stored(table):
+    seems_large = 0 <= _broadcast_threshold(rows.sparkSession) < estimated_bytes(table)
+    if seems_large and not is_stored(table):
         # Spark takes a summary to be as large as its input. Stored, it has its real size.
         table = materialise(table)
     if fits_broadcast(table):

@@ -13,6 +13,7 @@ from tradevet.operators.exposure import gross_exposure
 from tradevet.operators.joins import lookup_as_of
 from tradevet.operators.ordering import first_per_key
 from tradevet.schemas import LIMITS
+from tradevet.sources.scratch import materialise
 
 RECORD_COLUMNS = (*LIMITS.names, "update_id", "is_revoked")
 
@@ -63,7 +64,7 @@ def cover_at_trade_date(trades: DataFrame, history: DataFrame) -> DataFrame:
         },
         otherwise="COVERED",
     )
-    dealt = with_amount(trades).select("trade_id", *needed)
+    dealt = materialise(with_amount(trades).select("trade_id", *needed))
     matched = lookup_as_of(dealt, history, "counterparty_id", "trade_date")
     return matched.withColumn("outcome", outcome).drop("amount", "valid_to")
 

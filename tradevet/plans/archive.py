@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.operators.joins import lookup, union_all
+from tradevet.plans.staging import SET_ASIDE_FILES
+from tradevet.sources.deliveries import SET_ASIDE, content_sha256
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import TableStore
 
@@ -17,17 +19,21 @@ def archive_files(files: DataFrame, store: TableStore) -> bool:
     """Add the files that the archive still lacks, and tell whether there were any.
 
     The bytes are packed into Parquet, so millions of small deliveries do not become millions of
-    stored objects. The archive only grows. Sizes and hashes are measured on the stored copies.
+    stored objects. The archive only grows. Sizes and hashes are measured on the stored copies. A
+    file whose content could not be read is listed as set aside.
     """
-    earlier = [store.read(MANIFEST).select(*_MEASURED)] if MANIFEST in store else []
-    if earlier:
-        files = files.join(earlier[0].select("file_id"), "file_id", "left_anti")
+    known = [store.read(table) for table in (MANIFEST, SET_ASIDE_FILES) if table in store]
+    if known:
+        files = files.join(union_all(rows.select("file_id") for rows in known), "file_id", "anti")
         if files.isEmpty():
             return False
+    earlier = [store.read(MANIFEST).select(*_MEASURED)] if MANIFEST in store else []
+    is_read = F.col("content").isNotNull()
+    as_bytes = files.filter(is_read).withColumn("content", F.col("content").cast("binary"))
     with store.commit() as commit:
-        as_bytes = files.withColumn("content", F.col("content").cast("binary"))
-        measured = commit.append(ARCHIVED_FILES, as_bytes).withColumns(
-            {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+        commit.append(SET_ASIDE_FILES, files.filter(~is_read).drop("content"))
+        measured = commit.append(ARCHIVED_FILES, as_bytes.drop(SET_ASIDE)).withColumns(
+            {"size_bytes": F.length("content").cast("bigint"), "sha256": content_sha256()}
         )
         commit.replace(MANIFEST, _with_resends(union_all([measured.select(*_MEASURED), *earlier])))
     return True

@@ -1,18 +1,23 @@
 """Loading delivered CSV files into staging tables, as text and without changing any value."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradevet.functions.logic import first_label
 from tradevet.functions.money import total
 from tradevet.functions.parsing import as_amount, as_type
 from tradevet.operators.joins import union_all
-from tradevet.sources.deliveries import malformed_records, spread_over_cores, well_formed_records
+from tradevet.parallel import run_together
+from tradevet.sources.deliveries import parse_records, screen_files
 from tradevet.sources.feeds import FEEDS, Feed
-from tradevet.sources.store import TableStore
+from tradevet.sources.fixed_paths import publish_parquet
+from tradevet.sources.store import DESTINATION, Commit, TableStore
 
 LOADED_FILES = "loaded_files"
+SET_ASIDE_FILES = "set_aside_files"
 MALFORMED_RECORDS = "malformed_records"
 
 
@@ -32,19 +37,37 @@ def declare_tables(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> None:
 def load_staging(files: DataFrame, store: TableStore, feeds: Sequence[Feed] = FEEDS) -> None:
     """Replace the feeds' staging tables, all at once, with the records of the delivered files.
 
-    Every record keeps its ``file_id`` and ``record_no``. Malformed records are set aside with
-    their file, and files of other feeds are ignored.
+    Tables that are absent are created. Every record keeps its ``file_id`` and ``record_no``.
+    Malformed records are set aside with their file, and files that are not loaded with the reason.
     """
-    declare_tables(store, feeds)
-    files = spread_over_cores(files).filter(F.col("feed").isin([feed.name for feed in feeds]))
-    tables = {LOADED_FILES: files.drop("content"), MALFORMED_RECORDS: malformed_records(files)}
-    for feed in feeds:
-        own_files = spread_over_cores(files).filter(F.col("feed") == feed.name).select(
-            "file_id", "content"
-        )
-        tables[feed.table] = well_formed_records(own_files, feed.schema.names)
+    loadable, set_aside = screen_files(files, [feed.name for feed in feeds])
+    listings = {LOADED_FILES: loadable.drop("content"), SET_ASIDE_FILES: set_aside}
     with store.commit() as commit:
-        commit.replace_all(tables)
+        for table in (MALFORMED_RECORDS, *(feed.table for feed in feeds)):
+            commit.withdraw(table)
+        load = partial(append_records, commit, loadable, feeds)
+        run_together(store.spark, [load, partial(commit.replace_all, listings)])
+
+
+def append_records(
+    commit: Commit, files: DataFrame, feeds: Sequence[Feed], source: Sequence[str] = ("file_id",)
+) -> None:
+    """Parse each file once, into its feed's table and the table of malformed records.
+
+    ``source`` names the columns of the files that the loaded records keep.
+    """
+    columns = {feed.table: [*source, "record_no", *feed.schema.names] for feed in feeds}
+    columns[MALFORMED_RECORDS] = [*files.drop("content").columns, "record_no", "record"]
+    destinations = {feed.table: F.col("feed") == feed.name for feed in feeds}
+    destination = first_label({MALFORMED_RECORDS: F.col("record").isNotNull(), **destinations})
+    fields = list(dict.fromkeys(name for feed in feeds for name in feed.schema.names))
+    commit.append_split(parse_records(files, fields).withColumn(DESTINATION, destination), columns)
+
+
+def publish_staging(store: TableStore) -> dict[str, str]:
+    """Replace the plain Parquet copies of the three staging tables, and return their paths."""
+    tables = {feed.table: store.read(feed.table).select(*feed.schema.names) for feed in FEEDS}
+    return publish_parquet(tables, store.root)
 
 
 def describe_columns(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

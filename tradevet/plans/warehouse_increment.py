@@ -38,7 +38,8 @@ def add_delivery(store: TableStore, bookings: DataFrame, delivery: str, run_time
         )
         tables = _with_new_members(commit, tables, keep_permitted(changes))
 
-        old_keys = store.read(star.FACT, keys_of=updated).select("transaction_key", "trade_id")
+        old_facts = materialise(store.read(star.FACT, keys_of=updated.union(deleted)))
+        old_keys = old_facts.select("transaction_key", "trade_id")
         keyed = star.with_transaction_keys(inserted, after=last_key).unionByName(
             join_on(updated, old_keys, BOOK_KEY, null_safe=True), allowMissingColumns=True
         )
@@ -46,7 +47,9 @@ def add_delivery(store: TableStore, bookings: DataFrame, delivery: str, run_time
         written = star.fact_rows(keyed, tables, instant(run_time)).withColumn(
             "change_type", F.when(is_new, "INSERTED").otherwise("UPDATED")
         )
-        removed = store.read(star.FACT, keys_of=deleted).withColumn("change_type", F.lit("DELETED"))
+        removed = join_on(old_facts, deleted, BOOK_KEY, "semi", null_safe=True).withColumn(
+            "change_type", F.lit("DELETED")
+        )
         logged = commit.replace(LAST_CHANGES, written.unionByName(removed))
         marked = logged.withColumn(DELETED, F.col("change_type") == "DELETED")
         commit.upsert(star.FACT, marked.drop("change_type"), BOOK_KEY)

@@ -7,21 +7,22 @@ as one row per file and split with built-in string functions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.domain import NULL_TOKENS
-from tradevet.operators.joins import estimated_bytes
+from tradevet.functions.logic import holds
+
+# An optional column of a table of files: why a file is not to be loaded, or null.
+SET_ASIDE = "set_aside_because"
+# Neighbouring records stay together in lots of this size when they are dealt out.
+RECORDS_PER_LOT = 500
 
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and constant stack.
 _QUOTED_FIELD = r'(?<![^,\n\ufeff])(?:"[^"]*+")++'
 _RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]++|{_QUOTED_FIELD}|"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
-_ROW_GROUP_BYTES = 128 * 2**20
-_MIN_BYTES_PER_TASK = 256 * 2**10
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def fields_of(record: Column) -> Column:
     """The fields of one CSV record, without enclosing quotes; inner quotes are still doubled."""
@@ -39,75 +40,49 @@ def without_null_tokens(
     )
 
 
-def spread_over_cores(files: DataFrame) -> DataFrame:
-    """Deal the files out to all cores if their table is too small to be read by all of them.
-
-    Parquet is read in row groups, and a single one can hold thousands of files. A table of more
-    than a row group per core is left as it is, and so is one too small to be worth a shuffle.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(files)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    is_cramped = tasks > 1 and size < cores * _ROW_GROUP_BYTES
-    return files.repartition(tasks, "file_id") if is_cramped else files
+def content_sha256() -> Column:
+    """The hash by which a file is recognised when it is sent again under any name."""
+    return F.sha2(F.col("content").cast("binary"), 256)
 
 
-def _split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each record after the header with its fields, and where its header puts the columns."""
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
-    places = F.array(*[F.array_position("_header", name).cast("int") - 1 for name in columns])
-    return (
-        files.withColumn("_records", records)
-        .withColumn("_header", fields_of(F.get("_records", 0)))
-        .withColumns({"_places": places, "_width": F.size("_header")})
-        # The outer form keeps Spark from splitting each file a second time to test for emptiness.
-        .select("*", F.posexplode_outer("_records").alias("record_no", "record"))
-        .filter(F.col("record_no") > 0)
-        .withColumn("_fields", fields_of(F.col("record")))
-        .withColumn("_is_malformed", F.size("_fields") > F.col("_width"))
-    )
+def screen_files(files: DataFrame, feeds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The files to load for the named feeds, and all others with the reason in ``SET_ASIDE``."""
+    given = F.col(SET_ASIDE) if SET_ASIDE in files.columns else F.lit(None)
+    reason = F.coalesce(given, F.when(~holds(F.col("feed").isin(*feeds)), "OTHER_FEED"))
+    others = files.filter(reason.isNotNull()).withColumn(SET_ASIDE, reason)
+    return files.filter(reason.isNull()).drop(SET_ASIDE), others.drop("content")
 
 
-def well_formed_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per loadable record of each file's ``content``, with fields matched by header name.
+def parse_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per record of each file's ``content``, with its fields matched by header name.
 
     The files' other columns are carried along, and ``record_no`` counts from 1 after the header.
-    Absent columns, missing fields and null tokens are null; all other text stays as it is.
+    Absent columns, missing fields and null tokens are null; all other text stays as it is. A record
+    with more fields than its header is malformed: it has no values, but its text in ``record``.
+
+    Only the search for record ends takes one task per file, because quotes can hide a line break.
+    The records are then dealt out, so that all tasks share the fields of even a single file.
     """
-    tokens = [F.lit(token) for token in NULL_TOKENS]
+    carried = files.drop("content").columns
+    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
+    places = F.array(*[F.array_position("_header", name).cast("int") - 1 for name in columns])
+    is_malformed = F.size("_fields") > F.col("_width")
 
     def value_at(place: Column) -> Column:
         field = F.get("_fields", place)
-        return F.when(~field.isin(tokens), F.replace(field, F.lit('""'), F.lit('"')))
+        return F.when(~field.isin(*NULL_TOKENS), F.replace(field, F.lit('""'), F.lit('"')))
 
     values = [F.get("_values", index).alias(name) for index, name in enumerate(columns)]
     return (
-        _split_records(files, columns)
-        .filter(~F.col("_is_malformed"))
-        .withColumn("_values", F.transform("_places", value_at))
-        .select(*files.drop("content").columns, "record_no", *values)
-    )
-
-
-def malformed_records(files: DataFrame) -> DataFrame:
-    """The text of each ``record`` that has more fields than its header, with its file and place."""
-    too_long = _split_records(files, []).filter("_is_malformed")
-    return too_long.select(*files.drop("content").columns, "record_no", "record")
-
-
-def read_landing_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """One row per CSV file under ``folder/<feed>/``, with its exact bytes as ``content``.
-
-    A file's id is a hash of its path and modification time. Spark reads files of up to 2 GB this
-    way and skips those of zero bytes; to account for these too, deliver a table of files.
-    """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE)
-    path = F.split("path", "/")
-    return files.load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.element_at(path, -2).alias("feed"),
-        F.element_at(path, -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        "content",
+        files.withColumn("_records", records)
+        .withColumn("_header", fields_of(F.get("_records", 0)))
+        .withColumns({"_places": places, "_width": F.size("_header")})
+        # The outer form keeps Spark from splitting each file a second time to test for emptiness.
+        .select("*", F.posexplode_outer("_records").alias("record_no", "record"))
+        .filter(F.col("record_no") > 0)
+        .repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_LOT))
+        .withColumn("_fields", fields_of(F.col("record")))
+        .withColumn("_values", F.when(~is_malformed, F.transform("_places", value_at)))
+        .withColumn("record", F.when(F.col("_values").isNull(), F.col("record")))
+        .select(*carried, "record_no", "record", *values)
     )

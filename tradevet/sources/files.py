@@ -1,12 +1,40 @@
 """Small control files, such as reports and logs, on the file systems that Spark is set up for."""
 
 import json
+import re
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+MAX_BATCH_BYTES = 8 * 2**30
+
+_FOREVER = "36500000d"
+# The names that Spark's readers leave out. One like "_key=value" counts as a partition.
+_HIDDEN_NAME = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
+
+
+class FileEntry(NamedTuple):
+    """A listed file. It is hidden if Spark leaves out its name or that of a folder above it."""
+
+    path: str
+    length: int
+    modified_ms: int
+    is_hidden: bool
+
+
+def stream_options(max_files: int | None = None) -> dict[str, str | int]:
+    """Options for a stream of files that bound its batches and never pass over an old file.
+
+    Spark would otherwise skip a file whose timestamp is a week behind the newest, as that of a
+    late delivery can be. A batch takes ``max_files`` files, or else ``MAX_BATCH_BYTES``.
+    """
+    if max_files:
+        return {"maxFileAge": _FOREVER, "maxFilesPerTrigger": max_files}
+    return {"maxFileAge": _FOREVER, "maxBytesPerTrigger": MAX_BATCH_BYTES}
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store, reached through Hadoop's API."""
@@ -32,6 +60,23 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def full_path(self) -> str:
+        """The path with its scheme and without a closing slash, as Spark's readers report it."""
+        return self._fs.makeQualified(self._path).toString().rstrip("/")
+
+    def walk(self) -> Iterator[FileEntry]:
+        """Every file below this folder, the hidden and the empty ones included."""
+        folders = [(self._path, False)]
+        while folders:
+            folder, is_in_hidden = folders.pop()
+            for status in self._fs.listStatus(folder):
+                path = status.getPath().toString()
+                is_hidden = is_in_hidden or _HIDDEN_NAME.search(path) is not None
+                if status.isDirectory():
+                    folders.append((status.getPath(), is_hidden))
+                else:
+                    yield FileEntry(path, status.getLen(), status.getModificationTime(), is_hidden)
+
     def size(self) -> int:
         """The bytes stored here and below."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -47,7 +92,9 @@ class Location:
         options[0] = choices.OVERWRITE if replace else choices.NONE
         contexts = self._java_class("org.apache.hadoop.fs.FileContext")
         context = contexts.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(self._path, Location(self._spark, target)._path, options)
+        destination = Location(self._spark, target)._path
+        self._fs.mkdirs(destination.getParent())
+        context.rename(self._path, destination, options)
 
     def read_json(self) -> Any:
         """The JSON document in this file."""

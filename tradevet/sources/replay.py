@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradevet.functions.times import day_of, instant
+from tradevet.functions.logic import count_below
+from tradevet.functions.times import day_of, epoch_seconds, instant
 from tradevet.operators.joins import union_all
 from tradevet.parallel import run_together
 from tradevet.schemas import TRADE_COLUMNS
@@ -23,6 +24,11 @@ def _rows_per_file(rows: DataFrame) -> int:
     return min(max(fair_share, 10_000), ROWS_PER_FILE)
 
 
+def received_before(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The history as it stood at an earlier time."""
+    return rows.filter(F.col("received_at") < instant(moment))
+
+
 def as_csv_feeds(
     trades: DataFrame, limits: DataFrame, positions: DataFrame | None = None
 ) -> FeedPaths:
@@ -55,15 +61,15 @@ def deliveries_by(rows: DataFrame, period: str) -> dict[str, DataFrame]:
 def land_in_waves(feeds: Mapping[str, DataFrame], waves: int) -> Iterator[int]:
     """Land each feed's rows in its folder as Parquet files, in the order of ``received_at``.
 
-    The history is cut into equal spans of time, the same for all feeds. The iterator yields
-    the number of each span once it has landed.
+    The history is cut into spans of time with about equally many rows, the same for all feeds. The
+    iterator yields the number of each span once it has landed.
     """
     spark = next(iter(feeds.values())).sparkSession
-    arrivals = union_all(rows.select("received_at") for rows in feeds.values())
-    first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
-    first, last = first or datetime.min, last or datetime.min
-    starts = [first + (last - first) * number / waves for number in range(1, waves)]
-    wave = sum(((F.col("received_at") > instant(start)).cast("int") for start in starts), F.lit(0))
+    second = epoch_seconds(F.col("received_at"))
+    arrivals = union_all(rows.select(second.alias("second")) for rows in feeds.values())
+    shares = [number / waves for number in range(1, waves)]
+    ends = arrivals.approxQuantile("second", shares, 0.05 / waves) if shares else []
+    wave = count_below(F.lit(ends).cast("array<double>"), second)
     waiting = run_together(spark, [partial(_split, rows, wave) for rows in feeds.values()])
 
     for number in range(waves):

@@ -15,7 +15,8 @@ SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine can do without one."""
     configured = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
@@ -29,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the enclosing :func:`scratch_scope` ends or, without one, the application.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"tradevet-{purpose}")
+    folder = TemporaryFolder(spark, shared_folder(spark), f"tradevet-{purpose}")
     _made_in_scope.get([]).append(folder)
     return folder.path
 

@@ -23,10 +23,12 @@ from tradevet.operators.joins import join_on
 from tradevet.operators.ordering import first_per_key
 from tradevet.parallel import run_together
 from tradevet.sources.files import Location
+from tradevet.sources.key_ranges import paths_holding, write_in_ranges
 from tradevet.sources.scratch import scratch_folder, write_and_reopen
 
 MAX_FOLDERS = 16
 DELETED = "_deleted"
+DESTINATION = "destination_table"
 _SEQUENCE = "_sequence"
 
 
@@ -58,7 +60,10 @@ class TableStore:
     def read(
         self, name: str, keys_of: DataFrame | None = None, *, with_deleted: bool = False
     ) -> DataFrame:
-        """The rows of a table, or only those whose key occurs in ``keys_of``."""
+        """The rows of a table, or only those whose key occurs in ``keys_of``.
+
+        In that case only the files whose range of keys can hold one of them are opened.
+        """
         if name not in self:
             raise StoreError(f"{self.root} holds no table {name}")
         table = self._tables[name]
@@ -90,7 +95,7 @@ class TableStore:
 
     def retired_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped runs. Ask only while no job is writing."""
-        in_use = {folder for table in self._tables.values() for folder in table["folders"]}
+        in_use = {f.split("/")[0] for table in self._tables.values() for f in table["folders"]}
         stored = Location(self.spark, f"{self.root}/tables").names()
         return [self._path(folder) for folder in stored if folder not in in_use]
 
@@ -129,18 +134,22 @@ class TableStore:
     def _path(self, folder: str) -> str:
         return f"{self.root}/tables/{folder}"
 
-    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+    def _scan(
+        self, table: _Table, folders: Sequence[str], wanted: DataFrame | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
-        schema = schema.add(DELETED, "boolean").add(_SEQUENCE, "integer")
-        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
+        reader = self.spark.read.schema(schema.add(DELETED, "boolean").add(_SEQUENCE, "integer"))
+        paths = [self._path(folder) for folder in folders]
+        if wanted is None:
+            return reader.parquet(*paths)
+        rows = reader.parquet(*paths_holding(wanted, table["key"][0], paths))
+        return join_on(rows, wanted, table["key"], "left_semi", null_safe=True)
 
     def _latest(
         self, table: _Table, folders: Sequence[str], wanted: DataFrame | None = None
     ) -> DataFrame:
         """The newest row of each key in the folders, deletion marks included."""
-        rows = self._scan(table, folders)
-        if wanted is not None:
-            rows = join_on(rows, wanted, table["key"], "left_semi", null_safe=True)
+        rows = self._scan(table, folders, wanted)
         return first_per_key(rows, table["key"], [F.desc(_SEQUENCE)]) if len(folders) > 1 else rows
 
 
@@ -164,10 +173,19 @@ class Commit:
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return run_together(self.store.spark, writes)
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Append to several tables, writing them concurrently."""
-        writes = [partial(self.append, name, rows) for name, rows in tables.items()]
-        return run_together(self.store.spark, writes)
+    def append_split(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> None:
+        """Append each row to the table that its ``DESTINATION`` names, in one pass over them.
+
+        ``columns`` says which of the rows' columns each table has.
+        """
+        folder = f"split-{uuid.uuid4().hex}"
+        rows.write.partitionBy(DESTINATION).parquet(self.store._path(folder))
+        for name, own_columns in columns.items():
+            part = f"{folder}/{DESTINATION}={name}"
+            Location(self.store.spark, self.store._path(part)).make_folder()
+            schema = StructType([rows.schema[column] for column in own_columns]).jsonValue()
+            folders = [*self._compacted_folders(name), part]
+            self.tables[name] = _Table(schema=schema, key=[], folders=folders)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows to a table without a key, creating it if need be."""
@@ -191,8 +209,12 @@ class Commit:
 
     def _write(self, name: str, rows: DataFrame, key: Sequence[str], kept: list[str]) -> DataFrame:
         folder = f"{name}-{uuid.uuid4().hex}"
-        stamped = rows.withColumn(_SEQUENCE, F.lit(len(kept))) if key else rows
-        written = write_and_reopen(stamped, self.store._path(folder)).drop(DELETED, _SEQUENCE)
+        path = self.store._path(folder)
+        if key:
+            written = write_in_ranges(rows.withColumn(_SEQUENCE, F.lit(len(kept))), key[0], path)
+        else:
+            written = write_and_reopen(rows, path)
+        written = written.drop(DELETED, _SEQUENCE)
         schema = written.schema.jsonValue()
         self.tables[name] = _Table(schema=schema, key=list(key), folders=[*kept, folder])
         return written

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradevet.functions.logic import first_label
 from tradevet.functions.parsing import as_text
-from tradevet.functions.times import event_time
+from tradevet.functions.times import event_time, instant
+from tradevet.operators.joins import union_all
 from tradevet.session import SESSION_WINDOWS, temporary_defaults
-from tradevet.sources.store import Commit, TableStore
-from tradevet.streaming.runner import checkpoint_of, start_committing
+from tradevet.sources.scratch import materialise
+from tradevet.sources.store import DESTINATION, Commit, TableStore
+from tradevet.streaming.runner import advance_clock, checkpoint_of, start_committing
 
 CLOSED_BURSTS = "closed_bursts"
+OUT_OF_ORDER = "out_of_order_bookings"
 
 _BURST = ("trade_id", "first_received", "last_received", "bookings")
 
@@ -25,12 +29,15 @@ def start_burst_detection(
 ) -> StreamingQuery:
     """Write each burst once, when ``max_gap`` has passed without another booking of its trade.
 
-    Bookings must arrive in the order of ``received_at``. Only open bursts are kept as state.
+    Only open bursts are kept as state, so bookings should come in the order of ``received_at``.
+    One that is older than a booking of an earlier batch may find its burst closed and go uncounted.
+    Each of those is written to the table of out-of-order bookings.
     """
+    arrivals = bookings.select(as_text("trade_id").alias("trade_id"), "received_at").filter(
+        F.col("trade_id") != ""
+    )
     sessions = (
-        bookings.select(as_text("trade_id").alias("trade_id"), "received_at")
-        .filter(F.col("trade_id") != "")
-        .withColumn("arrival", event_time(F.col("received_at")))
+        arrivals.withColumn("arrival", event_time(F.col("received_at")))
         # The delay keeps a burst open for a booking that comes exactly max_gap after its last one.
         .withWatermark("arrival", "1 second")
         .groupBy("trade_id", F.session_window("arrival", f"{max_gap.total_seconds():f} seconds"))
@@ -38,11 +45,19 @@ def start_burst_detection(
         .drop("session_window")
     )
 
-    def append(closed: DataFrame, commit: Commit) -> None:
-        commit.append(CLOSED_BURSTS, closed)
-
+    def append(batch: DataFrame, commit: Commit) -> None:
+        rows = materialise(batch)
+        destinations = {
+            CLOSED_BURSTS: F.col("bookings").isNotNull(),
+            OUT_OF_ORDER: F.col("received_at") < instant(advance_clock(commit, "clock")),
+        }
+        routed = rows.withColumn(DESTINATION, first_label(destinations)).dropna(subset=DESTINATION)
+        commit.append_split(routed, {CLOSED_BURSTS: _BURST, OUT_OF_ORDER: arrivals.columns})
+        advance_clock(commit, "clock", rows.agg(F.max("received_at")).first()[0])
+
+    both = union_all([_bursts(sessions), arrivals])
     with temporary_defaults(bookings.sparkSession, SESSION_WINDOWS):
-        return start_committing(_bursts(sessions), output, append, interval, output_mode="append")
+        return start_committing(both, output, append, interval, output_mode="append")
 
 
 def _bursts(sessions: DataFrame) -> DataFrame:

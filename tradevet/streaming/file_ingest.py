@@ -4,43 +4,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradevet.plans.staging import MALFORMED_RECORDS
-from tradevet.schemas import TRADE_COLUMNS
-from tradevet.sources.deliveries import malformed_records, spread_over_cores, well_formed_records
+from tradevet.plans.staging import MALFORMED_RECORDS, SET_ASIDE_FILES, append_records
+from tradevet.sources.deliveries import content_sha256, screen_files
 from tradevet.sources.feeds import TRADE_FEED
+from tradevet.sources.landing import LandingFolder
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import Commit, TableStore
 from tradevet.streaming.runner import plus_stored, start_committing
 
 CONTENTS = "loaded_contents"
 
+_LISTED_FILES = "listed_files"
+_SOURCE = ("file_id", "feed", "file_name", "received_at", "sha256")
+
 
 def start_file_ingest(files: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the records of every trade file whose content is new, under whatever name it comes.
 
-    Records keep their source file, and malformed ones are set aside.
+    Records keep their source file. Malformed records and files that are not loaded are set aside.
+    """
+    return start_committing(files, output, _load_new_files, interval)
+
+
+def ingest_landing_folder(landing: LandingFolder, output: str, interval: str | None = None) -> None:
+    """Run :func:`start_file_ingest` on a folder until the stream ends.
+
+    The files that Spark's stream passes over are taken in with every batch, and once more at the
+    end, since they alone may not start a batch.
     """
-    trade_files = files.filter(F.col("feed") == TRADE_FEED.name)
-    return start_committing(trade_files, output, _load_new_files, interval)
 
+    def unseen(store: TableStore) -> DataFrame:
+        listed = LandingFolder(store.spark, landing.folder).passed_over()
+        if _LISTED_FILES in store:
+            listed = listed.join(store.read(_LISTED_FILES), "file_id", "anti")
+        return listed
 
-def _load_new_files(files: DataFrame, commit: Commit) -> None:
-    sha256 = F.sha2(F.col("content").cast("binary"), 256).alias("sha256")
+    def load(batch: DataFrame, commit: Commit) -> None:
+        listed = unseen(commit.store)
+        _load_new_files(batch.unionByName(listed), commit)
+        commit.append(_LISTED_FILES, listed.select("file_id"))
+
+    start_committing(landing.stream(), output, load, interval).awaitTermination()
+    store = TableStore(landing.spark, output)
+    if not (left := unseen(store)).isEmpty():
+        with store.commit() as commit:
+            load(left.limit(0), commit)
+
+
+def _load_new_files(batch: DataFrame, commit: Commit) -> None:
+    files, set_aside = screen_files(batch, [TRADE_FEED.name])
     arrived = materialise(
-        files.groupBy(sha256).agg(
+        files.groupBy(content_sha256().alias("sha256")).agg(
             F.count("*").alias("deliveries"), F.min("file_id").alias("file_id")
         )
     )
     unseen = arrived.select("file_id", "sha256")
     for known in commit.store.matching(CONTENTS, arrived):
         unseen = unseen.join(known, "sha256", "left_anti")
-    new_files = spread_over_cores(files).join(unseen, "file_id")
-    commit.append_all(
-        {
-            TRADE_FEED.table: well_formed_records(new_files, TRADE_COLUMNS),
-            MALFORMED_RECORDS: malformed_records(new_files),
-        }
-    )
+    append_records(commit, files.join(unseen, "file_id"), [TRADE_FEED], _SOURCE)
+    commit.append(SET_ASIDE_FILES, set_aside)
     deliveries = plus_stored(commit.store, CONTENTS, arrived.drop("file_id"), ["sha256"])
     commit.upsert(CONTENTS, deliveries, ["sha256"])
 

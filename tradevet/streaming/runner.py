@@ -1,5 +1,6 @@
 """Starting streams whose micro-batches take effect exactly once."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -9,22 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradevet.errors import StoreError
-from tradevet.operators.joins import union_all
+from tradevet.operators.joins import estimated_bytes, union_all
 from tradevet.session import BATCH_DEFAULTS, temporary_defaults
-from tradevet.sources.files import Location
+from tradevet.sources.files import MAX_BATCH_BYTES, Location, stream_options
 from tradevet.sources.replay import land_in_waves
 from tradevet.sources.scratch import scratch_folder, scratch_scope
 from tradevet.sources.store import Commit, TableStore
 
+_BYTES_PER_STATE_PARTITION = 4 * 2**30
+_WHOLE_WAVE = 2**31 - 1
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """The Parquet files that land anywhere under a folder, oldest first and in bounded batches."""
+    reader = spark.readStream.schema(schema).options(**stream_options(max_files))
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def checkpoint_of(output: str) -> str:
@@ -82,22 +84,24 @@ def plus_stored(store: TableStore, table: str, rows: DataFrame, key: Sequence[st
 
 
 def backfill(
-    start: Callable[..., StreamingQuery], *history: DataFrame, waves: int = 3
+    start: Callable[..., StreamingQuery], *history: DataFrame, min_waves: int = 3
 ) -> TableStore:
     """Run stored history through a streaming job and return its output.
 
-    The tables land in arrival order, wave by wave. ``start`` gets one stream per table and the
-    keyword ``output``. The job is started anew for each wave, as a scheduler would start it.
+    The tables land in arrival order, in as many waves as it takes to keep each to about
+    ``MAX_BATCH_BYTES``. Each wave is one batch, so the order holds between batches. ``start`` gets
+    one stream per table and the keyword ``output``, and is called anew for each wave, as a
+    scheduler would call it.
     """
     spark = history[0].sparkSession
     folder = scratch_folder(spark, "backfill")
     feeds = {f"{folder}/landing-{number}": rows for number, rows in enumerate(history)}
-    # Spark does not adapt the partitions of a stateful stream to the data.
-    cores = spark.sparkContext.defaultParallelism
-    one_partition_per_core = {"spark.sql.shuffle.partitions": str(cores)}
-    for _ in land_in_waves(feeds, waves):
-        streams = [watch_folder(spark, landing, rows.schema) for landing, rows in feeds.items()]
-        with temporary_defaults(spark, one_partition_per_core):
+    size = sum(map(estimated_bytes, history))
+    # Spark does not adapt the partitions of a stateful stream, so they must suit the whole history.
+    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    for _ in land_in_waves(feeds, max(min_waves, math.ceil(size / MAX_BATCH_BYTES))):
+        streams = [watch_folder(spark, at, rows.schema, _WHOLE_WAVE) for at, rows in feeds.items()]
+        with temporary_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = start(*streams, output=f"{folder}/output")
         query.awaitTermination()
     return TableStore(spark, f"{folder}/output")

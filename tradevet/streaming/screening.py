@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradevet.functions.logic import holds
 from tradevet.functions.parsing import as_text, as_timestamp
-from tradevet.operators.checks import fails_any_rule, one_row_per_failure, with_failed_rules
+from tradevet.operators.checks import fails_any_rule, with_failed_rules
 from tradevet.parallel import run_together
 from tradevet.sources.scratch import materialise
-from tradevet.sources.store import Commit
+from tradevet.sources.store import DESTINATION, Commit
 from tradevet.streaming.runner import plus_stored, start_committing
 
 EXCEPTIONS = "exceptions"
@@ -27,10 +27,16 @@ def start_screening(
     """Append each row rule that a booking breaks to one table, and sound bookings to another."""
 
     def screen(batch: DataFrame, commit: Commit) -> None:
-        checked = with_failed_rules(batch, limits)
-        failures = one_row_per_failure(checked, "trade_id", "source_system", "received_at")
-        accepted = checked.filter(~fails_any_rule()).drop("failed_rules")
-        commit.append_all({EXCEPTIONS: failures, ACCEPTED: accepted})
+        rule_ids = F.when(fails_any_rule(), F.split("failed_rules", ","))
+        checked = with_failed_rules(batch, limits).withColumn("rule_id", F.explode_outer(rule_ids))
+        destination = F.when(F.col("rule_id").isNull(), ACCEPTED).otherwise(EXCEPTIONS)
+        commit.append_split(
+            checked.select("rule_id", *batch.columns, destination.alias(DESTINATION)),
+            {
+                EXCEPTIONS: ["rule_id", "trade_id", "source_system", "received_at"],
+                ACCEPTED: batch.columns,
+            },
+        )
 
     return start_committing(bookings, output, screen, interval)
 
