@@ -5,6 +5,7 @@ import json
 import shlex
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import booking, limit, position, rebooking, update, write_parquet
@@ -19,6 +20,8 @@ BOOKINGS, UPDATES = "--bookings ~/bookings", "--updates ~/updates"
 # Each command line, one table that it publishes, and that table's size.
 JOBS = {
     "archive --files ~/in": ("manifest", 3),
+    "trace --files ~/in": ("traced_trades", 2),
+    f"publish --files ~/in {TRADES} {LIMITS}": ("transactions", 3),
     f"quarantine {TRADES} {LIMITS} --single-line": ("quarantined_trades", 1),
     f"merge-trades {TRADES} --delivery a": ("trade_book", 2),
     f"merge-limits {LIMITS} {UPDATES} --delivery a": ("counterparty_limits", 1),
@@ -76,6 +79,22 @@ def test_staged_files_are_validated_and_drilled_into(run, tmp_path):
     assert failed == {"V11": 2, "V13": 1}
     assert report["cleaning"]["dispositions"] == {"KEPT": 2, "SUPERSEDED": 1}
     assert "TRD-2" in run("drill-down --output ~/report --rules V13")
+    run("validate --trades ~/staging --limits ~/staging --output ~/baseline", cli.REJECTED)
+    run("compare-reports --baseline ~/baseline --output ~/report --save-to ~/changes")
+    changes = {row["rule_id"]: row for row in pq.read_table(tmp_path / "changes").to_pylist()}
+    assert (changes["V15"]["no_longer_failing"], changes["V11"]["baseline_failed"]) == (1, None)
+
+
+def test_exception_lists_follow_the_staged_files(run, tmp_path):
+    def sizes():
+        run("stage --files ~/in --output ~/staging")
+        paths = json.loads(run("exception-lists --staging ~/staging --output ~/lists"))
+        return [pq.read_table(path).num_rows for path in paths.values()]
+
+    assert sizes() == [0, 0, 0, 0, 1, 1]
+    write_feed(tmp_path / "in/trades/a.csv", booking(notional_amount="1001"))
+    assert sizes() == [0, 0, 0, 1, 0, 0]
+    assert len(run("retired --output ~/lists").split()) == 6
 
 
 def test_a_resent_csv_file_is_loaded_once(run, tmp_path):

@@ -6,15 +6,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag, booking, bookings, limits, stopped_before_commit
+from tests.builders import bag, booking, bookings, limits, stopped_before_commit, write_parquet
 from tradevet.errors import InvalidRuleError
+from tradevet.plans.retention import retired_paths
 from tradevet.rules import catalogue
-from tradevet.rules.report import RECORDS_SHOWN, REPORT_FILE, SavedReport, save_report
-from tradevet.rules.rule import Rule
+from tradevet.rules.report import REPORT_FILE, SavedReport, save_report
+from tradevet.rules.rule import Rule, summarise
+from tradevet.schemas import BOOKINGS
 from tradevet.sources.feeds import Feeds
+from tradevet.sources.store import TableStore
 
 RUN_TIME = datetime(2026, 7, 1, 6, 30)
-COPIES = RECORDS_SHOWN + 20
+COPIES = 120
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +49,25 @@ def test_the_report_is_strict_json_with_every_category(output):
     assert [unreported] == by_category["REGULATORY"]
     assert "regulatory_note" in unreported and "regulatory_note" not in misdated
     dates = {"trade_date": "2026-03-02", "value_date": "2026-03-01", "maturity_date": "2026-09-04"}
-    assert misdated["failing_records"] == [{"trade_id": None, **dates}]
+    assert saved_records(output, misdated) == [{"trade_id": None, **dates}]
+    assert len(saved_records(output, unreported)) == unreported["failed"] == COPIES
+
+
+def saved_records(output, result):
+    files = (output / result["failing_records"]["path"]).glob("part-*")
+    lines = [line for file in files for line in file.read_text().splitlines()]
+    return [json.loads(line, parse_constant=pytest.fail) for line in lines]
+
+
+def test_the_feed_suite_reads_the_trades_at_most_four_times(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+    records = [booking(), booking(value_date="2026-03-01"), booking("TRD-2", counterparty_id="CP9")]
+    stored = spark.read.parquet(write_parquet(tmp_path / "trades.parquet", records, BOOKINGS))
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    feeds = Feeds(stored.filter(counted()), limits(spark))
+    report = save_report(catalogue.feed_suite(), feeds, str(tmp_path / "report"), RUN_TIME)
+    assert 0 < rows_read.value <= 4 * len(records)
+    assert bag(report.summary()) == bag(summarise(catalogue.feed_suite(), feeds))
 
 
 def test_all_failing_records_are_saved_with_their_types(spark, output):
@@ -69,3 +90,5 @@ def test_only_a_finished_run_replaces_the_report(spark, tmp_path):
     assert SavedReport(spark, str(tmp_path)).failing_records("V6").first().notional_amount == "-1"
     replaced = run("1")
     assert replaced.approved and replaced.failing_records("V6").isEmpty()
+    retired = retired_paths(TableStore(spark, str(tmp_path)))
+    assert len(retired) == 2 and f"{tmp_path}/{replaced.run_folder}" not in retired

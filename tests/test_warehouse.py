@@ -1,6 +1,7 @@
 """Warehouse loads that are stopped, repeated and extended."""
 
 from datetime import date, datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -14,13 +15,16 @@ from tests.builders import (
     limits,
     rebooking,
     stopped_before_commit,
+    watching_writes,
     write_parquet,
 )
 from tradevet import schemas
 from tradevet.operators import star
 from tradevet.operators.cleaning import clean
 from tradevet.plans import warehouse
+from tradevet.plans.retention import retired_paths
 from tradevet.plans.warehouse_increment import add_delivery
+from tradevet.sources import fixed_paths
 from tradevet.sources.feeds import FeedPaths
 
 RUN_TIME = datetime(2026, 7, 1)
@@ -59,6 +63,39 @@ def test_a_stopped_load_resumes_only_on_the_same_input(spark, store, tmp_path):
         assert bag(exported[table]) == bag(rows)
 
 
+def test_plain_readers_see_only_the_latest_complete_load(spark, store, tmp_path):
+    limits_path = write_parquet(tmp_path / "limits.parquet", [limit()], schemas.LIMITS)
+
+    def load(*ids):
+        trades = write_parquet(tmp_path / "trades.parquet", map(booking, ids), schemas.BOOKINGS)
+        warehouse.load_warehouse(store, FeedPaths(trades, limits_path), RUN_TIME)
+
+    def visible():
+        exported = spark.read.csv(f"{store.root}/exports/{star.FACT}", header=True)
+        published = spark.read.parquet(f"{store.root}/published/{star.FACT}")
+        assert published.schema == schemas.STAR[star.FACT]
+        return bag(exported, "trade_id"), bag(published, "trade_id")
+
+    load("A", "B")
+    with mock.patch.object(fixed_paths, "Location", side_effect=Stopped), pytest.raises(Stopped):
+        load("C")
+    assert visible() == (bag(["A", "B"]),) * 2
+    load("C")
+    assert visible() == (bag(["C"]),) * 2
+    retired = bag([Path(path).parent.name for path in retired_paths(store)])
+    assert (retired["retired"], retired["drafts"]) == (10, 10)
+
+
+def test_a_delivery_reads_the_fact_once(spark, store):
+    warehouse.store_dimensions(store, bookings(spark, booking("A"), booking("B")), limits(spark))
+    warehouse.publish_star(store, RUN_TIME)
+    changes = bookings(spark, rebooking("A", instrument_type="BOND"), rebooking("B", status="X"))
+    inputs = []
+    with watching_writes(lambda rows: inputs.append(rows.inputFiles())):
+        add_delivery(store, changes, "first", RUN_TIME)
+    assert sum(any(star.FACT in file for file in files) for files in inputs) == 1
+
+
 def test_keys_stay_stable_and_are_never_reused(spark, store):
     def deliver(name, *records):
         add_delivery(store, bookings(spark, *records), name, RUN_TIME)

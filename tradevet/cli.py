@@ -23,8 +23,12 @@ from tradevet.operators.cleaning import clean, latest_bookings, standardise
 from tradevet.plans import (
     archive,
     exception_register,
+    follow_up,
     limit_book,
+    lineage,
+    named_tables,
     quarantine,
+    retention,
     staging,
     trade_book,
     validation,
@@ -33,10 +37,12 @@ from tradevet.plans import (
     warehouse_increment,
 )
 from tradevet.queries.index import REPORTS
+from tradevet.rules.comparison import compare_reports
 from tradevet.rules.report import SavedReport, evaluated, verdict
 from tradevet.session import build_session
-from tradevet.sources.deliveries import read_landing_folder
 from tradevet.sources.feeds import FeedPaths, is_parquet, read_limits
+from tradevet.sources.landing import LandingFolder
+from tradevet.sources.scratch import shared_folder
 from tradevet.sources.store import TableStore
 from tradevet.streaming import bursts, deadlines, file_ingest, limit_alerts, live_book, screening
 from tradevet.streaming.runner import watch_folder
@@ -65,6 +71,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--updates": {"required": True, "help": "a folder of Parquet limit updates"},
     "--spot-checks": {"required": True, "help": "a Parquet table of manual checks"},
     "--book": {"required": True, "help": "the output of 'merge-trades' or 'stream-trades'"},
+    "--staging": {"required": True, "help": "the output of 'stage'"},
+    "--baseline": {"required": True, "help": "the output of the validation to compare with"},
     "--delivery": {"required": True, "help": "a name for this delivery; a repeat is skipped"},
     "--output": {"required": True, "help": "the job's output folder"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
@@ -114,7 +122,7 @@ def _run_time(args: Arguments) -> datetime:
 def _delivered_files(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         return spark.read.schema(schemas.DELIVERED_FILES).parquet(path)
-    return read_landing_folder(spark, path)
+    return LandingFolder(spark, path).files()
 
 
 def _arriving_bookings(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -140,6 +148,12 @@ def _show_applied(applied: bool) -> None:
     print("applied" if applied else "already applied; nothing changed")
 
 
+def _show_set_aside(store: TableStore) -> None:
+    table = staging.SET_ASIDE_FILES
+    if table in store and (count := store.read(table).count()):
+        print(f"{count} file(s) were set aside; the table {table} says why")
+
+
 def _show_json(document: Any) -> None:
     print(json.dumps(document, indent=2))
 
@@ -147,8 +161,9 @@ def _show_json(document: Any) -> None:
 @_command("archive", "--files --output")
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Preserve the delivered files byte for byte, with a manifest."""
-    files = _delivered_files(spark, args.files)
-    _show_applied(archive.archive_files(files, TableStore(spark, args.output)))
+    store = TableStore(spark, args.output)
+    _show_applied(archive.archive_files(_delivered_files(spark, args.files), store))
+    _show_set_aside(store)
 
 
 @_command("stage", "--files --output")
@@ -156,7 +171,23 @@ def _stage(spark: SparkSession, args: Arguments) -> None:
     """Replace the staging tables with the records of the delivered files."""
     store = TableStore(spark, args.output)
     staging.load_staging(_delivered_files(spark, args.files), store)
+    staging.publish_staging(store)
     _show(staging.describe_staging(store))
+    _show_set_aside(store)
+
+
+@_command("exception-lists", "--staging --output")
+def _exception_lists(spark: SparkSession, args: Arguments) -> None:
+    """Save the six follow-up lists of the staged records."""
+    _show_json(follow_up.save_exception_lists(TableStore(spark, args.staging), args.output))
+
+
+@_command("trace", "--files --output")
+def _trace(spark: SparkSession, args: Arguments) -> None:
+    """Save the clean trades with the delivered file and record that each came from."""
+    store = TableStore(spark, args.output)
+    lineage.trace_trades(_delivered_files(spark, args.files), store)
+    _show_set_aside(store)
 
 
 @_command("check", "--trades --limits --single-line")
@@ -204,6 +235,13 @@ def _drill_down(spark: SparkSession, args: Arguments) -> None:
     _show(SavedReport(spark, args.output).drill_down(args.rules), args.save_to)
 
 
+@_command("compare-reports", "--baseline --output --save-to")
+def _compare_reports(spark: SparkSession, args: Arguments) -> None:
+    """Show how a saved validation report differs from a baseline report."""
+    baseline, current = SavedReport(spark, args.baseline), SavedReport(spark, args.output)
+    _show(compare_reports(baseline, current).orderBy("matches_baseline", "rule_id"), args.save_to)
+
+
 @_command("quarantine", "--trades --limits --output --single-line")
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Publish the clean trades that pass every row rule and hold back the others."""
@@ -227,10 +265,19 @@ def _warehouse_add(spark: SparkSession, args: Arguments) -> None:
 
 @_command("warehouse-export", "--output")
 def _warehouse_export(spark: SparkSession, args: Arguments) -> None:
-    """Export the warehouse's current tables as CSV."""
+    """Export the warehouse's current tables to their fixed paths, as CSV and Parquet."""
     _show_json(warehouse.export_star(TableStore(spark, args.output)))
 
 
+@_command("publish", "--files --trades --limits --output --run-time --single-line")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Stage the files and load the warehouse, and publish all eight tables as plain Parquet."""
+    files, store = _delivered_files(spark, args.files), TableStore(spark, args.output)
+    named_tables.publish_all(files, _paths(args), store, _run_time(args))
+    published = named_tables.describe_published(spark, args.output)
+    _show(published.select("table_name", "row_count").distinct())
+
+
 @_command("merge-trades", "--trades --delivery --output --single-line")
 def _merge_trades(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery into the stored book of current trades."""
@@ -285,9 +332,10 @@ def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Load trade files as they land, each distinct content once."""
     if is_parquet(args.files):
         files = watch_folder(spark, args.files, schemas.DELIVERED_FILES)
+        file_ingest.start_file_ingest(files, args.output, args.interval).awaitTermination()
     else:
-        files = read_landing_folder(spark, args.files, streaming=True)
-    file_ingest.start_file_ingest(files, args.output, args.interval).awaitTermination()
+        landing = LandingFolder(spark, args.files)
+        file_ingest.ingest_landing_folder(landing, args.output, args.interval)
 
 
 @_command("stream-checks", "--bookings --limits --output --interval --max-files")
@@ -357,8 +405,8 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 @_command("retired", "--output")
 def _retired(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of a job's output that no current table uses."""
-    print(*TableStore(spark, args.output).retired_folders(), sep="\n")
+    """List the earlier tables, exports, report runs and models in a job's output."""
+    print(*retention.retired_paths(TableStore(spark, args.output)), sep="\n")
 
 
 @_command("report", "name --data --save-to")
@@ -385,8 +433,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(*(f"{name:32}{report.__doc__}" for name, report in REPORTS.items()), sep="\n")
         return 0
     handler, _ = _COMMANDS[args.command]
+    spark = spark or build_session(f"tradevet {args.command}")
     try:
-        return handler(spark or build_session(f"tradevet {args.command}"), args) or 0
+        # A cluster without a shared folder is refused now, not when a table first outgrows memory.
+        shared_folder(spark)
+        return handler(spark, args) or 0
     except (TradevetError, AnalysisException) as error:
         print(f"tradevet {args.command}: {error}", file=sys.stderr)
         return CANNOT_RUN

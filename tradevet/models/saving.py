@@ -6,13 +6,15 @@ from pyspark.ml import PipelineModel
 
 from tradevet.sources.store import Commit, TableStore
 
+MODELS = "models"
+
 
 def save_model(commit: Commit, model: PipelineModel | None) -> PipelineModel | None:
     """Make the model the store's current one with this commit, and return its saved copy."""
     commit.progress["model"] = None
     if model is None:
         return None
-    commit.progress["model"] = folder = f"models/{uuid.uuid4().hex}"
+    commit.progress["model"] = folder = f"{MODELS}/{uuid.uuid4().hex}"
     model.save(f"{commit.store.root}/{folder}")
     return PipelineModel.load(f"{commit.store.root}/{folder}")
 

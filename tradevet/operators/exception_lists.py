@@ -56,6 +56,6 @@ def ranked_limit_breaches(staged: DataFrame, limits: DataFrame) -> DataFrame:
     """Counterparties above their limit on at least one readable amount, largest breach first."""
     exposures = exposure_against_limits(staged, limits)
     breaches = exposures.filter(is_in_breach() & (F.col("valued_trades") > 0))
-    order = [F.desc("breach_amount_eur"), "counterparty_id"]
+    order = [F.desc("breach_amount_eur"), "counterparty_id", "counterparty_name"]
     ranked = numbered(breaches.select(*BREACH_COLUMNS), order, "breach_rank")
     return ranked.select(*BREACH_COLUMNS, "breach_rank")

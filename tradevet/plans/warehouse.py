@@ -6,7 +6,6 @@ adds the fact and publishes all five tables at once. A restart on the same input
 first half that is complete.
 """
 
-import uuid
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -20,13 +19,13 @@ from tradevet.operators import star
 from tradevet.operators.cleaning import is_permitted, keep_permitted
 from tradevet.parallel import run_together
 from tradevet.plans.trade_book import BOOK, BOOK_KEY, book_entries
-from tradevet.sources.csv_tables import read_csv, write_csv
+from tradevet.sources import fixed_paths
+from tradevet.sources.csv_tables import read_csv
 from tradevet.sources.feeds import FeedPaths
 from tradevet.sources.files import Location, fingerprint
 from tradevet.sources.store import TableStore
 
 RUN_LOG_FILE = "pipeline_run_log.json"
-EXPORTS_FILE = "exports.json"
 # What the latest incremental load did to the fact table.
 LAST_CHANGES = "last_changes"
 
@@ -68,24 +67,19 @@ def read_star(store: TableStore) -> star.Star:
     return {table: store.read(table) for table in star.STAR_TABLES}
 
 
-def export_star(store: TableStore) -> dict[str, str]:
-    """Write the five tables as headed CSV, then point ``exports.json`` at the new set."""
-    export = f"exports/{store.version:06d}-{uuid.uuid4().hex[:12]}"
-    folders = {table: f"{export}/{table}" for table in star.STAR_TABLES}
-    run_together(
-        store.spark,
-        [partial(write_csv, store.read(t), f"{store.root}/{f}") for t, f in folders.items()],
-    )
-    Location(store.spark, f"{store.root}/{EXPORTS_FILE}").write_json(folders, replace=True)
-    return folders
+def export_star(store: TableStore) -> dict[str, dict[str, str]]:
+    """Replace the five tables at their fixed paths, as headed CSV and as plain Parquet."""
+    tables = read_star(store)
+    exports = {"csv": fixed_paths.publish_csv, "parquet": fixed_paths.publish_parquet}
+    writes = [partial(publish, tables, store.root) for publish in exports.values()]
+    return dict(zip(exports, run_together(store.spark, writes)))
 
 
 def read_exports(spark: SparkSession, output: str) -> star.Star:
-    """The star from its latest CSV export alone. As in a dashboard, empty text reads as null."""
-    folders = Location(spark, f"{output}/{EXPORTS_FILE}").read_json()
+    """The star from its CSV exports alone. As in a dashboard, empty text reads as null."""
     return {
-        table: read_csv(spark, f"{output}/{folder}", schemas.STAR[table]).replace("", None)
-        for table, folder in folders.items()
+        table: read_csv(spark, f"{output}/{fixed_paths.CSV}/{table}", schema).replace("", None)
+        for table, schema in schemas.STAR.items()
     }
 
 
@@ -114,16 +108,15 @@ def load_warehouse(store: TableStore, paths: FeedPaths, run_time: datetime) -> d
     """Run or resume a full load and return its log, which says SUCCESS only once all is stored."""
     begin_load(store, paths, run_time)
     publish_star(store, run_time)
-    export_star(store)
     dropped = F.col("bookings_seen") - is_permitted(F.col("instrument_type")).cast("int")
-    book = store.read(BOOK, with_deleted=True)
-    received, rejected = book.agg(F.sum("bookings_seen"), F.sum(dropped)).first()
+    totals = store.read(BOOK, with_deleted=True).agg(F.sum("bookings_seen"), F.sum(dropped))
+    _, (received, rejected) = run_together(store.spark, [partial(export_star, store), totals.first])
     return _log(
         store,
         run_time,
         "SUCCESS",
         records_input=received or 0,
-        records_clean=store.read(star.FACT).count(),
+        records_clean=store.progress["last_key"],
         records_rejected=rejected or 0,
         tables_loaded=list(star.STAR_TABLES),
     )

@@ -8,3 +8,5 @@ from datetime import date, datetime
 # The business date that reports describe and the time stamped on their runs, unless given others.
 AS_OF = date(2026, 6, 30)
 RUN_TIME = datetime(2026, 7, 1)
+# Where reports that compare two runs end the earlier one.
+CUTOFF = datetime(2026, 6, 1)

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradevet.operators import exception_lists, profiling
+from tradevet.operators.exposure import BREACH_COLUMNS
+from tradevet.plans import follow_up, staging
+from tradevet.schemas import DATE_COLUMNS
+from tradevet.sources.scratch import scratch_folder
+from tradevet.sources.store import TableStore
 from tradevet.sources.tables import Tables
 
 
@@ -35,3 +40,20 @@ def missing_repository_references(spark: SparkSession, data_dir: str) -> DataFra
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated trade id with its number of bookings."""
     return profiling.repeated_ids(Tables(spark, data_dir).bookings)
+
+
+def staged_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six lists together, as they are saved for the staged records of the delivered files."""
+    store = TableStore.temporary(spark)
+    staging.load_staging(Tables(spark, data_dir).delivered_files, store)
+    paths = follow_up.save_exception_lists(store, scratch_folder(spark, "lists"))
+    return follow_up.combined_lists(spark, paths).select(
+        "list_name",
+        "trade_id",
+        "failure_type",
+        *DATE_COLUMNS,
+        "instrument_type",
+        "notional_amount",
+        "occurrence_count",
+        *BREACH_COLUMNS,
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradevet.plans import archive, staging
+from tradevet.plans import archive, lineage, staging
 from tradevet.sources.feeds import TRADE_FEED
 from tradevet.sources.store import TableStore
 from tradevet.sources.tables import Tables
@@ -18,6 +18,7 @@ def ingested_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared columns of the three staging tables, and how well the files fill them."""
     store = TableStore.temporary(spark)
+    staging.declare_tables(store)
     staging.load_staging(Tables(spark, data_dir).delivered_files, store)
     return staging.describe_columns(store)
 
@@ -36,3 +37,10 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.archive_files(Tables(spark, data_dir).delivered_files, store)
     manifest = store.read(archive.MANIFEST)
     return manifest.select("file_id", "size_bytes", "sha256", "first_file_id", "is_resend")
+
+
+def trade_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered file and record that each clean trade came from."""
+    store = TableStore.temporary(spark)
+    traced = lineage.trace_trades(Tables(spark, data_dir).delivered_files, store)
+    return traced.select("trade_id", *lineage.ORIGIN, "records_seen", "files_seen")

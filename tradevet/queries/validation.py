@@ -1,7 +1,7 @@
 """Whole validation runs: their results, their reports and what happens to failing trades."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from tradevet.functions.times import day_of
 from tradevet.operators.checks import is_active
 from tradevet.operators.cleaning import clean
 from tradevet.plans import exception_register, quarantine, trade_book, validation
-from tradevet.queries import AS_OF, RUN_TIME
+from tradevet.queries import AS_OF, CUTOFF, RUN_TIME
 from tradevet.rules import catalogue, report
+from tradevet.rules.comparison import compare_reports
 from tradevet.rules.rule import Rule, summarise
 from tradevet.sources.feeds import Feeds
-from tradevet.sources.replay import as_csv_feeds
+from tradevet.sources.replay import as_csv_feeds, received_before
 from tradevet.sources.scratch import materialise, scratch_folder
 from tradevet.sources.store import TableStore
 from tradevet.sources.tables import Tables
@@ -79,6 +80,22 @@ def full_validation(
     return saved.summary().drop("regulatory_note")
 
 
+def changes_since_baseline(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """How the full validation report differs from the one that stood at the cutoff."""
+    tables = Tables(spark, data_dir)
+
+    def saved(bookings: DataFrame, positions: DataFrame, run_time: datetime) -> report.SavedReport:
+        paths = as_csv_feeds(bookings, tables.limits, positions)
+        output, as_of = scratch_folder(spark, "report"), run_time.date() - timedelta(days=1)
+        return validation.validate_in_full(spark, paths, output, run_time, as_of)
+
+    earlier_positions = tables.positions.filter(F.col("report_date") < F.lit(cutoff.date()))
+    baseline = saved(received_before(tables.bookings, cutoff), earlier_positions, cutoff)
+    return compare_reports(baseline, saved(tables.bookings, tables.positions, RUN_TIME))
+
+
 def saved_report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What another system finds in the feed's JSON report and in the files that it points to."""
     paths = Tables(spark, data_dir).feed_paths

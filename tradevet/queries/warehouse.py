@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tradevet.functions.times import instant
 from tradevet.operators import star
+from tradevet.operators.checks import is_unreported
 from tradevet.operators.cleaning import clean
 from tradevet.operators.joins import union_all
-from tradevet.plans import warehouse, warehouse_increment
-from tradevet.queries import RUN_TIME
-from tradevet.sources.replay import as_csv_feeds
+from tradevet.plans import named_tables, warehouse, warehouse_increment
+from tradevet.queries import CUTOFF, RUN_TIME
+from tradevet.sources.replay import as_csv_feeds, received_before
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import TableStore
 from tradevet.sources.tables import Tables
@@ -122,7 +123,7 @@ def resumed_load_log(
 
 
 def incremental_load_changes(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 6, 1)
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """What the bookings received from ``cutoff`` on did to a warehouse of the earlier ones."""
     tables, store = Tables(spark, data_dir), TableStore.temporary(spark)
@@ -140,3 +141,36 @@ def incremental_load_changes(
     values = ("trade_date", "counterparty_id", "currency_code", "status")
     amount = F.col("notional_amount_eur").alias("amount")
     return described.select("transaction_key", "trade_id", "change_type", *values, amount)
+
+
+def dashboard_gaps(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The unreported active trades that the CSV exports show after each of two loads."""
+    tables, store = Tables(spark, data_dir), TableStore.temporary(spark)
+    loads = [(received_before(tables.bookings, cutoff), cutoff), (tables.bookings, RUN_TIME)]
+    refreshes = []
+    for load_no, (bookings, run_time) in enumerate(loads, start=1):
+        warehouse.load_warehouse(store, as_csv_feeds(bookings, tables.limits), run_time)
+        gaps = star.flattened(warehouse.read_exports(spark, store.root)).filter(is_unreported())
+        shown = gaps.select(
+            F.lit(load_no).alias("load_no"),
+            "transaction_key",
+            "trade_id",
+            "trade_date",
+            "instrument_type",
+            "counterparty_name",
+            "currency_code",
+            "notional_amount_eur",
+            "load_timestamp",
+        )
+        refreshes.append(materialise(shown))
+    return union_all(refreshes)
+
+
+def published_columns(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """What plain SQL finds by name once the staging and star tables have been published twice."""
+    tables, store = Tables(spark, data_dir), TableStore.temporary(spark)
+    history = (tables.delivered_files, tables.bookings)
+    earlier = [received_before(rows, cutoff) for rows in history]
+    for (files, bookings), run_time in [(earlier, cutoff), (history, RUN_TIME)]:
+        named_tables.publish_all(files, as_csv_feeds(bookings, tables.limits), store, run_time)
+    return named_tables.describe_published(spark, store.root)
