@@ -62,8 +62,9 @@ def test_awkward_texts_and_items(spark):
     assert {(1, 10, 10, "9"), (2, 9, 0, ""), (4, 26, 24, "10,9"), (5, 2, 0, "")} <= set(found)
 
 
-def test_a_repetitive_benchmark_that_is_too_large_to_broadcast(cluster_like, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", 0)
+def test_a_repetitive_benchmark_that_is_too_large_for_one_broadcast(cluster_like, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", 70)
+    monkeypatch.setattr(decontamination, "SECTION_WORDS", 7)
     draw = random.Random(3)
     items = [(number, prose(number, draw.randint(4, 16), 2)) for number in range(12)]
     documents = [(number, prose(-number, draw.randint(0, 40), 2)) for number in range(100, 160)]

@@ -4,21 +4,28 @@ Each window of a benchmark item is a set of word shingles, and a document can co
 only if it contains them all. With the shingles ordered by their rarity in the corpus, the prefix
 that must be joined is therefore one shingle per window: its rarest. Where that shingle lies in the
 window fixes the one stretch of the document that could match, and the words of that stretch are
-then compared exactly. Only Spark's built-in functions are used.
+then compared exactly.
+
+One pass over the corpus counts the shingles and another quotes the candidates. Neither shuffles any
+text, and only Spark's built-in functions are used.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.llm.corpus import DOCUMENT_KEY, document_key, keyed, once, stored, text_or_empty
-from tradevet.operators.joins import lookup
+from tradevet.operators.joins import lookup, union_all
 
 # ASCII letters and digits, and every character beyond ASCII.
 WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 SHINGLE_WORDS = 5
-# At eight bytes a hash, about 100 MB once in a hash table. A larger benchmark is shuffled.
+SECTION_WORDS = 256
+# About 100 MB once in a hash table. A larger benchmark is joined in several blocks of this size.
 MAX_BROADCAST_SHINGLES = 2_000_000
 
 
@@ -55,49 +62,51 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def _findings(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """The ``spans`` and ``item_ids`` of each contaminated document."""
-    texts = documents.select(*document_key(), "text")
     windows = stored(_item_windows(benchmark, window))
-    phrases = windows.select("phrase").distinct()
-    shingles = stored(_window_shingles(phrases))
-    occurrences = stored(_occurrences(texts, shingles))
-    candidates = stored(_candidates(occurrences, _prefixes(shingles, occurrences)))
-    matches = lookup(_quoted(texts, candidates), windows, ["phrase"], "inner")
+    shingles = stored(_window_shingles(windows.select("phrase").distinct()))
+    widths, count = shingles.agg(F.collect_set("width"), F.count("*")).first()
+    blocks = max(math.ceil(count / MAX_BROADCAST_SHINGLES), 1)
+    in_corpus = _corpus_shingles(documents, window, sorted(widths) or [SHINGLE_WORDS])
+    counts = _in_blocks(partial(_counts, in_corpus), shingles.select("shingle").distinct(), blocks)
+    prefixes = stored(_prefixes(shingles, counts))
+    candidates = _in_blocks(partial(_candidates, in_corpus), prefixes, blocks)
     return stored(
-        matches.groupBy(*DOCUMENT_KEY).agg(
+        lookup(candidates, windows, ["phrase"], "inner")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(
             F.sort_array(F.collect_set("span")).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
 
 
-def _exact_words(text: str) -> Column:
-    folded = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(WORD), 0)
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _filter_words(text: str) -> Column:
-    """The words with every letter lower-cased, which is far quicker than folding A-Z alone.
+def _phrase(words: Column | str) -> Column:
+    """The form in which words are compared."""
+    return F.translate(F.array_join(words, " "), ascii_uppercase, ascii_lowercase)
 
-    Equal words stay equal, so the filter loses nothing. Only the sigma needs care, as its small
-    form depends on the characters around it.
-    """
-    folded = F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
-    return F.regexp_extract_all(folded, F.lit(WORD), 0)
+
+def _hashes(words: Column | str) -> Column:
+    """One hash per word. Lower-casing all letters is quicker than A-Z alone, and as safe."""
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
 
-def _stretches(words: str, length: int) -> Column:
-    """Every ``length`` consecutive words, or all of them if there are fewer."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.slice(words, start, length))
+def _sliding(values: str, length: int) -> Column:
+    """Every ``length`` consecutive values, or all of them if there are fewer."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values) - length + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.slice(values, start, length))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     item_id = F.col("item_id").cast("string").alias("item_id")
     return (
-        benchmark.select(item_id, once(_exact_words("text")).alias("words"))
+        benchmark.select(item_id, once(_words("text")).alias("words"))
         .filter(F.size("words") > 0)
-        .select("item_id", F.explode(_stretches("words", window)).alias("window"))
-        .select("item_id", F.array_join("window", " ").alias("phrase"))
+        .select("item_id", F.explode(_sliding("words", window)).alias("window"))
+        .select("item_id", _phrase("window").alias("phrase"))
         .distinct()
     )
 
@@ -105,42 +114,54 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _window_shingles(phrases: DataFrame) -> DataFrame:
     """One row per shingle of each window, with its ``offset`` among the ``length`` words there."""
     return (
-        phrases.select("phrase", once(_filter_words("phrase")).alias("words"))
+        phrases.select("phrase", once(_hashes(_words("phrase"))).alias("hashes"))
         .select(
             "phrase",
-            F.size("words").alias("length"),
-            F.posexplode(_stretches("words", SHINGLE_WORDS)).alias("offset", "part"),
+            F.size("hashes").alias("length"),
+            F.posexplode(_sliding("hashes", SHINGLE_WORDS)).alias("offset", "part"),
         )
         .withColumns({"shingle": F.xxhash64("part"), "width": F.size("part")})
         .drop("part")
     )
 
 
-def _occurrences(texts: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Where the benchmark's shingles occur. This is the one pass over all words of the corpus."""
-    widths, count = shingles.agg(F.collect_set("width"), F.count_distinct("shingle")).first()
-    n_words = F.size("words")
-    shifted = [F.slice("words", i + 1, n_words).alias(f"word{i}") for i in range(SHINGLE_WORDS)]
-    ahead = [F.col(f"ahead.word{i}") for i in range(SHINGLE_WORDS)]
-    hashes = [F.xxhash64(*ahead[:width]) for width in sorted(widths) or [SHINGLE_WORDS]]
-    everywhere = (
-        texts.select(*DOCUMENT_KEY, once(_filter_words("text")).alias("words"))
-        .select(
-            *DOCUMENT_KEY,
-            n_words.alias("n_words"),
-            F.posexplode(F.arrays_zip(*shifted)).alias("position", "ahead"),
-        )
-        .select(*DOCUMENT_KEY, "n_words", "position", F.explode(F.array(*hashes)).alias("shingle"))
+def _corpus_shingles(documents: DataFrame, window: int, widths: list[int]) -> DataFrame:
+    """The ``shingle`` of each width at every ``position`` of the corpus. These rows never move.
+
+    Each refers to the ``words`` around it, from word number ``first`` on. They are a section of the
+    document, overlapping the next by a window, so that a row stays small however long the text.
+    """
+
+    def section(first: Column) -> Column:
+        words = F.slice("words", first + 1, SECTION_WORDS + window - 1)
+        return F.struct(first.alias("first"), words.alias("words"))
+
+    firsts = F.sequence(F.lit(0), F.size("words"), F.lit(SECTION_WORDS))
+    ahead = [F.get("hashes", F.col("position") + step) for step in range(SHINGLE_WORDS)]
+    return (
+        documents.filter(F.col("text").isNotNull())
+        .select(*document_key(), "text")
+        .select(*DOCUMENT_KEY, once(_words("text")).alias("words"))
+        .select(*DOCUMENT_KEY, F.inline(F.transform(firsts, section)))
+        .withColumn("hashes", once(_hashes("words")))
+        .select("*", F.posexplode("hashes").alias("position", "hash"))
+        .withColumn("shingle", F.explode(F.array(*[F.xxhash64(*ahead[:n]) for n in widths])))
     )
-    wanted = shingles.select("shingle").distinct()
-    if count <= MAX_BROADCAST_SHINGLES:
-        return everywhere.join(F.broadcast(wanted), "shingle", "semi")
-    return lookup(everywhere, wanted, ["shingle"], "semi")
 
 
-def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _in_blocks(join: Callable[[DataFrame], DataFrame], table: DataFrame, blocks: int) -> DataFrame:
+    """Join the corpus with one broadcast block of the table after another, storing each result."""
+    parts = (table.filter(F.pmod("shingle", F.lit(blocks)) == block) for block in range(blocks))
+    return union_all(stored(join(F.broadcast(part))) for part in parts)
+
+
+def _counts(in_corpus: DataFrame, shingles: DataFrame) -> DataFrame:
+    each_once = in_corpus.filter(F.col("position") < SECTION_WORDS)
+    return each_once.join(shingles, "shingle").groupBy("shingle").count()
+
+
+def _prefixes(shingles: DataFrame, counts: DataFrame) -> DataFrame:
     """The rarest shingle of each window, once for each place that it can have in a window."""
-    counts = occurrences.groupBy("shingle").count()
     rarity = F.struct(F.zeroifnull("count").alias("count"), "shingle", "offset", "length")
     return (
         lookup(shingles, counts, ["shingle"])
@@ -152,29 +173,18 @@ def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Per document, the spans that hold a prefix in the right place and fit into the text."""
-    start = F.col("position") - F.col("offset")
-    end = start + F.col("length")
-    fits = (start >= 0) & (end <= F.col("n_words"))
+def _candidates(in_corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each ``span`` that has a prefix in the right place and fits its text, with its ``phrase``."""
+    start, length = F.col("position") - F.col("offset"), F.col("length")
+    in_document = F.col("first") + start
     return (
-        lookup(occurrences, prefixes, ["shingle"], "inner", condition=fits)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
-    )
-
-
-def _quoted(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate ``span`` with the exact ``phrase`` that the document has there."""
-
-    def quote(span: Column) -> Column:
-        words = F.slice("words", span["start"] + 1, span["end"] - span["start"])
-        return F.struct(span.alias("span"), F.array_join(words, " ").alias("phrase"))
-
-    return (
-        lookup(texts, candidates, DOCUMENT_KEY, "inner")
-        .select(*DOCUMENT_KEY, "spans", once(_exact_words("text")).alias("words"))
-        .select(*DOCUMENT_KEY, F.inline(F.transform("spans", quote)))
+        in_corpus.join(prefixes, "shingle")
+        .filter((start >= 0) & (start + length <= F.size("words")))
+        .select(
+            *DOCUMENT_KEY,
+            F.struct(in_document.alias("start"), (in_document + length).alias("end")).alias("span"),
+            _phrase(F.slice("words", start + 1, length)).alias("phrase"),
+        )
     )
 
 
