@@ -41,7 +41,7 @@ def test_recall_against_a_matrix_product(cluster_like, shape):
     table = corpus(cluster_like, enumerate(vectors.tolist()), VECTORS)
     with watching_writes(assert_no_cross_join):
         index = build_index(table, sample_rows=1000)
-        found = search(index, table.filter("vec_id % 30 = 0"), 10, shard_rows=1600, block_rows=40)
+        found = search(index, table.filter("vec_id % 30 = 0"), 10, shard_rows=1600)
     assert_no_cross_join(found)
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)

@@ -15,6 +15,7 @@ are read as ending in zeros. Columns other than ``vec_id`` and ``embedding`` are
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ CODE_BITS = 128
 SUBSTRING_BITS = 16
 SUBSTRINGS = CODE_BITS // SUBSTRING_BITS
 ROTATION_STEPS = 20
+# About one row for every other value of a substring.
+SHARD_ROWS = 32_768
 # The share of the sample's true neighbours that the search radius must reach.
 COVERAGE = 0.98
 
@@ -81,9 +84,7 @@ def build_index(embeddings: DataFrame, sample_rows: int = 10_000) -> Index:
     return Index(stored(vectors.withColumn("code", code("embedding"))), coder)
 
 
-def search(
-    index: Index, queries: DataFrame, k: int, shard_rows: int = 32_768, block_rows: int = 1_024
-) -> DataFrame:
+def search(index: Index, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best matches found per query.
 
     A query never matches its own id, and ties go to the smaller id. Each query widens its radius
@@ -107,22 +108,18 @@ def search(
 
             yield tables.within(code, needed_radius)
 
-    return _best_matches(index.rows, queries, k, probe, shard_rows, block_rows)
+    return _best_matches(index.rows, queries, k, probe, shard_rows)
 
 
 def exact_search(
-    embeddings: DataFrame,
-    queries: DataFrame,
-    k: int,
-    shard_rows: int = 32_768,
-    block_rows: int = 1_024,
+    embeddings: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """What :func:`search` would return at full recall, by scoring every vector."""
 
-    def scan(_: pa.Table, vectors: np.ndarray, wanted: np.ndarray, __: int):
-        return (np.arange(len(vectors)) for _ in wanted)
+    def scan(shard: pa.Table, vectors: np.ndarray, wanted: np.ndarray, count: int):
+        return repeat(np.arange(len(shard)), len(wanted))
 
-    return _best_matches(stored(_usable(embeddings)), queries, k, scan, shard_rows, block_rows)
+    return _best_matches(stored(_usable(embeddings)), queries, k, scan, shard_rows)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -183,17 +180,14 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _best_matches(
-    rows: DataFrame,
-    queries: DataFrame,
-    k: int,
-    candidates: Candidates,
-    shard_rows: int,
-    block_rows: int,
+    rows: DataFrame, queries: DataFrame, k: int, candidates: Candidates, shard_rows: int
 ) -> DataFrame:
     """Rank each shard's candidates for each block of queries, and merge the shards' best."""
     queries = stored(_usable(queries))
     shards = max(math.ceil(rows.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    # Every block needs a copy of the shards, so blocks are as large as shards unless cores are idle.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(queries.count() / shard_rows, cores / shards))
 
     def one_of(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
