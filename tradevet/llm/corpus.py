@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradevet.operators.joins import is_stored
 from tradevet.session import apply_defaults, temporary_defaults
 from tradevet.sources.scratch import materialise
 
@@ -64,3 +65,11 @@ def stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared checkpoint folder, with the shuffles behind them freed."""
     with releasing_shuffles(rows.sparkSession):
         return materialise(rows)
+
+
+def at_rest(rows: DataFrame) -> DataFrame:
+    """The rows, stored unless they already are, for an operator that reads them several times.
+
+    Every pass, and every task that is run again, then sees the same rows in the same order.
+    """
+    return rows if is_stored(rows) else stored(rows)

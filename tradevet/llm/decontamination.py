@@ -18,7 +18,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradevet.llm.corpus import DOCUMENT_KEY, document_key, keyed, once, stored, text_or_empty
+from tradevet.llm.corpus import (
+    DOCUMENT_KEY,
+    at_rest,
+    document_key,
+    keyed,
+    once,
+    stored,
+    text_or_empty,
+)
 from tradevet.operators.joins import lookup, union_all
 
 # ASCII letters and digits, and every character beyond ASCII.
@@ -42,6 +50,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     shared id are each judged by their own text. Items that share an id count as one, and an item
     without an id marks words but is not listed. Other columns are ignored.
     """
+    documents = at_rest(documents.select("doc_id", "text"))
     n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("n_words")
     counted = documents.select("doc_id", *document_key(), n_words)
     spans = F.coalesce("spans", F.array())
@@ -56,6 +65,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents, with all their columns, in which :func:`contamination` finds no window."""
+    documents = at_rest(documents)
     findings = _findings(documents, benchmark, window).select(*DOCUMENT_KEY)
     return lookup(keyed(documents), findings, DOCUMENT_KEY, "anti").select("document.*")
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradevet.llm.corpus import stored
+from tradevet.llm.corpus import at_rest, stored
 from tradevet.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from tradevet.operators.joins import lookup
 
@@ -51,7 +51,7 @@ def scan_licenses(
     nothing. Repeated rows stay repeated, and other columns are ignored.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    located = files.select(
+    located = at_rest(files).select(
         "doc_id",
         "repository",
         "path",

@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from tradevet.llm.batches import word_runs
 from tradevet.llm.corpus import (
     DOCUMENT_KEY,
+    at_rest,
     document_key,
     keyed,
     stored,
@@ -82,6 +83,7 @@ def drop_near_duplicates(
     It is the one with the smallest id. Null ids come last, a hash of the text settles ties, and of
     rows with the same id and text any one stays.
     """
+    documents = at_rest(documents)
     leaders = _leaders(_fingerprinted(documents, shingle_words), max_distance).select("leader.*")
     distinct = keyed(documents).dropDuplicates(DOCUMENT_KEY)
     kept = distinct.join(leaders.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "semi")

@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tradevet.llm.batches import flat_bytes, from_flat_bytes, offsets_of, ranges, word_runs
-from tradevet.llm.corpus import DOCUMENT_KEY, document_key, keyed, stored, use_small_batches
+from tradevet.llm.corpus import (
+    DOCUMENT_KEY,
+    at_rest,
+    document_key,
+    keyed,
+    stored,
+    use_small_batches,
+)
 from tradevet.operators.joins import lookup
 
 MINIMISER_WORDS = 5
@@ -52,6 +59,7 @@ def remove_repeats(
     are ordered by their hash.
     """
     use_small_batches(documents.sparkSession)
+    documents = at_rest(documents)
     repeats = stored(
         _repeated_spans(documents, window, bucket_bytes)
         .groupBy(*DOCUMENT_KEY)
