@@ -4,8 +4,6 @@ import math
 import re
 from collections import Counter
 
-import pytest
-
 from tests.builders import bag, watching_writes
 from tests.llm.corpora import assert_native, corpus, prose
 from tradevet.llm.license_templates import ALL_RIGHTS_RESERVED

@@ -185,7 +185,7 @@ def _best_matches(
     """Rank each shard's candidates for each block of queries, and merge the shards' best."""
     queries = stored(_usable(queries))
     shards = max(math.ceil(rows.count() / shard_rows), 1)
-    # Every block needs a copy of the shards, so blocks are as large as shards unless cores are idle.
+    # Each block needs a copy of the index, so blocks are as large as shards unless cores are idle.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(queries.count() / shard_rows, cores / shards))
 

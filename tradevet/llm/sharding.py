@@ -7,13 +7,15 @@ largest gain are granted as far as quotas allow. Unlinked documents then fill th
 Only Spark's built-in functions are used, and only counts per pair of shards leave the cluster.
 """
 
+import json
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradevet.functions.logic import count_below
 from tradevet.llm.corpus import stored
 from tradevet.operators.joins import lookup, lookup_each
 from tradevet.operators.ordering import numbered
@@ -71,7 +73,7 @@ def assign_shards(documents: DataFrame, links: Links, shards: int, steps: int =
     unlinked = _fill(order.select("node").join(linked, "node", "anti"), _room(linked, capacity))
 
     placed = order.join(linked.unionByName(unlinked), "node")
-    first_position = _pick(list(accumulate(capacity, initial=0)), F.col("shard"))
+    first_position = F.get(_array(accumulate(capacity, initial=0)), "shard")
     document = (
         F.col("document")
         .withField("shard", F.col("shard"))
@@ -90,8 +92,9 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def _pick(values: list[int], index: Column) -> Column:
-    return F.get(F.lit(values).cast("array<long>"), index)
+def _array(values: Iterable[int]) -> Column:
+    """A constant array, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -168,8 +171,8 @@ def quotas(wanted: Mapping[Move, int], room: list[int]) -> Counter[Move]:
     including the room that they make.
     """
     granted = Counter({move: min(n, wanted.get(move[::-1], 0)) for move, n in wanted.items()})
-    room = list(room)
-    for _ in room:
+    room, total = list(room), None
+    while total != (total := granted.total()):
         for (source, target), count in sorted(wanted.items()):
             extra = min(count - granted[source, target], room[target])
             granted[source, target] += extra
@@ -186,16 +189,15 @@ def _moved(
         return requests.select("node", F.coalesce("target", "shard").alias("shard"))
     moves = [(source, target) for source in range(shards) for target in range(shards)]
     earlier = accumulate((wanted.get(move, 0) for move in moves), initial=0)
-    last_granted = [before + granted[move] for before, move in zip(earlier, moves)]
+    last_granted = _array(before + granted[move] for before, move in zip(earlier, moves))
     asks = F.col("target").isNotNull()
     queue = numbered(requests.filter(asks), ["shard", "target", F.desc("gain"), "node"], "position")
-    is_granted = F.col("position") <= _pick(last_granted, F.col("shard") * shards + F.col("target"))
+    is_granted = F.col("position") <= F.get(last_granted, F.col("shard") * shards + F.col("target"))
     shard = F.when(is_granted, F.col("target")).otherwise(F.col("shard")).alias("shard")
     return queue.select("node", shard).union(requests.filter(~asks).select("node", "shard"))
 
 
 def _fill(nodes: DataFrame, room: list[int]) -> DataFrame:
     """Hand the nodes, in random order, to the shards that have room."""
-    ends = F.lit(list(accumulate(room))).cast("array<long>")
-    shard = F.size(F.filter(ends, lambda end: end < F.col("position"))).alias("shard")
+    shard = count_below(_array(accumulate(room)), F.col("position")).alias("shard")
     return numbered(nodes, [F.xxhash64("node"), "node"], "position").select("node", shard)
