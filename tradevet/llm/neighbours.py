@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradevet.llm.batches import flat_bytes, ranges
+from tradevet.llm.batches import flat_bytes, offsets_of, ranges
 from tradevet.llm.corpus import stored
 from tradevet.operators.ordering import top_per_key
 
@@ -31,8 +31,8 @@ CODE_BITS = 128
 SUBSTRING_BITS = 16
 SUBSTRINGS = CODE_BITS // SUBSTRING_BITS
 ROTATION_STEPS = 20
-# About one row for every other value of a substring.
-SHARD_ROWS = 32_768
+# Probing is cheapest with about one row per value of a substring.
+SHARD_ROWS = 1 << SUBSTRING_BITS
 # The share of the sample's true neighbours that the search radius must reach.
 COVERAGE = 0.98
 
@@ -99,14 +99,18 @@ def search(index: Index, queries: DataFrame, k: int, shard_rows: int = SHARD_ROW
         norms = np.linalg.norm(vectors, axis=1)
         extreme_norms = np.array([norms.min(), norms.max()])
         for query, code in zip(wanted, coder.encode(wanted)):
+            scores = np.full(len(shard), -np.inf)
+            best = np.full(count, -np.inf)
+            largest_possible = np.linalg.norm(query) * extreme_norms
 
             def needed_radius(rows: np.ndarray) -> int:
-                if len(rows) < count:
-                    return CODE_BITS
-                to_beat = np.partition(vectors[rows] @ query, -count)[-count]
-                return coder.radius(np.min(to_beat / np.linalg.norm(query) / extreme_norms))
+                scores[rows] = vectors.take(rows, axis=0) @ query
+                best[:] = np.partition(np.r_[best, scores[rows]], -count)[-count:]
+                return coder.radius(np.min(best[0] / largest_possible))
 
-            yield tables.within(code, needed_radius)
+            rows = tables.within(code, needed_radius)
+            # The allowance keeps rows that tie with the last of the best but were rounded lower.
+            yield rows[scores[rows] >= best[0] - 1e-9 * largest_possible.max()]
 
     return _best_matches(index.rows, queries, k, probe, shard_rows)
 
@@ -136,36 +140,37 @@ class SubstringTables:
         self._words = codes.view(np.uint64).T.copy()
         self._first_key = np.arange(SUBSTRINGS) << SUBSTRING_BITS
         keys = (codes.view(np.uint16) + self._first_key).ravel()
-        self._rows = np.argsort(keys) // SUBSTRINGS
-        self._sizes = np.bincount(keys, minlength=SUBSTRINGS << SUBSTRING_BITS).astype(np.int32)
-        self._is_filled = self._sizes > 0
-        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
+        self._rows = (np.argsort(keys) // SUBSTRINGS).astype(np.int32)
+        sizes = np.bincount(keys, minlength=SUBSTRINGS << SUBSTRING_BITS)
+        self._is_filled, self._starts = sizes > 0, offsets_of(sizes).astype(np.int32)
         flipped_bits = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
         self._flips = [np.flatnonzero(flipped_bits == bits) for bits in range(SUBSTRING_BITS + 1)]
 
     def within(self, code: np.ndarray, needed_radius: Callable[[np.ndarray], int]) -> np.ndarray:
-        """All rows within a radius that grows until it is ``needed_radius`` of those rows.
+        """All rows within a radius that grows until it is the one needed.
 
-        Probing one more table one bit further out extends the radius that is complete by one: a
-        code that is still missed differs by more than was probed in every substring.
+        ``needed_radius`` is shown each row once, as the radius reaches it. Probing one more table
+        one bit further out extends the radius that is complete by one: a code that is still missed
+        differs by more than was probed in every substring.
         """
-        keys = code.view(np.uint16) + self._first_key
+        keys, words = code.view(np.uint16) + self._first_key, code.view(np.uint64)[:, None]
         is_seen = np.zeros(self._words.shape[1], bool)
-        rows, radius = np.empty(0, np.int64), -1
-        for flips in self._flips:
-            tables = min(needed_radius(rows) - radius, SUBSTRINGS)
-            if tables <= 0:
-                break
-            probes = (keys[:tables, None] ^ flips).ravel()
-            filled = probes[self._is_filled.take(probes)]
-            is_seen[self._rows[ranges(self._starts[filled], self._sizes[filled])]] = True
-            radius += tables
-            seen = np.flatnonzero(is_seen)
-            differences = self._words.take(seen, axis=1) ^ code.view(np.uint64)[:, None]
-            rows = seen[np.bitwise_count(differences).sum(axis=0, dtype=np.int16) <= radius]
-            if tables < SUBSTRINGS:
-                break
-        return rows
+        distances = np.full(len(is_seen), CODE_BITS + 1, np.int16)
+        radius, needed = -1, needed_radius(np.empty(0, np.int64))
+        while radius < needed:
+            ring, first_table = divmod(radius + 1, SUBSTRINGS)
+            probed = keys[first_table:][: needed - radius]
+            is_seen[self._look_up((probed[:, None] ^ self._flips[ring]).ravel())] = True
+            fresh = np.flatnonzero(is_seen & (distances > CODE_BITS))
+            distances[fresh] = sum(np.bitwise_count(self._words.take(fresh, axis=1) ^ words))
+            reached = np.flatnonzero((distances > radius) & (distances <= radius + len(probed)))
+            radius, needed = radius + len(probed), needed_radius(reached)
+        return np.flatnonzero(distances <= radius)
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        filled = keys.compress(self._is_filled.take(keys))
+        starts = self._starts.take(filled)
+        return self._rows.take(ranges(starts, self._starts[1:].take(filled) - starts))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
