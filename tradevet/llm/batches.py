@@ -1,7 +1,8 @@
 """Working through a task's Arrow batches in portions of bounded size."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,27 @@ RUN_BYTES = 1 << 20
 _SPACE = re.compile(rb"\s")
 
 
+def frugal(produce: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Let a generator's Arrow and NumPy arrays share one heap, and give it back at the end.
+
+    Python workers are reused, and would otherwise hold on to the peaks of two allocators.
+    """
+
+    @wraps(produce)
+    def with_one_heap(*arguments: object) -> Iterator:
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        usual.release_unused()
+        pa.set_memory_pool(shared)
+        try:
+            yield from produce(*arguments)
+        finally:
+            # PyArrow releases only from the pool that is the default at the time.
+            shared.release_unused()
+            pa.set_memory_pool(usual)
+
+    return with_one_heap
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets at which each starts and the last ends."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -21,7 +43,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_flat_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive offsets, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

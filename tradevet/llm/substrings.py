@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tradevet.llm.batches import flat_bytes, from_flat_bytes, offsets_of, ranges, word_runs
+from tradevet.llm.batches import flat_bytes, from_flat_bytes, frugal, offsets_of, ranges, word_runs
 from tradevet.llm.corpus import (
     DOCUMENT_KEY,
     at_rest,
@@ -146,6 +146,7 @@ class _Router:
                 }
             )
 
+    @frugal
     def _super_kmers(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, hashes in _loads(batches, self.window):
             run, first_word, start = _windows(runs, self.window)
@@ -203,6 +204,7 @@ def _loads(
         yield load()
 
 
+@frugal
 def _judge_bucket(parcels: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The repeated spans among a bucket's parcels. Memory holds one copy of each string."""
     places, words = np.empty((0, len(_PLACE)), np.int64), pa.array([], pa.large_binary())
@@ -326,7 +328,8 @@ def _sliding(
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
-    return mixed ^ (mixed >> np.uint64(29))
+    mixed ^= mixed >> np.uint64(29)
+    return mixed
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,19 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradevet.llm.batches import flat_bytes, from_flat_bytes, offsets_of, portions, ranges
+from tradevet.llm.batches import flat_bytes, from_flat_bytes, frugal, offsets_of, portions, ranges
 from tradevet.llm.corpus import text_or_empty, use_small_batches
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 # How byte-level BPE splits a text before merging, and the white space that the pattern means.
 _BYTE_LEVEL_SPLIT = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
 _MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
 # The pattern's backtracking overflows tiktoken's stack on a far longer stretch of white space.
-_MAX_QUICK_BYTES = 100_000
+_MAX_QUICK_LENGTH = 100_000
 
 
 def token_pieces(
@@ -45,6 +46,7 @@ def token_pieces(
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = documents.sparkSession.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
+    @frugal
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition.value)
         for batch in batches:
@@ -88,9 +90,7 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         settings = json.loads(definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._ranks = _byte_level_ranks(settings)
@@ -101,6 +101,13 @@ class _Encoder:
             self._token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int64)
             self._token_bytes[list(self._ranks.values())] = [len(token) for token in self._ranks]
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         if not self._ranks:
@@ -120,7 +127,7 @@ class _Encoder:
         is_ordinary = (
             (data[offsets[:-1]] == ord(" "))
             & ~_MAY_END_SPACE[data[offsets[1:] - 1]]
-            & (np.diff(offsets) <= _MAX_QUICK_BYTES)
+            & (np.diff(offsets) <= _MAX_QUICK_LENGTH)
         )
         for token in self._added:
             is_ordinary &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
@@ -139,7 +146,11 @@ class _Encoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         def encode(text: str) -> bytes:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            has_added_token = any(token in text for token in self._added)
+            if self._ranks and len(text) <= _MAX_QUICK_LENGTH and not has_added_token:
+                ids = self._quick.encode_ordinary(text)
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, ID_TYPE).tobytes()
 
         return pa.array(map(encode, texts.cast(pa.large_string()).to_pylist()), pa.large_binary())
