@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.builders import bag, frame
@@ -73,11 +74,39 @@ def test_another_kind_of_tokenizer_encodes_whole_texts(spark):
 
 
 def test_repeated_pieces_are_each_placed_and_other_columns_stay(spark):
-    packed = pack(corpus(spark, [(1, 4)] * 5, PIECES), window=8)
+    packed = pack(corpus(spark, [(1, 4)] * 5, PIECES).withColumn("start", F.lit(0)), window=8)
     places = [(0, 0), (0, 4), (1, 0), (1, 4), (2, 0)]
     assert bag(packed, "sequence_id", "offset", "row") == bag([(*p, "theirs") for p in places])
 
 
+@pytest.mark.parametrize(("max_padding", "n_sequences", "n_cuts"), [(0.01, 22, 21), (1.0, 40, 0)])
+def test_lengths_that_fit_badly_are_cut_only_to_bound_padding(
+    spark, max_padding, n_sequences, n_cuts
+):
+    ids = np.arange(40 * 1100, dtype=ID_TYPE).reshape(40, 1100)
+    rows = [(number, 1100, 2048, each.tobytes()) for number, each in enumerate(ids)]
+    pieces = frame(spark, rows, f"{PIECES}, start LONG, ids BINARY")
+    parts = pack(pieces, max_padding=max_padding).orderBy("sequence_id", "offset").collect()
+
+    filled, rebuilt = Counter(), defaultdict(list)
+    for part in parts:
+        assert part.offset == filled[part.sequence_id]
+        assert part.start == 2048 + len(rebuilt[part.doc_id])
+        assert len(part.ids) == part.length * ID_TYPE.itemsize
+        filled[part.sequence_id] += part.length
+        rebuilt[part.doc_id] += np.frombuffer(part.ids, ID_TYPE).tolist()
+    assert [rebuilt[number] for number in range(40)] == ids.tolist()
+    assert list(filled) == list(range(n_sequences)) and max(filled.values()) <= 2048
+    assert len(parts) == 40 + n_cuts
+
+
+def test_well_filled_sequences_stay_whole_beside_those_that_are_cut(spark):
+    rows = [(1, 10, 0), (2, 9, 0), *[(number, 6, 0) for number in (3, 4, 5)]]
+    packed = pack(frame(spark, rows, f"{PIECES}, start LONG"), window=10)
+    whole = [(1, 10, 0, 0, 0), (2, 9, 0, 1, 0), (3, 6, 0, 2, 0), (5, 6, 0, 3, 2)]
+    assert bag(packed) == bag([*whole, (4, 4, 0, 2, 6), (4, 2, 4, 3, 0)])
+
+
 def test_no_pieces_and_impossible_pieces(spark):
     assert pack(token_pieces(corpus(spark, []), end_id=1)).isEmpty()
     with pytest.raises(InvalidFeedError, match="3 pieces"):

@@ -3,21 +3,22 @@
 All ways of filling a window with up to three pieces are listed, and least squares finds how often
 to use each so that together they match the histogram of piece lengths. The counts are rounded, and
 the pieces left over are packed best-fit, longest first (Krell et al., "Efficient Sequence Packing
-without Cross-contamination", 2021).
+without Cross-contamination", 2021). Some lengths fit together in no way, such as many texts of just
+over half a window. The emptiest sequences are then laid end to end and cut at the window's borders.
 
 The plan is made from the histogram alone, so its size depends on the window and not on the corpus.
 Spark then numbers the pieces by length and joins each to its slot.
 """
 
 import math
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.errors import InvalidFeedError
@@ -25,49 +26,75 @@ from tradevet.llm.batches import offsets_of
 from tradevet.llm.corpus import stored
 from tradevet.llm.tokens import ID_TYPE
 from tradevet.operators.ordering import numbered
+from tradevet.session import temporary_defaults
 
 DEPTH = 3
 # Least squares sees lengths rounded up to this many classes, which gives 22,102 combinations.
 LENGTH_CLASSES = 512
 
-_SLOT_COLUMNS = ["length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset"]
+_SLOT_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_position", "stride"]
+# Token ids seldom repeat in runs, so they only shrink well under a codec with entropy coding.
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
-def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, window: int = 2048, max_padding: float = 0.01) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     ``pieces`` has ``doc_id``, ``start`` and ``length``, as from :func:`~.tokens.token_pieces`. All
-    columns pass through, except those that the two new ones replace. No piece is cut further, so
-    padding is low unless most pieces are longer than half a window yet shorter than a whole one.
+    columns pass through, except those that the two new ones replace.
+
+    Padding stays below ``max_padding`` of all tokens plus two windows. Only where whole pieces
+    exceed that share are some cut in two. Each part has its own ``start``, ``length`` and ids.
 
     Pieces of equal length are placed in the order of ``doc_id`` and ``start``, and repeated rows
     are each placed. A length that is null or not from 1 to ``window`` is an error.
     """
-    rows = stored(
-        pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"))
-    )
+    spark, row = pieces.sparkSession, F.monotonically_increasing_id().alias("row")
+    with temporary_defaults(spark, _DENSE_FILES):
+        rows = stored(pieces.select(F.struct("*").alias("piece"), row))
     lengths = rows.select("piece.length", "piece.doc_id", "piece.start", "row")
     histogram = _histogram(lengths, window)
     # A plan has a few layouts per length at most, whatever the number of pieces.
-    slots = pieces.sparkSession.createDataFrame(_slots(plan(histogram), histogram))
+    slots = spark.createDataFrame(_slots(plan(histogram), histogram, max_padding))
 
     nth = F.col("rank") - F.col("first_rank")
+    position = (
+        F.col("first_position")
+        + _quotient(nth, F.col("copies")) * F.col("stride")
+        + nth % F.col("copies") * F.col("length")
+    )
     places = (
         numbered(lengths, lengths.columns, "rank", after=-1)
         .join(F.broadcast(slots), "length")
         .filter((nth >= 0) & (F.col("rank") < F.col("end_rank")))
-        .select(
-            "row",
-            (F.col("first_sequence") + F.call_function("div", nth, "copies")).alias("sequence_id"),
-            (F.col("first_offset") + nth % F.col("copies") * F.col("length")).alias("offset"),
-        )
+        .select("row", position.alias("position"))
     )
-    piece = (
+    return _cut_at_borders(rows.join(places, "row"), window, has_ids="ids" in pieces.columns)
+
+
+def _cut_at_borders(placed: DataFrame, window: int, has_ids: bool) -> DataFrame:
+    """Each ``piece``'s part in every sequence that it touches from its ``position`` among all."""
+    position, sequence_id = F.col("position"), F.col("sequence_id")
+    end = position + F.col("piece.length")
+    touched = F.sequence(_quotient(position, F.lit(window)), _quotient(end - 1, F.lit(window)))
+    first = F.greatest(position, sequence_id * window)
+    skipped, length = first - position, F.least(end, (sequence_id + 1) * window) - first
+    part = (
         F.col("piece")
-        .withField("sequence_id", F.col("sequence_id"))
-        .withField("offset", F.col("offset"))
+        .withField("start", F.col("piece.start") + skipped)
+        .withField("length", length)
+        .withField("sequence_id", sequence_id)
+        .withField("offset", first % window)
     )
-    return rows.join(places, "row").select(piece.alias("piece")).select("piece.*")
+    if has_ids:
+        before, size = ((count * ID_TYPE.itemsize).cast("int") for count in (skipped, length))
+        part = part.withField("ids", F.substring("piece.ids", before + 1, size))
+    parts = placed.withColumn("sequence_id", F.explode(touched))
+    return parts.select(part.alias("piece")).select("piece.*")
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
 
 
 def sequences(packed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -207,17 +234,30 @@ def _best_fit(layouts: list[Layout], left: np.ndarray) -> list[Layout]:
     return [layout for layout in layouts if layout.runs]
 
 
-def _slots(layouts: list[Layout], histogram: np.ndarray) -> pa.Table:
-    """Which ranks, in the order of length, fill each run of each layout."""
+def _strides(layouts: list[Layout], window: int, max_padding: float) -> list[int]:
+    """How far apart the sequences of each layout start, for layouts sorted by their room.
+
+    That is a whole window for as long as the padding is allowed, and then only what they fill.
+    """
+    filled = [window - layout.room for layout in layouts]
+    tokens = sum(size * layout.count for size, layout in zip(filled, layouts))
+    padding = list(accumulate(layout.room * layout.count for layout in layouts))
+    # Closing up less than a window of padding would save no sequence.
+    padded = bisect_right(padding, max(window - 1, max_padding * tokens))
+    return [window] * padded + filled[padded:]
+
+
+def _slots(layouts: list[Layout], histogram: np.ndarray, max_padding: float) -> pa.Table:
+    """Which ranks, in the order of length, fill each run of each layout, and where they lie."""
     next_rank = offsets_of(histogram).tolist()
-    slots, first_sequence = [], 0
-    for layout in layouts:
-        offset = 0
+    slots, layout_start = [], 0
+    for layout, stride in zip(layouts, _strides(layouts, len(histogram) - 1, max_padding)):
+        position = layout_start
         for length, copies in layout.runs:
             first_rank = next_rank[length]
             next_rank[length] += copies * layout.count
-            slots.append((length, first_rank, next_rank[length], first_sequence, copies, offset))
-            offset += length * copies
-        first_sequence += layout.count
+            slots.append((length, first_rank, next_rank[length], copies, position, stride))
+            position += length * copies
+        layout_start += stride * layout.count
     columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
     return pa.table(dict(zip(_SLOT_COLUMNS, columns)))

@@ -96,7 +96,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     pieces = token_pieces(read_table(spark, folder, "documents"), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack(pieces).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
