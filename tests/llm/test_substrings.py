@@ -54,6 +54,14 @@ def test_colliding_hashes_remove_nothing_that_is_not_repeated(spark, monkeypatch
     assert bag(cut, "doc_id", "text", "n_removed") == one_by_one(documents, 20)
 
 
+def test_buckets_that_share_a_mark_with_a_crowded_one_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "MAX_MARKS", 7)
+    common = [(n, f"{prose(n, 8)} {prose(0, 14)} {prose(n + 0.5, 8)}") for n in range(1000, 1300)]
+    documents = patchwork(8) + common
+    cut = remove_repeats(corpus(spark, documents), bucket_bytes=1000)
+    assert bag(cut, "doc_id", "text", "n_removed") == one_by_one(documents, 20)
+
+
 def test_a_phrase_in_every_document_does_not_flood_a_bucket():
     texts = [f"{prose(n, 8)} {prose(0, 14)} {prose(-n - 0.5, 8)}".encode() for n in range(1, 2000)]
     ids = range(len(texts))

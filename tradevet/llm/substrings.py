@@ -39,6 +39,9 @@ MINIMISER_WORDS = 5
 LOAD_BYTES = 2 << 20
 # A bucket gets about three times its share of the text, and is crowded beyond this multiple.
 CROWDED = 10
+# Tasks know crowded buckets by their number modulo this, a list of at most 32 MB. Buckets that
+# share a mark are spread together, which ships more words but changes no result.
+MAX_MARKS = 1 << 22
 
 _PLACE = [*DOCUMENT_KEY, "start", "end"]
 
@@ -90,16 +93,17 @@ def _repeated_spans(documents: DataFrame, window: int, bucket_bytes: int) -> Dat
         *document_key(), F.col("text").cast("binary").alias("text")
     )
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    router = _Router(window, buckets=math.ceil(total_bytes / bucket_bytes))
-    # Far fewer rows than there are buckets, as each holds several buckets' share of the text.
+    router = _Router(window, buckets=math.ceil(total_bytes / bucket_bytes), marks=MAX_MARKS)
     crowded = (
         texts.mapInArrow(router.weigh, "bucket long, bytes long")
         .groupBy("bucket")
         .agg(F.sum("bytes").alias("bytes"))
         .filter(F.col("bytes") > CROWDED * bucket_bytes)
+        .select((F.col("bucket") % router.marks).alias("mark"))
+        .distinct()
         .toArrow()
     )
-    router = replace(router, crowded=crowded["bucket"].to_numpy())
+    router = replace(router, crowded=crowded["mark"].to_numpy())
 
     def judge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _judge_bucket(parcels, window)
@@ -121,6 +125,7 @@ class _Router:
 
     window: int
     buckets: int
+    marks: int = MAX_MARKS
     crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
     def weigh(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +174,7 @@ class _Router:
         width = min(MINIMISER_WORDS, self.window)
         sequences = _sliding(_mix, hashes, width)
         routes = _sliding(np.minimum, sequences, self.window - width + 1)[first_word]
-        diverted = np.isin(self._bucket(routes), self.crowded)
+        diverted = np.isin(self._bucket(routes) % self.marks, self.crowded)
         if diverted.any():
             routes[diverted] = _sliding(_mix, hashes, self.window)[first_word[diverted]]
         return routes
