@@ -74,11 +74,37 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         weights = {t: weight(t, n) for t, n in Counter(re.findall(r"\w+", text)).items()}
         return {term: value / math.hypot(*weights.values()) for term, value in weights.items()}
 
-    passage, template = vector(texts[0]), vector(templates[0][1])
-    cosine = sum(value * template.get(term, 0) for term, value in passage.items())
+    def cosine(text, template):
+        passage, wording = vector(text), vector(template)
+        return round(sum(value * wording.get(term, 0) for term, value in passage.items()), 6)
+
     files = corpus(spark, [(n, "r", f"{n}.txt", text) for n, text in enumerate(texts)], FILES)
     matches = scan_licenses(files, templates, 0.5).dropna(subset="license")
-    assert bag(matches, "doc_id", "license", "similarity") == bag([(0, "A", round(cosine, 6))])
+    best = [max((cosine(text, wording), name) for name, wording in templates) for text in texts]
+    expected = [(n, name, value) for n, (value, name) in enumerate(best) if value >= 0.5]
+    assert len(expected) == 3 and bag(matches, "doc_id", "license", "similarity") == bag(expected)
+
+
+def test_a_notice_without_the_word_licence_overrides_its_directory(spark):
+    cases = [
+        ("LICENSE", "MIT License", "MIT", None),
+        ("a.py", "# Released under the GPLv3\nprint()", "GPL-3.0", None),
+        ("b.c", "// Distributed under the terms of the GPLv2", "GPL-2.0", None),
+        ("c", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0", None),
+        ("d.py", "print()", "MIT", "LICENSE"),
+        ("e.txt", "Komm mit! Mit dem.", "MIT", "LICENSE"),
+        ("f.js", "// MIT", "MIT", None),
+        ("g.yaml", "license: mit", "MIT", None),
+    ]
+    scanned = scan_licenses(corpus(spark, [(None, "r", *case[:2]) for case in cases], FILES))
+    expected = [(case[0], *case[2:]) for case in cases]
+    assert bag(scanned, "path", "license", "inherited_from") == bag(expected)
+
+
+def test_the_lighter_terms_of_a_template_can_match_without_its_heaviest(spark):
+    files = corpus(spark, [(1, "r", "a", "Intro. One two three four 5.0. End.")], FILES)
+    scanned = scan_licenses(files, [("A", "rarest one two three four 5")])
+    assert bag(scanned, "license") == bag(["A"])
 
 
 def test_no_files(spark):

@@ -1,11 +1,14 @@
 """Finding the licence of every file in a set of repositories.
 
-Licence files, and the passages of any file that speak of licensing, are compared with templates by
-the cosine of sparse TF-IDF vectors. A file that states no licence inherits that of the nearest
-licence file in its own directory or above. Only Spark's built-in functions are used.
+Licence files, and the passages of every file, are compared with templates by the cosine of sparse
+TF-IDF vectors. A passage is skipped only if it lacks the terms to be similar enough to any of them.
+A file that states no licence inherits that of the nearest licence file in its own directory or
+above. Only Spark's built-in functions are used.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,13 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = (
     r"(?i)^(un)?(licen[sc]e|copying|copyright)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 )
-# What marks a lower-cased passage as a possible notice.
-CUE = r"licen[sc]|rights reserved|permission|redistribut|public domain|cc[ -]by|cc0"
 
 # Words and version numbers, with "2.0" read as "2".
 _TERM = r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0)?"
+# German for "with". It names the licence only in capitals or near the word "licence".
+_GERMAN_MIT = (
+    r"[Mm]it(?<!\p{L}...)(?!\p{L})(?<!(?i:licen[sc]).{0,80})(?!(?:.{0,80}|\W+)(?i:licen[sc]))"
+)
 _PASSAGE_BREAKS = (
     r"\n[ \t\r]*\n",
     r"\n[ \t\r#*/;%!=-]*\n",
@@ -31,6 +36,7 @@ _PASSAGE_BREAKS = (
 )
 _FILE = ["file_hash", "text_hash"]
 _FOLDER = ["scope", "folder"]
+_ROUNDING_ERROR = 1e-9
 
 
 def scan_licenses(
@@ -60,7 +66,7 @@ def scan_licenses(
         F.array("repository").alias("scope"),
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
         F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE).alias("is_license_file"),
-        F.lower("text").alias("text"),
+        _folded("text").alias("text"),
     )
     stated = _stated_licenses(located, templates, min_similarity)
     unrecognised = F.when(F.col("is_license_file"), _finding(F.lit(UNRECOGNISED), F.lit(0.0)))
@@ -94,17 +100,17 @@ def _stated_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
     """The best ``finding`` of each file that has one. Equal passages are compared once."""
-    passages = stored(_passages(files))
-    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
-    passage_terms = stored(_term_counts(distinct, ["passage"]))
     template_terms = stored(
         _term_counts(_template_table(files.sparkSession, templates), ["template", "license"])
     )
-    rarity = stored(_rarity(files, passage_terms, template_terms))
-
-    postings = _unit_vectors(template_terms, rarity, "template").select(
+    rarity = stored(_rarity(files, template_terms))
+    postings = stored(_unit_vectors(template_terms, rarity, "template")).select(
         "term", "template", "license", F.col("weight").alias("template_weight")
     )
+
+    passages = stored(_passages(files, _may_match(postings, min_similarity)))
+    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
+    passage_terms = stored(_term_counts(distinct, ["passage"]))
     findings = (
         lookup(stored(_unit_vectors(passage_terms, rarity, "passage")), postings, ["term"], "inner")
         .groupBy("passage", "template", "license")
@@ -117,14 +123,45 @@ def _stated_licenses(
     return stored(matched.groupBy(*_FILE).agg(F.min("finding").alias("finding")))
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """The blocks, paragraphs and sentences that hold a cue, and the whole of each licence file."""
+def _may_match(postings: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A test that a text fails only if no part of it can reach ``min_similarity`` with a template.
+
+    A cosine is at most the norm of the template's weights on the terms that the two share.
+    """
+    squares, greatest = defaultdict(dict), defaultdict(float)
+    for term, template, weight in postings.select("term", "template", "template_weight").collect():
+        squares[template][term] = weight**2
+        greatest[term] = max(greatest[term], weight**2)
+    each = F.from_json(F.lit(json.dumps(list(squares.values()))), "array<map<string, double>>")
+    overall = F.from_json(F.lit(json.dumps(greatest)), "map<string, double>")
+    needed = max(min_similarity, 0) ** 2 - _ROUNDING_ERROR
+
+    def suffice(shared: Column, weights: Column) -> Column:
+        def add(total: Column, term: Column) -> Column:
+            return total + F.coalesce(F.try_element_at(weights, term), F.lit(0.0))
+
+        return F.aggregate(shared, F.lit(0.0), add) >= needed
+
+    def suffice_for_any(shared: Column) -> Column:
+        # Each term's greatest weight rules out most texts without a look at every template.
+        return suffice(shared, overall) & F.exists(each, lambda weights: suffice(shared, weights))
+
+    def may_match(text: Column) -> Column:
+        # As the element of an array, the shared terms are found once and not per template.
+        shared = F.array_intersect(_terms(text), F.map_keys(overall))
+        return F.exists(F.array(shared), suffice_for_any)
+
+    return may_match
+
+
+def _passages(files: DataFrame, may_match: Callable[[Column], Column]) -> DataFrame:
+    """The blocks, paragraphs and sentences that may match, and the whole of each licence file."""
     whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
-    parts = F.concat(*[F.split("text", pattern) for pattern in _PASSAGE_BREAKS])
-    cued = F.array_distinct(F.concat(whole, F.filter(parts, lambda part: part.rlike(CUE))))
+    parts = F.array_distinct(F.concat(*[F.split("text", pattern) for pattern in _PASSAGE_BREAKS]))
+    candidates = F.array_union(whole, F.filter(parts, may_match))
     return (
-        files.filter(F.col("is_license_file") | F.col("text").rlike(CUE))
-        .select(*_FILE, F.explode(F.array_compact(cued)).alias("text"))
+        files.filter(F.col("is_license_file") | may_match(F.col("text")))
+        .select(*_FILE, F.explode(F.array_compact(candidates)).alias("text"))
         .withColumn("passage", F.unhex(F.md5("text")))
     )
 
@@ -132,10 +169,15 @@ def _passages(files: DataFrame) -> DataFrame:
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     licenses, texts = (F.lit(list(column)) for column in zip(*templates))
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(texts).alias("template", "text"))
-    return numbered.withColumns({"license": F.get(licenses, "template"), "text": F.lower("text")})
+    return numbered.withColumns({"license": F.get(licenses, "template"), "text": _folded("text")})
+
 
+def _folded(text: str) -> Column:
+    """The text in lower case, in which German prose must not pass for a mention of MIT."""
+    return F.lower(F.regexp_replace(text, _GERMAN_MIT, "with"))
 
-def _terms(text: str) -> Column:
+
+def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 1)
 
 
@@ -144,20 +186,15 @@ def _term_counts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return terms.groupBy(*keys, "term").count()
 
 
-def _rarity(files: DataFrame, passage_terms: DataFrame, template_terms: DataFrame) -> DataFrame:
-    """The ``idf`` of each term in a passage or template.
+def _rarity(files: DataFrame, template_terms: DataFrame) -> DataFrame:
+    """The ``idf`` of each term in a file or template.
 
     It is the term's inverse frequency among all files, times that among the licences if a template
     uses it. The second factor lets a licence's name count for more than words that all notices use.
     """
-    vocabulary = stored(
-        passage_terms.unionByName(template_terms, allowMissingColumns=True)
-        .groupBy("term")
-        .agg(F.count_distinct("license").alias("licenses"))
-    )
+    in_templates = template_terms.groupBy("term").agg(F.count_distinct("license").alias("licenses"))
     in_files = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
-    # Spark filters before it counts if the vocabulary is small enough to broadcast.
-    frequencies = in_files.groupBy("term").count().join(vocabulary, "term", "semi")
+    frequencies = in_files.groupBy("term").count()
 
     def inverse_frequency(count: Column, total: int) -> Column:
         return 1 + F.log((total + 1) / (count + 1))
@@ -165,7 +202,7 @@ def _rarity(files: DataFrame, passage_terms: DataFrame, template_terms: DataFram
     n_licenses = template_terms.select("license").distinct().count()
     among_files = inverse_frequency(F.zeroifnull("count"), files.count())
     among_licenses = F.when(F.col("licenses") > 0, inverse_frequency(F.col("licenses"), n_licenses))
-    return vocabulary.join(frequencies, "term", "left").select(
+    return frequencies.join(in_templates, "term", "full").select(
         "term", (among_files * among_licenses.otherwise(1.0)).alias("idf")
     )
 
