@@ -1,11 +1,14 @@
 """The quality classifier against the Gaussian formula, and its accuracy on held-out labels."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tests.builders import bag, frame
 from tests.llm.corpora import corpus, prose
 from tradevet.llm import queries
+from tradevet.llm.batches import RUN_BYTES
 from tradevet.llm.quality import STATISTICS, fit_quality, score_quality, text_statistics
 
 LABELS = "doc_id LONG, quality INT"
@@ -45,6 +48,24 @@ def test_awkward_texts_get_a_score_and_junk_at_the_end_counts(spark):
     assert scores[50] == scores[51] and scores[60] > 0.9 and scores[61] < 0.1
 
 
+def test_repeats_are_counted_over_the_whole_of_a_long_text(spark):
+    passage = prose(1, RUN_BYTES // 6)
+    texts = [f"{passage} {passage}", "echo " * (RUN_BYTES // 2), "a b a b a", "a a", "a", ""]
+    rows = text_statistics(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        words = text.split()
+        phrases = list(zip(words, words[1:], words[2:]))
+        expected = {
+            "repeated_words": len(words) - len(set(words)),
+            "commonest_word": max(Counter(words).values(), default=1) - 1,
+            "doubled_words": sum(left == right for left, right in zip(words, words[1:])),
+            "repeated_phrases": len(phrases) - len(set(phrases)),
+        }
+        found = dict(zip(STATISTICS, row.statistics))
+        length = np.exp(found["words"])
+        assert {name: round(np.sin(found[name]) ** 2 * length) for name in expected} == expected
+
+
 @pytest.mark.parametrize(
     ("labels", "score"),
     [([], 1 / 2), ([(1, 1), (1, 1), (1, 0), (2, 0), (2, 1), (3, None), (3, 7), (None, 0)], 2 / 3)],

@@ -6,10 +6,9 @@ capture and a linear boundary cannot. Both covariances are shrunk towards the po
 a diagonal (Friedman, "Regularized Discriminant Analysis", 1989).
 """
 
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
-from operator import eq
+from itertools import chain, combinations_with_replacement, count
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -67,10 +66,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def _measure(text: bytes) -> np.ndarray:
-    totals = np.zeros(7)
-    for _, words in word_runs(text.lower()):
-        totals += _word_counts(words)
-    n_words, word_bytes, *word_counts = totals
+    n_words, word_bytes, *word_counts = _word_counts(text.lower())
     characters = _CHARACTER_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lines = text.splitlines()
     repeated_line_bytes = sum(map(len, lines)) - sum(map(len, set(lines)))
@@ -85,18 +81,24 @@ def _measure(text: bytes) -> np.ndarray:
     return np.concatenate([np.log(sizes), np.arcsin(np.sqrt(shares))])
 
 
-def _word_counts(words: list[bytes]) -> tuple[int, ...]:
-    frequencies = Counter(words)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    phrases = len(set(zip(words, words[1:], words[2:])))
+def _word_counts(text: bytes) -> tuple[int, ...]:
+    """Counts over the whole text. Words are numbered run by run, so each is held only once."""
+    numbers = defaultdict(count().__next__)
+    spelled = chain.from_iterable(run for _, run in word_runs(text))
+    words = np.fromiter(map(numbers.__getitem__, spelled), np.int64)
+    frequencies = np.bincount(words)
+    lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
+    # Pairs are numbered too, as the numbers of three words might not fit into 64 bits.
+    _, pairs = np.unique(words[:-2] * len(numbers) + words[1:-1], return_inverse=True)
+    phrases = np.sort(pairs * len(numbers) + words[2:])
     return (
         len(words),
-        lengths.sum(),
-        np.count_nonzero(lengths <= 3),
-        len(words) - len(frequencies),
-        max(frequencies.values()) - 1,
-        sum(map(eq, words, words[1:])),
-        max(len(words) - 2, 0) - phrases,
+        frequencies @ lengths,
+        frequencies[lengths <= 3].sum(),
+        len(words) - len(numbers),
+        frequencies.max(initial=1) - 1,
+        np.count_nonzero(words[1:] == words[:-1]),
+        np.count_nonzero(phrases[1:] == phrases[:-1]),
     )
 
 
