@@ -41,6 +41,24 @@ def test_a_mixture_is_split_in_proportion_and_a_stray_word_is_not(spark, model):
     assert stray.languages == {"le": 1.0}
 
 
+def test_a_mixture_may_hold_every_language_and_unknown_text(spark):
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu"]
+
+    def words(letters, seed):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(300))
+
+    examples = corpus(spark, [(letters, words(letters, 1)) for letters in alphabets], EXAMPLES)
+    many = learn_languages(examples)
+    text = " ".join(words(letters, 2) for letters in [*alphabets, "xyz"])
+    mixed, plain = identified(spark, many, [text, words("abc", 2)])
+    assert mixed.languages == pytest.approx(dict.fromkeys(alphabets, 1 / 8), abs=0.01)
+    assert plain.languages == {"abc": 1.0}
+    documents = corpus(spark, [(1, text)])
+    assert keep_languages(documents, many, min_share=0.85).count() == 1
+    assert keep_languages(documents, many, min_share=0.9).isEmpty()
+
+
 def test_the_whole_of_a_long_text_decides(spark, model):
     (row,) = identified(spark, model, [f"{speech('ka', 100_000)} {speech('zy', 200_000)}"])
     assert row.lang_pred == "zy" and set(row.languages) == {"ka", "zy"}

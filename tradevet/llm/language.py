@@ -30,7 +30,6 @@ HASH_BITS = 18
 SEGMENT_BYTES = 32
 # A model takes 1 MB per language and is broadcast.
 MAX_LANGUAGES = 256
-MAX_MIXED = 4
 EM_STEPS = 8
 # Each further language must raise the log-likelihood by this multiple of the log of the length.
 PENALTY = 4.0
@@ -219,9 +218,13 @@ class _Segments:
         best = alone.max(axis=0)
         shares, _ = self.fit(np.ones_like(alone), EM_STEPS)
         place = np.argsort(np.argsort(-shares, axis=0, kind="stable"), axis=0)
-        for size in range(2, min(MAX_MIXED, len(alone)) + 1):
+        for size in range(2, np.count_nonzero(shares, axis=0).max() + 1):
+            penalty = (size - 1) * PENALTY * np.log1p(self.counts)
+            # No log-likelihood is above 0, so from here on the penalty alone rules out every set.
+            if np.all(-penalty <= best):
+                break
             mixture, likelihood = self.fit(shares * (place < size), 2)
-            penalised = likelihood - (size - 1) * PENALTY * np.log1p(self.counts)
+            penalised = likelihood - penalty
             chosen = np.where(penalised > best, mixture, chosen)
             best = np.maximum(best, penalised)
         return chosen
