@@ -94,3 +94,12 @@ def test_beyond_the_threshold_only_a_derived_table_is_copied(cluster_like, tmp_p
             salted = joins.lookup(skewed(session), table, ["key"])
         assert len(written) == copies and "_salt" in salted._jdf.queryExecution().toString()
         assert bag(salted) == bag(joins.join_on(skewed(session), table, ["key"]))
+
+
+def test_an_exploded_table_is_counted_before_it_is_broadcast(spark):
+    steps = F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999)
+    table = spark.range(600).select(F.explode(steps).alias("key"))
+    assert joins.fits_broadcast(table)
+    joined = joins.lookup(skewed(spark), table.withColumn("found", F.lit(True)), ["key"])
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert bag(joined, "found") == {True: 400, None: 200}

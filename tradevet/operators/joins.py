@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,8 @@ from tradevet.sources.scratch import materialise
 # A key outside the most frequent 100,000 holds under 0.001% of the rows and needs no splitting.
 MAX_HOT_KEYS = 100_000
 MAX_SALTS = 20_000
+# Short keys take a few bytes each on disk, but about a hundred in a broadcast table.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +45,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the table fits a broadcast by its number of rows as well as by its size."""
+    return fits_broadcast(table) and table.count() <= MAX_BROADCAST_ROWS
+
+
+def _is_exploded(table: DataFrame) -> bool:
+    plan = table._jdf.queryExecution().optimizedPlan().treeString()
+    return re.search(r"^[ :+-]*Generate ", plan, re.MULTILINE) is not None
+
+
 def join_on(
     rows: DataFrame,
     table: DataFrame,
@@ -81,11 +94,14 @@ def lookup(
     Hot keys are found by counting the keys of ``rows``, or of ``same_keys_as`` if that is given.
     """
     options = {"null_safe": null_safe, "condition": condition}
-    seems_large = 0 <= _broadcast_threshold(rows.sparkSession) < estimated_bytes(table)
-    if seems_large and not is_stored(table):
-        # Spark takes a summary to be as large as its input. Stored, it has its real size.
+    threshold, is_exploded = _broadcast_threshold(rows.sparkSession), _is_exploded(table)
+    is_in_doubt = threshold >= 0 and (is_exploded or estimated_bytes(table) > threshold)
+    if is_in_doubt and not is_stored(table):
+        # Spark takes a summary or an explosion to be as large as its input. Stored, it has its
+        # real size.
         table = materialise(table)
-    if fits_broadcast(table):
+    fits = is_small if is_exploded else fits_broadcast
+    if fits(table):
         return join_on(rows, F.broadcast(table), keys, how, **options)
 
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])

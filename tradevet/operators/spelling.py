@@ -35,8 +35,11 @@ def _with_patterns(ids: DataFrame, column: str, whole: str, shortened: str) -> D
         .when(repeats, F.array(replaced))
         .otherwise(F.array(replaced, dropped))
     )
+    # Ids that fit into one file give far too many patterns for one task.
+    tasks = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ids.withColumn("_folded", ascii_upper(column))
+        ids.repartition(tasks, column)
+        .withColumn("_folded", ascii_upper(column))
         .withColumn("_place", F.explode(F.sequence(anywhere, F.length(text))))
         .select(column, F.inline(patterns))
     )
