@@ -23,12 +23,15 @@ _DIALECT = {
 # Unicode reserves these two code points for such internal use, so they are not found in feeds.
 _NO_TEXT = "\ufdd0\ufdd1"
 _RAGGED = "_ragged_record"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(
+    rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, *, gzip: bool = False
+) -> None:
     """Write a new folder of headed CSV files. Null is an empty field, and empty text is ``""``."""
     writer = rows.write.options(**_DIALECT, timestampNTZFormat=TIMESTAMP_FORMAT)
-    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
+    writer.options(**(_GZIP if gzip else {}), maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

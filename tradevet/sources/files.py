@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 MAX_BATCH_BYTES = 8 * 2**30
+# The Parquet codec for tables that hold a whole feed or book.
+COMPACT = "zstd"
 
 _FOREVER = "36500000d"
 # The names that Spark's readers leave out. One like "_key=value" counts as a partition.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradevet.parallel import run_together
 from tradevet.sources.csv_tables import write_csv
-from tradevet.sources.files import Location
+from tradevet.sources.files import COMPACT, Location
 
 PARQUET = "published"
 CSV = "exports"
@@ -24,7 +24,9 @@ _RETIRED = "retired"
 
 def publish_parquet(tables: Mapping[str, DataFrame], output: str) -> dict[str, str]:
     """Replace ``output/published/<name>`` with each table as plain Parquet; return the paths."""
-    return _replace(tables, output, PARQUET, lambda rows, path: rows.write.parquet(path))
+    return _replace(
+        tables, output, PARQUET, lambda rows, path: rows.write.parquet(path, compression=COMPACT)
+    )
 
 
 def publish_csv(tables: Mapping[str, DataFrame], output: str) -> dict[str, str]:

@@ -32,12 +32,12 @@ def received_before(rows: DataFrame, moment: datetime) -> DataFrame:
 def as_csv_feeds(
     trades: DataFrame, limits: DataFrame, positions: DataFrame | None = None
 ) -> FeedPaths:
-    """Write the tables as the CSV feeds that a source system would send."""
+    """Write the tables as the gzipped CSV feeds that a source system would send."""
     spark = trades.sparkSession
     folder = scratch_folder(spark, "feeds")
     feeds = {"trades": trades.select(*TRADE_COLUMNS), "limits": limits, "positions": positions}
     paths = {name: f"{folder}/{name}" for name, rows in feeds.items() if rows is not None}
-    write = partial(write_csv, rows_per_file=_rows_per_file(trades))
+    write = partial(write_csv, rows_per_file=_rows_per_file(trades), gzip=True)
     run_together(spark, [partial(write, feeds[name], path) for name, path in paths.items()])
     return FeedPaths(**paths)
 
