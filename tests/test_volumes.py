@@ -1,13 +1,17 @@
 """How much the jobs write and shuffle for each booking. All bookings are made up."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import bag, booking, limits, rebooking, write_parquet
+from tests.builders import bag, booking, limits, rebooking, watching_writes, write_parquet
+from tradevet.operators import star
+from tradevet.plans import warehouse
 from tradevet.schemas import BOOKINGS, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
+from tradevet.sources.store import TableStore
 
 TRADES = 4000
 START = datetime(2026, 3, 2, 11)
@@ -33,7 +37,46 @@ def feed(session, tmp_path):
     return session.read.parquet(write_parquet(tmp_path / "feed.parquet", records, BOOKINGS))
 
 
+@pytest.fixture
+def store(session, tmp_path):
+    return TableStore(session, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def small_dimensions(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+
+
+def shuffled_bytes(rows):
+    """Compute the rows, and add up the uncompressed size of their shuffles."""
+
+    def below(node):
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
+@contextmanager
+def shuffling_at_most(bytes_per_trade):
+    """Bound the shuffles behind all writes of the block. A whole trade takes over 200 bytes."""
+    sizes = []
+    with watching_writes(lambda rows: sizes.append(shuffled_bytes(rows))):
+        yield
+    assert sizes and sum(sizes) / TRADES <= bytes_per_trade
+
+
 def test_a_replayed_feed_is_compressed_and_gives_the_same_rows(session, feed):
     paths = as_csv_feeds(feed, limits(session))
     assert Location(session, paths.trades).size() < 20 * TRADES
     assert bag(paths.read(session).trades) == bag(feed, *TRADE_COLUMNS)
+
+
+def test_the_fact_is_shuffled_only_to_be_numbered(session, feed, store, small_dimensions):
+    warehouse.store_dimensions(store, feed, limits(session))
+    with shuffling_at_most(250):
+        warehouse.publish_star(store, START)
+    assert bag(store.read(star.FACT), "transaction_key") == bag(list(range(1, TRADES + 1)))

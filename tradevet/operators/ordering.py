@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradevet.operators.joins import join_on, lookup
 from tradevet.session import max_rows_per_key
+from tradevet.sources.files import COMPACT
 from tradevet.sources.scratch import materialise
 
 Order = Sequence[Column | str]
@@ -89,7 +90,8 @@ def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFr
     ranges = materialise(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
+        COMPACT,
     )
     # One row per shuffle partition, whatever the size of the data.
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_row").alias("start"))

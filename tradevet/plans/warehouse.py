@@ -44,9 +44,9 @@ def store_dimensions(
 ) -> None:
     """The first half of a load. ``input_id`` lets a restart recognise its own input."""
     with store.commit(pending_input=input_id) as commit:
-        trades = keep_permitted(commit.replace(_pending(BOOK), book_entries(bookings), BOOK_KEY))
+        book = commit.replace(_pending(BOOK), book_entries(bookings), BOOK_KEY, regroup=False)
         star.build_dimensions(
-            trades, limits, lambda name, rows: commit.replace(_pending(name), rows)
+            keep_permitted(book), limits, lambda name, rows: commit.replace(_pending(name), rows)
         )
 
 
@@ -56,7 +56,8 @@ def publish_star(store: TableStore, run_time: datetime) -> None:
     keyed = star.with_transaction_keys(store.read(_pending(BOOK)))
     with store.commit(pending_input=None, deliveries=[]) as commit:
         facts = star.fact_rows(keyed, dimensions, instant(run_time))
-        commit.progress["last_key"] = commit.replace(star.FACT, facts, BOOK_KEY).count()
+        stored = commit.replace(star.FACT, facts, BOOK_KEY, regroup=False)
+        commit.progress["last_key"] = stored.count()
         for table in (BOOK, *star.DIMENSIONS):
             commit.rename(_pending(table), table)
         commit.withdraw(LAST_CHANGES)

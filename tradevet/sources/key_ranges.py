@@ -1,7 +1,7 @@
 """Parquet folders whose files each hold one range of a key, so that a lookup opens only a few.
 
 Trade ids are issued in sequence, and a delivery names mostly recent ones. The first and last key of
-each file are noted in a small file beside them, with one entry per shuffle partition at most.
+each file are noted in a small file beside them, with one entry per writing task at most.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.functions.logic import count_below
-from tradevet.sources.files import Location
+from tradevet.sources.files import COMPACT, Location
 from tradevet.sources.scratch import write_and_reopen
 
 _RANGES_FILE = "_key_ranges.json"
@@ -23,9 +23,13 @@ def _as_text(key: str) -> Column:
     return F.coalesce(F.col(key).cast("string"), F.lit(""))
 
 
-def write_in_ranges(rows: DataFrame, key: str, path: str) -> DataFrame:
-    """Write the rows to a new folder by ranges of the key, and read them from there."""
-    written = write_and_reopen(rows.repartitionByRange(_as_text(key)), path)
+def write_in_ranges(rows: DataFrame, key: str, path: str, *, regroup: bool = True) -> DataFrame:
+    """Write the rows to a new folder by ranges of the key, and read them from there.
+
+    Without ``regroup`` the rows are not shuffled, and the ranges of the files may overlap.
+    """
+    arranged = rows.repartitionByRange(_as_text(key)) if regroup else rows
+    written = write_and_reopen(arranged, path, COMPACT)
     if len(written.inputFiles()) > 1:
         files = written.groupBy("_metadata.file_name")
         ranges = files.agg(F.min(_as_text(key)), F.max(_as_text(key)))

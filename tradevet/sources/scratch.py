@@ -48,16 +48,16 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+def write_and_reopen(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write the rows as Parquet to a path that is still free, and read them from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     A Parquet table survives the loss of executors as a checkpoint does, and besides gives later
     steps column pruning and a measured size for the choice of join.
     """
-    return write_and_reopen(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/data")
+    return write_and_reopen(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/data", compression)

@@ -157,6 +157,8 @@ class Commit:
     """Changes to a store that nobody sees yet. Different tables may be written concurrently.
 
     Each write returns its rows as read from their new files, ready for use in the next step.
+    Keyed rows are regrouped into ranges of their key, so that a lookup opens few files. Switch
+    ``regroup`` off where that shuffle would cost more than scanning further files.
     """
 
     def __init__(self, store: TableStore, tables: dict[str, _Table], progress: dict[str, Any]):
@@ -164,9 +166,11 @@ class Commit:
         self.tables = tables
         self.progress = progress
 
-    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), *, regroup: bool = True
+    ) -> DataFrame:
         """Make the rows the table's whole content. Give a key if the table will take upserts."""
-        return self._write(name, rows, key, [])
+        return self._write(name, rows, key, [], regroup)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables, writing them concurrently."""
@@ -191,13 +195,15 @@ class Commit:
         """Add the rows to a table without a key, creating it if need be."""
         return self._write(name, rows, (), self._compacted_folders(name))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], *, regroup: bool = True
+    ) -> DataFrame:
         """Insert or replace rows by a key that is unique among them; null keys equal each other.
 
         Only these rows are written. One with a true ``DELETED`` column removes its key for readers,
         but is remembered, so that data which arrives late can be weighed against it.
         """
-        return self._write(name, rows, key, self._compacted_folders(name))
+        return self._write(name, rows, key, self._compacted_folders(name), regroup)
 
     def rename(self, name: str, new_name: str) -> None:
         """Let a table take over another name without moving its files."""
@@ -207,11 +213,14 @@ class Commit:
         """Stop publishing a table, if there is one. Its files stay."""
         self.tables.pop(name, None)
 
-    def _write(self, name: str, rows: DataFrame, key: Sequence[str], kept: list[str]) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, key: Sequence[str], kept: list[str], regroup: bool = True
+    ) -> DataFrame:
         folder = f"{name}-{uuid.uuid4().hex}"
         path = self.store._path(folder)
         if key:
-            written = write_in_ranges(rows.withColumn(_SEQUENCE, F.lit(len(kept))), key[0], path)
+            sequenced = rows.withColumn(_SEQUENCE, F.lit(len(kept)))
+            written = write_in_ranges(sequenced, key[0], path, regroup=regroup)
         else:
             written = write_and_reopen(rows, path)
         written = written.drop(DELETED, _SEQUENCE)
