@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import bag, booking, limits, rebooking, watching_writes, write_parquet
 from tradevet.operators import star
+from tradevet.operators.cleaning import audit_cleaning
 from tradevet.plans import warehouse
 from tradevet.schemas import BOOKINGS, TRADE_COLUMNS
 from tradevet.sources.files import Location
@@ -80,3 +81,9 @@ def test_the_fact_is_shuffled_only_to_be_numbered(session, feed, store, small_di
     with shuffling_at_most(250):
         warehouse.publish_star(store, START)
     assert bag(store.read(star.FACT), "transaction_key") == bag(list(range(1, TRADES + 1)))
+
+
+def test_the_audit_ranks_only_the_bookings_that_have_a_rival(feed):
+    audited = audit_cleaning(feed)
+    assert shuffled_bytes(audited) < 50 * TRADES
+    assert bag(audited, "disposition") == {"KEPT": TRADES, "SUPERSEDED": TRADES // 100}

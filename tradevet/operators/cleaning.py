@@ -16,6 +16,7 @@ from tradevet.functions.parsing import as_amount, as_date, as_text, as_timestamp
 from tradevet.functions.times import instant
 from tradevet.operators.joins import union_all
 from tradevet.operators.ordering import first_per_key, mark_first
+from tradevet.operators.sieve import split_repeated
 from tradevet.schemas import DATE_COLUMNS, TRADE_COLUMNS
 
 # Everything that a booking says about its trade, in the order in which it breaks ties.
@@ -92,6 +93,15 @@ def with_amount(trades: DataFrame) -> DataFrame:
     return trades.withColumn("amount", as_amount("notional_amount"))
 
 
+def split_contested(bookings: DataFrame, *known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw bookings that are sure to be the only one of their trade, and all others.
+
+    ``known`` holds standardised trades that the bookings compete with as well.
+    """
+    known_ids = [trades.select("trade_id") for trades in known]
+    return split_repeated(bookings, [as_text("trade_id")], *known_ids)
+
+
 def merge_bookings(bookings: DataFrame, *known: DataFrame) -> DataFrame:
     """The preferred booking and ``bookings_seen`` of each trade, whatever its instrument.
 
@@ -121,13 +131,15 @@ def audit_cleaning(bookings: DataFrame) -> DataFrame:
             return lost_padding
         return lost_padding | F.expr(f"original.{name} IS NOT NULL AND {name} IS NULL")
 
-    compared = (
-        strip_text(bookings.withColumn("original", F.struct(*TRADE_COLUMNS)))
+    changes = joined_labels({name: changed(name) for name in TRADE_COLUMNS})
+    single, contested = (
+        strip_text(part.withColumn("original", F.struct(*TRADE_COLUMNS)))
         .withColumn("_stripped", F.struct(*TRADE_COLUMNS))
         .transform(parse_dates)
         .transform(parse_booking_time)
-        .withColumn("changed_columns", joined_labels({c: changed(c) for c in TRADE_COLUMNS}))
+        .withColumn("changed_columns", changes)
         .drop("_stripped")
+        for part in split_contested(bookings)
     )
     arrival = ["received_at"] if "received_at" in bookings.columns else []
     order = [*preference_order(), *arrival, "changed_columns", "original"]
@@ -135,5 +147,6 @@ def audit_cleaning(bookings: DataFrame) -> DataFrame:
         {"SUPERSEDED": ~F.col("_chosen"), "KEPT": is_permitted(F.col("instrument_type"))},
         otherwise="INVALID_INSTRUMENT",
     )
-    marked = mark_first(compared, ["trade_id"], order, "_chosen")
+    ranked = mark_first(contested, ["trade_id"], order, "_chosen")
+    marked = single.withColumn("_chosen", F.lit(True)).unionByName(ranked)
     return marked.withColumn("disposition", disposition).drop("_chosen")

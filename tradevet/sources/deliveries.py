@@ -34,9 +34,9 @@ def without_null_tokens(
     rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Turn the text that exporters write for a missing value into null."""
-    listed = F.lit(list(tokens))
+    listed = [F.lit(token) for token in tokens]
     return rows.withColumns(
-        {name: F.when(~F.array_contains(listed, F.col(name)), F.col(name)) for name in columns}
+        {name: F.when(~F.col(name).isin(listed), F.col(name)) for name in columns}
     )
 
 
