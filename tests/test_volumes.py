@@ -7,8 +7,9 @@ import pytest
 
 from tests.builders import bag, booking, limits, rebooking, watching_writes, write_parquet
 from tradevet.operators import star
-from tradevet.operators.cleaning import audit_cleaning
+from tradevet.operators.cleaning import audit_cleaning, clean
 from tradevet.plans import warehouse
+from tradevet.plans.validation import clean_with_audit_trail
 from tradevet.schemas import BOOKINGS, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
@@ -87,3 +88,10 @@ def test_the_audit_ranks_only_the_bookings_that_have_a_rival(feed):
     audited = audit_cleaning(feed)
     assert shuffled_bytes(audited) < 50 * TRADES
     assert bag(audited, "disposition") == {"KEPT": TRADES, "SUPERSEDED": TRADES // 100}
+
+
+def test_audited_trades_are_stored_compactly(feed, store):
+    with shuffling_at_most(100):
+        trades = clean_with_audit_trail(feed, store)
+    assert {file.endswith(".zstd.parquet") for file in trades.inputFiles()} == {True}
+    assert bag(trades) == bag(clean(feed))

@@ -16,6 +16,7 @@ from tradevet.rules.report import SavedReport, new_run_folder, save_report
 from tradevet.rules.rule import summarise
 from tradevet.schemas import TRADE_COLUMNS
 from tradevet.sources.feeds import FeedPaths, Feeds, is_parquet
+from tradevet.sources.files import COMPACT
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import TableStore
 
@@ -26,7 +27,9 @@ REJECTED_BOOKINGS = "rejected_bookings"
 def _ingest(spark: SparkSession, paths: FeedPaths) -> Feeds:
     """The feeds, with CSV trades parsed once so that each rule reads only its own columns."""
     feeds = paths.read(spark)
-    return feeds if is_parquet(paths.trades) else replace(feeds, trades=materialise(feeds.trades))
+    if is_parquet(paths.trades):
+        return feeds
+    return replace(feeds, trades=materialise(feeds.trades, COMPACT))
 
 
 def check_feed(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -68,7 +71,8 @@ def clean_with_audit_trail(bookings: DataFrame, store: TableStore) -> DataFrame:
     """Clean the bookings, and store what was done to each and the originals of those rejected."""
     is_kept = F.col("disposition") == "KEPT"
     audited = materialise(
-        audit_cleaning(bookings).withColumn("original", F.when(~is_kept, F.col("original")))
+        audit_cleaning(bookings).withColumn("original", F.when(~is_kept, F.col("original"))),
+        COMPACT,
     )
     arrival = [name for name in ("received_at",) if name in audited.columns]
     log = audited.select(
