@@ -7,8 +7,9 @@ import pytest
 
 from tests.builders import bag, booking, limits, rebooking, watching_writes, write_parquet
 from tradevet.operators import star
+from tradevet.operators.checks import with_failed_rules
 from tradevet.operators.cleaning import audit_cleaning, clean
-from tradevet.plans import warehouse
+from tradevet.plans import trade_book, warehouse
 from tradevet.plans.validation import clean_with_audit_trail
 from tradevet.schemas import BOOKINGS, TRADE_COLUMNS
 from tradevet.sources.files import Location
@@ -95,3 +96,16 @@ def test_audited_trades_are_stored_compactly(feed, store):
         trades = clean_with_audit_trail(feed, store)
     assert {file.endswith(".zstd.parquet") for file in trades.inputFiles()} == {True}
     assert bag(trades) == bag(clean(feed))
+
+
+def test_reading_the_book_leaves_unchanged_trades_where_they_are(feed, store):
+    for status in ("ACTIVE", "SETTLED"):
+        trade_book.apply_delivery(store, feed.filter(feed.status == status), status)
+    trades = trade_book.current_trades(store)
+    assert shuffled_bytes(trades) < 50 * TRADES
+    assert bag(trades, *TRADE_COLUMNS) == bag(clean(feed))
+
+
+def test_row_rules_carry_only_flags_to_the_limits(session, feed):
+    failed = with_failed_rules(feed, limits(session)).select("trade_id", "failed_rules")
+    assert shuffled_bytes(failed) < 120 * TRADES

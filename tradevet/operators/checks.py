@@ -75,8 +75,13 @@ def with_failed_rules(bookings: DataFrame, limits: DataFrame) -> DataFrame:
         has_non_positive_notional(),
         is_unreported(),
     )
-    failed = joined_labels(dict(zip(ROW_RULE_IDS, conditions, strict=True)))
-    return with_listing(bookings, limits).withColumn("failed_rules", failed).drop("is_listed")
+    rules = dict(zip(ROW_RULE_IDS, conditions, strict=True))
+    # Tested before the lookup, so that its shuffle carries flags instead of the columns they read.
+    flags = {rule_id: f"_fails_{rule_id}" for rule_id in rules if rule_id != "V3"}
+    tested = bookings.withColumns({flag: rules[rule_id] for rule_id, flag in flags.items()})
+    failed = joined_labels(rules | {rule_id: F.col(flag) for rule_id, flag in flags.items()})
+    checked = with_listing(tested, limits).withColumn("failed_rules", failed)
+    return checked.drop("is_listed", *flags.values())
 
 
 def fails_any_rule() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.functions.logic import holds
-from tradevet.operators.joins import fits_broadcast, union_all
+from tradevet.operators.joins import fits_broadcast, is_small, join_on, union_all
 from tradevet.sources.scratch import materialise
 
 # A block has eight words of 64 bits, and a key sets one bit in each. Beyond 33 million keys the
@@ -66,3 +66,20 @@ def split_repeated(
     elsewhere = [table.select(_key_hash(table.columns)) for table in other_keys]
     counts = union_all([rows.select(_key_hash(keys)), *elsewhere]).groupBy("_key_hash").count()
     return _sift(rows, keys, materialise(counts.filter(F.col("count") > 1).drop("count")))
+
+
+def without_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A null-safe anti join that shuffles only the rows which may have a match."""
+    unmatched, candidates, listed = _narrowed(rows, table, keys)
+    return unmatched.unionByName(join_on(candidates, listed, keys, "anti", null_safe=True))
+
+
+def _narrowed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows that surely have no match in the table, all others, and the keys to join those with."""
+    listed = table.select(*keys)
+    if is_small(listed):
+        return rows.limit(0), rows, F.broadcast(listed)
+    alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    return *_sift(rows, keys, listed.select(_key_hash(alike))), listed.hint("merge")

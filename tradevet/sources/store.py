@@ -21,6 +21,7 @@ from tradevet.errors import StoreError
 from tradevet.functions.logic import holds
 from tradevet.operators.joins import join_on
 from tradevet.operators.ordering import first_per_key
+from tradevet.operators.sieve import without_keys_of
 from tradevet.parallel import run_together
 from tradevet.sources.files import Location
 from tradevet.sources.key_ranges import paths_holding, write_in_ranges
@@ -71,9 +72,9 @@ class TableStore:
         if keys_of is not None:
             rows = self._latest(table, table["folders"], keys_of.select(*table["key"]).distinct())
         elif table["key"] and newer:
-            # The oldest folder is the bulk of the table; it is not shuffled if the changes are few.
+            # The oldest folder is the bulk of the table; its unchanged rows are not shuffled.
             bulk, changed = self._scan(table, [oldest]), self._scan(table, newer)
-            unchanged = join_on(bulk, changed, table["key"], "anti", null_safe=True)
+            unchanged = without_keys_of(bulk, changed, table["key"])
             rows = unchanged.unionByName(self._latest(table, newer))
         else:
             rows = self._scan(table, table["folders"])
