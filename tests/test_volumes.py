@@ -109,3 +109,15 @@ def test_reading_the_book_leaves_unchanged_trades_where_they_are(feed, store):
 def test_row_rules_carry_only_flags_to_the_limits(session, feed):
     failed = with_failed_rules(feed, limits(session)).select("trade_id", "failed_rules")
     assert shuffled_bytes(failed) < 120 * TRADES
+
+
+def test_a_delivery_shuffles_only_the_trades_that_it_rebooks(feed, store):
+    deliveries = ["hour(received_at) = 12", "day(received_at) = 3"]
+    deliveries.append(f"NOT ({' OR '.join(deliveries)})")
+    with shuffling_at_most(150):
+        for condition in deliveries:
+            trade_book.apply_delivery(store, feed.filter(condition), condition)
+    trades = trade_book.current_trades(store)
+    assert shuffled_bytes(trades) < 50 * TRADES
+    assert bag(trades, *TRADE_COLUMNS) == bag(clean(feed))
+    assert bag(trades, "bookings_seen") == {1: TRADES - TRADES // 100, 2: TRADES // 100}

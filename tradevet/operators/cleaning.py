@@ -108,9 +108,12 @@ def merge_bookings(bookings: DataFrame, *known: DataFrame) -> DataFrame:
     ``known`` holds earlier results of this function for the same trades. Merging is associative,
     so a feed can be taken in any pieces and any order.
     """
-    new = standardise(bookings.select(*TRADE_COLUMNS)).withColumn("bookings_seen", F.lit(1))
-    return (
-        union_all([new, *known])
+    single, contested = (
+        standardise(part).withColumn("bookings_seen", F.lit(1))
+        for part in split_contested(bookings.select(*TRADE_COLUMNS), *known)
+    )
+    return single.unionByName(
+        union_all([contested, *known])
         .groupBy("trade_id")
         .agg(F.min(preference_key()).alias("best"), F.sum("bookings_seen").alias("bookings_seen"))
         .select("trade_id", *[f"best.{name}" for name in TRADE_COLUMNS[1:]], "bookings_seen")

@@ -68,6 +68,12 @@ def split_repeated(
     return _sift(rows, keys, materialise(counts.filter(F.col("count") > 1).drop("count")))
 
 
+def with_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A null-safe semi join that shuffles only the rows which may have a match."""
+    _, candidates, listed = _narrowed(rows, table, keys)
+    return join_on(candidates, listed, keys, "semi", null_safe=True)
+
+
 def without_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A null-safe anti join that shuffles only the rows which may have a match."""
     unmatched, candidates, listed = _narrowed(rows, table, keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradevet.functions.parsing import as_text
 from tradevet.operators.cleaning import is_permitted, merge_bookings
+from tradevet.sources.scratch import materialise
 from tradevet.sources.store import DELETED, Commit, TableStore
 
 BOOK = "trade_book"
@@ -23,12 +24,13 @@ def book_entries(bookings: DataFrame, *affected: DataFrame) -> DataFrame:
 
 def affected_trades(store: TableStore, bookings: DataFrame) -> list[DataFrame]:
     """The book's rows for the trades that the bookings name; an empty list if there is no book."""
-    return store.matching(BOOK, bookings.select(as_text("trade_id").alias("trade_id")))
+    named = bookings.select(as_text("trade_id").alias("trade_id"))
+    return [materialise(rows) for rows in store.matching(BOOK, named)]
 
 
 def merge_into_book(commit: Commit, bookings: DataFrame, affected: list[DataFrame]) -> DataFrame:
     """Write and return the new state of the trades that the bookings name, rejected or not."""
-    return commit.upsert(BOOK, book_entries(bookings, *affected), BOOK_KEY)
+    return commit.upsert(BOOK, book_entries(bookings, *affected), BOOK_KEY, regroup=False)
 
 
 def apply_delivery(store: TableStore, bookings: DataFrame, delivery: str) -> bool:

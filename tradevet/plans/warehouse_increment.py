@@ -29,7 +29,7 @@ def add_delivery(store: TableStore, bookings: DataFrame, delivery: str, run_time
         return False
     tables = read_star(store)
     last_key = store.progress["last_key"]
-    (before,) = map(materialise, affected_trades(store, bookings))
+    (before,) = affected_trades(store, bookings)
     with store.commit(delivery) as commit:
         changes = materialise(_classified(before, merge_into_book(commit, bookings, [before])))
         inserted, updated, deleted = (

@@ -19,13 +19,12 @@ from pyspark.sql.types import StructType
 
 from tradevet.errors import StoreError
 from tradevet.functions.logic import holds
-from tradevet.operators.joins import join_on
 from tradevet.operators.ordering import first_per_key
-from tradevet.operators.sieve import without_keys_of
+from tradevet.operators.sieve import split_repeated, with_keys_of, without_keys_of
 from tradevet.parallel import run_together
 from tradevet.sources.files import Location
 from tradevet.sources.key_ranges import paths_holding, write_in_ranges
-from tradevet.sources.scratch import scratch_folder, write_and_reopen
+from tradevet.sources.scratch import materialise, scratch_folder, write_and_reopen
 
 MAX_FOLDERS = 16
 DELETED = "_deleted"
@@ -70,7 +69,8 @@ class TableStore:
         table = self._tables[name]
         oldest, *newer = table["folders"]
         if keys_of is not None:
-            rows = self._latest(table, table["folders"], keys_of.select(*table["key"]).distinct())
+            wanted = materialise(keys_of.select(*table["key"]).distinct())
+            rows = self._latest(table, table["folders"], wanted)
         elif table["key"] and newer:
             # The oldest folder is the bulk of the table; its unchanged rows are not shuffled.
             bulk, changed = self._scan(table, [oldest]), self._scan(table, newer)
@@ -144,14 +144,20 @@ class TableStore:
         if wanted is None:
             return reader.parquet(*paths)
         rows = reader.parquet(*paths_holding(wanted, table["key"][0], paths))
-        return join_on(rows, wanted, table["key"], "left_semi", null_safe=True)
+        return with_keys_of(rows, wanted, table["key"])
 
     def _latest(
         self, table: _Table, folders: Sequence[str], wanted: DataFrame | None = None
     ) -> DataFrame:
         """The newest row of each key in the folders, deletion marks included."""
         rows = self._scan(table, folders, wanted)
-        return first_per_key(rows, table["key"], [F.desc(_SEQUENCE)]) if len(folders) > 1 else rows
+        if len(folders) == 1:
+            return rows
+        newest = partial(first_per_key, keys=table["key"], order=[F.desc(_SEQUENCE)])
+        if wanted is not None:
+            return newest(rows)
+        written_once, rewritten = split_repeated(rows, table["key"])
+        return written_once.unionByName(newest(rewritten))
 
 
 class Commit:

@@ -11,7 +11,6 @@ from tradevet.operators.cleaning import keep_permitted
 from tradevet.operators.exposure import exposure_movements, with_breach
 from tradevet.operators.joins import union_all
 from tradevet.plans.trade_book import affected_trades, merge_into_book
-from tradevet.sources.scratch import materialise
 from tradevet.sources.store import DELETED, Commit
 from tradevet.streaming.runner import plus_stored, start_committing
 
@@ -40,7 +39,7 @@ def start_limit_monitor(
     key = ["counterparty_id"]
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        before = [materialise(rows) for rows in affected_trades(commit.store, batch)]
+        before = affected_trades(commit.store, batch)
         after = merge_into_book(commit, batch, before)
         withdrawn = [rows.withColumn("sign", F.lit(-1)) for rows in before]
         signed = union_all([after.withColumn("sign", F.lit(1)), *withdrawn])
