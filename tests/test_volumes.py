@@ -2,19 +2,31 @@
 
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
-from tests.builders import bag, booking, limits, rebooking, watching_writes, write_parquet
+from tests.builders import (
+    bag,
+    booking,
+    frame,
+    limits,
+    rebooking,
+    update,
+    watching_writes,
+    write_parquet,
+)
 from tradevet.operators import star
 from tradevet.operators.checks import with_failed_rules
 from tradevet.operators.cleaning import audit_cleaning, clean
 from tradevet.plans import trade_book, warehouse
 from tradevet.plans.validation import clean_with_audit_trail
-from tradevet.schemas import BOOKINGS, TRADE_COLUMNS
+from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
 from tradevet.sources.store import TableStore
+from tradevet.streaming import limit_alerts
+from tradevet.streaming.runner import backfill
 
 TRADES = 4000
 START = datetime(2026, 3, 2, 11)
@@ -121,3 +133,11 @@ def test_a_delivery_shuffles_only_the_trades_that_it_rebooks(feed, store):
     assert shuffled_bytes(trades) < 50 * TRADES
     assert bag(trades, *TRADE_COLUMNS) == bag(clean(feed))
     assert bag(trades, "bookings_seen") == {1: TRADES - TRADES // 100, 2: TRADES // 100}
+
+
+def test_limit_alerts_keep_timelines_only_for_rebooked_trades(session, feed):
+    updates = frame(session, [update(1, received_at=START + timedelta(days=5))], LIMIT_UPDATES)
+    start = partial(limit_alerts.start_limit_alerts, limits=limits(session))
+    with shuffling_at_most(150):
+        store = backfill(start, feed, updates, min_waves=1)
+    assert bag(store.read(limit_alerts.ALERTS), "alert_at", "alert") == bag([(START, "BREACH")])

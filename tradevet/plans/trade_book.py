@@ -22,10 +22,10 @@ def book_entries(bookings: DataFrame, *affected: DataFrame) -> DataFrame:
     return merge_bookings(bookings, *affected).withColumn(DELETED, is_rejected)
 
 
-def affected_trades(store: TableStore, bookings: DataFrame) -> list[DataFrame]:
+def affected_trades(store: TableStore, bookings: DataFrame, book: str = BOOK) -> list[DataFrame]:
     """The book's rows for the trades that the bookings name; an empty list if there is no book."""
     named = bookings.select(as_text("trade_id").alias("trade_id"))
-    return [materialise(rows) for rows in store.matching(BOOK, named)]
+    return [materialise(rows) for rows in store.matching(book, named)]
 
 
 def merge_into_book(commit: Commit, bookings: DataFrame, affected: list[DataFrame]) -> DataFrame:

@@ -14,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tradevet.functions.logic import holds
 from tradevet.functions.money import or_zero, total
 from tradevet.functions.times import instant
-from tradevet.operators.cleaning import keep_permitted, preference_key, standardise
+from tradevet.operators.cleaning import keep_permitted, preference_key, split_contested, standardise
 from tradevet.operators.exposure import exposure_movements
 from tradevet.operators.joins import union_all
 from tradevet.operators.limits import RECORD_COLUMNS, as_records, precedence
 from tradevet.operators.ordering import Running, with_preceding
 from tradevet.parallel import run_together
+from tradevet.plans.trade_book import affected_trades
 from tradevet.schemas import TRADE_COLUMNS
+from tradevet.sources.scratch import materialise
 from tradevet.sources.store import Commit, TableStore
 from tradevet.streaming.runner import advance_clock, start_committing
 
@@ -87,40 +89,40 @@ def _settle(events: DataFrame, before: datetime, limits: DataFrame, commit: Comm
         events.filter(is_due & F.col(name).isNotNull()).select("received_at", f"{name}.*")
         for name in _STREAMS
     )
-    trades = _trade_timelines(bookings, store)
-    changes = union_all(
-        [_movements(trades), updates.select("counterparty_id", "received_at", _ranked_limit())]
-    )
+    known = affected_trades(store, bookings, _TRADES)
+    single, contested = map(standardise, split_contested(bookings, *known))
+    trades = _trade_timelines(contested, known)
+    opened = exposure_movements(keep_permitted(single).withColumn("sign", F.lit(1)), "received_at")
+    new_limits = updates.select("counterparty_id", "received_at", _ranked_limit())
+    changes = materialise(union_all([opened, _movements(trades), new_limits]))
     if _ACCOUNTS in store:
-        named = trades.select("booking.counterparty_id").union(updates.select("counterparty_id"))
-        accounts = store.read(_ACCOUNTS, keys_of=named)
+        accounts = store.read(_ACCOUNTS, keys_of=changes)
     else:
         accounts = as_records(limits).select("counterparty_id", _ranked_limit())
     timelines = _account_timelines(changes, accounts)
 
-    standing = trades.groupBy("trade_id").agg(F.min("booking").alias("booking"))
+    winners = trades.groupBy("trade_id").agg(F.min("booking").alias("booking"))
+    standing = winners.unionByName(single.select("trade_id", preference_key().alias("booking")))
     balances = timelines.groupBy("counterparty_id").agg(*_account_totals())
     run_together(
         store.spark,
         [
             lambda: commit.append(ALERTS, _alerts(timelines)),
-            lambda: commit.upsert(_TRADES, standing, ["trade_id"]),
+            lambda: commit.upsert(_TRADES, standing, ["trade_id"], regroup=False),
             lambda: commit.upsert(_ACCOUNTS, balances, ["counterparty_id"]),
             lambda: commit.replace(_HELD_BACK, events.filter(~is_due)),
         ],
     )
 
 
-def _trade_timelines(bookings: DataFrame, store: TableStore) -> DataFrame:
+def _trade_timelines(standardised: DataFrame, known: list[DataFrame]) -> DataFrame:
     """Each trade's best ``booking`` of each instant, beside the one ``standing`` before it.
 
-    The stored booking comes first, as a row without an instant.
+    The stored booking, from ``known``, comes first, as a row without an instant.
     """
-    keyed = standardise(bookings).select(
-        "trade_id", "received_at", preference_key().alias("booking")
-    )
+    keyed = standardised.select("trade_id", "received_at", preference_key().alias("booking"))
     best = keyed.groupBy("trade_id", "received_at").agg(F.min("booking").alias("booking"))
-    timelines = union_all([best, *store.matching(_TRADES, keyed)])
+    timelines = union_all([best, *known])
     return with_preceding(timelines, ["trade_id"], ["received_at"], standing=Running.min("booking"))
 
 
