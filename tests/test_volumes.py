@@ -141,3 +141,10 @@ def test_limit_alerts_keep_timelines_only_for_rebooked_trades(session, feed):
     with shuffling_at_most(150):
         store = backfill(start, feed, updates, min_waves=1)
     assert bag(store.read(limit_alerts.ALERTS), "alert_at", "alert") == bag([(START, "BREACH")])
+
+
+def test_a_load_parses_and_shuffles_its_csv_feed_once(session, feed, store):
+    paths, inputs = as_csv_feeds(feed, limits(session)), []
+    with shuffling_at_most(500), watching_writes(lambda rows: inputs.append(rows.inputFiles())):
+        warehouse.begin_load(store, paths, START)
+    assert sum(any("/trades/" in file for file in files) for files in inputs) == 1

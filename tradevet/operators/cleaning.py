@@ -102,16 +102,16 @@ def split_contested(bookings: DataFrame, *known: DataFrame) -> tuple[DataFrame,
     return split_repeated(bookings, [as_text("trade_id")], *known_ids)
 
 
-def merge_bookings(bookings: DataFrame, *known: DataFrame) -> DataFrame:
+def merge_bookings(bookings: DataFrame, *known: DataFrame, one_pass: bool = False) -> DataFrame:
     """The preferred booking and ``bookings_seen`` of each trade, whatever its instrument.
 
     ``known`` holds earlier results of this function for the same trades. Merging is associative,
-    so a feed can be taken in any pieces and any order.
+    so a feed can be taken in any pieces and any order. With ``one_pass``, all bookings are
+    shuffled but read only once, which suits input that is costly to parse.
     """
-    single, contested = (
-        standardise(part).withColumn("bookings_seen", F.lit(1))
-        for part in split_contested(bookings.select(*TRADE_COLUMNS), *known)
-    )
+    raw = bookings.select(*TRADE_COLUMNS)
+    parts = (raw.limit(0), raw) if one_pass else split_contested(raw, *known)
+    single, contested = (standardise(part).withColumn("bookings_seen", F.lit(1)) for part in parts)
     return single.unionByName(
         union_all([contested, *known])
         .groupBy("trade_id")

@@ -16,10 +16,10 @@ BOOK = "trade_book"
 BOOK_KEY = ("trade_id",)
 
 
-def book_entries(bookings: DataFrame, *affected: DataFrame) -> DataFrame:
+def book_entries(bookings: DataFrame, *affected: DataFrame, one_pass: bool = False) -> DataFrame:
     """The rows to store for the trades that the bookings name."""
     is_rejected = ~is_permitted(F.col("instrument_type"))
-    return merge_bookings(bookings, *affected).withColumn(DELETED, is_rejected)
+    return merge_bookings(bookings, *affected, one_pass=one_pass).withColumn(DELETED, is_rejected)
 
 
 def affected_trades(store: TableStore, bookings: DataFrame, book: str = BOOK) -> list[DataFrame]:

@@ -21,7 +21,7 @@ from tradevet.parallel import run_together
 from tradevet.plans.trade_book import BOOK, BOOK_KEY, book_entries
 from tradevet.sources import fixed_paths
 from tradevet.sources.csv_tables import read_csv
-from tradevet.sources.feeds import FeedPaths
+from tradevet.sources.feeds import FeedPaths, is_parquet
 from tradevet.sources.files import Location, fingerprint
 from tradevet.sources.store import TableStore
 
@@ -40,11 +40,20 @@ def _pending(table: str) -> str:
 
 
 def store_dimensions(
-    store: TableStore, bookings: DataFrame, limits: DataFrame, input_id: str | None = None
+    store: TableStore,
+    bookings: DataFrame,
+    limits: DataFrame,
+    input_id: str | None = None,
+    *,
+    one_pass: bool = False,
 ) -> None:
-    """The first half of a load. ``input_id`` lets a restart recognise its own input."""
+    """The first half of a load. ``input_id`` lets a restart recognise its own input.
+
+    See ``merge_bookings`` for ``one_pass``.
+    """
+    entries = book_entries(bookings, one_pass=one_pass)
     with store.commit(pending_input=input_id) as commit:
-        book = commit.replace(_pending(BOOK), book_entries(bookings), BOOK_KEY, regroup=False)
+        book = commit.replace(_pending(BOOK), entries, BOOK_KEY, regroup=False)
         star.build_dimensions(
             keep_permitted(book), limits, lambda name, rows: commit.replace(_pending(name), rows)
         )
@@ -102,7 +111,8 @@ def begin_load(store: TableStore, paths: FeedPaths, run_time: datetime) -> None:
     input_id = fingerprint(store.spark, paths.trades, paths.limits)
     if store.progress.get("pending_input") != input_id:
         feeds = paths.read(store.spark)
-        store_dimensions(store, feeds.trades, feeds.limits, input_id)
+        is_text = not is_parquet(paths.trades)
+        store_dimensions(store, feeds.trades, feeds.limits, input_id, one_pass=is_text)
 
 
 def load_warehouse(store: TableStore, paths: FeedPaths, run_time: datetime) -> dict[str, Any]:
