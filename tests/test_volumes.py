@@ -19,7 +19,7 @@ from tests.builders import (
 from tradevet.operators import star
 from tradevet.operators.checks import with_failed_rules
 from tradevet.operators.cleaning import audit_cleaning, clean
-from tradevet.plans import trade_book, warehouse
+from tradevet.plans import trade_book, warehouse, warehouse_increment
 from tradevet.plans.validation import clean_with_audit_trail
 from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, TRADE_COLUMNS
 from tradevet.sources.files import Location
@@ -148,3 +148,14 @@ def test_a_load_parses_and_shuffles_its_csv_feed_once(session, feed, store):
     with shuffling_at_most(500), watching_writes(lambda rows: inputs.append(rows.inputFiles())):
         warehouse.begin_load(store, paths, START)
     assert sum(any("/trades/" in file for file in files) for files in inputs) == 1
+
+
+def test_listing_changes_does_not_shuffle_unchanged_facts(session, feed, store, small_dimensions):
+    warehouse.store_dimensions(store, feed.filter("status = 'ACTIVE'"), limits(session))
+    warehouse.publish_star(store, START)
+    warehouse_increment.add_delivery(store, feed.filter("status = 'SETTLED'"), "later", START)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    facts = warehouse_increment.facts_with_last_change(store)
+    assert shuffled_bytes(facts) < 50 * TRADES
+    updated = TRADES // 100
+    assert bag(facts, "change_type") == {"UPDATED": updated, "UNCHANGED": TRADES - updated}

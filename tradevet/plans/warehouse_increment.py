@@ -11,9 +11,10 @@ from tradevet.functions.times import instant
 from tradevet.operators import star
 from tradevet.operators.cleaning import is_permitted, keep_permitted
 from tradevet.operators.joins import join_on
+from tradevet.operators.sieve import without_keys_of
 from tradevet.parallel import run_together
 from tradevet.plans.trade_book import BOOK_KEY, affected_trades, merge_into_book
-from tradevet.plans.warehouse import LAST_CHANGES, read_star
+from tradevet.plans.warehouse import LAST_CHANGES
 from tradevet.schemas import TRADE_COLUMNS
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import DELETED, Commit, TableStore
@@ -27,7 +28,7 @@ def add_delivery(store: TableStore, bookings: DataFrame, delivery: str, run_time
     """
     if store.has_applied(delivery):
         return False
-    tables = read_star(store)
+    tables = {table: store.read(table) for table in star.DIMENSIONS}
     last_key = store.progress["last_key"]
     (before,) = affected_trades(store, bookings)
     with store.commit(delivery) as commit:
@@ -88,5 +89,5 @@ def _with_new_members(commit: Commit, tables: star.Star, trades: DataFrame) -> s
 def facts_with_last_change(store: TableStore) -> DataFrame:
     """Every fact row with what the latest delivery did to it, the rows that it deleted included."""
     changed = store.read(LAST_CHANGES)
-    others = store.read(star.FACT).join(changed, "transaction_key", "left_anti")
+    others = without_keys_of(store.read(star.FACT), changed, ["transaction_key"])
     return others.withColumn("change_type", F.lit("UNCHANGED")).unionByName(changed)
