@@ -25,7 +25,7 @@ from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
 from tradevet.sources.store import TableStore
-from tradevet.streaming import limit_alerts
+from tradevet.streaming import limit_alerts, live_book
 from tradevet.streaming.runner import backfill
 
 TRADES = 4000
@@ -159,3 +159,9 @@ def test_listing_changes_does_not_shuffle_unchanged_facts(session, feed, store,
     assert shuffled_bytes(facts) < 50 * TRADES
     updated = TRADES // 100
     assert bag(facts, "change_type") == {"UPDATED": updated, "UNCHANGED": TRADES - updated}
+
+
+def test_the_live_book_shuffles_only_rebooked_trades(feed):
+    with shuffling_at_most(150):
+        store = backfill(live_book.start_trade_book, feed, min_waves=2)
+    assert bag(trade_book.current_trades(store), *TRADE_COLUMNS) == bag(clean(feed))
