@@ -16,3 +16,13 @@ def test_temporary_defaults_leave_no_trace(spark):
     with temporary_defaults(session, STATE_ON_DISK):
         assert {name: session.conf.get(name) for name in STATE_ON_DISK} == STATE_ON_DISK
     assert not any(session.conf.get(name, None) for name in STATE_ON_DISK)
+
+
+def test_rows_are_dealt_into_folders_without_being_sorted(spark, tmp_path):
+    session = spark.newSession()
+    apply_defaults(session)
+    layout = f"USING parquet PARTITIONED BY (wave) LOCATION '{tmp_path}'"
+    session.sql(f"CREATE TABLE waves (id BIGINT, wave BIGINT) {layout}")
+    (plan,) = session.sql("EXPLAIN INSERT INTO waves SELECT id, id % 3 FROM range(9)").first()
+    session.sql("DROP TABLE waves")
+    assert "WriteFiles" in plan and "Sort " not in plan

@@ -17,6 +17,8 @@ BATCH_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets plans that begin with the same cleaning stage share its compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A task that writes to several folders keeps a file open in each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 # For streams that remember every trade, whose state outgrows the heap long before a disk.
