@@ -25,7 +25,7 @@ from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
 from tradevet.sources.store import TableStore
-from tradevet.streaming import limit_alerts, live_book
+from tradevet.streaming import bursts, limit_alerts, live_book
 from tradevet.streaming.runner import backfill
 
 TRADES = 4000
@@ -165,3 +165,15 @@ def test_the_live_book_shuffles_only_rebooked_trades(feed):
     with shuffling_at_most(150):
         store = backfill(live_book.start_trade_book, feed, min_waves=2)
     assert bag(trade_book.current_trades(store), *TRADE_COLUMNS) == bag(clean(feed))
+
+
+def test_a_long_history_reaches_the_burst_detection_in_short_waves(session, feed):
+    half = Location(session, feed.inputFiles()[0]).size() // 2 + 1
+    starts = []
+
+    def start(stream, output):
+        starts.append(output)
+        return bursts.start_burst_detection(stream, output)
+
+    store = backfill(start, feed, min_waves=1, wave_bytes=half)
+    assert len(starts) == 2 and bag(bursts.all_bursts(store), "bookings") == {2: TRADES // 100}

@@ -54,7 +54,8 @@ def streamed_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every burst of resent bookings, including those that are still open."""
-    store = backfill(bursts.start_burst_detection, Tables(spark, data_dir).bookings)
+    bookings = Tables(spark, data_dir).bookings
+    store = backfill(bursts.start_burst_detection, bookings, wave_bytes=bursts.BATCH_BYTES)
     return bursts.all_bursts(store)
 
 

@@ -17,6 +17,8 @@ from tradevet.streaming.runner import advance_clock, checkpoint_of, start_commit
 
 CLOSED_BURSTS = "closed_bursts"
 OUT_OF_ORDER = "out_of_order_bookings"
+# Every trade of a batch has a session on the heap until the next batch, so batches stay short.
+BATCH_BYTES = 256 * 2**20
 
 _BURST = ("trade_id", "first_received", "last_received", "bookings")
 

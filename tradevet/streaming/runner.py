@@ -84,14 +84,17 @@ def plus_stored(store: TableStore, table: str, rows: DataFrame, key: Sequence[st
 
 
 def backfill(
-    start: Callable[..., StreamingQuery], *history: DataFrame, min_waves: int = 3
+    start: Callable[..., StreamingQuery],
+    *history: DataFrame,
+    min_waves: int = 3,
+    wave_bytes: int | None = None,
 ) -> TableStore:
     """Run stored history through a streaming job and return its output.
 
     The tables land in arrival order, in as many waves as it takes to keep each to about
-    ``MAX_BATCH_BYTES``. Each wave is one batch, so the order holds between batches. ``start`` gets
-    one stream per table and the keyword ``output``, and is called anew for each wave, as a
-    scheduler would call it.
+    ``wave_bytes``, by default ``MAX_BATCH_BYTES``. Each wave is one batch, so the order holds
+    between batches. ``start`` gets one stream per table and the keyword ``output``, and is called
+    anew for each wave, as a scheduler would call it.
     """
     spark = history[0].sparkSession
     folder = scratch_folder(spark, "backfill")
@@ -99,7 +102,8 @@ def backfill(
     size = sum(map(estimated_bytes, history))
     # Spark does not adapt the partitions of a stateful stream, so they must suit the whole history.
     partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-    for _ in land_in_waves(feeds, max(min_waves, math.ceil(size / MAX_BATCH_BYTES))):
+    waves = max(min_waves, math.ceil(size / (wave_bytes or MAX_BATCH_BYTES)))
+    for _ in land_in_waves(feeds, waves):
         streams = [watch_folder(spark, at, rows.schema, _WHOLE_WAVE) for at, rows in feeds.items()]
         with temporary_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = start(*streams, output=f"{folder}/output")
