@@ -177,3 +177,10 @@ def test_a_long_history_reaches_the_burst_detection_in_short_waves(session, feed
 
     store = backfill(start, feed, min_waves=1, wave_bytes=half)
     assert len(starts) == 2 and bag(bursts.all_bursts(store), "bookings") == {2: TRADES // 100}
+
+
+def test_the_limit_monitor_shuffles_only_rebooked_trades(session, feed):
+    start = partial(live_book.start_limit_monitor, limits=limits(session))
+    with shuffling_at_most(150):
+        store = backfill(start, feed, min_waves=2)
+    assert bag(store.read(live_book.EXPOSURES), "active_trades") == bag([TRADES - TRADES // 100])
