@@ -116,6 +116,8 @@ def lookup(
     width = F.coalesce("_salts", F.lit(1))
     spread = with_salt(rows, F.spark_partition_id() % width)
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), width - 1)))
+    if is_exploded:
+        copied = copied.hint("merge")
     return join_on(spread, copied, ["_salt", *keys], how, **options).drop("_salt")
 
 
