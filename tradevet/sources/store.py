@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tradevet.errors import StoreError
 from tradevet.functions.logic import holds
+from tradevet.operators.joins import is_stored, join_on
 from tradevet.operators.ordering import first_per_key
 from tradevet.operators.sieve import split_repeated, with_keys_of, without_keys_of
 from tradevet.parallel import run_together
@@ -69,7 +70,8 @@ class TableStore:
         table = self._tables[name]
         oldest, *newer = table["folders"]
         if keys_of is not None:
-            wanted = materialise(keys_of.select(*table["key"]).distinct())
+            keys = keys_of.select(*table["key"]).distinct()
+            wanted = keys if keys_of.isLocal() else materialise(keys)
             rows = self._latest(table, table["folders"], wanted)
         elif table["key"] and newer:
             # The oldest folder is the bulk of the table; its unchanged rows are not shuffled.
@@ -144,7 +146,10 @@ class TableStore:
         if wanted is None:
             return reader.parquet(*paths)
         rows = reader.parquet(*paths_holding(wanted, table["key"][0], paths))
-        return with_keys_of(rows, wanted, table["key"])
+        if is_stored(wanted):
+            return with_keys_of(rows, wanted, table["key"])
+        # Keys that the caller holds in memory are few, and need no scratch files.
+        return join_on(rows, wanted, table["key"], "left_semi", null_safe=True)
 
     def _latest(
         self, table: _Table, folders: Sequence[str], wanted: DataFrame | None = None
