@@ -184,3 +184,8 @@ def test_the_limit_monitor_shuffles_only_rebooked_trades(session, feed):
     with shuffling_at_most(150):
         store = backfill(start, feed, min_waves=2)
     assert bag(store.read(live_book.EXPOSURES), "active_trades") == bag([TRADES - TRADES // 100])
+
+
+def test_a_load_from_parquet_shuffles_only_rebooked_trades(session, feed, store):
+    with shuffling_at_most(100):
+        warehouse.store_dimensions(store, feed, limits(session))
