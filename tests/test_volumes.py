@@ -21,12 +21,13 @@ from tradevet.operators.checks import with_failed_rules
 from tradevet.operators.cleaning import audit_cleaning, clean
 from tradevet.plans import trade_book, warehouse, warehouse_increment
 from tradevet.plans.validation import clean_with_audit_trail
+from tradevet.queries import streams
 from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
 from tradevet.sources.store import TableStore
 from tradevet.streaming import bursts, limit_alerts, live_book
-from tradevet.streaming.runner import backfill
+from tradevet.streaming.runner import backfill, backfill_in_place, start_committing
 
 TRADES = 4000
 START = datetime(2026, 3, 2, 11)
@@ -189,3 +190,39 @@ def test_the_limit_monitor_shuffles_only_rebooked_trades(session, feed):
 def test_a_load_from_parquet_shuffles_only_rebooked_trades(session, feed, store):
     with shuffling_at_most(100):
         warehouse.store_dimensions(store, feed, limits(session))
+
+
+def test_the_live_book_streams_a_table_without_copying_it(spark, tmp_path):
+    path = tmp_path / "raw_transactions.parquet"
+    records = [rebooking(status="SETTLED"), booking(), booking(None), booking("TRD-2")]
+    for number, record in enumerate(records * 2):
+        write_parquet(path / f"{number}.parquet", [record], BOOKINGS)
+    written = set()
+    with watching_writes(lambda rows: written.update(rows.columns)):
+        trades = streams.streamed_trades(spark.newSession(), str(tmp_path))
+    assert "trade_id" in written and "received_at" not in written
+    assert bag(trades) == bag(clean(spark.read.parquet(str(path))))
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["a", "a.a", "a-a", "b_1", "b_10", "c", "d", "_hidden"],
+        ["a,b", "{c}", "d[1]", "e*", "f 100%", "g^!+(é)", "h"],
+        ["day=1/a", "day=1/b", "day=2/a", "day=2/b"],
+        ["only"],
+    ],
+)
+def test_a_table_streamed_in_place_arrives_once_in_several_starts(spark, tmp_path, names):
+    path, starts = tmp_path / "history", []
+    for name in names:
+        records = [booking(name, received_at=START + timedelta(hours=n)) for n in range(6)]
+        write_parquet(path / f"{name}.parquet", records, BOOKINGS)
+
+    def start(stream, output):
+        starts.append(output)
+        return start_committing(stream, output, lambda rows, commit: commit.append("seen", rows))
+
+    store = backfill_in_place(start, spark, str(path), BOOKINGS)
+    assert len(starts) == 3 and store.progress["batch_id"] == 2
+    assert bag(store.read("seen"), "trade_id") == {name: 6 for name in names if name != "_hidden"}

@@ -1,13 +1,21 @@
 """What each streaming job has written once the stored history has been replayed through it."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tradevet.plans.trade_book import current_trades
+from tradevet.schemas import BOOKINGS
+from tradevet.sources.store import TableStore
 from tradevet.sources.tables import Tables
 from tradevet.streaming import bursts, deadlines, file_ingest, limit_alerts, live_book, screening
-from tradevet.streaming.runner import backfill
+from tradevet.streaming.runner import backfill, backfill_in_place
+
+
+def _backfill_in_any_order(start: Callable[..., StreamingQuery], tables: Tables) -> TableStore:
+    return backfill_in_place(start, tables.spark, tables.path("raw_transactions"), BOOKINGS)
 
 
 def streamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +40,7 @@ def streamed_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuously maintained table of clean trades."""
-    store = backfill(live_book.start_trade_book, Tables(spark, data_dir).bookings)
+    store = _backfill_in_any_order(live_book.start_trade_book, Tables(spark, data_dir))
     return current_trades(store).drop("bookings_seen")
 
 

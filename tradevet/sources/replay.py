@@ -1,5 +1,6 @@
 """Delivering stored history again, unchanged, to backfill a job or rehearse it before go-live."""
 
+import re
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import partial
@@ -17,6 +18,8 @@ from tradevet.sources.feeds import FeedPaths
 from tradevet.sources.files import Location
 from tradevet.sources.scratch import scratch_folder
 
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+
 
 def _rows_per_file(rows: DataFrame) -> int:
     """A file length that gives every core some files even if the history is short."""
@@ -82,3 +85,24 @@ def land_in_waves(feeds: Mapping[str, DataFrame], waves: int) -> Iterator[int]:
                 # An empty first delivery lets a job create its tables even if no row ever comes.
                 rows.limit(0).write.parquet(target)
         yield number
+
+
+def files_in_waves(table: DataFrame, path: str, waves: int) -> list[list[str]]:
+    """The names of the files of the table at ``path``, in waves of about equal size.
+
+    There are no waves if a file lies in a subfolder, has a name that a stream could take for a
+    pattern, or is larger than a wave should be.
+    """
+    folder = Location(table.sparkSession, path)
+    prefix = f"{folder.full_path()}/"
+    sizes = {f.path.removeprefix(prefix): f.length for f in folder.walk() if not f.is_hidden}
+    total = sum(sizes.values())
+    is_plain = len(sizes) == len(table.inputFiles()) and all(map(_PLAIN_NAME.fullmatch, sizes))
+    if not (sizes and is_plain and all(0 < size * waves <= total for size in sizes.values())):
+        return []
+    names: list[list[str]] = [[] for _ in range(waves)]
+    before = 0
+    for name in sorted(sizes):
+        names[before * waves // total].append(name)
+        before += sizes[name]
+    return [wave for wave in names if wave]

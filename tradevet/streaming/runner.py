@@ -1,8 +1,9 @@
 """Starting streams whose micro-batches take effect exactly once."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tradevet.errors import StoreError
 from tradevet.operators.joins import estimated_bytes, union_all
 from tradevet.session import BATCH_DEFAULTS, temporary_defaults
 from tradevet.sources.files import MAX_BATCH_BYTES, Location, stream_options
-from tradevet.sources.replay import land_in_waves
+from tradevet.sources.replay import files_in_waves, land_in_waves
 from tradevet.sources.scratch import scratch_folder, scratch_scope
 from tradevet.sources.store import Commit, TableStore
 
@@ -29,6 +30,13 @@ def watch_folder(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def _watch_files(table: DataFrame, path: str, names: Sequence[str]) -> DataFrame:
+    """Those of the named files of the table at ``path`` that are new, as one batch."""
+    listed = ",".join(names)
+    reader = table.sparkSession.readStream.options(**stream_options(_WHOLE_WAVE))
+    return reader.schema(table.schema).parquet(path, pathGlobFilter=f"{{{listed}}}")
+
+
 def checkpoint_of(output: str) -> str:
     """Where the stream that writes to ``output`` keeps its offsets and state."""
     return f"{output}/checkpoint"
@@ -100,12 +108,46 @@ def backfill(
     folder = scratch_folder(spark, "backfill")
     feeds = {f"{folder}/landing-{number}": rows for number, rows in enumerate(history)}
     size = sum(map(estimated_bytes, history))
+    waves = max(min_waves, math.ceil(size / (wave_bytes or MAX_BATCH_BYTES)))
+    arrivals = (
+        [watch_folder(spark, at, rows.schema, _WHOLE_WAVE) for at, rows in feeds.items()]
+        for _ in land_in_waves(feeds, waves)
+    )
+    return _run_waves(spark, start, arrivals, size)
+
+
+def backfill_in_place(
+    start: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    min_waves: int = 3,
+) -> TableStore:
+    """Like :func:`backfill`, for a Parquet table and a job to which arrival order means nothing.
+
+    The stream reads the table's own files, a wave of them at each start, so no copy is written. A
+    table whose files cannot be dealt into waves lands by arrival time instead.
+    """
+    history = spark.read.schema(schema).parquet(path)
+    size = estimated_bytes(history)
+    waves = files_in_waves(history, path, max(min_waves, math.ceil(size / MAX_BATCH_BYTES)))
+    if len(waves) < min_waves:
+        return backfill(start, history, min_waves=min_waves)
+    arrivals = ([_watch_files(history, path, names)] for names in accumulate(waves))
+    return _run_waves(spark, start, arrivals, size)
+
+
+def _run_waves(
+    spark: SparkSession,
+    start: Callable[..., StreamingQuery],
+    arrivals: Iterable[Sequence[DataFrame]],
+    size: int,
+) -> TableStore:
+    output = f"{scratch_folder(spark, 'backfill')}/output"
     # Spark does not adapt the partitions of a stateful stream, so they must suit the whole history.
     partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-    waves = max(min_waves, math.ceil(size / (wave_bytes or MAX_BATCH_BYTES)))
-    for _ in land_in_waves(feeds, waves):
-        streams = [watch_folder(spark, at, rows.schema, _WHOLE_WAVE) for at, rows in feeds.items()]
+    for streams in arrivals:
         with temporary_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = start(*streams, output=f"{folder}/output")
+            query = start(*streams, output=output)
         query.awaitTermination()
-    return TableStore(spark, f"{folder}/output")
+    return TableStore(spark, output)
