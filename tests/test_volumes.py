@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     bag,
@@ -26,7 +27,7 @@ from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
 from tradevet.sources.store import TableStore
-from tradevet.streaming import bursts, limit_alerts, live_book
+from tradevet.streaming import bursts, limit_alerts, live_book, runner
 from tradevet.streaming.runner import backfill, backfill_in_place, start_committing
 
 TRADES = 4000
@@ -226,3 +227,30 @@ def test_a_table_streamed_in_place_arrives_once_in_several_starts(spark, tmp_pat
     store = backfill_in_place(start, spark, str(path), BOOKINGS)
     assert len(starts) == 3 and store.progress["batch_id"] == 2
     assert bag(store.read("seen"), "trade_id") == {name: 6 for name in names if name != "_hidden"}
+
+
+@pytest.mark.parametrize("chosen_partitions", [None, 2])
+def test_a_task_holds_a_bounded_share_of_the_deadlines(
+    spark, tmp_path, monkeypatch, chosen_partitions
+):
+    session, shares = spark.newSession(), 6 * spark.sparkContext.defaultParallelism
+    if chosen_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", chosen_partitions)
+        shares = 6 * chosen_partitions
+    records = [
+        booking(f"TRD-{n}", trade_repository_ref=None, received_at=START + timedelta(minutes=n))
+        for n in range(500 * shares)
+    ]
+    path = write_parquet(tmp_path / "raw_transactions.parquet", records, BOOKINGS)
+    share = Location(session, path).size() // shares + 1
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_PARTITION", share)
+    held = []
+
+    def count_per_task(rows):
+        if "last_heard" in rows.columns:
+            held.extend(bag(rows.select(F.spark_partition_id())).values())
+
+    with watching_writes(count_per_task):
+        alerts = streams.streamed_deadline_alerts(session, str(tmp_path))
+    assert sum(held) == len(records) and max(held) < 750
+    assert bag(alerts, "outcome") == {"MISSING": len(records) - 24 * 60 - 1}

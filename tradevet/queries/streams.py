@@ -11,7 +11,7 @@ from tradevet.schemas import BOOKINGS
 from tradevet.sources.store import TableStore
 from tradevet.sources.tables import Tables
 from tradevet.streaming import bursts, deadlines, file_ingest, limit_alerts, live_book, screening
-from tradevet.streaming.runner import backfill, backfill_in_place
+from tradevet.streaming.runner import backfill, backfill_in_place, stateful_wave_bytes
 
 
 def _backfill_in_any_order(start: Callable[..., StreamingQuery], tables: Tables) -> TableStore:
@@ -69,5 +69,6 @@ def streamed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_deadline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active trades whose repository reference came late or not at all."""
-    store = backfill(deadlines.start_deadline_alerts, Tables(spark, data_dir).bookings)
+    bookings, wave_bytes = Tables(spark, data_dir).bookings, stateful_wave_bytes(spark)
+    store = backfill(deadlines.start_deadline_alerts, bookings, wave_bytes=wave_bytes)
     return store.read(deadlines.ALERTS)

@@ -29,6 +29,11 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For such a stream if it stops after its backlog: each start would replay all logged changes.
+STATE_IN_SNAPSHOTS = STATE_ON_DISK | {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
+
 # For session windows. Merging before the shuffle keeps a hot key out of a single task. The state
 # is short-lived and stays on the heap: on disk, every lookup slows down as sessions are evicted.
 SESSION_WINDOWS = {

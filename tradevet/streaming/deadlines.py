@@ -11,7 +11,7 @@ from tradevet.functions.times import instant
 from tradevet.operators.checks import is_active
 from tradevet.operators.cleaning import strip_text
 from tradevet.parallel import run_together
-from tradevet.session import STATE_ON_DISK, temporary_defaults
+from tradevet.session import STATE_IN_SNAPSHOTS, STATE_ON_DISK, temporary_defaults
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import Commit
 from tradevet.streaming.runner import advance_clock, start_committing
@@ -44,7 +44,8 @@ def start_deadline_alerts(
         )
         .withColumn("deadline", F.col("active_at") + F.lit(allowed))
     )
-    with temporary_defaults(bookings.sparkSession, STATE_ON_DISK):
+    state = STATE_ON_DISK if interval else STATE_IN_SNAPSHOTS
+    with temporary_defaults(bookings.sparkSession, state):
         return start_committing(milestones, output, _raise_alerts, interval)
 
 

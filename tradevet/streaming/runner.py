@@ -18,7 +18,11 @@ from tradevet.sources.replay import files_in_waves, land_in_waves
 from tradevet.sources.scratch import scratch_folder, scratch_scope
 from tradevet.sources.store import Commit, TableStore
 
+# How much of a batch, by its size on disk, one shuffle partition takes into memory.
+BATCH_BYTES_PER_PARTITION = 16 * 2**20
+
 _BYTES_PER_STATE_PARTITION = 4 * 2**30
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _WHOLE_WAVE = 2**31 - 1
 
 
@@ -113,7 +117,7 @@ def backfill(
         [watch_folder(spark, at, rows.schema, _WHOLE_WAVE) for at, rows in feeds.items()]
         for _ in land_in_waves(feeds, waves)
     )
-    return _run_waves(spark, start, arrivals, size)
+    return _run_waves(spark, start, arrivals, _partitions_for(spark, size, waves))
 
 
 def backfill_in_place(
@@ -134,20 +138,32 @@ def backfill_in_place(
     if len(waves) < min_waves:
         return backfill(start, history, min_waves=min_waves)
     arrivals = ([_watch_files(history, path, names)] for names in accumulate(waves))
-    return _run_waves(spark, start, arrivals, size)
+    return _run_waves(spark, start, arrivals, _partitions_for(spark, size, len(waves)))
+
+
+def stateful_wave_bytes(spark: SparkSession) -> int:
+    """The longest wave that the session's shuffle partitions can hold in memory between them."""
+    return int(spark.conf.get(_PARTITIONS)) * BATCH_BYTES_PER_PARTITION
+
+
+def _partitions_for(spark: SparkSession, size: int, waves: int) -> int:
+    """Spark does not adapt a stateful stream's partitions, so they must suit history and wave."""
+    return max(
+        spark.sparkContext.defaultParallelism,
+        size // _BYTES_PER_STATE_PARTITION,
+        math.ceil(size / waves / BATCH_BYTES_PER_PARTITION),
+    )
 
 
 def _run_waves(
     spark: SparkSession,
     start: Callable[..., StreamingQuery],
     arrivals: Iterable[Sequence[DataFrame]],
-    size: int,
+    partitions: int,
 ) -> TableStore:
     output = f"{scratch_folder(spark, 'backfill')}/output"
-    # Spark does not adapt the partitions of a stateful stream, so they must suit the whole history.
-    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
     for streams in arrivals:
-        with temporary_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        with temporary_defaults(spark, {_PARTITIONS: str(partitions)}):
             query = start(*streams, output=output)
         query.awaitTermination()
     return TableStore(spark, output)
