@@ -11,6 +11,7 @@ from tests.builders import (
     bag,
     booking,
     frame,
+    limit,
     limits,
     rebooking,
     update,
@@ -23,7 +24,7 @@ from tradevet.operators.cleaning import audit_cleaning, clean
 from tradevet.plans import trade_book, warehouse, warehouse_increment
 from tradevet.plans.validation import clean_with_audit_trail
 from tradevet.queries import streams
-from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, TRADE_COLUMNS
+from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, LIMITS, TRADE_COLUMNS
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
 from tradevet.sources.store import TableStore
@@ -64,6 +65,15 @@ def small_dimensions(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
 
 
+@pytest.fixture
+def many_limits(session, tmp_path):
+    """More approved counterparties than the session will broadcast."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    records = [limit(f"CP{n}") | {"counterparty_name": f"Bank {n}"} for n in range(1000)]
+    path = tmp_path / "counterparty_limits.parquet"
+    return session.read.parquet(write_parquet(path, records, LIMITS))
+
+
 def shuffled_bytes(rows):
     """Compute the rows, and add up the uncompressed size of their shuffles."""
 
@@ -254,3 +264,17 @@ def test_a_task_holds_a_bounded_share_of_the_deadlines(
         alerts = streams.streamed_deadline_alerts(session, str(tmp_path))
     assert sum(held) == len(records) and max(held) < 750
     assert bag(alerts, "outcome") == {"MISSING": len(records) - 24 * 60 - 1}
+
+
+@pytest.mark.parametrize(("strangers", "bytes_per_trade"), [(20, 30), (2000, 500)])
+def test_screening_shuffles_bookings_only_among_many_unlisted_counterparties(
+    session, tmp_path, many_limits, strangers, bytes_per_trade
+):
+    unlisted = [None, "", " CP1", "cp1", *(f"XX{n * 7919}" for n in range(strangers))]
+    ids = unlisted + [f"CP{n % 50}" for n in range(TRADES - len(unlisted))]
+    records = [booking(f"TRD-{n}", counterparty_id=name) for n, name in enumerate(ids)]
+    write_parquet(tmp_path / "raw_transactions.parquet", records, BOOKINGS)
+    with shuffling_at_most(bytes_per_trade):
+        failures = streams.streamed_failures(session, str(tmp_path))
+    expected = [("V1", "TRD-0"), *(("V3", f"TRD-{n}") for n in range(len(unlisted)))]
+    assert bag(failures, "rule_id", "trade_id") == bag(expected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradevet.domain import DERIVATIVES, MANDATORY_COLUMNS, PERMITTED_INSTRUMENTS
 from tradevet.functions.logic import any_of, holds, joined_labels
 from tradevet.functions.parsing import is_dated_before, is_zero_or_negative, stripped
-from tradevet.operators.joins import lookup
+from tradevet.operators.joins import lookup, mark_listed
 
 ROW_RULE_IDS = ("V1", "V2", "V3", "V4", "V5", "V6", "V13")
 
@@ -57,15 +57,26 @@ def is_unreported() -> Column:
     return is_active() & F.col("trade_repository_ref").isNull()
 
 
-def with_listing(rows: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``is_listed``: whether ``counterparty_id`` is exactly an id in the limits table."""
+def with_listing(rows: DataFrame, limits: DataFrame, *, in_place: bool = False) -> DataFrame:
+    """Add ``is_listed``: whether ``counterparty_id`` is exactly an id in the limits table.
+
+    With ``in_place``, the ids are looked up ahead of the rows, which suits rows that are wide and
+    cheap to read; see ``mark_listed``.
+    """
+    if in_place:
+        return mark_listed(rows, limits, "counterparty_id", "is_listed")
     listed = limits.select("counterparty_id", F.lit(True).alias("is_listed"))
     marked = lookup(rows, listed, ["counterparty_id"])
     return marked.withColumn("is_listed", holds(F.col("is_listed")))
 
 
-def with_failed_rules(bookings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``failed_rules``: the ids of the row rules that the booking breaks, joined by commas."""
+def with_failed_rules(
+    bookings: DataFrame, limits: DataFrame, *, in_place: bool = False
+) -> DataFrame:
+    """Add ``failed_rules``: the ids of the row rules that the booking breaks, joined by commas.
+
+    See :func:`with_listing` for ``in_place``.
+    """
     conditions = (
         lacks_mandatory_field(),
         has_unknown_instrument(),
@@ -80,7 +91,7 @@ def with_failed_rules(bookings: DataFrame, limits: DataFrame) -> DataFrame:
     flags = {rule_id: f"_fails_{rule_id}" for rule_id in rules if rule_id != "V3"}
     tested = bookings.withColumns({flag: rules[rule_id] for rule_id, flag in flags.items()})
     failed = joined_labels(rules | {rule_id: F.col(flag) for rule_id, flag in flags.items()})
-    checked = with_listing(tested, limits).withColumn("failed_rules", failed)
+    checked = with_listing(tested, limits, in_place=in_place).withColumn("failed_rules", failed)
     return checked.drop("is_listed", *flags.values())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradevet.functions.logic import all_of, holds
 from tradevet.session import max_rows_per_key
+from tradevet.sources.files import COMPACT
 from tradevet.sources.scratch import materialise
 
 # A key outside the most frequent 100,000 holds under 0.001% of the rows and needs no splitting.
@@ -133,6 +134,21 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return joined
 
 
+def mark_listed(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Set ``flag`` on the rows whose key is in a table with one row per key. Null never is.
+
+    If the table is too large to broadcast, the keys that it lacks are broadcast instead, so the
+    rows are read twice but not shuffled. Only if those are many as well does :func:`lookup` join.
+    """
+    listed = table.select(key, F.lit(True).alias(flag))
+    if _broadcast_threshold(rows.sparkSession) >= 0 and not fits_broadcast(listed):
+        lacking = materialise(join_on(rows.select(key).distinct(), listed, [key], "anti"), COMPACT)
+        if is_small(lacking):
+            marked = join_on(rows, F.broadcast(lacking.withColumn(flag, F.lit(False))), [key])
+            return marked.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
+    return lookup(rows, listed, [key]).withColumn(flag, holds(F.col(flag)))
+
+
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` rows: the hash of a hot key and how many tasks are to share it."""
     tasks = F.ceil(F.count("*") / max_rows_per_key(rows.sparkSession))

@@ -27,7 +27,7 @@ def streamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exceptions table: one row per booking and row rule that it breaks."""
     tables = Tables(spark, data_dir)
-    store = backfill(partial(screening.start_screening, limits=tables.limits), tables.bookings)
+    store = _backfill_in_any_order(partial(screening.start_screening, limits=tables.limits), tables)
     return store.read(screening.EXCEPTIONS)
 
 

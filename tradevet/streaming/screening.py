@@ -28,7 +28,8 @@ def start_screening(
 
     def screen(batch: DataFrame, commit: Commit) -> None:
         rule_ids = F.when(fails_any_rule(), F.split("failed_rules", ","))
-        checked = with_failed_rules(batch, limits).withColumn("rule_id", F.explode_outer(rule_ids))
+        tested = with_failed_rules(batch, limits, in_place=True)
+        checked = tested.withColumn("rule_id", F.explode_outer(rule_ids))
         destination = F.when(F.col("rule_id").isNull(), ACCEPTED).otherwise(EXCEPTIONS)
         commit.append_split(
             checked.select("rule_id", *batch.columns, destination.alias(DESTINATION)),
