@@ -21,10 +21,13 @@ from tests.builders import (
 from tradevet.operators import star
 from tradevet.operators.checks import with_failed_rules
 from tradevet.operators.cleaning import audit_cleaning, clean
+from tradevet.operators.joins import lookup_each, lookup_each_in_place
 from tradevet.plans import trade_book, warehouse, warehouse_increment
 from tradevet.plans.validation import clean_with_audit_trail
 from tradevet.queries import streams
+from tradevet.queries.warehouse import exported_star
 from tradevet.schemas import BOOKINGS, LIMIT_UPDATES, LIMITS, TRADE_COLUMNS
+from tradevet.session import MAX_ROWS_PER_KEY
 from tradevet.sources.files import Location
 from tradevet.sources.replay import as_csv_feeds
 from tradevet.sources.store import TableStore
@@ -74,6 +77,17 @@ def many_limits(session, tmp_path):
     return session.read.parquet(write_parquet(path, records, LIMITS))
 
 
+@pytest.fixture
+def banks(tmp_path):
+    """The counterparty of each stored trade. Five banks have most, and some are unlisted."""
+    ids = [None] * 100 + ["XX"] * 100 + [f"CP{n}" for n in range(900, 1100)]
+    ids += [f"CP{n % 5}" for n in range(TRADES - len(ids))]
+    banks = {f"TRD-{n}": bank for n, bank in enumerate(ids)}
+    records = [booking(trade, counterparty_id=bank) for trade, bank in banks.items()]
+    write_parquet(tmp_path / "raw_transactions.parquet", records, BOOKINGS)
+    return banks
+
+
 def shuffled_bytes(rows):
     """Compute the rows, and add up the uncompressed size of their shuffles."""
 
@@ -278,3 +292,22 @@ def test_screening_shuffles_bookings_only_among_many_unlisted_counterparties(
         failures = streams.streamed_failures(session, str(tmp_path))
     expected = [("V1", "TRD-0"), *(("V3", f"TRD-{n}") for n in range(len(unlisted)))]
     assert bag(failures, "rule_id", "trade_id") == bag(expected)
+
+
+def test_reading_the_exports_shuffles_only_the_trades_of_rare_counterparties(
+    session, tmp_path, many_limits, banks
+):
+    trades = exported_star(session, str(tmp_path))
+    assert shuffled_bytes(trades) < 50 * TRADES
+    names = dict(many_limits.select("counterparty_id", "counterparty_name").collect())
+    expected = [(trade, names.get(bank)) for trade, bank in banks.items()]
+    assert bag(trades, "trade_id", "counterparty_name") == bag(expected)
+
+
+def test_hot_keys_beyond_the_broadcast_are_still_spread(session, many_limits):
+    session.conf.set(MAX_ROWS_PER_KEY, "2")
+    rows = session.range(TRADES).selectExpr("id", "'CP' || nullif(id % 1100, 7) AS counterparty_id")
+    tables = {"counterparty_id": many_limits}
+    joined = lookup_each_in_place(rows, tables)
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert bag(joined) == bag(lookup_each(rows, tables))

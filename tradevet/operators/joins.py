@@ -134,6 +134,37 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return joined
 
 
+def lookup_each_in_place(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Like :func:`lookup_each`, but most rows stay unshuffled if one table outgrows a broadcast.
+
+    The part of that table which the rows use most is broadcast, and only the rows with rarer keys
+    are shuffled. The rows are read several times, so they should come from files.
+    """
+    largest = max(tables, key=lambda key: estimated_bytes(tables[key]))
+    joined = _lookup_busiest_first(rows, tables[largest], largest)
+    for key, table in tables.items():
+        if key != largest:
+            joined = lookup(joined, table, [key], same_keys_as=rows)
+    added = [name for key, table in tables.items() for name in table.columns if name != key]
+    return joined.select(*rows.columns, *added)
+
+
+def _lookup_busiest_first(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    spark = rows.sparkSession
+    threshold, size = _broadcast_threshold(spark), estimated_bytes(table)
+    room = table.count() * threshold // size if 0 < threshold < size else 0
+    if not room:
+        return lookup(rows, table, [key])
+    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
+    ranked = uses.orderBy(F.desc("_uses"), key).limit(min(room, MAX_BROADCAST_ROWS))
+    busiest = materialise(join_on(ranked, table, [key]))
+    near = join_on(rows, F.broadcast(busiest.drop("_uses")), [key], "inner", null_safe=True)
+    far = join_on(rows, F.broadcast(busiest.select(key)), [key], "anti", null_safe=True)
+    # No key that is left has more rows than the last of the busiest.
+    may_be_hot = busiest.filter(F.col("_uses") <= max_rows_per_key(spark)).isEmpty()
+    return near.unionByName((lookup if may_be_hot else join_on)(far, table, [key]))
+
+
 def mark_listed(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Set ``flag`` on the rows whose key is in a table with one row per key. Null never is.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradevet.domain import CURRENCY_REGIONS, DEFAULT_REGION, DERIVATIVES, INSTRUMENT_CLASSES
 from tradevet.functions.money import total
 from tradevet.functions.parsing import as_amount, as_flag
-from tradevet.operators.joins import lookup_each
+from tradevet.operators.joins import lookup_each, lookup_each_in_place
 from tradevet.operators.ordering import numbered
 from tradevet.parallel import run_together
 from tradevet.schemas import CURRENCY_COLUMNS, DATE_COLUMNS, LIMITS
@@ -163,21 +163,30 @@ def fact_rows(keyed_trades: DataFrame, star: Star, load_time: Column) -> DataFra
     )
 
 
-def with_attributes(facts: DataFrame, star: Star, **wanted: Sequence[Column | str]) -> DataFrame:
-    """For each named foreign key, add the given columns of the dimension row that it points to."""
+def with_attributes(
+    facts: DataFrame, star: Star, *, in_place: bool = False, **wanted: Sequence[Column | str]
+) -> DataFrame:
+    """For each named foreign key, add the given columns of the dimension row that it points to.
+
+    ``in_place`` pays if most of the facts are kept whole afterwards; see ``lookup_each_in_place``.
+    """
     attributes = {}
     for key, columns in wanted.items():
         link = FOREIGN_KEYS[key]
         attributes[key] = star[link.dimension].select(F.col(link.surrogate).alias(key), *columns)
-    return lookup_each(facts, attributes)
+    return (lookup_each_in_place if in_place else lookup_each)(facts, attributes)
 
 
-def flattened(star: Star) -> DataFrame:
-    """Each fact row with what its keys stand for, as a dashboard would show it."""
+def flattened(star: Star, *, in_place: bool = False) -> DataFrame:
+    """Each fact row with what its keys stand for, as a dashboard would show it.
+
+    See :func:`with_attributes` for ``in_place``.
+    """
     can_clear = F.col("clearing_eligible").alias("instrument_clearing_eligible")
     return with_attributes(
         star[FACT],
         star,
+        in_place=in_place,
         trade_date_key=[F.col("full_date").alias("trade_date")],
         value_date_key=[F.col("full_date").alias("value_date")],
         counterparty_key=["counterparty_name"],

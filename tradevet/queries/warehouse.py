@@ -90,7 +90,7 @@ def exported_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade as a dashboard rebuilds it from the exported CSV files alone."""
     store = _published(spark, data_dir)
     warehouse.export_star(store)
-    return star.flattened(warehouse.read_exports(spark, store.root)).select(
+    return star.flattened(warehouse.read_exports(spark, store.root), in_place=True).select(
         "transaction_key",
         "trade_id",
         "trade_date",
