@@ -311,3 +311,26 @@ def test_hot_keys_beyond_the_broadcast_are_still_spread(session, many_limits):
     joined = lookup_each_in_place(rows, tables)
     assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
     assert bag(joined) == bag(lookup_each(rows, tables))
+
+
+def test_the_limit_monitor_counts_a_batch_once_and_values_its_trades_once(session, tmp_path):
+    first = [booking(f"TRD-{n}") for n in range(200)] + [booking(None)]
+    second = [booking(f"TRD-{n}") for n in range(190, 300)] + [booking(" TRD-299")]
+    second += [rebooking(trade, status="SETTLED") for trade in ("TRD-0 ", "TRD-250", None)]
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+
+    def deliver(name, records):
+        write_parquet(landing / name, records, BOOKINGS)
+        stream = runner.watch_folder(session, str(landing), BOOKINGS)
+        live_book.start_limit_monitor(stream, limits(session), output).awaitTermination()
+
+    deliver("first.parquet", first)
+    plans = []
+    with watching_writes(lambda rows: plans.append(str(rows._jdf.queryExecution().analyzed()))):
+        deliver("second.parquet", second)
+    assert sum("received_at#" in plan for plan in plans) == 2
+    assert sum("sign#" in plan for plan in plans) == 1
+    store = TableStore(session, output)
+    assert bag(store.read(live_book.EXPOSURES), "active_trades") == bag([298])
+    expected = clean(session.read.parquet(str(landing)))
+    assert bag(trade_book.current_trades(store), *TRADE_COLUMNS) == bag(expected)

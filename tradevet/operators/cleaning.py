@@ -16,7 +16,7 @@ from tradevet.functions.parsing import as_amount, as_date, as_text, as_timestamp
 from tradevet.functions.times import instant
 from tradevet.operators.joins import union_all
 from tradevet.operators.ordering import first_per_key, mark_first
-from tradevet.operators.sieve import split_repeated
+from tradevet.operators.sieve import split_listed, split_repeated
 from tradevet.schemas import DATE_COLUMNS, TRADE_COLUMNS
 
 # Everything that a booking says about its trade, in the order in which it breaks ties.
@@ -93,24 +93,38 @@ def with_amount(trades: DataFrame) -> DataFrame:
     return trades.withColumn("amount", as_amount("notional_amount"))
 
 
-def split_contested(bookings: DataFrame, *known: DataFrame) -> tuple[DataFrame, DataFrame]:
+def bookings_per_trade(bookings: DataFrame) -> DataFrame:
+    """Each standardised ``trade_id`` with the ``count`` of its raw bookings."""
+    return bookings.groupBy(as_text("trade_id").alias("trade_id")).count()
+
+
+def split_contested(
+    bookings: DataFrame, *known: DataFrame, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Raw bookings that are sure to be the only one of their trade, and all others.
 
-    ``known`` holds standardised trades that the bookings compete with as well.
+    ``known`` holds standardised trades that the bookings compete with as well. ``counts`` is the
+    stored result of :func:`bookings_per_trade`, and saves a pass over the bookings.
     """
-    known_ids = [trades.select("trade_id") for trades in known]
-    return split_repeated(bookings, [as_text("trade_id")], *known_ids)
+    key, known_ids = [as_text("trade_id")], [trades.select("trade_id") for trades in known]
+    if counts is None:
+        return split_repeated(bookings, key, *known_ids)
+    repeated = counts.filter(F.col("count") > 1).select("trade_id")
+    return split_listed(bookings, key, union_all([repeated, *known_ids]))
 
 
-def merge_bookings(bookings: DataFrame, *known: DataFrame, one_pass: bool = False) -> DataFrame:
+def merge_bookings(
+    bookings: DataFrame, *known: DataFrame, one_pass: bool = False, counts: DataFrame | None = None
+) -> DataFrame:
     """The preferred booking and ``bookings_seen`` of each trade, whatever its instrument.
 
     ``known`` holds earlier results of this function for the same trades. Merging is associative,
     so a feed can be taken in any pieces and any order. With ``one_pass``, all bookings are
-    shuffled but read only once, which suits input that is costly to parse.
+    shuffled but read only once, which suits input that is costly to parse. See
+    :func:`split_contested` for ``counts``.
     """
     raw = bookings.select(*TRADE_COLUMNS)
-    parts = (raw.limit(0), raw) if one_pass else split_contested(raw, *known)
+    parts = (raw.limit(0), raw) if one_pass else split_contested(raw, *known, counts=counts)
     single, contested = (standardise(part).withColumn("bookings_seen", F.lit(1)) for part in parts)
     return single.unionByName(
         union_all([contested, *known])

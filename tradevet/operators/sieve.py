@@ -68,6 +68,18 @@ def split_repeated(
     return _sift(rows, keys, materialise(counts.filter(F.col("count") > 1).drop("count")))
 
 
+def split_listed(
+    rows: DataFrame, keys: Sequence[Column | str], listed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is sure not to be listed, and all others. Null keys equal each other.
+
+    ``listed`` has just the key's columns in the same types. Small input all comes second.
+    """
+    if fits_broadcast(rows):
+        return rows.limit(0), rows
+    return _sift(rows, keys, listed.select(_key_hash(listed.columns)))
+
+
 def with_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A null-safe semi join that shuffles only the rows which may have a match."""
     _, candidates, listed = _narrowed(rows, table, keys)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradevet.functions.parsing import as_text
-from tradevet.operators.cleaning import is_permitted, merge_bookings
+from tradevet.operators.cleaning import bookings_per_trade, is_permitted, merge_bookings
+from tradevet.sources.files import COMPACT
 from tradevet.sources.scratch import materialise
 from tradevet.sources.store import DELETED, Commit, TableStore
 
@@ -16,21 +17,42 @@ BOOK = "trade_book"
 BOOK_KEY = ("trade_id",)
 
 
-def book_entries(bookings: DataFrame, *affected: DataFrame, one_pass: bool = False) -> DataFrame:
+def book_entries(
+    bookings: DataFrame,
+    *affected: DataFrame,
+    one_pass: bool = False,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """The rows to store for the trades that the bookings name."""
-    is_rejected = ~is_permitted(F.col("instrument_type"))
-    return merge_bookings(bookings, *affected, one_pass=one_pass).withColumn(DELETED, is_rejected)
+    merged = merge_bookings(bookings, *affected, one_pass=one_pass, counts=counts)
+    return merged.withColumn(DELETED, ~is_permitted(F.col("instrument_type")))
 
 
-def affected_trades(store: TableStore, bookings: DataFrame, book: str = BOOK) -> list[DataFrame]:
+def affected_trades(
+    store: TableStore, bookings: DataFrame, book: str = BOOK, *, counts: DataFrame | None = None
+) -> list[DataFrame]:
     """The book's rows for the trades that the bookings name; an empty list if there is no book."""
-    named = bookings.select(as_text("trade_id").alias("trade_id"))
-    return [materialise(rows) for rows in store.matching(book, named)]
+    named = bookings.select(as_text("trade_id").alias("trade_id")) if counts is None else counts
+    return [materialise(rows) for rows in store.matching(book, named, stored=counts is not None)]
 
 
-def merge_into_book(commit: Commit, bookings: DataFrame, affected: list[DataFrame]) -> DataFrame:
+def merge_into_book(
+    commit: Commit, bookings: DataFrame, affected: list[DataFrame], counts: DataFrame | None = None
+) -> DataFrame:
     """Write and return the new state of the trades that the bookings name, rejected or not."""
-    return commit.upsert(BOOK, book_entries(bookings, *affected), BOOK_KEY, regroup=False)
+    entries = book_entries(bookings, *affected, counts=counts)
+    return commit.upsert(BOOK, entries, BOOK_KEY, regroup=False)
+
+
+def rebook(commit: Commit, bookings: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Merge the bookings; return their :func:`affected_trades` and the new state of their trades.
+
+    One count of the bookings per trade serves both to look in the book and to find repeats.
+    """
+    store = commit.store
+    counts = materialise(bookings_per_trade(bookings), COMPACT) if BOOK in store else None
+    before = affected_trades(store, bookings, counts=counts)
+    return before, merge_into_book(commit, bookings, before, counts)
 
 
 def apply_delivery(store: TableStore, bookings: DataFrame, delivery: str) -> bool:

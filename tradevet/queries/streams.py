@@ -47,8 +47,8 @@ def streamed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live exposure and breach of every counterparty with active trades."""
     tables = Tables(spark, data_dir)
-    store = backfill(partial(live_book.start_limit_monitor, limits=tables.limits), tables.bookings)
-    return store.read(live_book.EXPOSURES)
+    start = partial(live_book.start_limit_monitor, limits=tables.limits)
+    return _backfill_in_any_order(start, tables).read(live_book.EXPOSURES)
 
 
 def streamed_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

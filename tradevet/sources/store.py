@@ -83,12 +83,19 @@ class TableStore:
         visible = rows if with_deleted else rows.filter(~holds(F.col(DELETED)))
         return visible.drop(DELETED, _SEQUENCE)
 
-    def matching(self, name: str, rows: DataFrame) -> list[DataFrame]:
+    def matching(self, name: str, rows: DataFrame, *, stored: bool = False) -> list[DataFrame]:
         """What ``rows`` must be merged with: the last state of their keys, deleted or not.
 
-        The list holds one DataFrame, or none if the table does not exist yet.
+        The list holds one DataFrame, or none if the table does not exist yet. Set ``stored`` if the
+        rows lie in files with one row per key; their keys are then not listed a second time.
         """
-        return [self.read(name, keys_of=rows, with_deleted=True)] if name in self else []
+        if name not in self:
+            return []
+        if not stored:
+            return [self.read(name, keys_of=rows, with_deleted=True)]
+        table = self._tables[name]
+        found = self._latest(table, table["folders"], rows.select(*table["key"]))
+        return [found.drop(DELETED, _SEQUENCE)]
 
     def create_views(self) -> list[str]:
         """Make every table available to ``spark.sql`` under its name, and return the names."""

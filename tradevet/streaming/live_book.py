@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tradevet.operators.cleaning import keep_permitted
 from tradevet.operators.exposure import exposure_movements, with_breach
 from tradevet.operators.joins import union_all
-from tradevet.plans.trade_book import affected_trades, merge_into_book
+from tradevet.plans.trade_book import rebook
+from tradevet.sources.scratch import materialise
 from tradevet.sources.store import DELETED, Commit
-from tradevet.streaming.runner import plus_stored, start_committing
+from tradevet.streaming.runner import plus_stored, start_committing, sums_per_key
 
 EXPOSURES = "exposures"
 
@@ -23,7 +24,7 @@ def start_trade_book(
     """Keep the preferred booking of every trade; read it with ``trade_book.current_trades``."""
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        merge_into_book(commit, batch, affected_trades(commit.store, batch))
+        rebook(commit, batch)
 
     return start_committing(bookings, output, merge, interval)
 
@@ -39,13 +40,11 @@ def start_limit_monitor(
     key = ["counterparty_id"]
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        before = affected_trades(commit.store, batch)
-        after = merge_into_book(commit, batch, before)
+        before, after = rebook(commit, batch)
         withdrawn = [rows.withColumn("sign", F.lit(-1)) for rows in before]
         signed = union_all([after.withColumn("sign", F.lit(1)), *withdrawn])
-        totals = plus_stored(
-            commit.store, EXPOSURES, exposure_movements(keep_permitted(signed)), key
-        )
+        moved = materialise(sums_per_key(exposure_movements(keep_permitted(signed)), key))
+        totals = plus_stored(commit.store, EXPOSURES, moved, key, stored=True)
         exposures = with_breach(totals, limits.select("counterparty_id", "credit_limit_eur"))
         commit.upsert(EXPOSURES, exposures.withColumn(DELETED, F.col("active_trades") == 0), key)
 

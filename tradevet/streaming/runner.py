@@ -89,10 +89,21 @@ def advance_clock(commit: Commit, name: str, to: datetime | None = None) -> date
     return now
 
 
-def plus_stored(store: TableStore, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The sums of all other columns per key, added to what the table holds for those keys."""
+def sums_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per key."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
-    return union_all([rows, *store.matching(table, rows)]).groupBy(*key).agg(*sums)
+    return rows.groupBy(*key).agg(*sums)
+
+
+def plus_stored(
+    store: TableStore, table: str, rows: DataFrame, key: Sequence[str], *, stored: bool = False
+) -> DataFrame:
+    """The sums of all other columns per key, added to what the table holds for those keys.
+
+    See ``TableStore.matching`` for ``stored``.
+    """
+    together = union_all([rows, *store.matching(table, rows, stored=stored)])
+    return sums_per_key(together.select(*rows.columns), key)
 
 
 def backfill(
