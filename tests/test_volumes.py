@@ -334,3 +334,16 @@ def test_the_limit_monitor_counts_a_batch_once_and_values_its_trades_once(sessio
     assert bag(store.read(live_book.EXPOSURES), "active_trades") == bag([298])
     expected = clean(session.read.parquet(str(landing)))
     assert bag(trade_book.current_trades(store), *TRADE_COLUMNS) == bag(expected)
+
+
+def test_a_load_shuffles_only_the_trades_of_rare_counterparties_for_their_keys(
+    session, tmp_path, store, many_limits, banks
+):
+    feed = session.read.parquet(str(tmp_path / "raw_transactions.parquet"))
+    warehouse.store_dimensions(store, feed, many_limits)
+    with shuffling_at_most(275):
+        warehouse.publish_star(store, START)
+    members = store.read(star.DIM_COUNTERPARTY).select("counterparty_id", "counterparty_key")
+    keys = dict(members.collect())
+    expected = [(trade, keys.get(bank, star.NO_MATCH)) for trade, bank in banks.items()]
+    assert bag(store.read(star.FACT), "trade_id", "counterparty_key") == bag(expected)

@@ -144,7 +144,7 @@ def with_dimension_keys(trades: DataFrame, star: Star) -> DataFrame:
         column: star[dimension].select(natural, surrogate).toDF(column, key)
         for key, (column, dimension, natural, surrogate) in FOREIGN_KEYS.items()
     }
-    return lookup_each(trades, members).fillna(NO_MATCH, subset=list(FOREIGN_KEYS))
+    return lookup_each_in_place(trades, members).fillna(NO_MATCH, subset=list(FOREIGN_KEYS))
 
 
 def fact_rows(keyed_trades: DataFrame, star: Star, load_time: Column) -> DataFrame:
