@@ -95,6 +95,8 @@ def test_a_notice_without_the_word_licence_overrides_its_directory(spark):
         ("e.txt", "Komm mit! Mit dem.", "MIT", "LICENSE"),
         ("f.js", "// MIT", "MIT", None),
         ("g.yaml", "license: mit", "MIT", None),
+        ("h.txt", "KOMM!! MIT!! UNS!!", "MIT", "LICENSE"),
+        ("i.txt", "THE MIT LICENSE", "MIT", None),
     ]
     scanned = scan_licenses(corpus(spark, [(None, "r", *case[:2]) for case in cases], FILES))
     expected = [(case[0], *case[2:]) for case in cases]

@@ -25,9 +25,11 @@ LICENSE_FILE = (
 
 # Words and version numbers, with "2.0" read as "2".
 _TERM = r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0)?"
-# German for "with". It names the licence only in capitals or near the word "licence".
+# German for "with". It names the licence only near the word "licence", or in capitals that stand
+# out: between two other words in capitals, they say nothing.
 _GERMAN_MIT = (
-    r"[Mm]it(?<!\p{L}...)(?!\p{L})(?<!(?i:licen[sc]).{0,80})(?!(?:.{0,80}|\W+)(?i:licen[sc]))"
+    r"(?:[Mm]it|MIT(?<=\p{Lu}[^\p{L}\n]{1,8}MIT)(?=[^\p{L}\n]{1,8}\p{Lu}++(?!\p{L})))"
+    r"(?<!\p{L}...)(?!\p{L})(?<!(?i:licen[sc]).{0,80})(?!(?:.{0,80}|\W+)(?i:licen[sc]))"
 )
 _PASSAGE_BREAKS = (
     r"\n[ \t\r]*\n",
